@@ -23,16 +23,19 @@ _PLAN = ["year", "qualification", "wp_id"]
 def plan_approval_report(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Per plan and review state: whether it is approved, its unit and its editors, by year."""
+    """Per plan and review state: whether it is approved, its unit and its editors, by year.
+
+    Editors are reached through the discipline mart, so one that no plan teaches brings none.
+    """
     inputs = open_inputs(spark, source, warehouse, ("id", "discipline_code"))
-    rows = lookup(_plans_with_editors(inputs, "on_check"), inputs.discipline_units(), "wp_id")
-    report = rows.select(
+    disciplines = inputs.discipline_units().withColumn("is_known", F.lit(True))
+    report = lookup(_plans_with_editors(inputs, "on_check"), disciplines, "wp_id").select(
         *_PLAN,
         "on_check",
         F.col("unit_title").alias("discipline_unit"),
         F.col("unit_title").alias("edu_program_unit"),
         is_verified().cast("int").alias("approved"),
-        "editor_names",
+        F.when(F.col("is_known"), F.col("editor_names")).alias("editor_names"),
     )
     return _as_published(report)
 
