@@ -27,6 +27,7 @@ OPTIONS = {
     "academic_year": {"help": "for example 2022/2023"},
     "years": {"type": int, "nargs": "+", "help": "the intakes to show"},
     "grains": {"nargs": "+", "help": "any of Минута, Час, День and Неделя"},
+    "grain": {"help": "one of Минута, Час, День and Неделя"},
     "intake": {"type": int, "help": "the intake year"},
     "excluded_status": {"help": "leave out disciplines in this status"},
     "threshold": {"type": Fraction, "help": "the least overlap, for example 4/5"},

@@ -122,6 +122,22 @@ REQUEST_QUEUES = Table(
     "request_queues", "feed string, request_key string", ("feed", "request_key"), ("feed",)
 )
 
+# The staging tables that the nightly run loads.
+STAGING_TABLES = (
+    STG_WORK_PROGRAMS.history,
+    STG_PRACTICE.history,
+    STG_ONLINE_COURSES.history,
+    STG_PLAN_DETAIL.history,
+    STG_UNIT_DISCIPLINES.history,
+    STG_EVALUATION_TOOLS,
+    STG_MARKUP,
+    STG_PLAN_DESCRIPTION,
+    STG_PLAN_BLOCKS,
+    STG_DISCIPLINES_BY_YEAR,
+    STG_DISCIPLINE_DETAIL,
+    STG_DISCIPLINE_LOG,
+)
+
 # Detail layer
 
 DDS_DIRECTIONS = Table(
@@ -215,6 +231,11 @@ LIVE_DISCIPLINE_STATES = Table(
 LIVE_APPROVAL_BOARD = Table(
     "live_approval_board", "unit_id bigint, status string, disciplines bigint, annotated bigint"
 )
+LIVE_RESPONSE_VERDICTS = Table(
+    "live_response_verdicts",
+    "feed string, hour_start timestamp_ntz, response_id bigint, reason string",
+    ("feed", "response_id"),
+)
 LIVE_FEED_HEALTH = Table(
     "live_feed_health",
     """feed string, hour_start timestamp_ntz, responses bigint, http_failures bigint,

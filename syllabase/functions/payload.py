@@ -6,8 +6,8 @@ costs more than the first, so jobs pick the rows they need in between.
 
 A missing key is null, and so is a value that does not fit its type. Integers may come quoted and
 text may come as a bare integer. An array element that is no object has only null fields.
-`from_json` cannot do this: it reads `true` and `"true"` alike and loses a whole array to one odd
-element.
+Plain `from_json` cannot do this: it reads `true` and `"true"` alike and loses a whole array to
+one odd element.
 """
 
 from pyspark.sql import Column
@@ -24,6 +24,9 @@ ANY_OBJECT = T.MapType(TEXT, T.VariantType())
 
 _INTEGER_BEYOND_64_BITS = r"^DECIMAL\((19|[23][0-9]),0\)$"
 
+# Any text will do that no payload holds.
+_SEAL = "end of document 5c1f0b7e9a"
+
 
 def object_of(**members: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in members.items()])
@@ -50,18 +53,15 @@ def parse(text: Column, schema: T.DataType) -> Column:
     """Select this to add two columns: `well_formed` and the raw `document` (null if it misfits).
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as `[text, checksum]`: the checksum comes second only if the text is exactly one value.
-    The columns come from a one-row generator, which keeps the optimizer from repeating the parse
-    in every filter that mentions them.
+    parsed as `[text, seal]`: the seal comes second only if the text is exactly one value.
     """
-    checksum = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
 
     def unseal(pair: Column) -> Column:
-        whole = F.try_variant_get(pair, "$[1]", "bigint").eqNullSafe(checksum)
+        whole = F.try_variant_get(pair, "$[1]", "string").eqNullSafe(_SEAL)
         document = F.when(whole, F.try_variant_get(pair, "$[0]", _raw_type(schema)))
         return F.struct(whole.alias("well_formed"), document.alias("document"))
 
+    sealed = F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))
     return F.inline(F.transform(F.array(F.try_parse_json(sealed)), unseal))
 
 
@@ -94,10 +94,19 @@ def decode(raw: Column, schema: T.DataType) -> Column:
 
 
 def decode_fields(raw: Column, schema: T.StructType) -> list[Column]:
-    """One typed column per field of a raw object. Columns that stay unused cost nothing."""
+    """One typed column per field of a raw object."""
     return [decode(raw[field.name], field.dataType).alias(field.name) for field in schema]
 
 
+def unpack(raw: Column, schema: T.StructType) -> Column:
+    """Select this to add one typed column per field of a raw object.
+
+    Like `parse` it is a one-row generator. That keeps the optimizer from repeating the work in
+    every filter, join condition and `explode` that mentions one of the columns.
+    """
+    return F.inline(F.array(F.struct(*decode_fields(raw, schema))))
+
+
 def as_text(name: str) -> Column:
     """A nested column as JSON text under the same name, inner nulls included; null stays null."""
     return F.to_json(name, {"ignoreNullFields": "false"}).alias(name)

@@ -105,7 +105,7 @@ class _Update:
 
     def __init__(self, history: DataFrame, ledger: DataFrame, seen: DataFrame, rules: Versioning):
         self._history, self._key = history, rules.key
-        # A sighting from before the batch keeps its predecessor, so it cannot come to open a version.
+        # A sighting from before the batch keeps its predecessor, so it opens no new version.
         time = rules.order[0]
         recent = ledger.where(F.col(time) >= seen.agg(F.min(time)).scalar())
         self._new_sightings = seen.distinct().join(recent, rules.sighting, "left_anti")
@@ -123,10 +123,11 @@ class _Update:
         return rows.join(self._moved_keys, self._key, "left_semi")
 
     def completed_by(self, rebuilt: DataFrame) -> Merged:
+        history = rebuilt.select(self._history.columns)
         if self._moved_keys is not None:
             untouched = self._history.join(self._moved_keys, self._key, "left_anti")
-            rebuilt = untouched.unionByName(rebuilt)
-        return Merged(rebuilt.select(self._history.columns), self._new_sightings)
+            history = history.unionByName(untouched)
+        return Merged(history, self._new_sightings)
 
 
 def _versions(sightings: DataFrame, rules: Versioning) -> DataFrame:

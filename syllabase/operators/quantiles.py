@@ -11,7 +11,8 @@ def exact_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """The median of each non-null key's non-null values; for an even count, the middle two's mean.
 
     Spark's own `median` holds all values of a key in one task's memory. Here equal values are
-    counted, and running counts show which of them cover the middle. The input is read several times.
+    counted, and running counts show which of them cover the middle. The input is read
+    several times.
     """
     counts = rows.dropna(subset=[key, value]).groupBy(key, value).count()
     totals = counts.groupBy(key).agg(F.sum("count").alias("total"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syllabase.operators.joins import lookup, pair_up
-from syllabase.scratch import materialize
+from syllabase.scratch import materialize_all
 
 # A link is a hub if it has more than this many rows on both sides. Any other link gives at most
 # this many pairs per input row.
@@ -28,9 +28,10 @@ def count_reached(
     """
     source = F.struct(*sources.drop(link).columns).alias("_source")
     kinds = targets.drop(link, target).columns
-    left = materialize(sources.select(link, source).dropna().distinct())
-    right = targets.dropna(subset=[link, target]).withColumnRenamed(target, "_target")
-    right = materialize(right.distinct())
+    left, right = materialize_all(
+        sources.select(link, source).dropna().distinct(),
+        targets.dropna(subset=[link, target]).withColumnRenamed(target, "_target").distinct(),
+    )
 
     if hubs := _hubs(left, right, link):
         counts = _counts_around_hubs(left, right, link, kinds, hubs)
@@ -53,9 +54,10 @@ def _counts_around_hubs(
 ) -> DataFrame:
     bits = F.lit([1 << index for index in range(len(hubs))]).cast("array<bigint>")
     bit = F.coalesce(F.map_from_arrays(F.lit(hubs), bits)[F.col(link)], F.lit(0))
-    source_hubs = materialize(left.groupBy("_source").agg(F.bit_or(bit).alias("_source_hubs")))
-    by_target = right.groupBy("_target", *kinds)
-    target_hubs = materialize(by_target.agg(F.bit_or(bit).alias("_target_hubs")))
+    source_hubs, target_hubs = materialize_all(
+        left.groupBy("_source").agg(F.bit_or(bit).alias("_source_hubs")),
+        right.groupBy("_target", *kinds).agg(F.bit_or(bit).alias("_target_hubs")),
+    )
     shared = F.col("_source_hubs").bitwiseAND(F.col("_target_hubs"))
 
     source_groups = source_hubs.select("_source_hubs").distinct()

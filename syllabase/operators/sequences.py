@@ -68,8 +68,9 @@ class Sequences:
         ranges = rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
         # Range bounds come from a sample, so the assignment is stored before it is read twice.
         ranges = materialize(ranges)
-        ends = ranges.groupBy(_RANGE).agg(F.array(F.min(_key(keys)), F.max(_key(keys))).alias("ends"))
-        return cls(ranges, keys, order, ends.select(F.explode("ends").alias("_key")))
+        ends = F.array(F.min(_key(keys)), F.max(_key(keys))).alias("ends")
+        cut_keys = ranges.groupBy(_RANGE).agg(ends).select(F.explode("ends").alias("_key"))
+        return cls(ranges, keys, order, cut_keys)
 
     def previous(self, **values: Column) -> "Sequences":
         """The nearest non-null value in an earlier row. Wrap a value in a struct to keep nulls."""

@@ -75,7 +75,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
         candidates = lookup(candidates, named, f"set_{side}", "inner")
     shared = F.array_size(F.array_intersect("a", "b"))
     combined = F.array_size("a") + F.array_size("b") - shared
-    counted = candidates.select("set_a", "set_b", shared.alias("shared"), combined.alias("combined"))
+    counted = candidates.withColumns({"shared": shared, "combined": combined}).drop("a", "b")
     return counted.where(_reaches(F.col("shared"), F.col("combined"), threshold))
 
 

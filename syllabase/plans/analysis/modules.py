@@ -7,7 +7,7 @@ from syllabase.functions import payload
 from syllabase.operators.keyed import stack
 from syllabase.plans import landed
 from syllabase.scratch import materialize
-from syllabase.sources.feeds import PLAN_EXPORT, PLAN_MODULE
+from syllabase.sources.feeds import PLAN_EXPORT, PLAN_FILES, PLAN_MODULE
 from syllabase.sources.landing import Landing
 from syllabase.sources.plan_files import choose_exports, export_rows
 
@@ -38,7 +38,7 @@ def flatten_modules(exports: DataFrame) -> DataFrame:
 def plan_module_credits(spark: SparkSession, source: str) -> DataFrame:
     """Every module of every listed plan, with the disciplines and credits in and below it."""
     landing, blocks = Landing(spark, source), payload.narrowed(PLAN_EXPORT, ["disciplines_blocks"])
-    exports = choose_exports(landing.plan_files(), landed.listed_external_ids(landing), blocks)
+    exports = choose_exports(landing.read(PLAN_FILES), landed.listed_external_ids(landing), blocks)
     modules = flatten_modules(export_rows(exports, blocks))
 
     # A module's figures count for itself and for each module on its path.

@@ -23,7 +23,7 @@ def programme_year_over_year(spark: SparkSession, source: str) -> DataFrame:
     """The disciplines that each intake of a programme kept, added and dropped since the last."""
     landing, intake = Landing(spark, source), ["edu_program_id", "selection_year"]
     year = as_integer(F.col("selection_year")).alias("selection_year")
-    described = landed.current_descriptions(landing).select(
+    described = landed.current_descriptions(landing, *intake).select(
         F.col("id").alias("up_id"), "edu_program_id", year
     )
     described = materialize(described.dropna(subset=intake))

@@ -9,7 +9,7 @@ from syllabase.operators.joins import found_in, lookup
 from syllabase.operators.keyed import stack
 from syllabase.operators.reach import count_reached
 from syllabase.plans import landed
-from syllabase.scratch import materialize
+from syllabase.scratch import materialize_all
 from syllabase.sources.feeds import DISCIPLINES
 from syllabase.sources.landing import Landing
 
@@ -40,11 +40,12 @@ def plan_readiness(spark: SparkSession, source: str) -> DataFrame:
 def editor_backlog(spark: SparkSession, source: str) -> DataFrame:
     """Per editor: their unapproved and unannotated disciplines, and the plans waiting on them."""
     landing = Landing(spark, source)
-    edits = materialize(landed.current_editor_pairs(landing))
     entries = landed.current_entries(landing, "status", "description").withColumns(
         {"unapproved": ~is_approved(), "unannotated": ~is_annotated()}
     )
-    entries = materialize(entries.drop("status", "description"))
+    edits, entries = materialize_all(
+        landed.current_editor_pairs(landing), entries.drop("status", "description")
+    )
     faults = entries.groupBy("wp_id").agg(
         F.bool_or("unapproved").alias("unapproved"), F.bool_or("unannotated").alias("unannotated")
     )
@@ -66,10 +67,11 @@ def online_course_coverage(spark: SparkSession, source: str) -> DataFrame:
     institution = F.col("institution.title").alias("institution")
     courses = landed.current_courses(landing)
     topics = courses.select("id", institution, F.explode(landed.TOPIC_CODES).alias("code"))
-    topics = materialize(topics.withColumn("code", as_integer(first_digits(F.col("code")))))
-    entries = landed.current_entries(landing, "discipline_code")
     code = as_integer(F.col("discipline_code")).alias("code")
-    entries = materialize(entries.select("plan_id", "wp_id", code))
+    topics, entries = materialize_all(
+        topics.withColumn("code", as_integer(first_digits(F.col("code")))),
+        landed.current_entries(landing, "discipline_code").select("plan_id", "wp_id", code),
+    )
 
     def courses_among(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("institution").agg(F.count_distinct("id").alias(name))

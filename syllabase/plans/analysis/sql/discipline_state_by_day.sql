@@ -8,6 +8,7 @@ WITH days AS (
     QUALIFY turn = max(turn) OVER (PARTITION BY day, id)
 )
 SELECT day, count(*) AS disciplines, count(*) FILTER (approved) AS approved,
-    count(*) FILTER (annotated) AS annotated, count(*) FILTER (approved) / count(*) AS approved_share,
+    count(*) FILTER (annotated) AS annotated,
+    count(*) FILTER (approved) / count(*) AS approved_share,
     count(*) FILTER (annotated) / count(*) AS annotated_share
 FROM states GROUP BY day

@@ -38,7 +38,7 @@ class StoredInputs:
     def discipline_editors(self) -> DataFrame:
         return self.store.read(catalog.CDM_DISCIPLINE_EDITORS)
 
-    def descriptions(self) -> DataFrame:
+    def faculties(self) -> DataFrame:
         return self.store.read(catalog.STG_PLAN_DESCRIPTION)
 
     def markup(self) -> DataFrame:
@@ -77,8 +77,8 @@ class LandedInputs:
     def discipline_editors(self) -> DataFrame:
         return landed_editor_mart(self._unit_rows)
 
-    def descriptions(self) -> DataFrame:
-        return landed.current_descriptions(self.landing)
+    def faculties(self) -> DataFrame:
+        return landed.current_descriptions(self.landing, "faculty_name")
 
     def markup(self) -> DataFrame:
         return entities.counted_markup(landed.current_markup(self.landing))

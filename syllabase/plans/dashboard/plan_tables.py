@@ -1,19 +1,21 @@
 """The dashboard's tables of plans and the editors to turn to.
 
 The approval and workload tables match a plan to the discipline that has the *same id*, as the
-published dashboard does, although the two numberings are unrelated. The contacts table follows
-the bridge between plans and disciplines instead.
+published dashboard does, although the two numberings are unrelated. The two contact tables
+follow the bridge between plans and disciplines instead.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syllabase.functions.rules import has_wrong_credits, is_verified
+from syllabase.functions.rules import DASHBOARD_YEARS, has_wrong_credits, is_verified
 from syllabase.functions.text import joined_in_order
 from syllabase.operators.joins import found_in, lookup, pair_up
 from syllabase.operators.keyed import stack
 from syllabase.plans.dashboard.inputs import Inputs, open_inputs, taught_in
-from syllabase.scratch import materialize
+from syllabase.scratch import materialize, materialize_all
 
 NAME_SEPARATOR = ", "
 _HEADINGS = {"qualification": "education_level", "wp_id": "edu_program_id"}
@@ -58,8 +60,9 @@ def plan_contacts_report(
     plans = materialize(by_plan.agg(F.bool_or(is_verified()).cast("int").alias("approved")))
 
     taught = found_in(taught_in(inputs), plans, "app_isu_id")
-    taught = materialize(lookup(taught, inputs.discipline_units(), "wp_id"))
-    editors = materialize(inputs.discipline_editors().dropna())
+    taught, editors = materialize_all(
+        lookup(taught, inputs.discipline_units(), "wp_id"), inputs.discipline_editors().dropna()
+    )
     contacts = pair_up(taught, editors, "wp_id").drop("wp_id").distinct()
     by_unit = stack([taught, contacts]).groupBy("app_isu_id", "unit_id", "unit_title")
     units = by_unit.agg(
@@ -77,6 +80,30 @@ def plan_contacts_report(
     )
 
 
+def wrong_workload_contacts(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    years: Sequence[int] = DASHBOARD_YEARS,
+) -> DataFrame:
+    """The shown plans with wrong credits, one row for each editor of one of their disciplines.
+
+    `disciplines` counts those that the editor has in the plan. A plan without editors has one row
+    with a null editor.
+    """
+    inputs = open_inputs(spark, source, warehouse, ("id",))
+    wrong = inputs.plans().where(F.col("year").isin(*years) & has_wrong_credits())
+    plan = ["year", "app_isu_id", "qualification", "laboriousness"]
+    plans = materialize(wrong.select(plan).dropna(subset="app_isu_id").distinct())
+    taught, editors = materialize_all(
+        found_in(taught_in(inputs), plans, "app_isu_id"), inputs.discipline_editors().dropna()
+    )
+    editor = ["editor_id", "editor_name"]
+    contacts = pair_up(taught, editors, "wp_id").groupBy("app_isu_id", *editor).count()
+    report = lookup(plans, contacts, "app_isu_id")
+    return report.select(*plan, *editor, F.zeroifnull("count").alias("disciplines"))
+
+
 def _plans_with_editors(inputs: Inputs, attribute: str) -> DataFrame:
     """Group equal plan rows; each editor is named once per row in the group.
 

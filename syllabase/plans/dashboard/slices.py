@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from syllabase.functions.reshape import one_row_each
 from syllabase.functions.rules import DASHBOARD_YEARS, has_wrong_credits, is_verified
-from syllabase.functions.time import iso_week
+from syllabase.functions.time import WEEK, interval_label
 from syllabase.operators.joins import lookup
 from syllabase.operators.keyed import stack
 from syllabase.operators.reach import count_reached
-from syllabase.operators.sequences import over_calendar
 from syllabase.plans.dashboard.inputs import Inputs, open_inputs, taught_in
-from syllabase.plans.dashboard.trends import latest_annotations, latest_approvals
+from syllabase.plans.dashboard.trends import cumulative_share, latest_annotations, latest_approvals
 from syllabase.scratch import materialize
 
 SLICE = ["slice", "slice_value"]
@@ -59,10 +58,12 @@ def approval_trend_by_slice(
     source: str,
     warehouse: str | None = None,
     years: Sequence[int] = DASHBOARD_YEARS,
+    grain: str = WEEK,
 ) -> DataFrame:
-    """The weekly cumulative share of approved disciplines, per slice value."""
+    """The cumulative share of approved disciplines per slice value, by default week by week."""
     inputs = open_inputs(spark, source, warehouse, _ENTRY_FIELDS)
-    return _weekly_trend(inputs, years, latest_approvals(inputs.log()), "approved")
+    trend = _sliced_trend(inputs, years, grain, latest_approvals(inputs.log()))
+    return trend.withColumnRenamed("hits", "approved")
 
 
 def annotation_trend_by_slice(
@@ -70,31 +71,26 @@ def annotation_trend_by_slice(
     source: str,
     warehouse: str | None = None,
     years: Sequence[int] = DASHBOARD_YEARS,
+    grain: str = WEEK,
 ) -> DataFrame:
-    """The weekly cumulative share of annotated disciplines, per slice value."""
+    """The cumulative share of annotated disciplines per slice value, by default week by week."""
     inputs = open_inputs(spark, source, warehouse, _ENTRY_FIELDS)
-    return _weekly_trend(inputs, years, latest_annotations(inputs.log()), "annotated")
+    trend = _sliced_trend(inputs, years, grain, latest_annotations(inputs.log()))
+    return trend.withColumnRenamed("hits", "annotated")
 
 
-def _weekly_trend(inputs: Inputs, years: Sequence[int], states: DataFrame, hits: str) -> DataFrame:
+def _sliced_trend(inputs: Inputs, years: Sequence[int], grain: str, states: DataFrame) -> DataFrame:
     of_plans = _plan_slices(inputs, years).select("app_isu_id", *SLICE).distinct()
     inherited = lookup(taught_in(inputs), of_plans, "app_isu_id", "inner").drop("app_isu_id")
-    memberships = inherited.unionByName(_discipline_slices(inputs)).distinct()
-    weeks = states.select("wp_id", "hit", iso_week(F.col("update_ts")).alias("time_interval"))
-    counts = (
-        lookup(memberships, weeks, "wp_id", "inner")
-        .groupBy(*SLICE, "time_interval")
-        .agg(F.count("*").alias("total"), F.count_if("hit").alias(hits))
-    )
-    so_far = over_calendar("time_interval", *SLICE)
-    running = counts.withColumns({name: F.sum(name).over(so_far) for name in ("total", hits)})
-    return running.withColumn("share", F.col(hits) / F.col("total"))
+    memberships = inherited.distinct().unionByName(_discipline_slices(inputs))
+    labelled = states.withColumn("time_interval", interval_label(F.col("update_ts"), grain))
+    return cumulative_share(lookup(memberships, labelled, "wp_id", "inner"), SLICE)
 
 
 def _plan_slices(inputs: Inputs, years: Sequence[int]) -> DataFrame:
     """The slice values of each shown plan row, with its `verified` and `wrong` flags."""
     plans = inputs.plans().where(F.col("year").isin(*years) & F.isnotnull("app_isu_id"))
-    faculties = inputs.descriptions().select(F.col("id").alias("app_isu_id"), "faculty_name")
+    faculties = inputs.faculties().select(F.col("id").alias("app_isu_id"), "faculty_name")
     values = _slice_values(
         programme=F.concat_ws("/", "app_isu_id", "year"),
         level=F.col("qualification"),

@@ -1,7 +1,8 @@
 """Cumulative trends of approved and annotated disciplines.
 
 Each discipline counts once, in its latest state and from its last update on. For the state as it
-really stood on each day, see `analysis.log_timeline.discipline_state_by_day`.
+really stood on each day, see `analysis.log_timeline.discipline_state_by_day`. An unknown grain
+gives the totals under a null interval.
 """
 
 from collections.abc import Sequence
@@ -28,32 +29,26 @@ def latest_annotations(log: DataFrame) -> DataFrame:
     return _latest_hits(log, is_annotated())
 
 
-def cumulative_share(states: DataFrame, grains: Sequence[str]) -> DataFrame:
-    """Per grain and interval: the `total` rows so far, the `hits` among them and their `share`.
+def cumulative_share(states: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per `by` and `time_interval`: the `total` rows so far, the `hits` among them and the `share`.
 
-    An unknown grain gives the totals under a null interval. Rows are counted per interval first.
-    The counts are summed within each month, on top of the months before, so that even by the
-    minute no task holds more than one month.
+    Rows are counted per interval first. The counts are summed within each month, on top of the
+    months before, so that even by the minute no task holds more than one month.
     """
-    labels = {grain: interval_label(F.col("update_ts"), grain) for grain in grains}
+    month = F.coalesce(F.substring("time_interval", 1, len("yyyy-MM")), F.lit(""))
     counts = (
-        states.select("hit", one_row_each(labels).alias("grain", "at"))
-        .groupBy("grain", "at")
+        states.groupBy(*by, "time_interval")
         .agg(F.count("*").alias("total"), F.count_if("hit").alias("hits"))
-        .withColumn("month", F.coalesce(F.substring("at", 1, len("yyyy-MM")), F.lit("")))
+        .withColumn("month", month)
     )
     measures = ("total", "hits")
-    months = counts.groupBy("grain", "month").agg(*[F.sum(name).alias(name) for name in measures])
-    across, within = over_calendar("month", "grain"), over_calendar("at", "grain", "month")
+    months = counts.groupBy(*by, "month").agg(*[F.sum(name).alias(name) for name in measures])
+    across, within = over_calendar("month", *by), over_calendar("time_interval", *by, "month")
     earlier = [(F.sum(name).over(across) - F.col(name)).alias(name) for name in measures]
-    offsets = months.select("grain", "month", F.struct(*earlier).alias("earlier"))
+    offsets = months.select(*by, "month", F.struct(*earlier).alias("earlier"))
     running = [(F.sum(name).over(within) + F.col("earlier")[name]).alias(name) for name in measures]
-    return (
-        counts.join(offsets, ["grain", "month"], "left")
-        .select("grain", F.col("at").alias("time_interval"), *running)
-        .withColumn("share", F.col("hits") / F.col("total"))
-        .orderBy("grain", "time_interval")
-    )
+    trend = counts.join(offsets, [*by, "month"], "left").select(*by, "time_interval", *running)
+    return trend.withColumn("share", F.col("hits") / F.col("total"))
 
 
 def approval_trend(
@@ -61,7 +56,7 @@ def approval_trend(
 ) -> DataFrame:
     """The cumulative share of approved disciplines by minute, hour, day and week."""
     states = latest_approvals(open_inputs(spark, source, warehouse).log())
-    return cumulative_share(states, grains).withColumnsRenamed(
+    return _in_grains(states, grains).withColumnsRenamed(
         {"total": "total_count_disc", "hits": "count_ac_status", "share": "ac_status_share"}
     )
 
@@ -71,7 +66,7 @@ def annotation_trend(
 ) -> DataFrame:
     """The cumulative share of annotated disciplines by minute, hour, day and week."""
     states = latest_annotations(open_inputs(spark, source, warehouse).log())
-    return cumulative_share(states, grains).withColumnsRenamed(
+    return _in_grains(states, grains).withColumnsRenamed(
         {
             "total": "total_count_annotations",
             "hits": "count_completed_annotations",
@@ -80,6 +75,12 @@ def annotation_trend(
     )
 
 
+def _in_grains(states: DataFrame, grains: Sequence[str]) -> DataFrame:
+    labels = {grain: interval_label(F.col("update_ts"), grain) for grain in grains}
+    labelled = states.select("hit", one_row_each(labels).alias("grain", "time_interval"))
+    return cumulative_share(labelled, ["grain"]).orderBy("grain", "time_interval")
+
+
 def _latest_hits(log: DataFrame, hit: Column) -> DataFrame:
     flagged = log.where(F.isnotnull("id")).select("id", *LOG_ORDER, hit.alias("hit"))
     return latest(flagged, ["id"], LOG_ORDER).withColumnRenamed("id", "wp_id").drop("entry_id")

@@ -20,6 +20,8 @@ from syllabase.sources.landing import Landing
 from syllabase.sources.unit_lists import with_discipline
 from syllabase.sources.warehouse import Table, Warehouse
 
+DIRECTION_FIELDS = ("direction_code", "direction_id", "direction_name")
+
 
 def states_of(entries: DataFrame) -> DataFrame:
     """One row per status label in the discipline entries, with the least code that has it."""
@@ -71,13 +73,13 @@ def upsert_into(store: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
 
 def dds_directions(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Upsert the fields of study by their code, each under a stable surrogate id."""
-    descriptions = landed.current_descriptions(Landing(spark, source))
+    descriptions = landed.current_descriptions(Landing(spark, source), *DIRECTION_FIELDS)
     return load_directions(Warehouse.at(spark, warehouse), descriptions)
 
 
 def dds_levels(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Upsert the degree levels that the plans' years of study stand for, with stable ids."""
-    descriptions = landed.current_descriptions(Landing(spark, source))
+    descriptions = landed.current_descriptions(Landing(spark, source), "training_period")
     return load_levels(Warehouse.at(spark, warehouse), descriptions)
 
 
@@ -90,8 +92,8 @@ def dds_states(spark: SparkSession, source: str, warehouse: str | None = None) -
 def dds_units(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Upsert the units that list disciplines, finding each one's faculty id by its title."""
     landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
-    unit_rows = landed.current_unit_listings(landing)
-    return load_units(store, unit_rows, landed.current_descriptions(landing))
+    faculties = landed.current_descriptions(landing, "faculty_id", "faculty_name")
+    return load_units(store, landed.current_unit_listings(landing), faculties)
 
 
 def dds_editors(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

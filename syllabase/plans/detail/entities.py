@@ -11,7 +11,7 @@ from syllabase.operators.keyed import stack
 from syllabase.plans import landed
 from syllabase.plans.detail.dimensions import load_states, upsert_into
 from syllabase.plans.staging.histories import load_plan_details
-from syllabase.scratch import materialize
+from syllabase.scratch import materialize_all
 from syllabase.sources.feeds import DISCIPLINE_LOG, DISCIPLINES, FIELDS_OF_STUDY, PLAN_RESPONSES
 from syllabase.sources.landing import Landing
 from syllabase.sources.warehouse import Warehouse
@@ -75,11 +75,10 @@ def load_disciplines(
     store: Warehouse, entries: DataFrame, unit_rows: DataFrame, log: DataFrame
 ) -> DataFrame:
     """Bring the state dimension up to date, then replace the disciplines that point into it."""
-    variants = materialize(discipline_variants(entries))
+    variants, listings = materialize_all(discipline_variants(entries), owner_listings(unit_rows))
     states = load_states(store, variants).toDF("wp_status", "status", "state_name")
     changed = log.groupBy(F.col("id").alias("wp_id")).agg(F.max("update_ts").alias("update_ts"))
-    owned = with_owners(variants, materialize(owner_listings(unit_rows)))
-    rows = lookup(lookup(owned, states, "status"), changed, "wp_id")
+    rows = lookup(lookup(with_owners(variants, listings), states, "status"), changed, "wp_id")
     return store.replace(
         catalog.DDS_DISCIPLINES, rows.withColumnRenamed("description", "wp_description")
     )

@@ -4,9 +4,12 @@ Each `current_` view equals the current rows that staging holds once everything
 Jobs that need no history use them and spare themselves the staging tables.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from syllabase.functions.payload import narrowed
 from syllabase.functions.rules import LAST_FINISHED_INTAKE, is_active_cohort
 from syllabase.operators.joins import found_in
 from syllabase.operators.keyed import latest
@@ -17,10 +20,12 @@ from syllabase.sources.feeds import DISCIPLINES, FIELDS_OF_STUDY, PLAN_PAGES
 from syllabase.sources.landing import Landing
 from syllabase.sources.plan_files import choose_exports, export_rows
 from syllabase.sources.responses import latest_records, records
+from syllabase.sources.spread import spread_selection
 from syllabase.sources.unit_lists import with_discipline
 
 FILE_ORDER = ("external_id", "position")
 RESPONSE_ORDER = ("fetched_at", "response_id")
+COHORT_FIELDS = ("training_period", "selection_year")
 TOPIC_CODES = "topic_with_online_course.discipline_section.work_program.discipline_code"
 
 
@@ -118,7 +123,8 @@ def current_unit_listings(landing: Landing) -> DataFrame:
 
 def current_unit_rows(landing: Landing, *paths: str) -> DataFrame:
     """The current listings with their discipline parsed: the named fields, or else all."""
-    return with_discipline(current_unit_listings(landing), *paths).drop("wp_list", "fetched_at")
+    listings = spread_selection(current_unit_listings(landing), landing.read(feeds.UNIT_LISTINGS))
+    return with_discipline(listings, *paths).drop("wp_list", "fetched_at")
 
 
 def current_owner_pairs(landing: Landing) -> DataFrame:
@@ -132,20 +138,25 @@ def current_editor_pairs(landing: Landing) -> DataFrame:
     return editor_links(current_unit_rows(landing, "editors.id")).dropna().distinct()
 
 
-def current_descriptions(landing: Landing, listed: DataFrame | None = None) -> DataFrame:
-    """The plan descriptions in the chosen exports. Pass `listed` external ids if they are at hand."""
+def current_descriptions(
+    landing: Landing, *names: str, listed: DataFrame | None = None
+) -> DataFrame:
+    """The id and the named fields of the plan descriptions in the chosen exports.
+
+    Pass the `listed` external ids if they are at hand.
+    """
     listed = listed_external_ids(landing) if listed is None else listed
-    exports = choose_exports(landing.plan_files(), listed, feeds.PLAN_DESCRIPTION)
-    return newest_per_key(export_rows(exports, feeds.PLAN_DESCRIPTION), ["id"], FILE_ORDER)
+    schema = narrowed(feeds.PLAN_DESCRIPTION, ["id", *names])
+    exports = choose_exports(landing.read(feeds.PLAN_FILES), listed, schema)
+    return newest_per_key(export_rows(exports, schema), ["id"], FILE_ORDER)
 
 
 def active_plans(
-    listed: DataFrame, descriptions: DataFrame, last_finished: dict = LAST_FINISHED_INTAKE
+    listed: DataFrame, cohorts: DataFrame, last_finished: Mapping[str, str] = LAST_FINISHED_INTAKE
 ) -> DataFrame:
-    """The `id` of the plans with a listed external id whose cohort is still studying."""
-    active = descriptions.where(is_active_cohort(last_finished))
-    wanted = found_in(listed, active.select(F.col("id").alias("external_id")), "external_id")
-    return wanted.select(F.col("plan_id").alias("id"))
+    """The `id` of the plans with a `listed` external id whose described cohort still studies."""
+    active = cohorts.where(is_active_cohort(last_finished)).select(F.col("id").alias("external_id"))
+    return found_in(listed, active, "external_id").select(F.col("plan_id").alias("id"))
 
 
 def log_entries(landing: Landing, *columns: Column | str) -> DataFrame:

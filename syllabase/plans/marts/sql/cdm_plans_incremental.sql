@@ -2,7 +2,8 @@
 WITH offered AS (
     SELECT ap_isu_id AS app_isu_id, on_check, laboriousness, unnest(fields, recursive := true),
         load_date
-    FROM (SELECT * FROM delivered_details QUALIFY turn = max(turn) OVER (PARTITION BY id, load_date))
+    FROM (SELECT * FROM delivered_details
+        QUALIFY turn = max(turn) OVER (PARTITION BY id, load_date))
 )
 SELECT * FROM offered o WHERE NOT EXISTS (SELECT 1 FROM offered e
     WHERE e.app_isu_id = o.app_isu_id AND e.year = o.year AND e.load_date < o.load_date)

@@ -13,7 +13,7 @@ from syllabase.operators.keyed import any_null, latest, least
 from syllabase.operators.merge import one_per_key
 from syllabase.plans import landed
 from syllabase.plans.detail import dimensions, entities
-from syllabase.scratch import materialize
+from syllabase.scratch import materialize, materialize_all
 from syllabase.sources.feeds import PLAN_RESPONSES
 from syllabase.sources.landing import Landing
 from syllabase.sources.responses import records
@@ -47,9 +47,11 @@ def landed_discipline_mart(landing: Landing) -> DataFrame:
     A discipline with an id keeps only its least owner, so its other pairs are never formed.
     """
     entries = landed.current_entries(landing, *entities.ENTRY_FIELDS)
-    variants = materialize(entities.discipline_variants(entries).drop("description"))
+    variants, unit_rows = materialize_all(
+        entities.discipline_variants(entries).drop("description"),
+        landed.current_unit_rows(landing, "title", "discipline_code"),
+    )
     states = dimensions.states_of(variants).withColumnRenamed("cop_state", "status")
-    unit_rows = materialize(landed.current_unit_rows(landing, "title", "discipline_code"))
     listings = entities.owner_listings(unit_rows)
 
     first_listings = least(listings, ["discipline_code"], OWNER_ORDER)

@@ -9,8 +9,9 @@ than over the log.
 from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +46,7 @@ def train(log: DataFrame, cut_off: datetime, horizon: timedelta = HORIZON) -> Pi
     prior = log.sparkSession.range(2).select(F.col("id").alias("label"), F.lit(1).alias("weight"))
     # The features bound the number of cells. In a fixed order they give the same fit on every run.
     cells = stack([cells, prior]).fillna(0).repartition(1).sortWithinPartitions(cells.columns)
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", predictionCol="score", regParam=1e-3
-    )
+    regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
     stages = [VectorAssembler(inputCols=_FEATURES, outputCol="features"), regression]
     return Pipeline(stages=stages).fit(scratch.materialize(cells))
 
@@ -55,7 +54,8 @@ def train(log: DataFrame, cut_off: datetime, horizon: timedelta = HORIZON) -> Pi
 def score(model: PipelineModel, log: DataFrame, cut_off: datetime) -> DataFrame:
     """The chance of approval for each discipline that is unapproved at `cut_off`."""
     waiting = _unapproved_at(log, [cut_off], cut_off, timedelta(0))
-    return model.transform(waiting).select(F.col("id").alias("wp_id"), "status", "score")
+    chance = vector_to_array("probability")[1].alias("score")
+    return model.transform(waiting).select(F.col("id").alias("wp_id"), "status", chance)
 
 
 def predict_discipline_approval(

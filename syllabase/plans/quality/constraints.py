@@ -8,6 +8,7 @@ from syllabase.functions.text import joined_in_order
 from syllabase.operators.conformance import Limits, conflicting_keys, conform
 from syllabase.operators.keyed import stack
 from syllabase.plans import landed
+from syllabase.plans.detail.dimensions import DIRECTION_FIELDS
 from syllabase.plans.detail.entities import ENTRY_FIELDS
 from syllabase.scratch import materialize
 from syllabase.sources import feeds
@@ -49,7 +50,7 @@ def unique_key_conflicts(spark: SparkSession, source: str) -> DataFrame:
     landing = Landing(spark, source)
     editors = landed.current_unit_rows(landing, "editors").select(F.inline("editors"))
     entries = landed.current_entries(landing, *ENTRY_FIELDS)
-    descriptions = landed.current_descriptions(landing)
+    descriptions = landed.current_descriptions(landing, *DIRECTION_FIELDS)
     checks = [
         ("editor", editors, "id", feeds.EDITOR_FIELDS),
         ("discipline", entries, "wp_id", ENTRY_FIELDS),
@@ -121,5 +122,5 @@ def _course_violations(landing: Landing) -> DataFrame:
 
 def _export_violations(landing: Landing) -> DataFrame:
     checked = narrowed(feeds.PLAN_DESCRIPTION, [*EXPORT_LIMITS.widths, *EXPORT_LIMITS.integers])
-    elements = export_rows(parse_exports(landing.plan_files(), checked), checked)
+    elements = export_rows(parse_exports(landing.read(feeds.PLAN_FILES), checked), checked)
     return _violations(elements, EXPORT_LIMITS)

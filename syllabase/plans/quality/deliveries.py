@@ -11,13 +11,7 @@ from syllabase.operators.joins import lookup
 from syllabase.operators.keyed import stack
 from syllabase.operators.sequences import over_calendar
 from syllabase.scratch import materialize
-from syllabase.sources.feeds import (
-    PAGED_FEEDS,
-    RESPONSE_FEEDS,
-    UNIT_LISTINGS,
-    FlatFeed,
-    ResponseFeed,
-)
+from syllabase.sources.feeds import PAGED_FEEDS, RESPONSE_FEEDS, UNIT_LISTINGS, Feed
 from syllabase.sources.landing import Landing
 from syllabase.sources.responses import raw_records, record_id, records, screen
 
@@ -90,5 +84,5 @@ def vanished_records(spark: SparkSession, source: str) -> DataFrame:
     return vanished.select(*seen.columns, "loads_missed")
 
 
-def _name(feed: FlatFeed | ResponseFeed) -> Column:
+def _name(feed: Feed) -> Column:
     return F.lit(feed.name).alias("feed")

@@ -7,7 +7,7 @@ from syllabase.functions.text import as_integer
 from syllabase.operators.joins import lookup, missing_from
 from syllabase.operators.keyed import stack
 from syllabase.plans import landed
-from syllabase.scratch import materialize
+from syllabase.scratch import materialize, materialize_all
 from syllabase.sources.feeds import FIELDS_OF_STUDY, PLAN_RESPONSES
 from syllabase.sources.landing import Landing
 from syllabase.sources.responses import records
@@ -16,9 +16,11 @@ from syllabase.sources.responses import records
 def orphan_references(spark: SparkSession, source: str) -> DataFrame:
     """The ids that lead nowhere, by the `link` that they fail."""
     landing = Landing(spark, source)
-    plans = materialize(landed.current_plans(landing, FIELDS_OF_STUDY, *landed.entry_fields("id")))
-    details = materialize(_ids(records(landing.read(PLAN_RESPONSES), PLAN_RESPONSES.only()), "id"))
-    owned = materialize(_ids(landed.current_unit_rows(landing, "id"), "wp_id"))
+    plans, details, owned = materialize_all(
+        landed.current_plans(landing, FIELDS_OF_STUDY, *landed.entry_fields("id")),
+        _ids(records(landing.read(PLAN_RESPONSES), PLAN_RESPONSES.only()), "id"),
+        _ids(landed.current_unit_rows(landing, "id"), "wp_id"),
+    )
     taught = _ids(landed.discipline_entries(plans), "wp_id")
     external = _ids(landed.external_ids(plans), "external_id")
     assessments = landed.current_assessments(landing, "wp_id").where(F.isnotnull("wp_id"))
@@ -49,12 +51,13 @@ def workload_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     details = landed.current_plan_details(landing, listed).select(
         F.col("id").alias("plan_id"), F.col("ap_isu_id").alias(key), "laboriousness"
     )
-    files = landed.current_descriptions(landing, landed.external_ids(listed)).select(
+    exported = landed.external_ids(listed)
+    files = landed.current_descriptions(landing, "total_intensity", listed=exported).select(
         F.col("id").alias(key),
         as_integer(F.col("total_intensity")).alias("file_credits"),
         F.lit(True).alias("has_file"),
     )
-    details, files = materialize(details), materialize(files.where(F.isnotnull(key)))
+    details, files = materialize_all(details, files.where(F.isnotnull(key)))
     both = stack([lookup(details, files, key), missing_from(files, details, key)])
 
     difference = F.col("laboriousness") - F.col("file_credits")

@@ -7,5 +7,6 @@ WITH loads AS (
     UNION SELECT 'unit_listings', fak_id, fetched_at::DATE FROM unit_listings
 )
 SELECT feed, id, last_seen, loads_seen, count(*) AS loads_missed
-FROM (SELECT feed, id, max(load_date) AS last_seen, count(*) AS loads_seen FROM sightings GROUP BY ALL)
+FROM (SELECT feed, id, max(load_date) AS last_seen, count(*) AS loads_seen
+    FROM sightings GROUP BY ALL)
 JOIN loads USING (feed) WHERE load_date > last_seen GROUP BY ALL

@@ -1,6 +1,7 @@
 -- Each plan's credits in the review feed against those in its export.
 WITH files AS (
-    SELECT id, @number(total_intensity) AS file_credits FROM stg_plan_description WHERE id IS NOT NULL
+    SELECT id, @number(total_intensity) AS file_credits
+    FROM stg_plan_description WHERE id IS NOT NULL
 )
 SELECT d.id AS plan_id, coalesce(ap_isu_id, f.id) AS external_id, laboriousness, file_credits,
     laboriousness - file_credits AS difference,

@@ -4,7 +4,7 @@ Every table is replaced or extended in one write, and every step can be repeated
 stopped is finished by starting it again. Steps that do not depend on each other run together.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable, Mapping
 from datetime import date
 from functools import partial
 
@@ -13,21 +13,35 @@ from pyspark.sql import functions as F
 
 from syllabase import catalog
 from syllabase.catalog import VersionedTable
-from syllabase.operators.conformance import repeated_keys
+from syllabase.operators.conformance import key_profile
 from syllabase.operators.keyed import stack
 from syllabase.operators.sequences import over_calendar
 from syllabase.plans import landed
 from syllabase.plans.dashboard.shares import headline_figures
 from syllabase.plans.detail import dimensions, entities
 from syllabase.plans.marts.tables import discipline_mart, editor_mart
-from syllabase.plans.staging import change_log, histories, markup, plan_exports
+from syllabase.plans.staging import (
+    assessments,
+    change_log,
+    histories,
+    markup,
+    plan_exports,
+    syllabi,
+)
 from syllabase.scratch import materialize
-from syllabase.session import side_by_side
+from syllabase.session import meanwhile, side_by_side
 from syllabase.sources import feeds
 from syllabase.sources.landing import Landing
 from syllabase.sources.unit_lists import with_discipline
 from syllabase.sources.warehouse import Table, Warehouse
 
+# What the marts need besides the plan listing, which every run loads.
+FEEDS_FOR_MARTS = (
+    feeds.PLAN_RESPONSES,
+    feeds.PLAN_FILES,
+    feeds.UNIT_LISTINGS,
+    feeds.DISCIPLINE_LOG,
+)
 DETAIL_FOR_MARTS = (
     catalog.DDS_EDITORS,
     catalog.DDS_UNITS,
@@ -38,35 +52,51 @@ DETAIL_FOR_MARTS = (
 )
 
 
+def run_nightly_load(
+    spark: SparkSession, source: str, warehouse: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Bring every staging, detail and mart table up to date; count its rows and repeated keys.
+
+    This is the one job to schedule. The other runs build only a part of the warehouse.
+    """
+    landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
+    _stage(landing, store, day, feeds.ALL_FEEDS)
+    plans = store.read(catalog.STG_WORK_PROGRAMS.history)
+    listed, files = landed.external_ids(plans), landing.read(feeds.PLAN_FILES)
+    active = landed.active_plans(listed, store.read(catalog.STG_PLAN_DESCRIPTION))
+    side_by_side(
+        spark,
+        lambda: change_log.log_changes(store, plans),
+        lambda: syllabi.load_teaching(store, landing.read(feeds.YEAR_RESPONSES, day), active),
+        lambda: plan_exports.load_blocks(store, files, listed, once_for=str(day or "all")),
+    )
+    refresh_detail(spark, store.folder)
+    refresh_marts(spark, store.folder)
+    return check_tables(spark, store.folder)
+
+
 def run_staging_load(
     spark: SparkSession, source: str, warehouse: str | None = None, day: date | None = None
 ) -> DataFrame:
     """Load internships, plans, units and courses; report what each stored load did to them."""
-    landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
-    loads = {
-        catalog.STG_PRACTICE: (histories.load_practice, feeds.PRACTICE_PAGES),
-        catalog.STG_WORK_PROGRAMS: (histories.load_plans, feeds.PLAN_PAGES),
-        catalog.STG_UNIT_DISCIPLINES: (histories.load_unit_lists, feeds.UNIT_LISTINGS),
-        catalog.STG_ONLINE_COURSES: (histories.load_courses, feeds.COURSE_PAGES),
+    tables = {
+        feeds.PRACTICE_PAGES: catalog.STG_PRACTICE,
+        feeds.PLAN_PAGES: catalog.STG_WORK_PROGRAMS,
+        feeds.UNIT_LISTINGS: catalog.STG_UNIT_DISCIPLINES,
+        feeds.COURSE_PAGES: catalog.STG_ONLINE_COURSES,
     }
-    steps = [partial(load, store, landing.read(feed, day)) for load, feed in loads.values()]
-    side_by_side(spark, *steps)
-    return _load_report(store, loads)
+    store = Warehouse.at(spark, warehouse)
+    _stage(Landing(spark, source), store, day, tables.keys())
+    return _load_report(store, tables.values())
 
 
 def run_detail_load(
     spark: SparkSession, source: str, warehouse: str | None = None, day: date | None = None
 ) -> DataFrame:
     """Stage what the detail layer reads, build the layer and count each table's stored rows."""
-    landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
-
-    def stage_with_markup() -> None:
-        _stage_for_marts(landing, store, day)
-        codes = landed.entry_codes(store.read(catalog.STG_WORK_PROGRAMS.history))
-        markup.load_markup(store, landing.read(feeds.MARKUP_RESPONSES, day), codes)
-
-    courses = partial(histories.load_courses, store, landing.read(feeds.COURSE_PAGES, day))
-    side_by_side(spark, stage_with_markup, courses)
+    store = Warehouse.at(spark, warehouse)
+    needed = (*FEEDS_FOR_MARTS, feeds.MARKUP_RESPONSES, feeds.COURSE_PAGES)
+    _stage(Landing(spark, source), store, day, needed)
     return refresh_detail(spark, store.folder)
 
 
@@ -75,9 +105,8 @@ def run_mart_load(
 ) -> DataFrame:
     """Store the staging and detail tables that the marts need, then refresh and count the marts."""
     store = Warehouse.at(spark, warehouse)
-    _stage_for_marts(Landing(spark, source), store, day)
-    steps = _detail_steps(store)
-    side_by_side(spark, *[steps[table] for table in DETAIL_FOR_MARTS])
+    _stage(Landing(spark, source), store, day, FEEDS_FOR_MARTS)
+    _run_steps(spark, _detail_steps(store), DETAIL_FOR_MARTS)
     return refresh_marts(spark, store.folder)
 
 
@@ -97,7 +126,7 @@ def run_warehouse_refresh(
 def refresh_detail(spark: SparkSession, warehouse: str) -> DataFrame:
     """Build the whole detail layer from the stored staging tables and count its rows."""
     store = Warehouse(spark, warehouse)
-    side_by_side(spark, *_detail_steps(store).values())
+    _run_steps(spark, _detail_steps(store), catalog.DETAIL_TABLES)
     row_count = F.count("*").alias("row_count")
     return stack(
         store.read(table).agg(F.lit(table.name).alias("table_name"), row_count)
@@ -120,24 +149,43 @@ def refresh_marts(spark: SparkSession, warehouse: str) -> DataFrame:
     return stack(side_by_side(spark, *steps))
 
 
-def _stage_for_marts(landing: Landing, store: Warehouse, day: date | None) -> None:
-    def plans_and_what_they_list() -> None:
-        plans = histories.load_plans(store, landing.read(feeds.PLAN_PAGES, day))
-        details, files = landing.read(feeds.PLAN_RESPONSES, day), landing.plan_files()
-        side_by_side(
-            store.spark,
-            partial(histories.load_plan_details, store, details, plans),
-            partial(plan_exports.load_descriptions, store, files, landed.external_ids(plans)),
-        )
-
-    side_by_side(
-        store.spark,
-        plans_and_what_they_list,
-        partial(histories.load_unit_lists, store, landing.read(feeds.UNIT_LISTINGS, day)),
-        partial(change_log.import_log, store, landing.read(feeds.DISCIPLINE_LOG)),
+def check_tables(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per table of the three layers: its stored rows, and how many of its unique keys repeat."""
+    store = Warehouse(spark, warehouse)
+    return stack(
+        key_profile(store.read(table), table.key).select(F.lit(table.name).alias("table_name"), "*")
+        for table in catalog.STAGING_TABLES + catalog.DETAIL_TABLES + catalog.MARTS
     )
 
 
+def _run_steps(spark: SparkSession, steps: Mapping[object, Callable], wanted: Container) -> None:
+    side_by_side(spark, *[step for subject, step in steps.items() if subject in wanted])
+
+
+def _stage(landing: Landing, store: Warehouse, day: date | None, wanted: Container) -> None:
+    """Load the plan listing and the `wanted` feeds. Those that it selects from wait for it."""
+
+    def step(feed: feeds.Feed, load: Callable, *listed: DataFrame) -> tuple:
+        return feed, lambda: load(store, landing.read(feed, day), *listed)
+
+    independent = [
+        step(feeds.PRACTICE_PAGES, histories.load_practice),
+        step(feeds.COURSE_PAGES, histories.load_courses),
+        step(feeds.UNIT_LISTINGS, histories.load_unit_lists),
+        step(feeds.ASSESSMENT_RECORDS, assessments.load_assessments),
+        step(feeds.DISCIPLINE_LOG, change_log.import_log),
+    ]
+    with meanwhile(store.spark, partial(_run_steps, store.spark, dict(independent), wanted)):
+        plans = histories.load_plans(store, landing.read(feeds.PLAN_PAGES, day))
+        selected = [
+            step(feeds.PLAN_RESPONSES, histories.load_plan_details, plans),
+            step(feeds.PLAN_FILES, plan_exports.load_descriptions, landed.external_ids(plans)),
+            step(feeds.MARKUP_RESPONSES, markup.load_markup, landed.entry_codes(plans)),
+            step(feeds.DISCIPLINE_RESPONSES, syllabi.load_syllabi, plans),
+        ]
+        _run_steps(store.spark, dict(selected), wanted)
+
+
 def _detail_steps(store: Warehouse) -> dict[Table, Callable[[], DataFrame]]:
     """The step that builds each detail table. That of the disciplines builds the states first."""
 
@@ -166,7 +214,7 @@ def _detail_steps(store: Warehouse) -> dict[Table, Callable[[], DataFrame]]:
 
 def _replace_mart(store: Warehouse, mart: Table, rows: DataFrame) -> DataFrame:
     stored = store.replace(mart, rows)
-    if mart.key and not repeated_keys(stored, mart.key).isEmpty():
+    if mart.key and key_profile(stored, mart.key).first().repeated_keys:
         raise ValueError(f"{mart.name} repeats a value of its unique key {mart.key}")
     id_column = stored.columns[0]
     return stored.agg(

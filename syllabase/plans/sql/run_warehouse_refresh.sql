@@ -1,7 +1,8 @@
 -- The headline figures of the two shown intakes.
 WITH taught AS (
     SELECT DISTINCT year, wp_id, wp_status
-    FROM cdm_plans JOIN dds_discipline_plans ON up_id = app_isu_id JOIN cdm_disciplines USING (wp_id)
+    FROM cdm_plans JOIN dds_discipline_plans ON up_id = app_isu_id
+    JOIN cdm_disciplines USING (wp_id)
 )
 SELECT year, v.plan_rows, v.ratio AS verified_share, w.ratio AS wrong_workload_share,
     count(wp_id) AS disciplines,

@@ -43,23 +43,24 @@ def store_versions(
 
 
 def load_plans(store: Warehouse, pages: DataFrame) -> DataFrame:
-    delivered = accepted_records(store, feeds.PLAN_PAGES, pages)
-    return store_versions(store, catalog.STG_WORK_PROGRAMS, delivered)
+    with accepted_records(store, feeds.PLAN_PAGES, pages) as delivered:
+        return store_versions(store, catalog.STG_WORK_PROGRAMS, delivered)
 
 
 def load_practice(store: Warehouse, pages: DataFrame) -> DataFrame:
-    delivered = accepted_records(store, feeds.PRACTICE_PAGES, pages)
-    return store_versions(store, catalog.STG_PRACTICE, delivered)
+    with accepted_records(store, feeds.PRACTICE_PAGES, pages) as delivered:
+        return store_versions(store, catalog.STG_PRACTICE, delivered)
 
 
 def load_courses(store: Warehouse, pages: DataFrame) -> DataFrame:
-    delivered = accepted_records(store, feeds.COURSE_PAGES, pages)
-    return store_versions(store, catalog.STG_ONLINE_COURSES, delivered)
+    with accepted_records(store, feeds.COURSE_PAGES, pages) as delivered:
+        return store_versions(store, catalog.STG_ONLINE_COURSES, delivered)
 
 
 def load_plan_details(store: Warehouse, responses: DataFrame, listed_plans: DataFrame) -> DataFrame:
-    delivered = accepted_records(store, feeds.PLAN_RESPONSES, responses)
-    return store_versions(store, catalog.STG_PLAN_DETAIL, found_in(delivered, listed_plans, "id"))
+    with accepted_records(store, feeds.PLAN_RESPONSES, responses) as delivered:
+        listed = found_in(delivered, listed_plans, "id")
+        return store_versions(store, catalog.STG_PLAN_DETAIL, listed)
 
 
 def load_unit_lists(store: Warehouse, deliveries: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ from syllabase.sources.warehouse import Warehouse
 
 def load_markup(store: Warehouse, responses: DataFrame, listed_codes: DataFrame) -> DataFrame:
     """Upsert the markup that was requested for one of `listed_codes` (column `request_key`)."""
-    return _upsert(store, _requested(store, responses, listed_codes))
+    with accepted_records(store, MARKUP_RESPONSES, responses) as delivered:
+        return _upsert(store, found_in(delivered, listed_codes, "request_key"))
 
 
 def stg_markup(
@@ -44,8 +45,10 @@ def stg_markup_incremental(
     codes alone and any number of loads can be caught up in one pass.
     """
     landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
-    requested = _requested(store, landing.read(MARKUP_RESPONSES, day), landed.listed_codes(landing))
-    offered = materialize(requested.where(F.isnotnull("discipline_code")).select("*", load_date()))
+    responses = landing.read(MARKUP_RESPONSES, day)
+    with accepted_records(store, MARKUP_RESPONSES, responses) as delivered:
+        coded = delivered.where(F.isnotnull("discipline_code")).select("*", load_date())
+        offered = materialize(found_in(coded, landed.listed_codes(landing), "request_key"))
     marks = _advance_marks(store, offered)
     taken = lookup(offered, marks, "load_date").where("mark IS NULL OR discipline_code > mark")
     return lookup(_upsert(store, taken).select("*", load_date()), marks, "load_date").select(
@@ -59,11 +62,6 @@ def stg_markup_incremental(
     )
 
 
-def _requested(store: Warehouse, responses: DataFrame, listed_codes: DataFrame) -> DataFrame:
-    delivered = accepted_records(store, MARKUP_RESPONSES, responses)
-    return found_in(delivered, listed_codes, "request_key")
-
-
 def _upsert(store: Warehouse, delivered: DataFrame) -> DataFrame:
     merged = upsert_newest(store.read(STG_MARKUP), delivered, STG_MARKUP.key, landed.RESPONSE_ORDER)
     return store.replace(STG_MARKUP, merged)

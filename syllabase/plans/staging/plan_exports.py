@@ -9,7 +9,7 @@ from syllabase.operators.merge import upsert_newest
 from syllabase.plans import landed
 from syllabase.plans.staging.quarantine import log_reasons
 from syllabase.scratch import materialize
-from syllabase.sources.feeds import PLAN_DESCRIPTION, PLAN_EXPORT
+from syllabase.sources.feeds import PLAN_DESCRIPTION, PLAN_EXPORT, PLAN_FILES
 from syllabase.sources.landing import Landing
 from syllabase.sources.plan_files import choose_exports, export_rows
 from syllabase.sources.warehouse import Warehouse
@@ -32,27 +32,32 @@ def load_descriptions(store: Warehouse, files: DataFrame, listed: DataFrame) ->
     return store.replace(table, merged)
 
 
+def load_blocks(
+    store: Warehouse, files: DataFrame, listed: DataFrame, once_for: str | None = None
+) -> DataFrame:
+    """Append the exports of the `listed` external ids, with no key check, and return them."""
+    exports = choose_exports(files, _report_unusable(store, files, listed), PLAN_EXPORT)
+    blocks = "disciplines_blocks"
+    rows = export_rows(exports, PLAN_EXPORT).withColumns(
+        {blocks: as_text(blocks), "block_count": F.array_size(blocks)}
+    )
+    return store.append(STG_PLAN_BLOCKS, rows, once_for)
+
+
 def stg_plan_description(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """Load the description of every listed external id, preferring each plan's old export."""
     landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
-    stored = load_descriptions(store, landing.plan_files(), landed.listed_external_ids(landing))
+    stored = load_descriptions(store, landing.read(PLAN_FILES), landed.listed_external_ids(landing))
     return stored.drop("external_id")
 
 
 def stg_plan_blocks(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Append the listed plans' exports with their discipline blocks; return the appended rows."""
     landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
-    files = landing.plan_files()
-    listed = _report_unusable(store, files, landed.listed_external_ids(landing))
-    rows = export_rows(choose_exports(files, listed, PLAN_EXPORT), PLAN_EXPORT).withColumns(
-        {
-            "disciplines_blocks": as_text("disciplines_blocks"),
-            "block_count": F.array_size("disciplines_blocks"),
-        }
-    )
-    return store.append(STG_PLAN_BLOCKS, rows).drop("external_id")
+    added = load_blocks(store, landing.read(PLAN_FILES), landed.listed_external_ids(landing))
+    return added.drop("external_id")
 
 
 def _report_unusable(store: Warehouse, files: DataFrame, listed: DataFrame) -> DataFrame:

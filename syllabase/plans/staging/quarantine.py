@@ -1,6 +1,8 @@
 """Setting unusable responses aside, so that a bad one never stops a load and is never lost."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from syllabase.catalog import quarantine_of
 from syllabase.operators.joins import missing_from
 from syllabase.operators.keyed import stack
-from syllabase.session import side_by_side
+from syllabase.session import meanwhile, side_by_side
 from syllabase.sources.feeds import RESPONSE_FEEDS, ResponseFeed
 from syllabase.sources.landing import Landing
 from syllabase.sources.responses import records, rejected
@@ -27,10 +29,13 @@ def quarantine(store: Warehouse, feed: ResponseFeed, responses: DataFrame) -> Da
     return missing_from(responses, store.read(table), "response_id")
 
 
-def accepted_records(store: Warehouse, feed: ResponseFeed, responses: DataFrame) -> DataFrame:
-    """Quarantine the bad responses and return the records of the good ones."""
-    quarantine(store, feed, responses)
-    return records(responses, feed)
+@contextmanager
+def accepted_records(
+    store: Warehouse, feed: ResponseFeed, responses: DataFrame
+) -> Iterator[DataFrame]:
+    """Give the `with` block the good responses' records, and quarantine the bad ones meanwhile."""
+    with meanwhile(store.spark, partial(quarantine, store, feed, responses)):
+        yield records(responses, feed)
 
 
 def log_reasons(table_name: str, skipped: DataFrame) -> None:
@@ -40,7 +45,9 @@ def log_reasons(table_name: str, skipped: DataFrame) -> None:
         log.info("set aside in %s: %s", table_name, counts or "nothing")
 
 
-def split_bad_responses(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def split_bad_responses(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Check every landed response, quarantine the unusable ones and list them with their reason."""
     landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
     checks = [partial(quarantine, store, feed, landing.read(feed)) for feed in RESPONSE_FEEDS]

@@ -30,10 +30,11 @@ def request_queues(
     fields = [feeds.FIELDS_OF_STUDY, *landed.entry_fields("id", "discipline_code")]
     plans = materialize(landed.plan_records(landing, *fields))
     entries, listed = landed.discipline_entries(plans), landed.external_ids(plans)
-    active = landed.active_plans(listed, landed.current_descriptions(landing, listed))
+    cohorts = landed.current_descriptions(landing, *landed.COHORT_FIELDS, listed=listed)
+    active = landed.active_plans(listed, cohorts)
 
     markup = feeds.MARKUP_RESPONSES.only("discipline_code")
-    mark = records(landing.read(markup), markup).agg(F.max("discipline_code")).first()[0]
+    (mark,) = records(landing.read(markup), markup).agg(F.max("discipline_code")).first()
     code = as_integer(F.col("discipline_code"))
     new_codes = entries.where(code.isNotNull() if mark is None else code > mark)
 

@@ -1,7 +1,8 @@
 -- The markup that loads take when each accepts only codes above those of all earlier loads.
 WITH offered AS (
     SELECT * FROM delivered_markup
-    WHERE discipline_code IS NOT NULL AND request_key IN (SELECT discipline_code FROM listed_entries)
+    WHERE discipline_code IS NOT NULL
+        AND request_key IN (SELECT discipline_code FROM listed_entries)
 ), marked AS (
     SELECT *, (SELECT max(e.discipline_code) FROM offered e WHERE e.load_date < o.load_date) AS mark
     FROM offered o

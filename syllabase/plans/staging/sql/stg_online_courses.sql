@@ -7,5 +7,6 @@ WITH opening AS (
 SELECT id, (row_number() OVER w)::INT AS version, title,
     to_json(o.institution)::VARCHAR AS institution,
     to_json(topics)::VARCHAR AS topic_with_online_course, o.institution.title AS institution_title,
-    len(topics)::INT AS topic_count, fetched_at AS valid_from, lead(turn) OVER w IS NULL AS is_current
+    len(topics)::INT AS topic_count, fetched_at AS valid_from,
+    lead(turn) OVER w IS NULL AS is_current
 FROM opening o WINDOW w AS (PARTITION BY id ORDER BY turn)

@@ -22,6 +22,48 @@ from syllabase.sources.responses import records
 from syllabase.sources.warehouse import Warehouse
 
 
+def load_teaching(
+    store: Warehouse,
+    responses: DataFrame,
+    active_plans: DataFrame,
+    academic_year: str = ACADEMIC_YEAR,
+) -> DataFrame:
+    """Append each active plan's last answer of each load, unless that load is stored for it."""
+
+    def stored() -> DataFrame:
+        return store.read(STG_DISCIPLINES_BY_YEAR).where(F.col("academic_year") == academic_year)
+
+    key = ["load_date", "id"]
+    with accepted_records(store, YEAR_RESPONSES, responses) as delivered:
+        of_year = delivered.where(F.col("request_key").endswith(f":{academic_year}"))
+        answers = latest(of_year.select("*", load_date()), key, landed.RESPONSE_ORDER)
+        new = missing_from(found_in(answers, active_plans, "id"), stored(), *key)
+        rows = _taught_disciplines(new).withColumn("academic_year", F.lit(academic_year))
+        store.append(STG_DISCIPLINES_BY_YEAR, rows)
+    return stored()
+
+
+def load_syllabi(store: Warehouse, responses: DataFrame, listed_plans: DataFrame) -> DataFrame:
+    """Replace the syllabi with the newest load among `responses`; if there is none, keep them."""
+    (newest,) = responses.agg(F.max(load_date())).first()
+    if newest is None:
+        return store.read(STG_DISCIPLINE_DETAIL)
+    load = responses.where(load_date() == newest)
+    listed = landed.discipline_entries(listed_plans).select(F.col("wp_id").alias("id"))
+    flat = {
+        "unit_id": payload.decode(F.col("structural_unit")["id"], payload.BIGINT),
+        "section_count": F.array_size("discipline_sections"),
+        **{
+            field.name: payload.as_text(field.name)
+            for field in DISCIPLINE_RESPONSES.record
+            if field.dataType in (payload.ANY_ARRAY, payload.ANY_OBJECT)
+        },
+    }
+    with accepted_records(store, DISCIPLINE_RESPONSES, load) as delivered:
+        syllabi = found_in(latest(delivered, ["id"], landed.RESPONSE_ORDER), listed, "id")
+        return store.replace(STG_DISCIPLINE_DETAIL, syllabi.withColumns(flat))
+
+
 def stg_disciplines_by_year(
     spark: SparkSession,
     source: str,
@@ -32,24 +74,14 @@ def stg_disciplines_by_year(
 ) -> DataFrame:
     """Append, load by load, the disciplines that each active cohort is taught in an academic year.
 
-    `last_finished` gives, by years of study, the last intake that has left. A plan's last response
-    of a load counts. A load that is already stored for a plan is not appended twice.
+    `last_finished` gives, by years of study, the last intake that has left.
     """
     landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
     listed = materialize(landed.listed_external_ids(landing).distinct())
-    active = landed.active_plans(listed, landed.current_descriptions(landing, listed), last_finished)
-
-    delivered = accepted_records(store, YEAR_RESPONSES, landing.read(YEAR_RESPONSES, day))
-    of_year = delivered.where(F.col("request_key").endswith(f":{academic_year}"))
-    answers = latest(of_year.select("*", load_date()), ["load_date", "id"], landed.RESPONSE_ORDER)
-
-    def stored() -> DataFrame:
-        return store.read(STG_DISCIPLINES_BY_YEAR).where(F.col("academic_year") == academic_year)
-
-    new = missing_from(found_in(answers, active, "id"), stored(), "load_date", "id")
-    rows = _taught_disciplines(new).withColumn("academic_year", F.lit(academic_year))
-    store.append(STG_DISCIPLINES_BY_YEAR, rows)
-    return stored().drop("academic_year")
+    cohorts = landed.current_descriptions(landing, *landed.COHORT_FIELDS, listed=listed)
+    active = landed.active_plans(listed, cohorts, last_finished)
+    stored = load_teaching(store, landing.read(YEAR_RESPONSES, day), active, academic_year)
+    return stored.drop("academic_year")
 
 
 def stg_discipline_detail(
@@ -60,28 +92,8 @@ def stg_discipline_detail(
     Only disciplines that a plan lists are kept. Nested values stay JSON text, as delivered.
     """
     landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
-    day = day or landing.read(DISCIPLINE_RESPONSES).agg(F.max(load_date())).first()[0]
-    responses = landing.read(DISCIPLINE_RESPONSES, day)
-    delivered = accepted_records(store, DISCIPLINE_RESPONSES, responses)
-    listed = landed.discipline_entries(landed.plan_records(landing, *landed.entry_fields("id")))
-    syllabi = found_in(
-        latest(delivered, ["id"], landed.RESPONSE_ORDER),
-        listed.select(F.col("wp_id").alias("id")),
-        "id",
-    )
-    nested = [
-        field.name
-        for field in DISCIPLINE_RESPONSES.record
-        if field.dataType in (payload.ANY_ARRAY, payload.ANY_OBJECT)
-    ]
-    flat = syllabi.withColumns(
-        {
-            "unit_id": payload.decode(F.col("structural_unit")["id"], payload.BIGINT),
-            "section_count": F.array_size("discipline_sections"),
-            **{name: payload.as_text(name) for name in nested},
-        }
-    )
-    return store.replace(STG_DISCIPLINE_DETAIL, flat)
+    plans = landed.plan_records(landing, *landed.entry_fields("id"))
+    return load_syllabi(store, landing.read(DISCIPLINE_RESPONSES, day), plans)
 
 
 def scd2_intervals(spark: SparkSession, source: str) -> DataFrame:
@@ -90,9 +102,8 @@ def scd2_intervals(spark: SparkSession, source: str) -> DataFrame:
     Of several answers at one time, the first to land counts.
     """
     feed = DISCIPLINE_RESPONSES.only("title", "expertise_status")
-    fetches = records(Landing(spark, source).read(feed), feed).select(
-        "id", F.col("fetched_at").alias("effective_from"), "response_id", "title", "expertise_status"
-    )
+    fetches = records(Landing(spark, source).read(feed), feed)
+    fetches = fetches.drop("request_key").withColumnRenamed("fetched_at", "effective_from")
     versions = materialize(least(fetches, ["id", "effective_from"], ["response_id"]))
     return with_intervals(versions, "id", "effective_from", "effective_to").select(
         "id", "effective_from", "effective_to", "is_current", "title", "expertise_status"

@@ -4,10 +4,12 @@ import atexit
 import tempfile
 import threading
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from syllabase.folders import Folder
+from syllabase.session import side_by_side
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -31,6 +33,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize frames that do not depend on each other, side by side."""
+    return side_by_side(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])
+
+
 def _run_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     with _run_folders_lock:
@@ -46,13 +53,8 @@ def _own_folder(spark: SparkSession, shared: str) -> str:
 
 
 def _local_folder(spark: SparkSession) -> str:
-    if not is_single_process(spark):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     folder = tempfile.TemporaryDirectory(prefix="syllabase-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)
     return f"file://{folder.name}"
-
-
-def is_single_process(spark: SparkSession) -> bool:
-    """Whether the session runs its tasks in its own process, as with `local[8]`."""
-    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,12 +1,18 @@
 """Spark session set-up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# JSON compresses tenfold or more, so this much landed Parquet is worth a task of its own.
+PARSING_TASK_BYTES = 64 * 1024
+
 SQL_DEFAULTS = {
+    # The least that a scan task reads.
+    "spark.sql.files.openCostInBytes": str(8 * PARSING_TASK_BYTES),
     # A repeated key is legal JSON; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a join's hot key even when the next step could have reused the join's partitioning.
@@ -29,6 +35,8 @@ def start_session(settings: dict[str, str] | None = None) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A run repeats the same decoding in many steps; the default cache would compile it anew.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=settings or {})
     )
     return apply_defaults(builder.getOrCreate())
@@ -44,6 +52,15 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
     Every step runs to its end before the first failure is raised.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[[], object]) -> Iterator[None]:
+    """Run a step beside the body of a `with` block, and wait for it at the block's end."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(step))
+        yield
+    running.result()

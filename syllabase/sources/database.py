@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from syllabase.scratch import is_single_process
 from syllabase.sources.warehouse import Table
 
 URL_SETTING = "spark.syllabase.database.url"
+UPLOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -33,20 +33,26 @@ class Database:
         """
         if url := spark.conf.get(URL_SETTING, None):
             return cls(spark, url)
-        if not is_single_process(spark):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
     def publish(self, table: Table, rows: DataFrame) -> None:
         """Replace the rows of the database table of that name, creating it if need be.
 
-        Each connection commits once. A task that is lost just after its commit writes its rows
-        again, so check the copy, as `sync_external_database` does.
+        Tasks upload to a side table, and one transaction then moves its rows over, so readers
+        never see a partial table. `rows` is read more than once.
         """
-        writer = table.bind(rows).write.mode("overwrite")
-        writer.options(
-            truncate="true", numPartitions=self.connections, batchsize=self.rows_per_trip
-        ).jdbc(self.url, table.name, properties=dict(self.properties))
+        rows, incoming = table.bind(rows), f"{table.name}_{uuid.uuid4().hex[:8]}"
+        self._upload(rows.where(F.lit(False)), table.name, "ignore")
+        self._upload(rows.where(F.lit(False)), incoming, "error")
+        try:
+            self._upload_exactly(rows, incoming)
+            self._execute(
+                f"DELETE FROM {table.name}", f"INSERT INTO {table.name} SELECT * FROM {incoming}"
+            )
+        finally:
+            self._execute(f"DROP TABLE {incoming}")
 
     def read(self, table: Table) -> DataFrame:
         """Read a table in ranges of its first integer column, one range per connection."""
@@ -60,3 +66,35 @@ class Database:
             self.url, table.name, integers[0], low, high, self.connections, properties=properties
         )
         return table.bind(ranges)
+
+    def _upload_exactly(self, rows: DataFrame, name: str) -> None:
+        """A task that is lost just after its commit inserts its rows again; start over if so."""
+        wanted = rows.count()
+        for _ in range(UPLOAD_ATTEMPTS):
+            self._upload(rows, name, "append")
+            counting = f"(SELECT COUNT(*) AS uploaded FROM {name}) counted"
+            found = self.spark.read.jdbc(self.url, counting, properties=dict(self.properties))
+            if found.first()[0] == wanted:
+                return
+            self._execute(f"DELETE FROM {name}")
+        raise RuntimeError(f"{name} did not receive exactly {wanted} rows")
+
+    def _upload(self, rows: DataFrame, name: str, mode: str) -> None:
+        writer = rows.write.options(numPartitions=self.connections, batchsize=self.rows_per_trip)
+        writer.jdbc(self.url, name, mode, dict(self.properties))
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements in one transaction, which Spark's JDBC writer cannot do."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for key, value in self.properties.items():
+            properties.setProperty(key, value)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()

@@ -50,6 +50,8 @@ class ResponseFeed:
         return replace(self, record=narrowed(self.record, ["id", *paths]))
 
 
+Feed = FlatFeed | ResponseFeed
+
 PLAN_PAGES = ResponseFeed(
     "plan_pages",
     object_of(
@@ -178,3 +180,5 @@ DISCIPLINE_LOG = FlatFeed(
     status string, update_ts timestamp_ntz""",
 )
 LOGGED_FIELDS = ("discipline_code", "title", "description", "status")
+
+ALL_FEEDS = (*RESPONSE_FEEDS, PLAN_FILES, UNIT_LISTINGS, ASSESSMENT_RECORDS, DISCIPLINE_LOG)

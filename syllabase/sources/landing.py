@@ -8,14 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from syllabase.folders import Folder
 from syllabase.functions.time import load_date
 from syllabase.session import apply_defaults
-from syllabase.sources.feeds import PLAN_FILES, FlatFeed, ResponseFeed
+from syllabase.sources.feeds import PLAN_FILES, Feed
 from syllabase.sources.plan_files import read_file_folder
 
-# JSON bodies compress about tenfold, so this much Parquet is already worth a task of its own.
-_BYTES_PER_PARSING_TASK = 256 * 1024
-# Spark does not cut files into smaller scan tasks than this by default.
-_SMALLEST_SCAN_TASK = 4 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Landing:
@@ -27,32 +22,21 @@ class Landing:
     def __post_init__(self):
         apply_defaults(self.spark)
 
-    def read(self, feed: FlatFeed | ResponseFeed, day: date | None = None) -> DataFrame:
-        """A feed's rows: all of them, or only the load fetched on `day`."""
-        rows = self.spark.read.schema(feed.columns).parquet(f"{self.folder}/{feed.name}.parquet")
-        return rows if day is None else rows.where(load_date() == day)
+    def read(self, feed: Feed, day: date | None = None) -> DataFrame:
+        """A feed's rows: all of them, or only those fetched on `day` if it comes in loads.
+
+        Plan exports are read from loose files if there is a folder `plan_files/`.
+        """
+        path = f"{self.folder}/{feed.name}"
+        if feed == PLAN_FILES and Folder(self.spark, path).exists():
+            return read_file_folder(self.spark, path)
+        rows = self.spark.read.schema(feed.columns).parquet(f"{path}.parquet")
+        return rows.where(load_date() == day) if day and "fetched_at" in rows.columns else rows
 
-    def stream(self, feed: FlatFeed | ResponseFeed, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """A feed's rows as a stream that picks up newly landed files."""
         reader = self.spark.readStream.schema(feed.columns)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream accepts a single file only if its path is written as a pattern.
         return reader.parquet(f"{self.folder}/{{{feed.name}}}.parquet")
-
-    def plan_files(self) -> DataFrame:
-        """Name and body of every plan export: from the folder `plan_files/`, else the table."""
-        loose = Folder(self.spark, f"{self.folder}/{PLAN_FILES.name}")
-        if loose.exists():
-            return read_file_folder(self.spark, loose.path)
-        return spread_for_parsing(self.read(PLAN_FILES))
-
-
-def spread_for_parsing(rows: DataFrame) -> DataFrame:
-    """Deal out an input that is too small to occupy the cluster; larger ones are not shuffled."""
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
-    return rows.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SCAN_TASK + 1) else rows

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from syllabase.functions import payload
+from syllabase.sources.spread import spread_for_parsing
 
 PREFERRED_SUFFIX, FALLBACK_SUFFIX = "_old.json", ".json"
 
@@ -28,7 +29,7 @@ def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
 def parse_exports(files: DataFrame, element: T.StructType) -> DataFrame:
     """Each file's name and its raw `result` array, which is null if the file is unreadable."""
     body = payload.object_of(result=T.ArrayType(element))
-    parsed = files.select("file_name", payload.parse(F.col("body"), body))
+    parsed = spread_for_parsing(files).select("file_name", payload.parse(F.col("body"), body))
     return parsed.select("file_name", "document.result")
 
 
@@ -57,4 +58,4 @@ def export_rows(exports: DataFrame, element: T.StructType) -> DataFrame:
     origin = [name for name in exports.columns if name not in ("result", "reason")]
     elements = exports.select(*origin, F.posexplode("result").alias("at", "raw"))
     position = (F.col("at") + 1).alias("position")
-    return elements.select(*origin, position, *payload.decode_fields(F.col("raw"), element))
+    return elements.select(*origin, position, payload.unpack(F.col("raw"), element))

@@ -8,7 +8,7 @@ from syllabase.functions import payload
 from syllabase.functions.payload import BIGINT, TEXT, object_of
 from syllabase.operators.keyed import latest
 from syllabase.sources.feeds import DELIVERY_ORDER, ResponseFeed
-from syllabase.sources.landing import spread_for_parsing
+from syllabase.sources.spread import spread_for_parsing
 
 HTTP_OK = 200
 # What the source answers, with status 200, for a key that it does not know.
@@ -16,6 +16,9 @@ NOT_FOUND_DETAIL = "Not found."
 
 NO_ANSWER, HTTP_ERROR = TRANSPORT_REASONS = ("no_answer", "http_error")
 
+_ORIGIN = ("response_id", "request_key", "fetched_at")
+_KEY = object_of(id=BIGINT)
+
 
 def screen(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
     """Parse each body once and add what it holds.
@@ -52,11 +55,14 @@ def record_id(raw_record: Column) -> Column:
 
 def raw_records(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
     """One row per record with an id: its place in delivery order, its `id` and its `raw` value."""
-    elements = screen(responses, feed).select(
-        "response_id", "request_key", "fetched_at", F.posexplode("raw_records").alias("at", "raw")
-    )
-    located = elements.withColumns({"position": F.col("at") + 1, "id": record_id(F.col("raw"))})
-    return located.where(F.col("id").isNotNull()).drop("at")
+    answered = spread_for_parsing(responses.where(F.col("status_code") == HTTP_OK))
+    parsed = answered.select(*_ORIGIN, payload.parse(F.col("body"), _body(feed)))
+    if feed.paged:
+        elements = parsed.select(*_ORIGIN, F.posexplode("document.results").alias("at", "raw"))
+    else:
+        elements = parsed.select(*_ORIGIN, F.lit(0).alias("at"), F.col("document").alias("raw"))
+    position, key = (F.col("at") + 1).alias("position"), payload.unpack(F.col("raw"), _KEY)
+    return elements.select(*_ORIGIN, position, "raw", key).where(F.isnotnull("id"))
 
 
 def records(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
@@ -74,7 +80,7 @@ def latest_records(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
 
 def _decoded(raw: DataFrame, feed: ResponseFeed) -> DataFrame:
     content = T.StructType([field for field in feed.record if field.name != "id"])
-    fields = payload.decode_fields(F.col("raw"), content)
+    fields = [payload.unpack(F.col("raw"), content)] if content.fields else []
     return raw.select("id", *fields, "request_key", *DELIVERY_ORDER)
 
 

@@ -1,0 +1,33 @@
+"""Keeping all cores busy with parsing when an input is small. Large inputs are never shuffled."""
+
+from pyspark.sql import DataFrame
+
+from syllabase.session import PARSING_TASK_BYTES
+
+# A table this small has too few row groups for its scan to occupy several cores.
+_FEW_ROW_GROUPS_BYTES = 8 * 1024 * 1024
+# Spark's default for the most that one scan task reads.
+_SCAN_TASK_BYTES = 128 * 1024 * 1024
+
+
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a small table."""
+    return rows if rows.isStreaming else _spread(rows, _size_of(rows), _FEW_ROW_GROUPS_BYTES)
+
+
+def spread_selection(selection: DataFrame, table: DataFrame) -> DataFrame:
+    """Deal out rows picked from a table whose scan has no more tasks than there are cores.
+
+    One load lies together in the files, so a few of those tasks would have to parse all of it.
+    """
+    one_wave = table.sparkSession.sparkContext.defaultParallelism * _SCAN_TASK_BYTES
+    return _spread(selection, _size_of(table), one_wave)
+
+
+def _spread(rows: DataFrame, size: int, limit: int) -> DataFrame:
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // PARSING_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size <= limit else rows
+
+
+def _size_of(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())

@@ -1,6 +1,7 @@
 -- Every result element of every readable plan file, whatever its name.
 WITH lists AS (
-    SELECT file_name, @array(doc.result) AS items FROM (SELECT *, @json(body) AS doc FROM plan_files)
+    SELECT file_name, @array(doc.result) AS items
+    FROM (SELECT *, @json(body) AS doc FROM plan_files)
 ), elements AS (
     SELECT file_name, generate_subscripts(items, 1)::INT AS position, unnest(items) AS e FROM lists
 )

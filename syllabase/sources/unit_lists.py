@@ -11,9 +11,6 @@ from syllabase.sources.feeds import LISTED_DISCIPLINE
 
 _COLUMN_NAMES = {"id": "wp_id", "title": "wp_title"}
 _UNIT = payload.object_of(fak_id=BIGINT, fak_title=TEXT)
-_UNIT_LIST = payload.array_of(
-    fak_id=BIGINT, fak_title=TEXT, work_programs=T.ArrayType(LISTED_DISCIPLINE)
-)
 
 
 def with_discipline(unit_rows: DataFrame, *paths: str) -> DataFrame:
@@ -21,34 +18,41 @@ def with_discipline(unit_rows: DataFrame, *paths: str) -> DataFrame:
 
     Given paths such as "editors.id", only the id and those fields are decoded.
     """
-    schema = payload.narrowed(LISTED_DISCIPLINE, ["id", *paths]) if paths else LISTED_DISCIPLINE
+    schema = _decoded_part(paths)
     parsed = unit_rows.select("*", payload.parse(F.col("wp_list"), schema))
-    return parsed.select(*unit_rows.columns, *_discipline_columns(F.col("document"), schema))
+    return parsed.select(*unit_rows.columns, _discipline(F.col("document"), schema))
 
 
-def read_unit_lists(spark: SparkSession, folder: str) -> DataFrame:
+def read_unit_lists(spark: SparkSession, folder: str, *paths: str) -> DataFrame:
     """Read unit lists in the form that the source sends, as one row per unit and discipline.
 
     Each file holds one top-level JSON array of units and lies in `<folder>/fetched_at=<time>/`.
-    A unit may be spread over several files.
+    A unit may be spread over several files. The columns are those of `with_discipline`.
     """
-    reader = apply_defaults(spark).read.schema("value string, fetched_at timestamp_ntz")
-    files = reader.text(folder, wholetext=True)
-    lists = files.select("fetched_at", payload.parse(F.col("value"), _UNIT_LIST))
+    schema = _decoded_part(paths)
+    unit_list = payload.array_of(fak_id=BIGINT, fak_title=TEXT, work_programs=T.ArrayType(schema))
+    files = apply_defaults(spark).read.text(folder, wholetext=True, recursiveFileLookup=True)
+    # The time is escaped once as a partition value and once more as part of a URI.
+    escaped = F.regexp_extract("_metadata.file_path", "/fetched_at=([^/]+)/", 1)
+    fetched_at = F.url_decode(F.url_decode(escaped)).cast("timestamp_ntz").alias("fetched_at")
+    lists = files.select(fetched_at, payload.parse(F.col("value"), unit_list))
     units = lists.select("fetched_at", F.explode("document").alias("unit")).select(
         "fetched_at", *payload.decode_fields(F.col("unit"), _UNIT), "unit.work_programs"
     )
     listed = units.withColumn("raw", F.explode("work_programs"))
-    discipline = _discipline_columns(F.col("raw"), LISTED_DISCIPLINE)
-    return listed.select("fetched_at", *_UNIT.names, *discipline)
+    return listed.select("fetched_at", *_UNIT.names, _discipline(F.col("raw"), schema))
 
 
 def list_unit_disciplines(spark: SparkSession, folder: str) -> DataFrame:
     """The disciplines in a folder of unit lists, each with its number of editors."""
-    listed = read_unit_lists(spark, folder)
+    listed = read_unit_lists(spark, folder, "title", "discipline_code", "editors.id")
     return listed.withColumn("editor_count", F.array_size("editors")).drop("editors")
 
 
-def _discipline_columns(raw: Column, schema: T.StructType) -> list[Column]:
-    columns = zip(schema.names, payload.decode_fields(raw, schema))
-    return [column.alias(_COLUMN_NAMES.get(name, name)) for name, column in columns]
+def _decoded_part(paths: tuple[str, ...]) -> T.StructType:
+    return payload.narrowed(LISTED_DISCIPLINE, ["id", *paths]) if paths else LISTED_DISCIPLINE
+
+
+def _discipline(raw: Column, schema: T.StructType) -> Column:
+    names = [_COLUMN_NAMES.get(name, name) for name in schema.names]
+    return payload.unpack(raw, schema).alias(*names)

@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syllabase.catalog import LIVE_APPROVAL_BOARD, LIVE_DISCIPLINE_STATES, LIVE_FEED_HEALTH
+from syllabase.catalog import (
+    LIVE_APPROVAL_BOARD,
+    LIVE_DISCIPLINE_STATES,
+    LIVE_FEED_HEALTH,
+    LIVE_RESPONSE_VERDICTS,
+)
 from syllabase.functions.rules import is_annotated
 from syllabase.functions.time import HOUR, interval_label
-from syllabase.operators.joins import lookup
+from syllabase.operators.joins import found_in, lookup, missing_from
 from syllabase.operators.keyed import stack
-from syllabase.operators.merge import upsert_newest
+from syllabase.operators.merge import upsert, upsert_newest
 from syllabase.plans import landed
 from syllabase.scratch import materialize
 from syllabase.sources.feeds import DISCIPLINE_LOG, KEYED_FEEDS, LOG_ORDER
@@ -51,29 +56,33 @@ def stream_feed_health(
 ) -> DataFrame:
     """Keep each keyed feed's hourly numbers of responses, failed calls and unusable bodies.
 
-    Spark's state store holds the running counts and the response numbers seen so far, so a copy is
-    recognised however late it comes. Only the hours that a batch changes reach the stored table.
+    A copy can come at any later time, so the responses already counted are kept in a narrow,
+    append-only table rather than in executor memory. A batch recounts only the hours it touches.
     """
     landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
     hour = interval_label(F.col("fetched_at"), HOUR).cast("timestamp_ntz").alias("hour_start")
     verdicts = stack(
         screen(landing.stream(feed, files_per_batch), feed.only()).select(
-            F.lit(feed.name).alias("feed"), "response_id", hour, "reason"
+            F.lit(feed.name).alias("feed"), hour, "response_id", "reason"
         )
         for feed in KEYED_FEEDS
     )
+    catch_up(store, "feed_health", verdicts, lambda batch, _: _count_verdicts(store, batch))
+    return store.read(LIVE_FEED_HEALTH)
+
+
+def _count_verdicts(store: Warehouse, batch: DataFrame) -> None:
+    batch, hour = materialize(batch.distinct()), LIVE_FEED_HEALTH.key
+    is_recent = F.col("hour_start") >= batch.agg(F.min("hour_start")).scalar()
+    counted = store.read(LIVE_RESPONSE_VERDICTS).where(is_recent)
+    new = store.append(LIVE_RESPONSE_VERDICTS, missing_from(batch, counted, "feed", "response_id"))
+
     in_transport = F.col("reason").isin(*TRANSPORT_REASONS)
-    by_hour = verdicts.dropDuplicates(["feed", "response_id"]).groupBy("feed", "hour_start")
-    hours = by_hour.agg(
+    by_hour = found_in(counted, batch, *hour).unionByName(new).groupBy(*hour)
+    counts = by_hour.agg(
         F.count("*").alias("responses"),
         F.count_if(in_transport).alias("http_failures"),
         F.count_if(~in_transport).alias("bad_bodies"),
         (F.count("reason") / F.count("*")).alias("failure_share"),
     )
-
-    def fold(changed: DataFrame, _: int) -> None:
-        table = LIVE_FEED_HEALTH
-        store.replace(table, upsert_newest(store.read(table), changed, table.key, ["responses"]))
-
-    catch_up(store, "feed_health", hours, fold)
-    return store.read(LIVE_FEED_HEALTH)
+    store.replace(LIVE_FEED_HEALTH, upsert(store.read(LIVE_FEED_HEALTH), counts, hour))

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -74,3 +75,29 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="module")
+def case_pool():
+    pool = ThreadPoolExecutor(6)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def concurrently(request, case_pool):
+    """Decorates the body of a parametrised test, and runs it for all selected cases at once.
+
+    On small input a Spark job mostly waits, so this is several times faster. Each case still passes
+    or fails on its own. The body may use only its parameters and fixtures of a wider scope.
+    """
+    pool, outcomes = case_pool
+
+    def run(check):
+        if request.node not in outcomes:
+            for case in request.session.items:
+                if case.function is request.function:
+                    outcomes[case] = pool.submit(check, **case.callspec.params)
+        outcomes[request.node].result()
+
+    return run

@@ -19,6 +19,7 @@ TEXTS = ["", " ", "a", "A", "a ", "é", "é", "я", "😀", "￮", 'q"\\,', "l1
 STATUSES = ["AC", "AC", "AR", "EX", "RE", "WK", "ac", "", "S" * 21, "S" * 22]
 # 02:30 on 10 March 2024 does not exist on New York's clocks.
 TIMES = [at(day, hour) for day in (1, 2, 4, 10) for hour in (0, 2.5, 23.99)]
+DAYS = sorted({time.date() for time in TIMES})
 MISFITS = [None, None, 1.5, True, [1], {"id": 1}]
 BAD_BODIES = [
     None,
@@ -93,7 +94,8 @@ class _Maker(random.Random):
                 return [shuffled(item) for item in part]
             if isinstance(part, dict):
                 keys = self.sample(list(part), len(part))
-                return {k: shuffled(part[k]) for k in keys if part[k] is not None or self.rarely(0.5)}
+                kept = [key for key in keys if part[key] is not None or self.rarely(0.5)]
+                return {key: shuffled(part[key]) for key in kept}
             return part
 
         indent = self.choice([None, 1])

@@ -13,14 +13,6 @@ import pyarrow.parquet as pq
 from syllabase import crosscheck
 from syllabase.sources import feeds
 
-FEEDS = (
-    *feeds.RESPONSE_FEEDS,
-    feeds.PLAN_FILES,
-    feeds.UNIT_LISTINGS,
-    feeds.ASSESSMENT_RECORDS,
-    feeds.DISCIPLINE_LOG,
-)
-
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -58,7 +50,7 @@ def plan(plan_id, external_ids=(), disciplines=()):
 
 def land(folder, **tables) -> str:
     """Add one file with the given rows to each named table; other tables are at least created."""
-    for feed in FEEDS:
+    for feed in feeds.ALL_FEEDS:
         directory = Path(folder) / f"{feed.name}.parquet"
         if feed.name in tables or not directory.exists():
             columns = [column.split() for column in " ".join(feed.columns.split()).split(", ")]
@@ -83,7 +75,7 @@ def bag(rows, *columns) -> Counter:
 def run_sql(query: str, source: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of a query over a landing folder."""
     with duckdb.connect() as connection:
-        for feed in FEEDS:
+        for feed in feeds.ALL_FEEDS:
             path = Path(source) / f"{feed.name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {feed.name} AS FROM read_parquet('{files}')")
@@ -96,3 +88,7 @@ def run_sql(query: str, source: str) -> tuple[list[tuple[str, str]], list[tuple]
 def expected(name: str, source: str) -> Counter:
     """The rows that the SQL statement of that name gives for a landing folder."""
     return bag(run_sql(crosscheck.statement(name), source)[1])
+
+
+def executed_plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
