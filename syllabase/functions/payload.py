@@ -1,20 +1,22 @@
 """Strict JSON decoding against a declared schema, with built-in expressions only.
 
-Decoding has two steps. `parse` gives a *raw* value: it has the schema's structs and arrays, but
-its leaves are still variants. `decode` turns those leaves into typed values. The second step
-costs more than the first, so jobs pick the rows they need in between.
-
 A missing key is null, and so is a value that does not fit its type. Integers may come quoted and
 text may come as a bare integer. An array element that is no object has only null fields.
-Plain `from_json` cannot do this: it reads `true` and `"true"` alike and loses a whole array to
-one odd element.
+
+`from_json` is fast but cannot keep these rules alone: it reads `true` and `"true"` alike, and loses
+a whole array to one odd element. Going through a variant keeps them at twice the cost. So each
+document is read with `from_json` first, and again as a variant only if that left any doubt.
 """
 
+from collections.abc import Callable
+from functools import cache, reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from syllabase.functions.text import as_integer
+from syllabase.functions.text import INTEGER_DIGITS, as_integer
 
 TEXT, BIGINT, INT, BOOLEAN = T.StringType(), T.LongType(), T.IntegerType(), T.BooleanType()
 
@@ -22,10 +24,15 @@ TEXT, BIGINT, INT, BOOLEAN = T.StringType(), T.LongType(), T.IntegerType(), T.Bo
 ANY_ARRAY = T.ArrayType(T.VariantType())
 ANY_OBJECT = T.MapType(TEXT, T.VariantType())
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+# What `from_json` makes of an object, array, boolean or non-integer number in a text field.
+_MAYBE_NOT_TEXT = r'\A(?:[\[{]|(?:true|false|-0|"-?Infinity"|-?[0-9]++[.eE][-+eE0-9]+)\z)'
 _INTEGER_BEYOND_64_BITS = r"^DECIMAL\((19|[23][0-9]),0\)$"
-
-# Any text will do that no payload holds.
-_SEAL = "end of document 5c1f0b7e9a"
+_END = "end of document"
 
 
 def object_of(**members: T.DataType) -> T.StructType:
@@ -37,7 +44,7 @@ def array_of(**members: T.DataType) -> T.ArrayType:
 
 
 def narrowed(schema: T.DataType, paths: list[str]) -> T.DataType:
-    """The part of a schema that the dotted paths name."""
+    """The part of a schema that the dotted paths name. Fields left out are skipped, not decoded."""
     if "" in paths:
         return schema
     if isinstance(schema, T.ArrayType):
@@ -49,91 +56,139 @@ def narrowed(schema: T.DataType, paths: list[str]) -> T.DataType:
     return object_of(**{name: narrowed(schema[name].dataType, below[name]) for name in below})
 
 
-def parse(text: Column, schema: T.DataType) -> Column:
-    """Select this to add two columns: `well_formed` and the raw `document` (null if it misfits).
+@cache
+def parse(column: str, schema: T.DataType) -> Column:
+    """Select this to add two columns: `well_formed` and the typed `document`.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as `[text, seal]`: the seal comes second only if the text is exactly one value.
+    Spark's parsers stop after the first value and ignore what follows. The text is therefore read
+    as the first item of a pair: the second comes in its place only if the text is just one value.
+    The columns come from a one-row generator, which keeps the optimizer from repeating the work in
+    every filter and join condition that mentions them.
     """
+    attempts = [_parse_as_variant(F.col(column), schema)]
+    if "map<" not in schema.simpleString():
+        attempts.insert(0, _parse_directly(F.col(column), schema))
+    return F.inline(F.array(F.coalesce(*attempts)))
+
+
+def decode(value: Column, schema: T.DataType) -> Column:
+    """The typed value of a variant, such as one element of an `ANY_ARRAY`."""
+    return _decode_at(value, "$", schema)
+
+
+def as_text(name: str) -> Column:
+    """A nested column as JSON text under the same name, inner nulls included; null stays null."""
+    return F.to_json(name, {"ignoreNullFields": "false"}).alias(name)
+
+
+def json_type(value: Column) -> Column:
+    """'null', 'boolean', 'number', 'string', 'array' or 'object' for a variant."""
+    # Containers are probed first, because naming their schema would walk all that they hold.
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(F.try_variant_get(value, "$", "struct<>").isNotNull(), "object")
+        .when(F.try_variant_get(value, "$", "array<struct<>>").isNotNull(), "array")
+        .when(kind == "STRING", "string")
+        .when(kind == "VOID", "null")
+        .when(kind == "BOOLEAN", "boolean")
+        .otherwise("number")
+    )
+
+
+def _parse_directly(text: Column, schema: T.DataType) -> Column:
+    """The outcome for a regular document, or null if it takes a closer look."""
+
+    def outcome(read: Column) -> Column:
+        first, second = F.get(read["pair"], 0), F.get(read["pair"], 1)
+        is_whole = read["misfit"].isNull() & (F.array_size(read["pair"]) == 2) & second.isNull()
+        is_plain = ~_is_doubtful(first, schema).eqNullSafe(True)
+        return F.when(is_whole & is_plain, _outcome(F.lit(True), _typed(first, schema, _from_text)))
 
-    def unseal(pair: Column) -> Column:
-        whole = F.try_variant_get(pair, "$[1]", "string").eqNullSafe(_SEAL)
-        document = F.when(whole, F.try_variant_get(pair, "$[0]", _raw_type(schema)))
-        return F.struct(whole.alias("well_formed"), document.alias("document"))
+    pair = _shape(schema, lambda kind: "string" if kind in (BIGINT, INT) else kind.simpleString())
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+    return _once(F.from_json(wrapped, f"pair array<{pair}>, misfit string", _STRICT), outcome)
 
-    sealed = F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))
-    return F.inline(F.transform(F.array(F.try_parse_json(sealed)), unseal))
 
+def _parse_as_variant(text: Column, schema: T.DataType) -> Column:
+    def outcome(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "string").eqNullSafe(_END)
+        return _outcome(is_whole, F.when(is_whole, _decode_at(pair, "$[0]", schema)))
 
-def as_raw(value: Column, schema: T.DataType) -> Column:
-    """The raw form of a variant, such as one element of an `ANY_ARRAY`."""
-    return F.try_variant_get(value, "$", _raw_type(schema))
+    return _once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))), outcome)
 
 
-def decode(raw: Column, schema: T.DataType) -> Column:
-    """The typed value of a raw value."""
+def _decode_at(value: Column, path: str, schema: T.DataType) -> Column:
+    shaped = F.try_variant_get(value, path, _shape(schema, lambda _: "variant"))
+    return _once(shaped, lambda parts: _typed(parts, schema, _from_variant))
+
+
+def _is_doubtful(value: Column, schema: T.DataType) -> Column:
+    """Whether the meaning of any leaf that was read as text depends on its having had quotes."""
     match schema:
         case T.StringType():
-            kind = F.schema_of_variant(raw)
-            fits = kind.isin("STRING", "BIGINT") | kind.rlike(_INTEGER_BEYOND_64_BITS)
-            return F.when(fits, raw.try_cast("string"))
+            return value.rlike(_MAYBE_NOT_TEXT)
         case T.LongType():
-            kind = F.schema_of_variant(raw)
-            quoted = as_integer(raw.try_cast("string"))
-            return F.when(kind == "BIGINT", raw.try_cast("bigint")).when(kind == "STRING", quoted)
-        case T.IntegerType():
-            return decode(raw, BIGINT).try_cast("int")
-        case T.BooleanType():
-            return F.when(F.schema_of_variant(raw) == "BOOLEAN", raw.try_cast("boolean"))
+            return F.octet_length(value) > INTEGER_DIGITS
         case T.StructType():
-            return F.when(raw.isNotNull(), F.struct(*decode_fields(raw, schema)))
+            doubts = (_is_doubtful(value[field.name], field.dataType) for field in schema)
+            return reduce(or_, doubts, F.lit(False))
         case T.ArrayType(elementType=T.StructType() as element):
-            return F.transform(raw, lambda item: F.struct(*decode_fields(item, element)))
+            return F.exists(value, lambda item: _is_doubtful(item, element))
         case _:
-            return raw
+            return F.lit(False)
 
 
-def decode_fields(raw: Column, schema: T.StructType) -> list[Column]:
-    """One typed column per field of a raw object."""
-    return [decode(raw[field.name], field.dataType).alias(field.name) for field in schema]
+def _from_text(leaf: Column, kind: T.DataType) -> Column:
+    return as_integer(leaf).try_cast(kind) if kind in (BIGINT, INT) else leaf
 
 
-def unpack(raw: Column, schema: T.StructType) -> Column:
-    """Select this to add one typed column per field of a raw object.
-
-    Like `parse` it is a one-row generator. That keeps the optimizer from repeating the work in
-    every filter, join condition and `explode` that mentions one of the columns.
-    """
-    return F.inline(F.array(F.struct(*decode_fields(raw, schema))))
+def _from_variant(leaf: Column, kind: T.DataType) -> Column:
+    found, text = F.schema_of_variant(leaf), leaf.try_cast("string")
+    if kind == TEXT:
+        return F.when(found.isin("STRING", "BIGINT") | found.rlike(_INTEGER_BEYOND_64_BITS), text)
+    if kind in (BIGINT, INT):
+        bare = F.when(found == "BIGINT", leaf.try_cast("bigint"))
+        return bare.when(found == "STRING", as_integer(text)).try_cast(kind)
+    if kind == BOOLEAN:
+        return F.when(found == "BOOLEAN", leaf.try_cast("boolean"))
+    return leaf
 
 
-def as_text(name: str) -> Column:
-    """A nested column as JSON text under the same name, inner nulls included; null stays null."""
-    return F.to_json(name, {"ignoreNullFields": "false"}).alias(name)
+def _typed(
+    value: Column, schema: T.DataType, convert: Callable[[Column, T.DataType], Column]
+) -> Column:
+    """Rebuild a value of the schema's shape with every leaf converted."""
 
+    def fields(of: Column, record: T.StructType) -> Column:
+        return F.struct(*[_typed(of[f.name], f.dataType, convert).alias(f.name) for f in record])
 
-def json_type(value: Column) -> Column:
-    """'null', 'boolean', 'number', 'string', 'array' or 'object' for a variant."""
-    # Containers are probed first, because naming their schema would walk all that they hold.
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(as_raw(value, object_of()).isNotNull(), "object")
-        .when(as_raw(value, array_of()).isNotNull(), "array")
-        .when(kind == "STRING", "string")
-        .when(kind == "VOID", "null")
-        .when(kind == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
+    match schema:
+        case T.StructType():
+            return F.when(value.isNotNull(), fields(value, schema))
+        case T.ArrayType(elementType=T.StructType() as element):
+            return F.transform(value, lambda item: fields(item, element))
+        case _:
+            return convert(value, schema)
 
 
-def _raw_type(schema: T.DataType) -> str:
+def _shape(schema: T.DataType, leaf_type: Callable[[T.DataType], str]) -> str:
+    """The schema as DDL, with its leaves replaced."""
     match schema:
         case T.StructType():
-            members = ",".join(f"`{field.name}`:{_raw_type(field.dataType)}" for field in schema)
-            return f"struct<{members}>"
+            members = (f"`{field.name}`:{_shape(field.dataType, leaf_type)}" for field in schema)
+            return f"struct<{','.join(members)}>"
         case T.ArrayType():
-            return f"array<{_raw_type(schema.elementType)}>"
+            return f"array<{_shape(schema.elementType, leaf_type)}>"
         case T.MapType():
-            return "map<string,variant>"
+            return schema.simpleString()
         case _:
-            return "variant"
+            return leaf_type(schema)
+
+
+def _outcome(well_formed: Column, document: Column) -> Column:
+    return F.struct(well_formed.alias("well_formed"), document.alias("document"))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, evaluating `value` a single time however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]

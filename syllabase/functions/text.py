@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"\A-?[0-9]{1,18}\z"
+INTEGER_DIGITS = 18
+INTEGER_TEXT = rf"\A-?[0-9]{{1,{INTEGER_DIGITS}}}\z"
 
 
 def as_integer(text: Column) -> Column:

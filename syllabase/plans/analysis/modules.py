@@ -26,10 +26,10 @@ def flatten_modules(exports: DataFrame) -> DataFrame:
     )
     passes = []
     while True:
-        modules = parents.withColumn("module", F.lit(None))
+        modules, opened = parents.withColumn("module", F.lit(None)), len(passes) * LEVELS_PER_PASS
         for _ in range(LEVELS_PER_PASS):
             modules = _with_children(modules)
-        passes.append(materialize(_summarised(modules.where(F.isnotnull("module")))))
+        passes.append(materialize(_summarised(modules.where(F.array_size("path") > opened))))
         parents = passes[-1].where(F.array_size("children") > 0).select(parents.columns)
         if parents.isEmpty():
             return stack(passes).drop("children")
@@ -39,7 +39,7 @@ def plan_module_credits(spark: SparkSession, source: str) -> DataFrame:
     """Every module of every listed plan, with the disciplines and credits in and below it."""
     landing, blocks = Landing(spark, source), payload.narrowed(PLAN_EXPORT, ["disciplines_blocks"])
     exports = choose_exports(landing.read(PLAN_FILES), landed.listed_external_ids(landing), blocks)
-    modules = flatten_modules(export_rows(exports, blocks))
+    modules = flatten_modules(export_rows(exports))
 
     # A module's figures count for itself and for each module on its path.
     shares = modules.withColumn("depth", F.explode(F.sequence(F.lit(1), F.array_size("path"))))
@@ -63,25 +63,23 @@ def _with_children(modules: DataFrame) -> DataFrame:
     each = F.posexplode(itself_then_children).alias("at", "child")
     is_itself, child = F.col("at") == 0, F.col("child")
     path = F.array_append("path", F.col("at"))
-    module = F.struct(payload.as_raw(child, PLAN_MODULE).alias("raw"))
     return modules.select(*_PLAN, "path", "module", each).select(
         *_PLAN,
         F.when(is_itself, F.col("path")).otherwise(path).alias("path"),
-        F.when(is_itself, F.col("module")).otherwise(module).alias("module"),
+        F.when(is_itself, F.col("module")).otherwise(child).alias("module"),
         F.try_variant_get(child, "$.modules", "array<variant>").alias("children"),
     )
 
 
 def _summarised(modules: DataFrame) -> DataFrame:
-    decoded = modules.select("*", *payload.decode_fields(F.col("module.raw"), PLAN_MODULE))
-    credits = F.aggregate(
-        "disciplines.credits", F.lit(0).cast("bigint"), lambda total, n: total + F.zeroifnull(n)
-    )
+    decoded = modules.withColumn("module", payload.decode(F.col("module"), PLAN_MODULE))
+    own = F.col("module.disciplines.credits")
+    credits = F.aggregate(own, F.lit(0).cast("bigint"), lambda total, n: total + F.zeroifnull(n))
     return decoded.select(
         *_PLAN,
         "path",
         "children",
-        "name",
-        F.zeroifnull(F.array_size("disciplines")).alias("disciplines"),
+        "module.name",
+        F.zeroifnull(F.array_size(own)).alias("disciplines"),
         F.zeroifnull(credits).alias("credits"),
     )

@@ -148,7 +148,7 @@ def current_descriptions(
     listed = listed_external_ids(landing) if listed is None else listed
     schema = narrowed(feeds.PLAN_DESCRIPTION, ["id", *names])
     exports = choose_exports(landing.read(feeds.PLAN_FILES), listed, schema)
-    return newest_per_key(export_rows(exports, schema), ["id"], FILE_ORDER)
+    return newest_per_key(export_rows(exports), ["id"], FILE_ORDER)
 
 
 def active_plans(

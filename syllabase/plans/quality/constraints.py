@@ -122,5 +122,5 @@ def _course_violations(landing: Landing) -> DataFrame:
 
 def _export_violations(landing: Landing) -> DataFrame:
     checked = narrowed(feeds.PLAN_DESCRIPTION, [*EXPORT_LIMITS.widths, *EXPORT_LIMITS.integers])
-    elements = export_rows(parse_exports(landing.read(feeds.PLAN_FILES), checked), checked)
+    elements = export_rows(parse_exports(landing.read(feeds.PLAN_FILES), checked))
     return _violations(elements, EXPORT_LIMITS)

@@ -1,11 +1,9 @@
 """Whether the feeds keep their shape, arrive complete and go on sending their records."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syllabase.functions.payload import ANY_OBJECT, json_type
+from syllabase.functions.payload import json_type
 from syllabase.functions.time import load_date
 from syllabase.operators.joins import lookup
 from syllabase.operators.keyed import stack
@@ -13,7 +11,7 @@ from syllabase.operators.sequences import over_calendar
 from syllabase.scratch import materialize
 from syllabase.sources.feeds import PAGED_FEEDS, RESPONSE_FEEDS, UNIT_LISTINGS, Feed
 from syllabase.sources.landing import Landing
-from syllabase.sources.responses import raw_records, record_id, records, screen
+from syllabase.sources.responses import records, screen, undeclared_records
 
 
 def payload_key_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -22,12 +20,12 @@ def payload_key_profile(spark: SparkSession, source: str) -> DataFrame:
     A key that appears, disappears or changes its type shows up here before it breaks a loader.
     """
     landing = Landing(spark, source)
-    raw = stack(
-        raw_records(landing.read(feed), replace(feed, record=ANY_OBJECT)).select("*", _name(feed))
+    found = stack(
+        undeclared_records(landing.read(feed), feed).select("*", _name(feed))
         for feed in RESPONSE_FEEDS
     )
-    shape = F.map_entries(F.transform_values("raw", lambda _, value: json_type(value)))
-    shaped = raw.select("feed", load_date(), "response_id", "position", shape.alias("shape"))
+    shape = F.map_entries(F.transform_values("record", lambda _, value: json_type(value)))
+    shaped = found.select("feed", load_date(), "response_id", "position", shape.alias("shape"))
     shapes = shaped.distinct().groupBy("feed", "load_date", "shape").count()
     keys = shapes.select("*", F.inline("shape").alias("payload_key", "json_type"))
     by_key = keys.groupBy("feed", "load_date", "payload_key", "json_type")
@@ -41,14 +39,14 @@ def page_completeness(spark: SparkSession, source: str) -> DataFrame:
     """
     landing, load = Landing(spark, source), ["feed", "load_date", "catalogue"]
     answers = stack(
-        screen(landing.read(feed), feed.only()).select(
+        screen(landing.read(feed), feed).select(
             _name(feed),
             load_date(),
             F.substring_index("request_key", ":", 1).alias("catalogue"),
             "request_key",
             "response_id",
-            "announced",
-            F.array_compact(F.transform("raw_records", record_id)).alias("ids"),
+            F.col("outline.count").alias("announced"),
+            F.array_compact("outline.results.id").alias("ids"),
         )
         for feed in PAGED_FEEDS
     )

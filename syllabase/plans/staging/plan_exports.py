@@ -22,7 +22,7 @@ def load_descriptions(store: Warehouse, files: DataFrame, listed: DataFrame) ->
     is known by its place in its export, which keeps a repeated run from adding it again.
     """
     table, listed = STG_PLAN_DESCRIPTION, _report_unusable(store, files, listed)
-    delivered = export_rows(choose_exports(files, listed, PLAN_DESCRIPTION), PLAN_DESCRIPTION)
+    delivered = export_rows(choose_exports(files, listed, PLAN_DESCRIPTION))
     identity = F.struct("id", F.when(F.isnull("id"), F.struct(*landed.FILE_ORDER)))
     stored, delivered = (
         rows.withColumns({"identity": identity, "is_new": F.lit(is_new)})
@@ -38,7 +38,7 @@ def load_blocks(
     """Append the exports of the `listed` external ids, with no key check, and return them."""
     exports = choose_exports(files, _report_unusable(store, files, listed), PLAN_EXPORT)
     blocks = "disciplines_blocks"
-    rows = export_rows(exports, PLAN_EXPORT).withColumns(
+    rows = export_rows(exports).withColumns(
         {blocks: as_text(blocks), "block_count": F.array_size(blocks)}
     )
     return store.append(STG_PLAN_BLOCKS, rows, once_for)

@@ -113,9 +113,11 @@ def scd2_intervals(spark: SparkSession, source: str) -> DataFrame:
 def _taught_disciplines(answers: DataFrame) -> DataFrame:
     plan = ["load_date", "id", "ap_isu_id", "title"]
     elements = answers.select(*plan, F.posexplode("work_programs").alias("at", "work_programs"))
-    raw = payload.as_raw(F.col("work_programs"), TAUGHT_DISCIPLINE)
-    wp_id, code = payload.decode_fields(raw, TAUGHT_DISCIPLINE)
-    position = (F.col("at") + 1).alias("position")
-    return elements.select(
-        *plan, position, wp_id.alias("wp_id"), code, payload.as_text("work_programs")
+    taught = elements.withColumn("wp", payload.decode(F.col("work_programs"), TAUGHT_DISCIPLINE))
+    return taught.select(
+        *plan,
+        (F.col("at") + 1).alias("position"),
+        F.col("wp.id").alias("wp_id"),
+        "wp.discipline_code",
+        payload.as_text("work_programs"),
     )

@@ -39,7 +39,7 @@ class ResponseFeed:
     """A landed table of API responses: pages of records, or one record per requested key."""
 
     name: str
-    record: T.StructType | T.MapType
+    record: T.StructType
     paged: bool = False
 
     columns = """response_id bigint, request_key string, status_code int, body string,

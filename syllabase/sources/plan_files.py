@@ -27,9 +27,9 @@ def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_exports(files: DataFrame, element: T.StructType) -> DataFrame:
-    """Each file's name and its raw `result` array, which is null if the file is unreadable."""
+    """Each file's name and its `result` array, which is null if the file is unreadable."""
     body = payload.object_of(result=T.ArrayType(element))
-    parsed = spread_for_parsing(files).select("file_name", payload.parse(F.col("body"), body))
+    parsed = spread_for_parsing(files).select("file_name", payload.parse("body", body))
     return parsed.select("file_name", "document.result")
 
 
@@ -37,7 +37,7 @@ def choose_exports(files: DataFrame, listed: DataFrame, element: T.StructType) -
     """Pick and parse the export of each distinct `external_id` in `listed`.
 
     The old export is preferred whenever it exists; if it is unreadable, the other file does not
-    stand in. Gives `external_id`, `file_name`, the raw `result` array and a `reason`, which is
+    stand in. Gives `external_id`, `file_name`, the `result` array and a `reason`, which is
     'no_file' or 'unreadable' where there is no result. The choice is made on names alone.
     """
     external_ids = listed.select("external_id").distinct()
@@ -53,9 +53,8 @@ def choose_exports(files: DataFrame, listed: DataFrame, element: T.StructType) -
     )
 
 
-def export_rows(exports: DataFrame, element: T.StructType) -> DataFrame:
-    """One typed row per element of the exports' `result`, with its `position` there."""
-    origin = [name for name in exports.columns if name not in ("result", "reason")]
-    elements = exports.select(*origin, F.posexplode("result").alias("at", "raw"))
-    position = (F.col("at") + 1).alias("position")
-    return elements.select(*origin, position, payload.unpack(F.col("raw"), element))
+def export_rows(exports: DataFrame) -> DataFrame:
+    """One row per element of the exports' `result`, with its `position` there."""
+    origin = exports.drop("result", "reason").columns
+    elements = exports.select(*origin, F.posexplode("result").alias("at", "element"))
+    return elements.select(*origin, (F.col("at") + 1).alias("position"), "element.*")

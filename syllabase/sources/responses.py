@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from syllabase.functions import payload
-from syllabase.functions.payload import BIGINT, TEXT, object_of
+from syllabase.functions.payload import ANY_OBJECT, BIGINT, TEXT, object_of
 from syllabase.operators.keyed import latest
 from syllabase.sources.feeds import DELIVERY_ORDER, ResponseFeed
 from syllabase.sources.spread import spread_for_parsing
@@ -16,80 +16,60 @@ NOT_FOUND_DETAIL = "Not found."
 
 NO_ANSWER, HTTP_ERROR = TRANSPORT_REASONS = ("no_answer", "http_error")
 
-_ORIGIN = ("response_id", "request_key", "fetched_at")
-_KEY = object_of(id=BIGINT)
+_PAGE_OUTLINE = object_of(detail=TEXT, count=BIGINT, results=payload.array_of(id=BIGINT))
+_ANSWER_OUTLINE = object_of(detail=TEXT, id=BIGINT)
+_ORIGIN = ("request_key", "fetched_at", "response_id")
 
 
 def screen(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
-    """Parse each body once and add what it holds.
+    """Add `reason`, which says why a response is unusable and is null for a good one.
 
-    `reason` says why a response is unusable and is null for a good one. Only good responses have
-    `raw_records`, their records still undecoded, and `announced`, a page's catalogue size.
+    A good response also has an `outline`: a page's `count` and `results.id`, or an answer's `id`.
     """
-    document = F.col("document")
-    if feed.paged:
-        found, announced = document["results"], payload.decode(document["count"], BIGINT)
-        complete = found.isNotNull()
-    else:
-        found, announced = F.array(document), F.lit(None).cast("bigint")
-        complete = record_id(document).isNotNull()
-    good = F.col("status_code").eqNullSafe(HTTP_OK) & complete
-    parsed = spread_for_parsing(responses).select("*", payload.parse(F.col("body"), _body(feed)))
+    outline, required = (_PAGE_OUTLINE, "results") if feed.paged else (_ANSWER_OUTLINE, "id")
+    parsed = spread_for_parsing(responses).select("*", payload.parse("body", outline))
+    good = F.col("status_code").eqNullSafe(HTTP_OK) & F.col("document")[required].isNotNull()
     return parsed.select(
         *responses.columns,
         F.when(~good, _reason()).alias("reason"),
-        F.when(good, found).alias("raw_records"),
-        F.when(good, announced).alias("announced"),
+        F.when(good, F.col("document")).alias("outline"),
     )
 
 
 def rejected(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
     """The unusable responses, each with its `reason`."""
-    screened = screen(responses, feed.only())
-    return screened.where(F.col("reason").isNotNull()).select(*responses.columns, "reason")
-
-
-def record_id(raw_record: Column) -> Column:
-    return payload.decode(raw_record["id"], BIGINT)
-
-
-def raw_records(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
-    """One row per record with an id: its place in delivery order, its `id` and its `raw` value."""
-    answered = spread_for_parsing(responses.where(F.col("status_code") == HTTP_OK))
-    parsed = answered.select(*_ORIGIN, payload.parse(F.col("body"), _body(feed)))
-    if feed.paged:
-        elements = parsed.select(*_ORIGIN, F.posexplode("document.results").alias("at", "raw"))
-    else:
-        elements = parsed.select(*_ORIGIN, F.lit(0).alias("at"), F.col("document").alias("raw"))
-    position, key = (F.col("at") + 1).alias("position"), payload.unpack(F.col("raw"), _KEY)
-    return elements.select(*_ORIGIN, position, "raw", key).where(F.isnotnull("id"))
+    return screen(responses, feed).where(F.isnotnull("reason")).drop("outline")
 
 
 def records(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
-    """The typed records of the good responses. A response that landed twice gives them twice.
+    """The typed records of the good responses, with their `request_key` and DELIVERY_ORDER.
 
-    Dropping copies here would shuffle every body; callers drop them in their own aggregation.
+    A response that landed twice gives its records twice. Dropping copies here would shuffle every
+    body; callers drop them in an aggregation that they need anyway.
     """
-    return _decoded(raw_records(responses, feed), feed)
+    found = _elements(responses, feed.record, feed.paged)
+    return found.select("record.*", *_ORIGIN, "position").where(F.isnotnull("id"))
 
 
 def latest_records(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
-    """Each id's last record. Replaced records are never decoded."""
-    return _decoded(latest(raw_records(responses, feed), ["id"], DELIVERY_ORDER), feed)
+    """Each id's last record."""
+    return latest(records(responses, feed).drop("request_key"), ["id"], DELIVERY_ORDER)
 
 
-def _decoded(raw: DataFrame, feed: ResponseFeed) -> DataFrame:
-    content = T.StructType([field for field in feed.record if field.name != "id"])
-    fields = [payload.unpack(F.col("raw"), content)] if content.fields else []
-    return raw.select("id", *fields, "request_key", *DELIVERY_ORDER)
+def undeclared_records(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
+    """Like `records`, but each `record` is a map of all its keys, declared or not, to variants."""
+    found = _elements(responses, ANY_OBJECT, feed.paged)
+    return found.where(payload.decode(F.col("record")["id"], BIGINT).isNotNull())
 
 
-def _body(feed: ResponseFeed) -> T.DataType:
-    if feed.paged:
-        return object_of(detail=TEXT, count=BIGINT, results=T.ArrayType(feed.record))
-    if isinstance(feed.record, T.StructType):
-        return T.StructType([*feed.record, T.StructField("detail", TEXT)])
-    return feed.record
+def _elements(responses: DataFrame, record: T.DataType, paged: bool) -> DataFrame:
+    answered = spread_for_parsing(responses.where(F.col("status_code") == HTTP_OK))
+    body = object_of(results=T.ArrayType(record)) if paged else record
+    parsed = answered.select(*_ORIGIN, payload.parse("body", body))
+    if not paged:
+        return parsed.withColumnRenamed("document", "record").withColumn("position", F.lit(1))
+    elements = parsed.select(*_ORIGIN, F.posexplode("document.results").alias("at", "record"))
+    return elements.withColumn("position", F.col("at") + 1)
 
 
 def _reason() -> Column:
@@ -99,6 +79,6 @@ def _reason() -> Column:
         .when(status != HTTP_OK, HTTP_ERROR)
         .when(body.isNull() | ~body.rlike(r"[^ \t\r\n]"), "empty")
         .when(~F.col("well_formed"), "malformed")
-        .when(payload.decode(F.col("document")["detail"], TEXT) == NOT_FOUND_DETAIL, "not_found")
+        .when(F.col("document.detail") == NOT_FOUND_DETAIL, "not_found")
         .otherwise("missing_key")
     )

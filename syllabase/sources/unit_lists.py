@@ -1,6 +1,6 @@
 """The unit list: which disciplines each department owns, and who edits them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,7 +10,6 @@ from syllabase.session import apply_defaults
 from syllabase.sources.feeds import LISTED_DISCIPLINE
 
 _COLUMN_NAMES = {"id": "wp_id", "title": "wp_title"}
-_UNIT = payload.object_of(fak_id=BIGINT, fak_title=TEXT)
 
 
 def with_discipline(unit_rows: DataFrame, *paths: str) -> DataFrame:
@@ -18,9 +17,8 @@ def with_discipline(unit_rows: DataFrame, *paths: str) -> DataFrame:
 
     Given paths such as "editors.id", only the id and those fields are decoded.
     """
-    schema = _decoded_part(paths)
-    parsed = unit_rows.select("*", payload.parse(F.col("wp_list"), schema))
-    return parsed.select(*unit_rows.columns, _discipline(F.col("document"), schema))
+    parsed = unit_rows.select("*", payload.parse("wp_list", _decoded_part(paths)))
+    return parsed.select(*unit_rows.columns, "document.*").withColumnsRenamed(_COLUMN_NAMES)
 
 
 def read_unit_lists(spark: SparkSession, folder: str, *paths: str) -> DataFrame:
@@ -29,18 +27,16 @@ def read_unit_lists(spark: SparkSession, folder: str, *paths: str) -> DataFrame:
     Each file holds one top-level JSON array of units and lies in `<folder>/fetched_at=<time>/`.
     A unit may be spread over several files. The columns are those of `with_discipline`.
     """
-    schema = _decoded_part(paths)
-    unit_list = payload.array_of(fak_id=BIGINT, fak_title=TEXT, work_programs=T.ArrayType(schema))
+    disciplines = T.ArrayType(_decoded_part(paths))
+    unit_list = payload.array_of(fak_id=BIGINT, fak_title=TEXT, work_programs=disciplines)
     files = apply_defaults(spark).read.text(folder, wholetext=True, recursiveFileLookup=True)
     # The time is escaped once as a partition value and once more as part of a URI.
     escaped = F.regexp_extract("_metadata.file_path", "/fetched_at=([^/]+)/", 1)
     fetched_at = F.url_decode(F.url_decode(escaped)).cast("timestamp_ntz").alias("fetched_at")
-    lists = files.select(fetched_at, payload.parse(F.col("value"), unit_list))
-    units = lists.select("fetched_at", F.explode("document").alias("unit")).select(
-        "fetched_at", *payload.decode_fields(F.col("unit"), _UNIT), "unit.work_programs"
-    )
-    listed = units.withColumn("raw", F.explode("work_programs"))
-    return listed.select("fetched_at", *_UNIT.names, _discipline(F.col("raw"), schema))
+    lists = files.select(fetched_at, payload.parse("value", unit_list))
+    units = lists.select("fetched_at", F.inline("document"))
+    listed = units.select("fetched_at", "fak_id", "fak_title", F.inline("work_programs"))
+    return listed.withColumnsRenamed(_COLUMN_NAMES)
 
 
 def list_unit_disciplines(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,8 +47,3 @@ def list_unit_disciplines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _decoded_part(paths: tuple[str, ...]) -> T.StructType:
     return payload.narrowed(LISTED_DISCIPLINE, ["id", *paths]) if paths else LISTED_DISCIPLINE
-
-
-def _discipline(raw: Column, schema: T.StructType) -> Column:
-    names = [_COLUMN_NAMES.get(name, name) for name in schema.names]
-    return payload.unpack(raw, schema).alias(*names)

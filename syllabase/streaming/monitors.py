@@ -62,7 +62,7 @@ def stream_feed_health(
     landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
     hour = interval_label(F.col("fetched_at"), HOUR).cast("timestamp_ntz").alias("hour_start")
     verdicts = stack(
-        screen(landing.stream(feed, files_per_batch), feed.only()).select(
+        screen(landing.stream(feed, files_per_batch), feed).select(
             F.lit(feed.name).alias("feed"), hour, "response_id", "reason"
         )
         for feed in KEYED_FEEDS

@@ -13,17 +13,21 @@ def evaluate(spark, function, values, kind="string"):
 
 
 def decoded(spark, schema, texts):
+    """Decode each text on its own, and check that the slower way through a variant agrees."""
     rows = spark.createDataFrame([(each,) for each in texts], "body string")
-    parsed = rows.select("body", payload.parse(F.col("body"), schema))
-    return dict(parsed.select("body", payload.decode(F.col("document"), schema)).collect())
+    parsed = dict(rows.select("body", payload.parse("body", schema)).drop("well_formed").collect())
+    variants = rows.select("body", payload.decode(F.parse_json("body"), schema))
+    assert dict(variants.collect()) == parsed
+    return parsed
 
 
 def test_only_exactly_one_standard_json_value_is_well_formed(spark):
     # The broken texts are made up for this test.
     broken = ["", " ", "{", "{} x", "{}{}", "{},{}", "{}]", "[1,]", "{'a': 1}", "NaN", "01", '"\t"']
+    broken += ["{}]}", "{},null", '{"b": "\\x"}', '{"b": "\t"}', '{"b": [Infinity]}', '{"b": 1.}']
     whole = ["{}", " [1]\n", "null", "7", '"a"', '{"a": 1, "a": 2}']
     rows = spark.createDataFrame([(each,) for each in [None, *broken, *whole]], "body string")
-    parsed = rows.select("body", payload.parse(F.col("body"), payload.object_of(a=BIGINT)))
+    parsed = rows.select("body", payload.parse("body", payload.object_of(a=BIGINT)))
     assert [row.body for row in parsed.collect() if row.well_formed] == whole
 
 
@@ -35,7 +39,8 @@ def test_only_exactly_one_standard_json_value_is_well_formed(spark):
         (BIGINT, dict.fromkeys([str(2**63), f'"{"1" * 19}"', '""', "null"])),
         (INT, {"2023": 2023, '"2023"': 2023, str(2**31): None}),
         (TEXT, {'"\\u044f"': "я", '""': "", "42": "42", "1" * 25: "1" * 25, '"true"': "true"}),
-        (TEXT, dict.fromkeys(["true", "1.5", "2.0", "{}", '["a"]', "null"])),
+        (TEXT, dict.fromkeys(["true", "1.5", "2.0", "1e2", "-1E-9", "1e999", "{}", "[]", "null"])),
+        (TEXT, {'"1.5"': "1.5", '"[a]"': "[a]", '"01.03.02"': "01.03.02", "-0": "0", '"-0"': "-0"}),
         (BOOLEAN, {"true": True, "false": False, '"true"': None, "1": None}),
     ],
 )
