@@ -37,7 +37,7 @@ def _versioned(
     sighting = {key: "bigint", **order, **revision, "digest": "binary"}
     version = {**sighting, "version": "int", **tracked, "is_current": "boolean"}
     return VersionedTable(
-        Table(name, _ddl(version), partitioned_by=("is_current",)),
+        Table(name, _ddl(version), partitioned_by=("is_current",), updated_by=key),
         Table(f"{name}_sightings", _ddl(sighting)),
         Versioning(key, tuple(order), tuple(tracked), tuple(revision)),
     )
@@ -59,6 +59,8 @@ STG_WORK_PROGRAMS = _versioned_feed("stg_work_programs", feeds.PLAN_PAGES)
 STG_PRACTICE = _versioned_feed("stg_practice", feeds.PRACTICE_PAGES)
 STG_ONLINE_COURSES = _versioned_feed("stg_online_courses", feeds.COURSE_PAGES)
 STG_PLAN_DETAIL = _versioned_feed("stg_plan_detail", feeds.PLAN_RESPONSES)
+# The same for every plan id that has answered, whether the listing has it or not.
+STG_ANSWERED_PLAN_DETAIL = _versioned_feed("stg_answered_plan_detail", feeds.PLAN_RESPONSES)
 STG_UNIT_DISCIPLINES = _versioned(
     "stg_unit_disciplines",
     "fak_id",
@@ -79,12 +81,15 @@ STG_DAILY_DISCIPLINE_CHANGES = _versioned(
     },
 )
 
-STG_EVALUATION_TOOLS = Table("stg_evaluation_tools", feeds.ASSESSMENT_RECORDS.columns, ("id",))
+STG_EVALUATION_TOOLS = Table(
+    "stg_evaluation_tools", feeds.ASSESSMENT_RECORDS.columns, ("id",), updated_by="id"
+)
 STG_FIRST_ASSESSMENTS = Table("stg_first_assessments", feeds.ASSESSMENT_RECORDS.columns, ("id",))
 STG_MARKUP = Table(
     "stg_markup",
     f"{_ddl(_types(feeds.MARKUP_RESPONSES.record))}, fetched_at timestamp_ntz, response_id bigint",
     ("id",),
+    updated_by="id",
 )
 STG_MARKUP_MARKS = Table("stg_markup_marks", "load_date date, top_code bigint", ("load_date",))
 
@@ -227,6 +232,7 @@ LIVE_DISCIPLINE_STATES = Table(
     "live_discipline_states",
     "id bigint, status string, is_annotated boolean, update_ts timestamp_ntz, entry_id bigint",
     ("id",),
+    updated_by="id",
 )
 LIVE_APPROVAL_BOARD = Table(
     "live_approval_board", "unit_id bigint, status string, disciplines bigint, annotated bigint"

@@ -26,6 +26,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._handle))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def create_for_this_run(self) -> None:
         """Make a new folder that is removed again when the application ends."""
         if self.exists():

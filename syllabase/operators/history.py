@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syllabase.operators.joins import lookup
+from syllabase.operators.joins import found_in, lookup, missing_from
 from syllabase.operators.keyed import latest, least, stack
 from syllabase.operators.sequences import Sequences
 from syllabase.scratch import materialize
@@ -42,7 +42,9 @@ class Versioning:
 
 
 class Merged(NamedTuple):
-    history: DataFrame
+    """All history rows of the keys whose versions have moved, and the additions to the ledger."""
+
+    changed: DataFrame
     new_sightings: DataFrame
 
 
@@ -60,12 +62,14 @@ def merge_records(
     hashed = batch.withColumn("digest", digest_of(*rules.tracked))
     hashed = materialize(hashed.select(*rules.sighting, *rules.tracked))
     seen = hashed.select(rules.sighting)
-    update = _Update(history, ledger, seen, rules)
+    versions, new_sightings = _moved_versions(history, ledger, seen, rules)
 
     identity = [rules.key, "digest"]
-    contents = update.moved(stack([history, hashed]).select(*identity, *rules.tracked))
-    rebuilt = lookup(update.versions, contents.dropDuplicates(identity), identity, "inner")
-    return update.completed_by(rebuilt)
+    contents = stack([history, hashed]).select(*identity, *rules.tracked)
+    if not history.isEmpty():
+        contents = found_in(contents, versions, *identity)
+    changed = lookup(versions, contents.dropDuplicates(identity), identity, "inner")
+    return Merged(changed.select(history.columns), new_sightings)
 
 
 def merge_groups(
@@ -79,7 +83,7 @@ def merge_groups(
     """
     place = [rules.key, *rules.order]
     seen = materialize(_group_sightings(batch, place, rules.tracked))
-    update = _Update(history, ledger, seen, rules)
+    versions, new_sightings = _moved_versions(history, ledger, seen, rules)
 
     def from_both(stored: DataFrame, delivered: DataFrame, *columns: str) -> DataFrame:
         return stack(
@@ -89,9 +93,10 @@ def merge_groups(
 
     identity = [rules.key, "digest"]
     sources = least(from_both(history, seen, "digest"), identity, ["_source"])
-    wanted = materialize(lookup(update.versions, sources, identity, "inner"))
+    wanted = materialize(lookup(versions, sources, identity, "inner"))
     rows = from_both(history, batch, *rules.tracked)
-    return update.completed_by(lookup(rows, wanted, [rules.key, "_source"], "inner"))
+    changed = lookup(rows, wanted, [rules.key, "_source"], "inner")
+    return Merged(changed.select(history.columns), new_sightings)
 
 
 def with_intervals(versions: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -100,34 +105,20 @@ def with_intervals(versions: DataFrame, key: str, start: str, end: str) -> DataF
     return ended.withColumn("is_current", F.isnull(end))
 
 
-class _Update:
-    """The versions of the keys that a batch moves, and the history rows that it leaves alone."""
-
-    def __init__(self, history: DataFrame, ledger: DataFrame, seen: DataFrame, rules: Versioning):
-        self._history, self._key = history, rules.key
-        # A sighting from before the batch keeps its predecessor, so it opens no new version.
-        time = rules.order[0]
-        recent = ledger.where(F.col(time) >= seen.agg(F.min(time)).scalar())
-        self._new_sightings = seen.distinct().join(recent, rules.sighting, "left_anti")
-        self.versions = _versions(stack([history.select(rules.sighting), recent, seen]), rules)
-        self._moved_keys = None
-        if not history.isEmpty():
-            versions = materialize(self.versions)
-            unstored = versions.subtract(history.select(versions.columns).distinct())
-            self._moved_keys = materialize(unstored.select(rules.key).distinct())
-            self.versions = self.moved(versions)
-
-    def moved(self, rows: DataFrame) -> DataFrame:
-        if self._moved_keys is None:
-            return rows
-        return rows.join(self._moved_keys, self._key, "left_semi")
-
-    def completed_by(self, rebuilt: DataFrame) -> Merged:
-        history = rebuilt.select(self._history.columns)
-        if self._moved_keys is not None:
-            untouched = self._history.join(self._moved_keys, self._key, "left_anti")
-            history = history.unionByName(untouched)
-        return Merged(history, self._new_sightings)
+def _moved_versions(
+    history: DataFrame, ledger: DataFrame, seen: DataFrame, rules: Versioning
+) -> tuple[DataFrame, DataFrame]:
+    """All versions of the keys whose history the `seen` sightings change, and the new sightings."""
+    if history.isEmpty():
+        return _versions(seen, rules), seen.distinct()
+    # A sighting from before the batch keeps its predecessor, so it opens no new version.
+    time = rules.order[0]
+    recent = ledger.where(F.col(time) >= seen.agg(F.min(time)).scalar())
+    known = found_in(stack([history.select(rules.sighting), recent]), seen, rules.key)
+    versions = materialize(_versions(stack([known, seen]), rules))
+    unstored = missing_from(versions, history, *versions.columns)
+    moved = materialize(found_in(versions, unstored, rules.key))
+    return moved, missing_from(seen.distinct(), recent, *rules.sighting)
 
 
 def _versions(sightings: DataFrame, rules: Versioning) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syllabase.operators.joins import missing_from
-from syllabase.operators.keyed import any_null, latest, least
+from syllabase.operators.joins import lookup, missing_from
+from syllabase.operators.keyed import any_null, latest, least, stack
 from syllabase.operators.sequences import Sequences
 from syllabase.scratch import materialize
 
@@ -25,15 +25,32 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return missing_from(stored, batch, *keys).unionByName(batch)
 
 
-def upsert_newest(
+def overlay(layers: Sequence[DataFrame], key: str) -> DataFrame:
+    """Each key's rows from the last layer that has any, and all rows with a null key.
+
+    Only the later layers' keys are gathered. While they are few, the first layer is not shuffled.
+    """
+    numbered = [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers)]
+    last = stack(numbered[1:]).groupBy(key).agg(F.max("_layer").alias("_last"))
+    visible = lookup(stack(numbered), last, key).where("_last IS NULL OR _layer = _last")
+    return visible.select(layers[0].columns)
+
+
+def newer_than_stored(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The next table, in which each key has its newest row, whether stored or just delivered.
+    """The rows to upsert so that the newest wins: each key's last, if newer than the stored one.
 
     `order` identifies a delivered row and says which is newer. Late, repeated and replayed rows
     therefore change nothing, and batches can be applied in any order.
     """
-    return newest_per_key(stored.unionByName(batch.select(stored.columns)), keys, order)
+    identity, place = [*keys, "_keyless"], F.struct(*order)
+    newest = latest(_with_identity(batch.select(stored.columns), keys, order), identity, order)
+    known = _with_identity(stored, keys, order).select(
+        F.struct(*identity).alias("_known"), place.alias("_known_place")
+    )
+    is_outdated = (F.struct(*identity) == F.col("_known")) & (place <= F.col("_known_place"))
+    return newest.join(known, is_outdated, "left_anti").drop("_keyless")
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

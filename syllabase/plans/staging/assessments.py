@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from syllabase.catalog import STG_EVALUATION_TOOLS, STG_FIRST_ASSESSMENTS
 from syllabase.operators.joins import lookup
-from syllabase.operators.merge import first_unstored, upsert_newest
+from syllabase.operators.merge import first_unstored
 from syllabase.sources.feeds import ASSESSMENT_ORDER, ASSESSMENT_RECORDS
 from syllabase.sources.landing import Landing
 from syllabase.sources.warehouse import Warehouse
 
 
 def load_assessments(store: Warehouse, delivered: DataFrame) -> DataFrame:
-    table = STG_EVALUATION_TOOLS
-    merged = upsert_newest(store.read(table), delivered, table.key, ASSESSMENT_ORDER)
-    return store.replace(table, merged)
+    return store.upsert_newest(STG_EVALUATION_TOOLS, delivered, ASSESSMENT_ORDER)
 
 
 def stg_evaluation_tools(

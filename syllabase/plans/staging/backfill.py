@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syllabase.catalog import STG_PLAN_DETAIL
+from syllabase.catalog import STG_ANSWERED_PLAN_DETAIL
 from syllabase.operators.joins import missing_from
 from syllabase.operators.sequences import Sequences
 from syllabase.plans.staging.histories import store_versions
@@ -24,8 +24,8 @@ def mark_late(delivered: DataFrame) -> DataFrame:
 
 def repair_plan_details(store: Warehouse, late: DataFrame) -> DataFrame:
     """Merge late records into the stored history; return the versions 'added' and 'removed'."""
-    before = store.read(STG_PLAN_DETAIL.history)
-    after = store_versions(store, STG_PLAN_DETAIL, late)
+    before = store.read(STG_ANSWERED_PLAN_DETAIL.history)
+    after = store_versions(store, STG_ANSWERED_PLAN_DETAIL, late)
     added = missing_from(after, before, "response_id").withColumn("change", F.lit("added"))
     removed = missing_from(before, after, "response_id").withColumn("change", F.lit("removed"))
     return added.unionByName(removed).select(
@@ -40,5 +40,5 @@ def backfill_late_deliveries(
     store = Warehouse.at(spark, warehouse)
     delivered = records(Landing(spark, source).read(PLAN_RESPONSES), PLAN_RESPONSES)
     marked = materialize(mark_late(materialize(delivered.dropDuplicates(["response_id"]))))
-    store_versions(store, STG_PLAN_DETAIL, marked.where("NOT is_late"))
+    store_versions(store, STG_ANSWERED_PLAN_DETAIL, marked.where("NOT is_late"))
     return repair_plan_details(store, marked.where("is_late"))

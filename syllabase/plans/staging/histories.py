@@ -37,9 +37,9 @@ def store_versions(
     """
     batch = batch.withColumnRenamed("fetched_at", "valid_from")
     merged = merge(store.read(table.history), store.read(table.ledger), batch, table.rules)
-    history = store.replace(table.history, merged.history)
+    store.append(table.history, merged.changed)
     store.append(table.ledger, merged.new_sightings)
-    return history
+    return store.read(table.history)
 
 
 def load_plans(store: Warehouse, pages: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from syllabase.catalog import STG_MARKUP, STG_MARKUP_MARKS
 from syllabase.functions.payload import as_text
 from syllabase.functions.time import load_date
 from syllabase.operators.joins import found_in, lookup
-from syllabase.operators.merge import upsert_newest
 from syllabase.operators.sequences import over_calendar
 from syllabase.plans import landed
 from syllabase.plans.staging.quarantine import accepted_records
@@ -63,8 +62,7 @@ def stg_markup_incremental(
 
 
 def _upsert(store: Warehouse, delivered: DataFrame) -> DataFrame:
-    merged = upsert_newest(store.read(STG_MARKUP), delivered, STG_MARKUP.key, landed.RESPONSE_ORDER)
-    return store.replace(STG_MARKUP, merged)
+    return store.upsert_newest(STG_MARKUP, delivered, landed.RESPONSE_ORDER)
 
 
 def _advance_marks(store: Warehouse, offered: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from syllabase.catalog import REJECTED_PLAN_FILES, STG_PLAN_BLOCKS, STG_PLAN_DESCRIPTION
 from syllabase.functions.payload import as_text, narrowed
-from syllabase.operators.merge import upsert_newest
+from syllabase.operators.keyed import latest, stack
 from syllabase.plans import landed
 from syllabase.plans.staging.quarantine import log_reasons
 from syllabase.scratch import materialize
@@ -24,12 +24,9 @@ def load_descriptions(store: Warehouse, files: DataFrame, listed: DataFrame) ->
     table, listed = STG_PLAN_DESCRIPTION, _report_unusable(store, files, listed)
     delivered = export_rows(choose_exports(files, listed, PLAN_DESCRIPTION))
     identity = F.struct("id", F.when(F.isnull("id"), F.struct(*landed.FILE_ORDER)))
-    stored, delivered = (
-        rows.withColumns({"identity": identity, "is_new": F.lit(is_new)})
-        for rows, is_new in [(store.read(table), False), (delivered, True)]
-    )
-    merged = upsert_newest(stored, delivered, ["identity"], ["is_new", *landed.FILE_ORDER])
-    return store.replace(table, merged)
+    both = stack([store.read(table), delivered.withColumn("is_new", F.lit(True))])
+    order = ["is_new", *landed.FILE_ORDER]
+    return store.replace(table, latest(both.withColumn("identity", identity), ["identity"], order))
 
 
 def load_blocks(

@@ -3,8 +3,8 @@
 Parquet cannot be updated in place, and overwriting a folder leaves it empty if the job stops. So
 every write goes to a new numbered subfolder and counts once Spark has marked it complete:
 
-    dds_plans/000007-full/      replaces everything before it
-    dds_plans/000008-added/     rows appended since
+    stg_practice/000007-full/   replaces everything before it
+    stg_practice/000008-added/  rows appended since
 
 Readers see either the old or the new table, and a job may read the table that it replaces.
 Nothing is deleted; `superseded` lists what a retention policy may remove. One writer per table
@@ -12,6 +12,7 @@ at a time is assumed.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,20 +22,30 @@ from pyspark.sql import types as T
 
 from syllabase import scratch
 from syllabase.folders import Folder
+from syllabase.operators.keyed import stack
+from syllabase.operators.merge import newer_than_stored, overlay
 from syllabase.session import apply_defaults
 
 FULL, ADDED = "full", "added"
 _PART_NAME = re.compile(rf"(?P<number>[0-9]+)-(?P<kind>{FULL}|{ADDED}.*)")
 
+# A table that has grown to this many parts is rewritten as one before more is added.
+MOST_PARTS = 50
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table's name, columns (as DDL) and unique key. Null keys never conflict."""
+    """A stored table's name, columns (as DDL) and unique key. Null keys never conflict.
+
+    With `updated_by`, appended rows hide all earlier rows that have the same value in that column.
+    A load then writes only the keys that it changes instead of the whole table.
+    """
 
     name: str
     columns: str
     key: tuple[str, ...] = ()
     partitioned_by: tuple[str, ...] = ()
+    updated_by: str | None = None
 
     @cached_property
     def schema(self) -> T.StructType:
@@ -105,33 +116,39 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; a table that was never written is empty."""
-        return self._scan(table, self._parts(table).live())
+        paths, key = self._parts(table).live(), table.updated_by
+        if len(paths) < 2 or not (key or table.partitioned_by):
+            return self._scan(table, paths)
+        parts = [self._scan(table, [path]) for path in paths]
+        return overlay(parts, key) if key else stack(parts)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content and return the stored table."""
-        path = self._parts(table).next_path(FULL)
-        part_writer(table.bind(rows)).partitionBy(*table.partitioned_by).parquet(path)
-        return self._scan(table, [path])
+        return self._write(table, rows, self._parts(table).next_path(FULL))
 
     def append(self, table: Table, rows: DataFrame, once_for: str | None = None) -> DataFrame:
-        """Add `rows`, leaving stored rows untouched, and return the added rows.
+        """Add `rows`, leaving stored files untouched, and return the added rows.
 
         Empty input leaves nothing behind. Of several appends with the same `once_for` label only
         the first has an effect, which makes a repeated batch harmless.
         """
-        if table.partitioned_by:
-            raise ValueError(f"{table.name} is partitioned and can only be replaced")
-        parts, kind = self._parts(table), f"{ADDED}-{once_for}" if once_for else ADDED
-        if once_for and (earlier := parts.find(kind)):
+        kind = f"{ADDED}-{once_for}" if once_for else ADDED
+        if once_for and (earlier := self._parts(table).find(kind)):
             return self._scan(table, earlier)
-        part = Folder(self.spark, parts.next_path(kind))
-        part_writer(table.bind(rows)).parquet(part.path)
-        added = self._scan(table, [part.path])
+        if self._is_fragmented(table):
+            self.replace(table, self.read(table))
+        part = Folder(self.spark, self._parts(table).next_path(kind))
+        added = self._write(table, rows, part.path)
         if added.isEmpty():
             part.remove()
             return self._scan(table, [])
         return added
 
+    def upsert_newest(self, table: Table, batch: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Keep each key's newest row by `order` in an `updated_by` table; return the table."""
+        self.append(table, newer_than_stored(self.read(table), batch, [table.updated_by], order))
+        return self.read(table)
+
     def superseded(self, table: Table) -> list[str]:
         """The folders of a table that new readers no longer use."""
         return self._parts(table).superseded()
@@ -139,6 +156,18 @@ class Warehouse:
     def _parts(self, table: Table) -> Parts:
         return Parts(self.spark, f"{self.folder}/{table.name}")
 
+    def _is_fragmented(self, table: Table) -> bool:
+        """Whether it has too many parts, or its updates have outgrown the rows that they update."""
+        paths = self._parts(table).live()
+        if len(paths) >= MOST_PARTS:
+            return True
+        sizes = [Folder(self.spark, path).size() for path in paths] if table.updated_by else []
+        return sum(sizes[1:]) > sum(sizes[:1])
+
+    def _write(self, table: Table, rows: DataFrame, path: str) -> DataFrame:
+        part_writer(table.bind(rows)).partitionBy(*table.partitioned_by).parquet(path)
+        return self._scan(table, [path])
+
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]

@@ -13,7 +13,7 @@ from syllabase.functions.rules import is_annotated
 from syllabase.functions.time import HOUR, interval_label
 from syllabase.operators.joins import found_in, lookup, missing_from
 from syllabase.operators.keyed import stack
-from syllabase.operators.merge import upsert, upsert_newest
+from syllabase.operators.merge import upsert
 from syllabase.plans import landed
 from syllabase.scratch import materialize
 from syllabase.sources.feeds import DISCIPLINE_LOG, KEYED_FEEDS, LOG_ORDER
@@ -37,8 +37,7 @@ def stream_approval_board(
     owners = materialize(landed.current_owner_pairs(landing)).withColumnRenamed("wp_id", "id")
 
     def fold(batch: DataFrame, _: int) -> None:
-        merged = upsert_newest(store.read(LIVE_DISCIPLINE_STATES), batch, ["id"], LOG_ORDER)
-        states = store.replace(LIVE_DISCIPLINE_STATES, merged)
+        states = store.upsert_newest(LIVE_DISCIPLINE_STATES, batch, LOG_ORDER)
         cells = lookup(states, owners, "id").groupBy("unit_id", "status")
         counts = F.count("*").alias("disciplines"), F.count_if("is_annotated").alias("annotated")
         store.replace(LIVE_APPROVAL_BOARD, cells.agg(*counts))

@@ -25,8 +25,9 @@ def test_an_upsert_overwrites_with_nulls_and_keeps_null_keys(table):
 
 
 def test_late_and_repeated_rows_do_not_replace_newer_ones(table):
-    merged = merge.upsert_newest(table(BATCH), table(STORED * 2 + BATCH), ["key"], ["turn"])
-    assert bag(merged) == bag(BATCH + STORED[3:])
+    batch = table([*STORED, *STORED, *BATCH, (2, "new", 20), (2, None, 21)])
+    newer = merge.newer_than_stored(table(BATCH), batch, ["key"], ["turn"])
+    assert bag(newer) == bag([*STORED[3:], (2, None, 21)])
 
 
 def test_stored_rows_win_over_inserts_and_then_the_first_insert(table):

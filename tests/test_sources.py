@@ -107,6 +107,18 @@ def test_a_table_is_its_last_replacement_and_the_appends_since(spark, store):
     assert bag(spark.read.parquet(superseded)) == bag([(1, "a")])
 
 
+def test_an_update_writes_only_its_keys_until_the_updates_outgrow_the_table(spark, store):
+    table = Table("notes", NOTES.columns, updated_by="id")
+    store.append(table, notes(spark, (1, "a"), (1, "b"), (2, "c"), (None, "d")).coalesce(1))
+    store.append(table, notes(spark, (1, "e"), (None, "f")).coalesce(1))
+    assert bag(store.read(table)) == bag([(1, "e"), (2, "c"), (None, "d"), (None, "f")])
+    store.append(table, notes(spark, (1, "g")).coalesce(1))
+    assert store.superseded(table) == []
+    store.append(table, notes(spark, (2, None)))
+    assert len(store.superseded(table)) == 3
+    assert bag(store.read(table)) == bag([(1, "g"), (2, None), (None, "d"), (None, "f")])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     store.replace(NOTES, notes(spark, (1, "a")))
     with pytest.raises(Exception, match="stopped"):

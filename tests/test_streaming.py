@@ -9,7 +9,7 @@ from syllabase.sources.warehouse import Warehouse
 from syllabase.streaming import loads, monitors
 from syllabase.streaming.catch_up import catch_up
 from tests.rough_input import rough_tables
-from tests.support import bag, expected, land
+from tests.support import bag, executed_plan, expected, land
 
 STREAMS = [name for name in jobs() if name.startswith("stream_")]
 
@@ -21,6 +21,7 @@ def stop_after_second_batch():
 
     def stopping(store: Warehouse, name, stream, fold):
         def fold_then_stop(batch, number):
+            assert "AdaptiveSparkPlan" in executed_plan(batch.distinct())
             fold(batch, number)
             if number == 1 and name not in stopped:
                 stopped.add(name)
