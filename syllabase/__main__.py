@@ -45,23 +45,24 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
         summary = inspect.getdoc(job)
-        command = commands.add_parser(
-            name,
-            help=summary.splitlines()[0],
-            description=summary,
-            argument_default=argparse.SUPPRESS,
-        )
+        command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in OPTIONS:
-                command.add_argument(
-                    "--" + parameter.name.replace("_", "-"),
-                    required=parameter.default is parameter.empty,
-                    **OPTIONS[parameter.name],
-                )
+                _add_option(command, parameter)
         command.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    has_default = parameter.default is not parameter.empty
+    command.add_argument(
+        "--" + parameter.name.replace("_", "-"),
+        default=parameter.default if has_default else None,
+        required=not has_default and not isinstance(None, parameter.annotation),
+        **OPTIONS[parameter.name],
+    )
+
+
 def main(argv: list[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, output = jobs()[arguments.pop("job")], arguments.pop("output", None)

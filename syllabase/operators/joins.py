@@ -68,10 +68,12 @@ def pair_up(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
     tile = [*on, "_across", "_down"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        sized = lookup(rows, grids, on).fillna(1, [own, other])
+        # The input partition is part of the salt, so that even equal rows spread out.
+        salted = rows.withColumn("_salt", F.xxhash64(*rows.columns, F.spark_partition_id()))
+        sized = lookup(salted, grids, on).fillna(1, [own, other])
         return sized.select(
             *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), F.col(own)).alias(own),
+            F.pmod("_salt", F.col(own)).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
         ).repartition(width, *tile)
 

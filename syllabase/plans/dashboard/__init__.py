@@ -1,5 +1,5 @@
 """The dashboard's figures, trends and tables.
 
-Given a `warehouse` folder, a report reads the stored tables. Without one it derives the same rows
-from the landing folder.
+Given a `warehouse` folder, a report reads the stored tables and needs no `source`. Without one it
+derives the same rows from the landing folder.
 """

@@ -1,7 +1,6 @@
 """The tables that the dashboard reads, either stored or derived from the landing folder."""
 
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,54 +11,67 @@ from syllabase.plans import landed
 from syllabase.plans.detail import dimensions, entities
 from syllabase.plans.marts.tables import landed_editor_mart, landed_plan_mart
 from syllabase.scratch import materialize
+from syllabase.session import side_by_side
 from syllabase.sources.feeds import DISCIPLINE_LOG, FIELDS_OF_STUDY
 from syllabase.sources.landing import Landing
 from syllabase.sources.warehouse import Warehouse
 
 
-@dataclass
 class StoredInputs:
-    store: Warehouse
+    """The dashboard's tables as the last run stored them."""
+
+    def __init__(self, store: Warehouse):
+        self._read = store.read_built
 
     def plans(self) -> DataFrame:
-        return self.store.read(catalog.CDM_PLANS)
+        return self._read(catalog.CDM_PLANS)
 
     def plan_links(self) -> DataFrame:
-        return self.store.read(catalog.DDS_DISCIPLINE_PLANS)
+        return self._read(catalog.DDS_DISCIPLINE_PLANS)
 
     def entries(self) -> DataFrame:
-        history = self.store.read(catalog.STG_WORK_PROGRAMS.history)
+        history = self._read(catalog.STG_WORK_PROGRAMS.history)
         return landed.discipline_entries(history.where("is_current"))
 
     def discipline_units(self) -> DataFrame:
-        identified = self.store.read(catalog.CDM_DISCIPLINES).where(F.isnotnull("wp_id"))
+        identified = self._read(catalog.CDM_DISCIPLINES).where(F.isnotnull("wp_id"))
         return identified.select("wp_id", "unit_id", "unit_title")
 
     def discipline_editors(self) -> DataFrame:
-        return self.store.read(catalog.CDM_DISCIPLINE_EDITORS)
+        return self._read(catalog.CDM_DISCIPLINE_EDITORS)
+
+    def editor_links(self) -> DataFrame:
+        return self._read(catalog.DDS_DISCIPLINE_EDITORS)
 
     def faculties(self) -> DataFrame:
-        return self.store.read(catalog.STG_PLAN_DESCRIPTION)
+        return self._read(catalog.STG_PLAN_DESCRIPTION)
 
     def markup(self) -> DataFrame:
-        return self.store.read(catalog.DDS_MARKUP)
+        return self._read(catalog.DDS_MARKUP)
 
     def log(self) -> DataFrame:
-        return self.store.read(catalog.STG_DISCIPLINE_LOG)
+        return self._read(catalog.STG_DISCIPLINE_LOG)
 
 
-@dataclass
 class LandedInputs:
-    """The same tables from landed input. What several of them share is parsed once.
+    """The same tables from landed input.
 
-    `entry_fields` are the fields of the plans' discipline entries that the report needs, if any.
+    The current plans and unit rows feed several of them, so each is parsed once, up front.
     """
 
-    landing: Landing
-    entry_fields: tuple[str, ...]
+    def __init__(self, landing: Landing, of_entries: Sequence[str], of_units: Sequence[str]):
+        def listing() -> DataFrame | None:
+            paths = FIELDS_OF_STUDY, *landed.entry_fields(*of_entries)
+            return materialize(landed.current_plans(landing, *paths)) if of_entries else None
+
+        def unit_rows() -> DataFrame | None:
+            return materialize(landed.current_unit_rows(landing, *of_units)) if of_units else None
+
+        self._landing = landing
+        self._listing, self._unit_rows = side_by_side(landing.spark, listing, unit_rows)
 
     def plans(self) -> DataFrame:
-        return landed_plan_mart(self.landing, self._listing if self.entry_fields else None)
+        return landed_plan_mart(self._landing, self._listing)
 
     def plan_links(self) -> DataFrame:
         return entities.plan_links(self._listing)
@@ -77,34 +89,33 @@ class LandedInputs:
     def discipline_editors(self) -> DataFrame:
         return landed_editor_mart(self._unit_rows)
 
+    def editor_links(self) -> DataFrame:
+        return landed.editor_links(self._unit_rows)
+
     def faculties(self) -> DataFrame:
-        return landed.current_descriptions(self.landing, "faculty_name")
+        return landed.current_descriptions(self._landing, "faculty_name")
 
     def markup(self) -> DataFrame:
-        return entities.counted_markup(landed.current_markup(self.landing))
+        return entities.counted_markup(landed.current_markup(self._landing))
 
     def log(self) -> DataFrame:
-        return self.landing.read(DISCIPLINE_LOG)
-
-    @cached_property
-    def _listing(self) -> DataFrame:
-        paths = landed.entry_fields(*self.entry_fields)
-        return materialize(landed.current_plans(self.landing, FIELDS_OF_STUDY, *paths))
-
-    @cached_property
-    def _unit_rows(self) -> DataFrame:
-        return materialize(landed.current_unit_rows(self.landing))
+        return self._landing.read(DISCIPLINE_LOG)
 
 
 Inputs = StoredInputs | LandedInputs
 
 
 def open_inputs(
-    spark: SparkSession, source: str, warehouse: str | None, entry_fields: tuple[str, ...] = ()
+    spark: SparkSession,
+    source: str | None,
+    warehouse: str | None,
+    of_entries: Sequence[str] = (),
+    of_units: Sequence[str] = (),
 ) -> Inputs:
+    """`of_entries` and `of_units` name what a report needs of plans' entries and of unit rows."""
     if warehouse:
         return StoredInputs(Warehouse(spark, warehouse))
-    return LandedInputs(Landing(spark, source), entry_fields)
+    return LandedInputs(Landing(spark, source), of_entries, of_units)
 
 
 def taught_in(inputs: Inputs) -> DataFrame:

@@ -12,16 +12,19 @@ MARKUP_INTAKE = 2022
 
 
 def unmarked_discipline_count(
-    spark: SparkSession, source: str, warehouse: str | None = None, intake: int = MARKUP_INTAKE
+    spark: SparkSession,
+    source: str | None,
+    warehouse: str | None = None,
+    intake: int = MARKUP_INTAKE,
 ) -> DataFrame:
     """The number of distinct codes among the intake's disciplines with an empty skill list."""
-    unmarked = _unmarked(open_inputs(spark, source, warehouse, ("id",)), intake)
+    unmarked = _unmarked(open_inputs(spark, source, warehouse, of_entries=["id"]), intake)
     return unmarked.agg(F.count_distinct("discipline_code").alias("discipline_count"))
 
 
 def markup_backlog(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     warehouse: str | None = None,
     intake: int = MARKUP_INTAKE,
     excluded_status: str = APPROVED,
@@ -30,7 +33,7 @@ def markup_backlog(
 
     If an entry in that status has no id, it could be any discipline, and the list is empty.
     """
-    inputs = open_inputs(spark, source, warehouse, ("id", "status"))
+    inputs = open_inputs(spark, source, warehouse, of_entries=["id", "status"])
     excluded = inputs.entries().where(F.col("status") == excluded_status)
     return not_in(_unmarked(inputs, intake), excluded, "wp_id").select("discipline_code").distinct()
 

@@ -30,7 +30,7 @@ def count_by_year(rows: DataFrame, years: Sequence[int], **conditions: Column) -
 
 def verified_plan_share(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     warehouse: str | None = None,
     years: Sequence[int] = DASHBOARD_YEARS,
 ) -> DataFrame:
@@ -42,7 +42,7 @@ def verified_plan_share(
 
 def wrong_workload_share(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     warehouse: str | None = None,
     years: Sequence[int] = DASHBOARD_YEARS,
 ) -> DataFrame:

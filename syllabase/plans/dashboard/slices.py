@@ -21,17 +21,17 @@ from syllabase.plans.dashboard.trends import cumulative_share, latest_annotation
 from syllabase.scratch import materialize
 
 SLICE = ["slice", "slice_value"]
-_ENTRY_FIELDS = ("id", "discipline_code")
+_OF_ENTRIES, _OF_UNITS = ("id", "discipline_code"), ("discipline_code", "editors.id")
 
 
 def plan_metrics_by_slice(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     warehouse: str | None = None,
     years: Sequence[int] = DASHBOARD_YEARS,
 ) -> DataFrame:
     """Counts and shares of approved plans and of plans with wrong credits, per slice value."""
-    inputs = open_inputs(spark, source, warehouse, _ENTRY_FIELDS)
+    inputs = open_inputs(spark, source, warehouse, _OF_ENTRIES, _OF_UNITS)
     sliced = materialize(_plan_slices(inputs, years))
     flags = F.bool_or("verified").alias("verified"), F.bool_or("wrong").alias("wrong")
     own = sliced.groupBy(*SLICE, "app_isu_id").agg(*flags).withColumn("plans", F.lit(1))
@@ -55,26 +55,26 @@ def plan_metrics_by_slice(
 
 def approval_trend_by_slice(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     warehouse: str | None = None,
     years: Sequence[int] = DASHBOARD_YEARS,
     grain: str = WEEK,
 ) -> DataFrame:
     """The cumulative share of approved disciplines per slice value, by default week by week."""
-    inputs = open_inputs(spark, source, warehouse, _ENTRY_FIELDS)
+    inputs = open_inputs(spark, source, warehouse, _OF_ENTRIES, _OF_UNITS)
     trend = _sliced_trend(inputs, years, grain, latest_approvals(inputs.log()))
     return trend.withColumnRenamed("hits", "approved")
 
 
 def annotation_trend_by_slice(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     warehouse: str | None = None,
     years: Sequence[int] = DASHBOARD_YEARS,
     grain: str = WEEK,
 ) -> DataFrame:
     """The cumulative share of annotated disciplines per slice value, by default week by week."""
-    inputs = open_inputs(spark, source, warehouse, _ENTRY_FIELDS)
+    inputs = open_inputs(spark, source, warehouse, _OF_ENTRIES, _OF_UNITS)
     trend = _sliced_trend(inputs, years, grain, latest_annotations(inputs.log()))
     return trend.withColumnRenamed("hits", "annotated")
 
@@ -104,7 +104,7 @@ def _plan_slices(inputs: Inputs, years: Sequence[int]) -> DataFrame:
 def _discipline_slices(inputs: Inputs) -> DataFrame:
     unit = _slice_values(discipline_unit=F.col("unit_id"))
     editor = _slice_values(editor=F.col("editor_id"))
-    units, editors = inputs.discipline_units(), inputs.discipline_editors()
+    units, editors = inputs.discipline_units(), inputs.editor_links().distinct()
     return stack([units.select("wp_id", unit), editors.select("wp_id", editor)]).dropna()
 
 

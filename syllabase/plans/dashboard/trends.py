@@ -52,7 +52,10 @@ def cumulative_share(states: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def approval_trend(
-    spark: SparkSession, source: str, warehouse: str | None = None, grains: Sequence[str] = GRAINS
+    spark: SparkSession,
+    source: str | None,
+    warehouse: str | None = None,
+    grains: Sequence[str] = GRAINS,
 ) -> DataFrame:
     """The cumulative share of approved disciplines by minute, hour, day and week."""
     states = latest_approvals(open_inputs(spark, source, warehouse).log())
@@ -62,7 +65,10 @@ def approval_trend(
 
 
 def annotation_trend(
-    spark: SparkSession, source: str, warehouse: str | None = None, grains: Sequence[str] = GRAINS
+    spark: SparkSession,
+    source: str | None,
+    warehouse: str | None = None,
+    grains: Sequence[str] = GRAINS,
 ) -> DataFrame:
     """The cumulative share of annotated disciplines by minute, hour, day and week."""
     states = latest_annotations(open_inputs(spark, source, warehouse).log())

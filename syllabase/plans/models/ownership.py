@@ -50,7 +50,8 @@ def learn_rules(unit_rows: DataFrame) -> DataFrame:
 def suggest(rules: DataFrame, disciplines: DataFrame) -> DataFrame:
     """Add `suggested_unit_id` to rows of `wp_id`, `title` and `listed_unit_id`.
 
-    A discipline with a listed unit is judged by rules that never saw it.
+    A discipline with a listed unit is judged by rules that never saw it. The suggestion is null if
+    no unit lists anything outside the discipline's own fold.
     """
     fold = F.when(F.isnull("listed_unit_id"), NO_FOLD).otherwise(_fold_of("wp_id"))
     words = disciplines.select("wp_id", fold.alias("fold"), _each_word("title"))

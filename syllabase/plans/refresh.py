@@ -137,12 +137,13 @@ def refresh_detail(spark: SparkSession, warehouse: str) -> DataFrame:
 def refresh_marts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Replace the marts from the stored detail layer, check their keys and count their rows."""
     store = Warehouse(spark, warehouse)
-    units = store.read(catalog.DDS_UNITS).select(F.col("id").alias("unit_id"), "unit_title")
+    read = store.read_built
+    units = read(catalog.DDS_UNITS).select(F.col("id").alias("unit_id"), "unit_title")
     contents = {
-        catalog.CDM_PLANS: store.read(catalog.DDS_PLANS),
-        catalog.CDM_DISCIPLINES: discipline_mart(store.read(catalog.DDS_DISCIPLINES), units),
+        catalog.CDM_PLANS: read(catalog.DDS_PLANS),
+        catalog.CDM_DISCIPLINES: discipline_mart(read(catalog.DDS_DISCIPLINES), units),
         catalog.CDM_DISCIPLINE_EDITORS: editor_mart(
-            store.read(catalog.DDS_DISCIPLINE_EDITORS), store.read(catalog.DDS_EDITORS)
+            read(catalog.DDS_DISCIPLINE_EDITORS), read(catalog.DDS_EDITORS)
         ),
     }
     steps = [partial(_replace_mart, store, mart, rows) for mart, rows in contents.items()]
@@ -190,26 +191,29 @@ def _detail_steps(store: Warehouse) -> dict[Table, Callable[[], DataFrame]]:
     """The step that builds each detail table. That of the disciplines builds the states first."""
 
     def current(table: VersionedTable) -> DataFrame:
-        return store.read(table.history).where("is_current")
+        return store.read_built(table.history).where("is_current")
 
-    plans = current(catalog.STG_WORK_PROGRAMS)
+    plans, details = current(catalog.STG_WORK_PROGRAMS), current(catalog.STG_PLAN_DETAIL)
     listings = current(catalog.STG_UNIT_DISCIPLINES).select("fak_id", "fak_title", "wp_list")
     unit_rows = materialize(with_discipline(listings.dropna(subset="wp_list")).drop("wp_list"))
-    descriptions = store.read(catalog.STG_PLAN_DESCRIPTION)
-    entries, log = landed.discipline_entries(plans), store.read(catalog.STG_DISCIPLINE_LOG)
-    steps = {
-        catalog.DDS_DIRECTIONS: (dimensions.load_directions, descriptions),
-        catalog.DDS_LEVELS: (dimensions.load_levels, descriptions),
-        catalog.DDS_EDITORS: (dimensions.load_editors, unit_rows),
-        catalog.DDS_UNITS: (dimensions.load_units, unit_rows, descriptions),
-        catalog.DDS_PLANS: (entities.load_plans, current(catalog.STG_PLAN_DETAIL)),
-        catalog.DDS_DISCIPLINES: (entities.load_disciplines, entries, unit_rows, log),
-        catalog.DDS_DISCIPLINE_EDITORS: (entities.load_discipline_editors, unit_rows),
-        catalog.DDS_DISCIPLINE_PLANS: (entities.load_discipline_plans, plans),
-        catalog.DDS_MARKUP: (entities.load_markup, store.read(catalog.STG_MARKUP)),
-        catalog.DDS_ONLINE_COURSES: (entities.load_courses, current(catalog.STG_ONLINE_COURSES)),
+    descriptions = store.read_built(catalog.STG_PLAN_DESCRIPTION)
+    entries, log = landed.discipline_entries(plans), store.read_built(catalog.STG_DISCIPLINE_LOG)
+    return {
+        catalog.DDS_DIRECTIONS: lambda: dimensions.load_directions(store, descriptions),
+        catalog.DDS_LEVELS: lambda: dimensions.load_levels(store, descriptions),
+        catalog.DDS_EDITORS: lambda: dimensions.load_editors(store, unit_rows),
+        catalog.DDS_UNITS: lambda: dimensions.load_units(store, unit_rows, descriptions),
+        catalog.DDS_PLANS: lambda: entities.load_plans(store, details),
+        catalog.DDS_DISCIPLINES: lambda: entities.load_disciplines(store, entries, unit_rows, log),
+        catalog.DDS_DISCIPLINE_EDITORS: lambda: entities.load_discipline_editors(store, unit_rows),
+        catalog.DDS_DISCIPLINE_PLANS: lambda: entities.load_discipline_plans(store, plans),
+        catalog.DDS_MARKUP: lambda: entities.load_markup(
+            store, store.read_built(catalog.STG_MARKUP)
+        ),
+        catalog.DDS_ONLINE_COURSES: lambda: entities.load_courses(
+            store, current(catalog.STG_ONLINE_COURSES)
+        ),
     }
-    return {table: partial(load, store, *inputs) for table, (load, *inputs) in steps.items()}
 
 
 def _replace_mart(store: Warehouse, mart: Table, rows: DataFrame) -> DataFrame:

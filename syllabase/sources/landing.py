@@ -20,6 +20,8 @@ class Landing:
     folder: str
 
     def __post_init__(self):
+        if not self.folder:
+            raise ValueError("No landing folder was given.")
         apply_defaults(self.spark)
 
     def read(self, feed: Feed, day: date | None = None) -> DataFrame:

@@ -122,6 +122,12 @@ class Warehouse:
         parts = [self._scan(table, [path]) for path in paths]
         return overlay(parts, key) if key else stack(parts)
 
+    def read_built(self, table: Table) -> DataFrame:
+        """Like `read`, but a table that no load has touched, or a mistyped folder, is an error."""
+        if not Folder(self.spark, self.folder).has(table.name):
+            raise FileNotFoundError(f"{table.name} has not been built in {self.folder}")
+        return self.read(table)
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content and return the stored table."""
         return self._write(table, rows, self._parts(table).next_path(FULL))

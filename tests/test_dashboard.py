@@ -34,7 +34,15 @@ def warehouse(spark, rough, tmp_path_factory):
 def test_reports_need_only_the_stored_tables(spark, rough, warehouse, concurrently, name):
     @concurrently
     def check(name):
-        assert bag(jobs()[name](spark, "no landing folder", warehouse)) == expected(name, rough)
+        assert bag(jobs()[name](spark, None, warehouse)) == expected(name, rough)
+
+
+def test_a_mistyped_warehouse_is_an_error_and_not_an_empty_result(spark, tmp_path):
+    for name in ("verified_plan_share", "sync_external_database"):
+        with pytest.raises(FileNotFoundError):
+            jobs()[name](spark, None, str(tmp_path / "typo"))
+    with pytest.raises(FileNotFoundError):
+        refresh.refresh_marts(spark, str(tmp_path / "typo"))
 
 
 def test_plan_shares_of_a_worked_example(spark, tmp_path):
