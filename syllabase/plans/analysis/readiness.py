@@ -1,10 +1,10 @@
 """What each plan still lacks, whose work it is waiting for, and whose courses it relies on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syllabase.functions.rules import is_annotated, is_approved
-from syllabase.functions.text import as_integer, first_digits
+from syllabase.functions.rules import APPROVED
+from syllabase.functions.text import as_integer, first_digits, is_filled
 from syllabase.operators.joins import found_in, lookup
 from syllabase.operators.keyed import stack
 from syllabase.operators.reach import count_reached
@@ -17,10 +17,10 @@ from syllabase.sources.landing import Landing
 def plan_readiness(spark: SparkSession, source: str) -> DataFrame:
     """Per plan: how many disciplines are approved, annotated, marked up, edited, and all four."""
     landing = Landing(spark, source)
-    plans = landed.current_plans(landing, *landed.entry_fields("id", "status", "description"))
+    plans = _judged_plans(landing)
     entries = plans.select(F.col("id").alias("plan_id"), F.inline_outer(DISCIPLINES))
     disciplines = entries.groupBy("plan_id", F.col("id").alias("wp_id")).agg(
-        F.bool_or(is_approved()).alias("approved"), F.bool_or(is_annotated()).alias("annotated")
+        F.bool_or("approved").alias("approved"), F.bool_or("annotated").alias("annotated")
     )
 
     complete = (F.array_size("prerequisites") > 0) & (F.array_size("outcomes") > 0)
@@ -40,14 +40,12 @@ def plan_readiness(spark: SparkSession, source: str) -> DataFrame:
 def editor_backlog(spark: SparkSession, source: str) -> DataFrame:
     """Per editor: their unapproved and unannotated disciplines, and the plans waiting on them."""
     landing = Landing(spark, source)
-    entries = landed.current_entries(landing, "status", "description").withColumns(
-        {"unapproved": ~is_approved(), "unannotated": ~is_annotated()}
-    )
     edits, entries = materialize_all(
-        landed.current_editor_pairs(landing), entries.drop("status", "description")
+        landed.current_editor_pairs(landing), landed.discipline_entries(_judged_plans(landing))
     )
     faults = entries.groupBy("wp_id").agg(
-        F.bool_or("unapproved").alias("unapproved"), F.bool_or("unannotated").alias("unannotated")
+        (~F.bool_and("approved")).alias("unapproved"),
+        (~F.bool_and("annotated")).alias("unannotated"),
     )
     by_editor = lookup(edits, faults, "wp_id").groupBy("editor_id")
     backlog = by_editor.agg(
@@ -56,7 +54,7 @@ def editor_backlog(spark: SparkSession, source: str) -> DataFrame:
         F.count_if("unapproved").alias("unapproved"),
         F.count_if("unannotated").alias("unannotated"),
     )
-    held_up = entries.where("unapproved").select("wp_id", "plan_id")
+    held_up = entries.where("NOT approved").select("wp_id", "plan_id")
     waiting = count_reached(edits, held_up, "wp_id", "plan_id", "plans_waiting")
     return backlog.join(waiting, "editor_id", "left").fillna(0)
 
@@ -90,3 +88,15 @@ def online_course_coverage(spark: SparkSession, source: str) -> DataFrame:
     )
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in figures.columns[1:]]
     return figures.groupBy("institution").agg(*totals)
+
+
+def _judged_plans(landing: Landing) -> DataFrame:
+    """The current plans, each entry reduced to its `id`, `approved` and `annotated`."""
+
+    def judged(entry: Column) -> Column:
+        approved = entry["status"].eqNullSafe(APPROVED).alias("approved")
+        annotated = is_filled(entry["description"]).alias("annotated")
+        return F.struct(entry["id"].alias("id"), approved, annotated)
+
+    fields = landed.entry_fields("id", "status", "description")
+    return landed.current_plans(landing, *fields, reduce_entry=judged)

@@ -4,7 +4,7 @@ Each `current_` view equals the current rows that staging holds once everything
 Jobs that need no history use them and spare themselves the staging tables.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,9 +77,17 @@ def listed_external_ids(landing: Landing) -> DataFrame:
     return external_ids(plan_records(landing, FIELDS_OF_STUDY))
 
 
-def current_plans(landing: Landing, *paths: str) -> DataFrame:
-    """Each plan's last record, with its id and the named fields."""
-    return latest_records(landing.read(PLAN_PAGES), PLAN_PAGES.only(*paths))
+def current_plans(
+    landing: Landing, *paths: str, reduce_entry: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """Each plan's last record, with its id and the named fields.
+
+    `reduce_entry` shrinks each discipline entry before the records are shuffled.
+    """
+    delivered = plan_records(landing, *paths).drop("request_key")
+    if reduce_entry:
+        delivered = delivered.withColumn(DISCIPLINES, F.transform(DISCIPLINES, reduce_entry))
+    return latest(delivered, ["id"], feeds.DELIVERY_ORDER).drop(*feeds.DELIVERY_ORDER)
 
 
 def current_entries(landing: Landing, *names: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabase import catalog
@@ -45,10 +45,16 @@ def landed_discipline_mart(landing: Landing) -> DataFrame:
     """The discipline mart from just those detail rows that can reach it.
 
     A discipline with an id keeps only its least owner, so its other pairs are never formed.
+    Annotations matter only in that they tell entries without an id apart.
     """
-    entries = landed.current_entries(landing, *entities.ENTRY_FIELDS)
+
+    def without_annotation(entry: Column) -> Column:
+        return entry.withField("description", F.when(entry["id"].isNull(), entry["description"]))
+
+    fields = landed.entry_fields("id", *entities.ENTRY_FIELDS)
+    plans = landed.current_plans(landing, *fields, reduce_entry=without_annotation)
     variants, unit_rows = materialize_all(
-        entities.discipline_variants(entries).drop("description"),
+        entities.discipline_variants(landed.discipline_entries(plans)).drop("description"),
         landed.current_unit_rows(landing, "title", "discipline_code"),
     )
     states = dimensions.states_of(variants).withColumnRenamed("cop_state", "status")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabase.catalog import REJECTED_PLAN_FILES, STG_PLAN_BLOCKS, STG_PLAN_DESCRIPTION
-from syllabase.functions.payload import as_text, narrowed
+from syllabase.functions.payload import as_text
 from syllabase.operators.keyed import latest, stack
 from syllabase.plans import landed
 from syllabase.plans.staging.quarantine import log_reasons
@@ -21,8 +21,8 @@ def load_descriptions(store: Warehouse, files: DataFrame, listed: DataFrame) ->
     Files carry no time, so what is read now replaces what is stored. A description without an id
     is known by its place in its export, which keeps a repeated run from adding it again.
     """
-    table, listed = STG_PLAN_DESCRIPTION, _report_unusable(store, files, listed)
-    delivered = export_rows(choose_exports(files, listed, PLAN_DESCRIPTION))
+    table = STG_PLAN_DESCRIPTION
+    delivered = _usable_rows(store, choose_exports(files, listed, PLAN_DESCRIPTION))
     identity = F.struct("id", F.when(F.isnull("id"), F.struct(*landed.FILE_ORDER)))
     both = stack([store.read(table), delivered.withColumn("is_new", F.lit(True))])
     order = ["is_new", *landed.FILE_ORDER]
@@ -33,9 +33,8 @@ def load_blocks(
     store: Warehouse, files: DataFrame, listed: DataFrame, once_for: str | None = None
 ) -> DataFrame:
     """Append the exports of the `listed` external ids, with no key check, and return them."""
-    exports = choose_exports(files, _report_unusable(store, files, listed), PLAN_EXPORT)
     blocks = "disciplines_blocks"
-    rows = export_rows(exports).withColumns(
+    rows = _usable_rows(store, choose_exports(files, listed, PLAN_EXPORT)).withColumns(
         {blocks: as_text(blocks), "block_count": F.array_size(blocks)}
     )
     return store.append(STG_PLAN_BLOCKS, rows, once_for)
@@ -57,10 +56,9 @@ def stg_plan_blocks(spark: SparkSession, source: str, warehouse: str | None = No
     return added.drop("external_id")
 
 
-def _report_unusable(store: Warehouse, files: DataFrame, listed: DataFrame) -> DataFrame:
-    """Store the listed ids whose export is missing or unreadable, and return the others."""
-    exports = choose_exports(files, listed, narrowed(PLAN_DESCRIPTION, ["id"]))
-    checked = materialize(exports.drop("result"))
-    unusable = store.replace(REJECTED_PLAN_FILES, checked.where(F.isnotnull("reason")))
+def _usable_rows(store: Warehouse, exports: DataFrame) -> DataFrame:
+    """Store the listed ids whose export is missing or unreadable; return the others' rows."""
+    exports = materialize(exports)
+    unusable = store.replace(REJECTED_PLAN_FILES, exports.where(F.isnotnull("reason")))
     log_reasons(REJECTED_PLAN_FILES.name, unusable)
-    return checked.where(F.isnull("reason"))
+    return export_rows(exports)
