@@ -49,8 +49,11 @@ class Merged(NamedTuple):
 
 
 def digest_of(*columns: str) -> Column:
-    """SHA-256 of the columns' values. Null, empty text and empty arrays all differ."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    """SHA-256 of the columns' values. Null, empty text and empty arrays all differ.
+
+    Null fields are left out, so a newly tracked field opens no version until it is filled.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "true"}), 256))
 
 
 def merge_records(
@@ -127,7 +130,7 @@ def _versions(sightings: DataFrame, rules: Versioning) -> DataFrame:
     else:
         sightings = sightings.distinct()
     opening = Sequences.of(sightings, [rules.key], rules.order).changes("digest")
-    versions = opening.numbered("version").following(_successor=F.col("version")).rows()
+    versions = opening.numbered("version").following(_successor=F.lit(True)).rows()
     return versions.withColumn("is_current", F.isnull("_successor")).drop("_successor")
 
 

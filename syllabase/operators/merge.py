@@ -21,8 +21,10 @@ def one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
 
 def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The next table: batch rows, one per key, replace stored rows whole; other rows stay."""
-    batch = batch.select(stored.columns)
-    return missing_from(stored, batch, *keys).unionByName(batch)
+    row = F.struct(*stored.columns)
+    old, new = stored.select(*keys, row.alias("_old")), batch.select(*keys, row.alias("_new"))
+    both = old.join(new, list(keys), "full")
+    return both.select(F.coalesce("_new", "_old").alias("_row")).select("_row.*")
 
 
 def overlay(layers: Sequence[DataFrame], key: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The headline shares per intake year."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from syllabase.functions.rules import (
     APPROVED,
     DASHBOARD_YEARS,
+    REQUIRED_CREDITS,
     STATE_NAMES,
     has_wrong_credits,
     is_verified,
@@ -45,10 +46,11 @@ def wrong_workload_share(
     source: str | None,
     warehouse: str | None = None,
     years: Sequence[int] = DASHBOARD_YEARS,
+    required: Mapping[str, int] = REQUIRED_CREDITS,
 ) -> DataFrame:
-    """The number and share of each intake's plans whose credits miss the required total."""
-    plans = open_inputs(spark, source, warehouse).plans()
-    counts = count_by_year(plans, years, plan_rows=F.lit(True), wrong_rows=has_wrong_credits())
+    """The number and share of each intake's plans whose credits miss the `required` total."""
+    plans, wrong = open_inputs(spark, source, warehouse).plans(), has_wrong_credits(required)
+    counts = count_by_year(plans, years, plan_rows=F.lit(True), wrong_rows=wrong)
     return counts.withColumn("ratio", F.try_divide("wrong_rows", "plan_rows"))
 
 

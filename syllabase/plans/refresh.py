@@ -166,7 +166,7 @@ def _run_steps(spark: SparkSession, steps: Mapping[object, Callable], wanted: Co
 def _stage(landing: Landing, store: Warehouse, day: date | None, wanted: Container) -> None:
     """Load the plan listing and the `wanted` feeds. Those that it selects from wait for it."""
 
-    def step(feed: feeds.Feed, load: Callable, *listed: DataFrame) -> tuple:
+    def step(feed: feeds.Feed, load: Callable, *listed: DataFrame, day: date | None = day) -> tuple:
         return feed, lambda: load(store, landing.read(feed, day), *listed)
 
     independent = [
@@ -182,7 +182,8 @@ def _stage(landing: Landing, store: Warehouse, day: date | None, wanted: Contain
             step(feeds.PLAN_RESPONSES, histories.load_plan_details, plans),
             step(feeds.PLAN_FILES, plan_exports.load_descriptions, landed.external_ids(plans)),
             step(feeds.MARKUP_RESPONSES, markup.load_markup, landed.entry_codes(plans)),
-            step(feeds.DISCIPLINE_RESPONSES, syllabi.load_syllabi, plans),
+            # Repeating an old day must not bring its syllabi back.
+            step(feeds.DISCIPLINE_RESPONSES, syllabi.load_syllabi, plans, day=None),
         ]
         _run_steps(store.spark, dict(selected), wanted)
 

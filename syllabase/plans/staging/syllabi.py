@@ -85,15 +85,15 @@ def stg_disciplines_by_year(
 
 
 def stg_discipline_detail(
-    spark: SparkSession, source: str, warehouse: str | None = None, day: date | None = None
+    spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Replace the table of full syllabi with those of one load, by default the newest.
+    """Replace the table of full syllabi with those of the newest load.
 
     Only disciplines that a plan lists are kept. Nested values stay JSON text, as delivered.
     """
     landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
     plans = landed.plan_records(landing, *landed.entry_fields("id"))
-    return load_syllabi(store, landing.read(DISCIPLINE_RESPONSES, day), plans)
+    return load_syllabi(store, landing.read(DISCIPLINE_RESPONSES), plans)
 
 
 def scd2_intervals(spark: SparkSession, source: str) -> DataFrame:

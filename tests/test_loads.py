@@ -19,7 +19,6 @@ from tests.support import at, bag, expected, land, page, plan, response
 IN_DATE_ORDER = [
     "stg_markup_incremental",
     "stg_disciplines_by_year",
-    "stg_discipline_detail",
     "insert_ignore",
     "cdm_plans_incremental",
     "assign_surrogate_keys",
@@ -34,6 +33,7 @@ IN_ANY_ORDER = [
 ]
 UNDATED = [
     "stg_plan_description",
+    "stg_discipline_detail",
     "split_bad_responses",
     "dds_directions",
     "dds_levels",
@@ -89,6 +89,19 @@ def test_a_stopped_refresh_is_finished_by_starting_it_again(spark, rough, store,
         assert bag(store.read(table)) == expected(table.name, rough)
 
 
+def test_repeating_an_old_night_leaves_every_table_as_it_was(spark, rough, store):
+    def contents():
+        tables = {*catalog.STAGING_TABLES, *catalog.DETAIL_TABLES, *catalog.MARTS}
+        # Each night adds its own copy of the plan exports.
+        tables.remove(catalog.STG_PLAN_BLOCKS)
+        return {t.name: bag(store.read(t).selectExpr("to_json(struct(*))")) for t in tables}
+
+    refresh.run_nightly_load(spark, rough, store.folder)
+    before = contents()
+    refresh.run_nightly_load(spark, rough, store.folder, DAYS[1])
+    assert contents() == before
+
+
 def test_one_pass_over_the_editors_equals_an_upsert_after_every_load(spark, rough, store, tmp_path):
     rows = rough_tables(seed=1)["unit_listings"]
     for day in DAYS:
