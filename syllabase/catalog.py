@@ -37,7 +37,13 @@ def _versioned(
     sighting = {key: "bigint", **order, **revision, "digest": "binary"}
     version = {**sighting, "version": "int", **tracked, "is_current": "boolean"}
     return VersionedTable(
-        Table(name, _ddl(version), partitioned_by=("is_current",), updated_by=key),
+        Table(
+            name,
+            _ddl(version),
+            partitioned_by=("is_current",),
+            updated_by=key,
+            updated_from="version",
+        ),
         Table(f"{name}_sightings", _ddl(sighting)),
         Versioning(key, tuple(order), tuple(tracked), tuple(revision)),
     )

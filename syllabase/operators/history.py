@@ -5,8 +5,8 @@ digest of what it held then. A late delivery can split a run of equal deliveries
 version at a sighting that had changed nothing. With the ledger the history is the same for any
 order of arrival and any split into batches, and repeating a batch changes nothing.
 
-Versions are worked out on sightings alone. Content is joined in afterwards, and only for the keys
-whose versions have moved.
+Versions are worked out on sightings alone. Content is joined in afterwards, and only for the
+versions that have moved.
 """
 
 from dataclasses import dataclass
@@ -40,9 +40,12 @@ class Versioning:
         """The ledger's columns. The history adds `version`, `is_current` and the tracked ones."""
         return [self.key, *self.order, *self.revision, "digest"]
 
+    def digest(self) -> Column:
+        return digest_of(*self.tracked).alias("digest")
+
 
 class Merged(NamedTuple):
-    """All history rows of the keys whose versions have moved, and the additions to the ledger."""
+    """Each key's history rows from its first changed version on, and the ledger's new rows."""
 
     changed: DataFrame
     new_sightings: DataFrame
@@ -59,16 +62,15 @@ def digest_of(*columns: str) -> Column:
 def merge_records(
     history: DataFrame, ledger: DataFrame, batch: DataFrame, rules: Versioning
 ) -> Merged:
-    """Merge a batch in which each row is one delivery of its key."""
-    if rules.revision:
-        batch = latest(batch, [rules.key, *rules.order], rules.revision)
-    hashed = batch.withColumn("digest", digest_of(*rules.tracked))
-    hashed = materialize(hashed.select(*rules.sighting, *rules.tracked))
-    seen = hashed.select(rules.sighting)
+    """Merge a batch in which each row is one delivery of its key and has `rules.digest()`.
+
+    The batch is read several times, mostly for its narrow columns, so it should be stored.
+    """
+    seen = batch.select(rules.sighting)
     versions, new_sightings = _moved_versions(history, ledger, seen, rules)
 
     identity = [rules.key, "digest"]
-    contents = stack([history, hashed]).select(*identity, *rules.tracked)
+    contents = stack([history, batch]).select(*identity, *rules.tracked)
     if not history.isEmpty():
         contents = found_in(contents, versions, *identity)
     changed = lookup(versions, contents.dropDuplicates(identity), identity, "inner")
@@ -111,7 +113,7 @@ def with_intervals(versions: DataFrame, key: str, start: str, end: str) -> DataF
 def _moved_versions(
     history: DataFrame, ledger: DataFrame, seen: DataFrame, rules: Versioning
 ) -> tuple[DataFrame, DataFrame]:
-    """All versions of the keys whose history the `seen` sightings change, and the new sightings."""
+    """Each key's versions from the first that `seen` changes on, and the new sightings."""
     if history.isEmpty():
         return _versions(seen, rules), seen.distinct()
     # A sighting from before the batch keeps its predecessor, so it opens no new version.
@@ -120,8 +122,9 @@ def _moved_versions(
     known = found_in(stack([history.select(rules.sighting), recent]), seen, rules.key)
     versions = materialize(_versions(stack([known, seen]), rules))
     unstored = missing_from(versions, history, *versions.columns)
-    moved = materialize(found_in(versions, unstored, rules.key))
-    return moved, missing_from(seen.distinct(), recent, *rules.sighting)
+    firsts = unstored.groupBy(rules.key).agg(F.min("version").alias("_first"))
+    moved = lookup(versions, firsts, rules.key, "inner").where("version >= _first").drop("_first")
+    return materialize(moved), missing_from(seen.distinct(), recent, *rules.sighting)
 
 
 def _versions(sightings: DataFrame, rules: Versioning) -> DataFrame:

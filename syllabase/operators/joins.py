@@ -5,7 +5,7 @@ Nothing here forces a broadcast; Spark chooses one from measured sizes and shuff
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syllabase.scratch import materialize
@@ -18,7 +18,7 @@ _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column, how: str = "left"
 ) -> DataFrame:
     """Join `rows`, which may have a hot key, to a `table` that has few rows per key.
 
@@ -26,8 +26,8 @@ def lookup(
     a shuffle. A table that was just aggregated by the key does not. The `coalesce` merges no
     partitions; it makes Spark forget the table's partitioning, and so keeps the split possible.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys, how)
+    on = on if isinstance(on, str | Column) else list(on)
+    return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
 def found_in(rows: DataFrame, others: DataFrame, *on: str) -> DataFrame:

@@ -27,15 +27,18 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return both.select(F.coalesce("_new", "_old").alias("_row")).select("_row.*")
 
 
-def overlay(layers: Sequence[DataFrame], key: str) -> DataFrame:
-    """Each key's rows from the last layer that has any, and all rows with a null key.
+def overlay(layers: Sequence[DataFrame], key: str, tail: str | None = None) -> DataFrame:
+    """Stack layers so that a key's rows in one hide its rows in all earlier ones.
 
-    Only the later layers' keys are gathered. While they are few, the first layer is not shuffled.
+    With `tail`, they hide only the rows from their least value of that column on. Only the later
+    layers' keys are gathered, so while those are few the first layer is not shuffled.
     """
     numbered = [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers)]
-    last = stack(numbered[1:]).groupBy(key).agg(F.max("_layer").alias("_last"))
-    visible = lookup(stack(numbered), last, key).where("_last IS NULL OR _layer = _last")
-    return visible.select(layers[0].columns)
+    place = F.col(tail) if tail else F.lit(0)
+    covers = stack(numbered[1:]).groupBy(key, "_layer").agg(F.min(place))
+    is_hidden = F.expr(f"{key} = _key AND _layer < _by") & (place >= F.col("_from"))
+    visible = lookup(stack(numbered), covers.toDF("_key", "_by", "_from"), is_hidden, "left_anti")
+    return visible.drop("_layer")
 
 
 def newer_than_stored(

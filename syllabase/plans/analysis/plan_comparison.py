@@ -23,15 +23,15 @@ def programme_year_over_year(spark: SparkSession, source: str) -> DataFrame:
     """The disciplines that each intake of a programme kept, added and dropped since the last."""
     landing, intake = Landing(spark, source), ["edu_program_id", "selection_year"]
     year = as_integer(F.col("selection_year")).alias("selection_year")
-    described = landed.current_descriptions(landing, *intake).select(
+    listing = materialize(landed.plan_records(landing, FIELDS_OF_STUDY, *landed.entry_fields("id")))
+    described = landed.current_descriptions(landing, *intake, listing=listing).select(
         F.col("id").alias("up_id"), "edu_program_id", year
     )
     described = materialize(described.dropna(subset=intake))
     intakes = Sequences.of(described.select(intake).distinct(), intake[:1], intake[1:])
     steps = intakes.previous(previous_year=F.col("selection_year")).rows().dropna()
 
-    plans = landed.current_plans(landing, FIELDS_OF_STUDY, *landed.entry_fields("id"))
-    taught = lookup(plan_links(plans).dropna(), described, "up_id", "inner")
+    taught = lookup(plan_links(landed.last_records(listing)).dropna(), described, "up_id", "inner")
     now = materialize(taught.select(*intake, "wp_id").distinct())
     earlier = now.withColumnRenamed("selection_year", "previous_year")
     before = lookup(earlier, steps, ["edu_program_id", "previous_year"], "inner")

@@ -14,12 +14,13 @@ from syllabase.sources.landing import Landing
 
 def prerequisite_gaps(spark: SparkSession, source: str) -> DataFrame:
     """The skills that a plan's discipline needs but no other discipline of that plan teaches."""
-    landing = Landing(spark, source)
-    taught = landed.current_plans(landing, *landed.entry_fields("id")).select(
+    landing, fields = Landing(spark, source), landed.entry_fields("id", "discipline_code")
+    listing = materialize(landed.plan_records(landing, *fields))
+    taught = landed.last_records(listing).select(
         F.col("id").alias("plan_id"), F.explode(landed.distinct_ids(DISCIPLINES)).alias("wp_id")
     )
     # A plan's disciplines come from one record, which bounds the groups formed below.
-    marked = lookup(taught, _skills(landing), "wp_id", "inner").repartition("plan_id")
+    marked = lookup(taught, _skills(landing, listing), "wp_id", "inner").repartition("plan_id")
     uses = marked.withColumn("skill", F.explode(F.array_union("needs", "teaches"))).select(
         "plan_id",
         "wp_id",
@@ -50,8 +51,8 @@ def prerequisite_levels(spark: SparkSession, source: str) -> DataFrame:
     return levels.select("wp_id", "level", "needed", F.col("blocked").cast("bigint"))
 
 
-def _skills(landing: Landing) -> DataFrame:
-    return landed.current_markup(landing).select(
+def _skills(landing: Landing, listing: DataFrame | None = None) -> DataFrame:
+    return landed.current_markup(landing, *landed.SKILL_IDS, listing=listing).select(
         F.col("id").alias("wp_id"),
         landed.distinct_ids("prerequisites").alias("needs"),
         landed.distinct_ids("outcomes").alias("teaches"),

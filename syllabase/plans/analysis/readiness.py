@@ -9,7 +9,7 @@ from syllabase.operators.joins import found_in, lookup
 from syllabase.operators.keyed import stack
 from syllabase.operators.reach import count_reached
 from syllabase.plans import landed
-from syllabase.scratch import materialize_all
+from syllabase.scratch import materialize, materialize_all
 from syllabase.sources.feeds import DISCIPLINES
 from syllabase.sources.landing import Landing
 
@@ -17,14 +17,16 @@ from syllabase.sources.landing import Landing
 def plan_readiness(spark: SparkSession, source: str) -> DataFrame:
     """Per plan: how many disciplines are approved, annotated, marked up, edited, and all four."""
     landing = Landing(spark, source)
-    plans = _judged_plans(landing)
+    listing = materialize(_judged_listing(landing, "discipline_code"))
+    plans = landed.last_records(listing)
     entries = plans.select(F.col("id").alias("plan_id"), F.inline_outer(DISCIPLINES))
     disciplines = entries.groupBy("plan_id", F.col("id").alias("wp_id")).agg(
         F.bool_or("approved").alias("approved"), F.bool_or("annotated").alias("annotated")
     )
 
     complete = (F.array_size("prerequisites") > 0) & (F.array_size("outcomes") > 0)
-    marked = landed.current_markup(landing).select("id", complete).toDF("wp_id", "marked")
+    markup = landed.current_markup(landing, *landed.SKILL_IDS, listing=listing)
+    marked = markup.select("id", complete).toDF("wp_id", "marked")
     edited = landed.editor_links(landed.current_unit_rows(landing, "editors.id"))
     by_discipline = stack([marked, edited]).groupBy("wp_id")
     facts = by_discipline.agg(
@@ -40,8 +42,9 @@ def plan_readiness(spark: SparkSession, source: str) -> DataFrame:
 def editor_backlog(spark: SparkSession, source: str) -> DataFrame:
     """Per editor: their unapproved and unannotated disciplines, and the plans waiting on them."""
     landing = Landing(spark, source)
+    plans = landed.last_records(_judged_listing(landing))
     edits, entries = materialize_all(
-        landed.current_editor_pairs(landing), landed.discipline_entries(_judged_plans(landing))
+        landed.current_editor_pairs(landing), landed.discipline_entries(plans)
     )
     faults = entries.groupBy("wp_id").agg(
         (~F.bool_and("approved")).alias("unapproved"),
@@ -90,13 +93,13 @@ def online_course_coverage(spark: SparkSession, source: str) -> DataFrame:
     return figures.groupBy("institution").agg(*totals)
 
 
-def _judged_plans(landing: Landing) -> DataFrame:
-    """The current plans, each entry reduced to its `id`, `approved` and `annotated`."""
+def _judged_listing(landing: Landing, *kept: str) -> DataFrame:
+    """The listing, each entry reduced to `id`, `approved`, `annotated` and the `kept` fields."""
 
     def judged(entry: Column) -> Column:
         approved = entry["status"].eqNullSafe(APPROVED).alias("approved")
         annotated = is_filled(entry["description"]).alias("annotated")
-        return F.struct(entry["id"].alias("id"), approved, annotated)
+        return F.struct(*[entry[name].alias(name) for name in ("id", *kept)], approved, annotated)
 
-    fields = landed.entry_fields("id", "status", "description")
-    return landed.current_plans(landing, *fields, reduce_entry=judged)
+    fields = landed.entry_fields("id", "status", "description", *kept)
+    return landed.with_entries(landed.plan_records(landing, *fields), judged)

@@ -1,6 +1,6 @@
 """The tables that the dashboard reads, either stored or derived from the landing folder."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,19 @@ from syllabase.sources.landing import Landing
 from syllabase.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class Needs:
+    """What a report needs parsed if it has to start from landed input.
+
+    These are fields of the plans' discipline entries, fields of the unit rows, and whether it
+    selects markup or descriptions by what `old_plans` have listed.
+    """
+
+    entries: tuple[str, ...] = ()
+    unit_rows: tuple[str, ...] = ()
+    old_plans: bool = False
+
+
 class StoredInputs:
     """The dashboard's tables as the last run stored them."""
 
@@ -56,28 +69,34 @@ class StoredInputs:
 class LandedInputs:
     """The same tables from landed input.
 
-    The current plans and unit rows feed several of them, so each is parsed once, up front.
+    The plan listing and the unit rows feed several of them, so each is parsed once, up front.
     """
 
-    def __init__(self, landing: Landing, of_entries: Sequence[str], of_units: Sequence[str]):
-        def listing() -> DataFrame | None:
-            paths = FIELDS_OF_STUDY, *landed.entry_fields(*of_entries)
-            return materialize(landed.current_plans(landing, *paths)) if of_entries else None
+    def __init__(self, landing: Landing, needs: Needs):
+        self._landing = landing
+        self._listing = self._plans = self._unit_rows = None
+
+        def parse_plans() -> None:
+            if needs.entries:
+                paths = FIELDS_OF_STUDY, *landed.entry_fields(*needs.entries)
+                listing = landed.plan_records(landing, *paths)
+                self._listing = materialize(listing) if needs.old_plans else listing
+                self._plans = materialize(landed.last_records(self._listing))
 
-        def unit_rows() -> DataFrame | None:
-            return materialize(landed.current_unit_rows(landing, *of_units)) if of_units else None
+        def parse_unit_rows() -> None:
+            if needs.unit_rows:
+                self._unit_rows = materialize(landed.current_unit_rows(landing, *needs.unit_rows))
 
-        self._landing = landing
-        self._listing, self._unit_rows = side_by_side(landing.spark, listing, unit_rows)
+        side_by_side(landing.spark, parse_plans, parse_unit_rows)
 
     def plans(self) -> DataFrame:
-        return landed_plan_mart(self._landing, self._listing)
+        return landed_plan_mart(self._landing, self._plans)
 
     def plan_links(self) -> DataFrame:
-        return entities.plan_links(self._listing)
+        return entities.plan_links(self._plans)
 
     def entries(self) -> DataFrame:
-        return landed.discipline_entries(self._listing)
+        return landed.discipline_entries(self._plans)
 
     def discipline_units(self) -> DataFrame:
         by_code = self._unit_rows.groupBy("discipline_code").agg(F.min("fak_id").alias("unit_id"))
@@ -93,10 +112,12 @@ class LandedInputs:
         return landed.editor_links(self._unit_rows)
 
     def faculties(self) -> DataFrame:
-        return landed.current_descriptions(self._landing, "faculty_name")
+        return landed.current_descriptions(self._landing, "faculty_name", listing=self._listing)
 
     def markup(self) -> DataFrame:
-        return entities.counted_markup(landed.current_markup(self._landing))
+        fields = "discipline_code", *landed.SKILL_IDS
+        markup = landed.current_markup(self._landing, *fields, listing=self._listing)
+        return entities.counted_markup(markup)
 
     def log(self) -> DataFrame:
         return self._landing.read(DISCIPLINE_LOG)
@@ -106,16 +127,11 @@ Inputs = StoredInputs | LandedInputs
 
 
 def open_inputs(
-    spark: SparkSession,
-    source: str | None,
-    warehouse: str | None,
-    of_entries: Sequence[str] = (),
-    of_units: Sequence[str] = (),
+    spark: SparkSession, source: str | None, warehouse: str | None, needs: Needs = Needs()
 ) -> Inputs:
-    """`of_entries` and `of_units` name what a report needs of plans' entries and of unit rows."""
     if warehouse:
         return StoredInputs(Warehouse(spark, warehouse))
-    return LandedInputs(Landing(spark, source), of_entries, of_units)
+    return LandedInputs(Landing(spark, source), needs)
 
 
 def taught_in(inputs: Inputs) -> DataFrame:

@@ -1,15 +1,19 @@
 """Disciplines of an intake whose markup lacks prerequisites or outcomes."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabase.functions.rules import APPROVED
 from syllabase.operators.joins import found_in, not_in
-from syllabase.plans.dashboard.inputs import Inputs, open_inputs
+from syllabase.plans.dashboard.inputs import Inputs, Needs, open_inputs
 
 # The intake whose markup is followed up.
 MARKUP_INTAKE = 2022
 
+_NEEDS = Needs(entries=("id", "discipline_code"), old_plans=True)
+
 
 def unmarked_discipline_count(
     spark: SparkSession,
@@ -18,7 +22,7 @@ def unmarked_discipline_count(
     intake: int = MARKUP_INTAKE,
 ) -> DataFrame:
     """The number of distinct codes among the intake's disciplines with an empty skill list."""
-    unmarked = _unmarked(open_inputs(spark, source, warehouse, of_entries=["id"]), intake)
+    unmarked = _unmarked(open_inputs(spark, source, warehouse, _NEEDS), intake)
     return unmarked.agg(F.count_distinct("discipline_code").alias("discipline_count"))
 
 
@@ -33,7 +37,8 @@ def markup_backlog(
 
     If an entry in that status has no id, it could be any discipline, and the list is empty.
     """
-    inputs = open_inputs(spark, source, warehouse, of_entries=["id", "status"])
+    needs = replace(_NEEDS, entries=(*_NEEDS.entries, "status"))
+    inputs = open_inputs(spark, source, warehouse, needs)
     excluded = inputs.entries().where(F.col("status") == excluded_status)
     return not_in(_unmarked(inputs, intake), excluded, "wp_id").select("discipline_code").distinct()
 

@@ -14,13 +14,13 @@ from syllabase.functions.rules import DASHBOARD_YEARS, has_wrong_credits, is_ver
 from syllabase.functions.text import joined_in_order
 from syllabase.operators.joins import found_in, lookup, pair_up
 from syllabase.operators.keyed import stack
-from syllabase.plans.dashboard.inputs import Inputs, open_inputs, taught_in
+from syllabase.plans.dashboard.inputs import Inputs, Needs, open_inputs, taught_in
 from syllabase.scratch import materialize, materialize_all
 
 NAME_SEPARATOR = ", "
 _HEADINGS = {"qualification": "education_level", "wp_id": "edu_program_id"}
 _PLAN = ["year", "qualification", "wp_id"]
-_OF_ENTRIES, _OF_UNITS = ("id", "discipline_code"), ("discipline_code", "editors")
+_OWNERS = Needs(entries=("id", "discipline_code"), unit_rows=("discipline_code", "editors"))
 
 
 def plan_approval_report(
@@ -30,7 +30,7 @@ def plan_approval_report(
 
     Editors are reached through the discipline mart, so one that no plan teaches brings none.
     """
-    inputs = open_inputs(spark, source, warehouse, _OF_ENTRIES, _OF_UNITS)
+    inputs = open_inputs(spark, source, warehouse, _OWNERS)
     disciplines = inputs.discipline_units().withColumn("is_known", F.lit(True))
     report = lookup(_plans_with_editors(inputs, "on_check"), disciplines, "wp_id").select(
         *_PLAN,
@@ -47,7 +47,7 @@ def plan_workload_report(
     spark: SparkSession, source: str | None, warehouse: str | None = None
 ) -> DataFrame:
     """Per plan and credit total: whether the total is wrong, and the plan's editors, by year."""
-    inputs = open_inputs(spark, source, warehouse, of_units=["editors"])
+    inputs = open_inputs(spark, source, warehouse, Needs(unit_rows=("editors",)))
     rows = _plans_with_editors(inputs, "laboriousness")
     wrong = has_wrong_credits().cast("int").alias("incorrect_laboriousness")
     return _as_published(rows.select(*_PLAN, "laboriousness", wrong, "editor_names"))
@@ -57,7 +57,7 @@ def plan_contacts_report(
     spark: SparkSession, source: str | None, warehouse: str | None = None
 ) -> DataFrame:
     """For each plan and each unit that teaches in it: how many disciplines, and their editors."""
-    inputs = open_inputs(spark, source, warehouse, _OF_ENTRIES, _OF_UNITS)
+    inputs = open_inputs(spark, source, warehouse, _OWNERS)
     by_plan = inputs.plans().where(F.isnotnull("app_isu_id")).groupBy("year", "app_isu_id")
     plans = materialize(by_plan.agg(F.bool_or(is_verified()).cast("int").alias("approved")))
 
@@ -93,7 +93,7 @@ def wrong_workload_contacts(
     `disciplines` counts those that the editor has in the plan. A plan without editors has one row
     with a null editor.
     """
-    inputs = open_inputs(spark, source, warehouse, of_entries=["id"], of_units=["editors"])
+    inputs = open_inputs(spark, source, warehouse, Needs(entries=("id",), unit_rows=("editors",)))
     wrong = inputs.plans().where(F.col("year").isin(*years) & has_wrong_credits())
     plan = ["year", "app_isu_id", "qualification", "laboriousness"]
     plans = materialize(wrong.select(plan).dropna(subset="app_isu_id").distinct())

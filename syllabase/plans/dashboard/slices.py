@@ -16,12 +16,14 @@ from syllabase.functions.time import WEEK, interval_label
 from syllabase.operators.joins import lookup
 from syllabase.operators.keyed import stack
 from syllabase.operators.reach import count_reached
-from syllabase.plans.dashboard.inputs import Inputs, open_inputs, taught_in
+from syllabase.plans.dashboard.inputs import Inputs, Needs, open_inputs, taught_in
 from syllabase.plans.dashboard.trends import cumulative_share, latest_annotations, latest_approvals
 from syllabase.scratch import materialize
 
 SLICE = ["slice", "slice_value"]
-_OF_ENTRIES, _OF_UNITS = ("id", "discipline_code"), ("discipline_code", "editors.id")
+_NEEDS = Needs(
+    entries=("id", "discipline_code"), unit_rows=("discipline_code", "editors.id"), old_plans=True
+)
 
 
 def plan_metrics_by_slice(
@@ -31,7 +33,7 @@ def plan_metrics_by_slice(
     years: Sequence[int] = DASHBOARD_YEARS,
 ) -> DataFrame:
     """Counts and shares of approved plans and of plans with wrong credits, per slice value."""
-    inputs = open_inputs(spark, source, warehouse, _OF_ENTRIES, _OF_UNITS)
+    inputs = open_inputs(spark, source, warehouse, _NEEDS)
     sliced = materialize(_plan_slices(inputs, years))
     flags = F.bool_or("verified").alias("verified"), F.bool_or("wrong").alias("wrong")
     own = sliced.groupBy(*SLICE, "app_isu_id").agg(*flags).withColumn("plans", F.lit(1))
@@ -61,7 +63,7 @@ def approval_trend_by_slice(
     grain: str = WEEK,
 ) -> DataFrame:
     """The cumulative share of approved disciplines per slice value, by default week by week."""
-    inputs = open_inputs(spark, source, warehouse, _OF_ENTRIES, _OF_UNITS)
+    inputs = open_inputs(spark, source, warehouse, _NEEDS)
     trend = _sliced_trend(inputs, years, grain, latest_approvals(inputs.log()))
     return trend.withColumnRenamed("hits", "approved")
 
@@ -74,7 +76,7 @@ def annotation_trend_by_slice(
     grain: str = WEEK,
 ) -> DataFrame:
     """The cumulative share of annotated disciplines per slice value, by default week by week."""
-    inputs = open_inputs(spark, source, warehouse, _OF_ENTRIES, _OF_UNITS)
+    inputs = open_inputs(spark, source, warehouse, _NEEDS)
     trend = _sliced_trend(inputs, years, grain, latest_annotations(inputs.log()))
     return trend.withColumnRenamed("hits", "annotated")
 

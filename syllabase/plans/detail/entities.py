@@ -62,8 +62,8 @@ def plan_links(plans: DataFrame) -> DataFrame:
 def counted_markup(markup: DataFrame) -> DataFrame:
     """Markup with its two skill lists as JSON text and their lengths."""
     lists = ("prerequisites", "outcomes")
-    counts = [F.array_size(name).alias(f"{name}_cnt") for name in lists]
-    return markup.select("id", "title", "discipline_code", *map(as_text, lists), *counts)
+    counts = {f"{name}_cnt": F.array_size(name) for name in lists}
+    return markup.withColumns({**counts, **{name: as_text(name) for name in lists}})
 
 
 def load_plans(store: Warehouse, details: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Each `current_` view equals the current rows that staging holds once everything has been loaded.
 Jobs that need no history use them and spare themselves the staging tables.
+
+Several views select from the plan *listing*: all plan records, old ones too. A job that needs it
+more than once stores it with `materialize` and passes it on, so that the pages are parsed once.
 """
 
 from collections.abc import Callable, Mapping
@@ -26,6 +29,7 @@ from syllabase.sources.unit_lists import with_discipline
 FILE_ORDER = ("external_id", "position")
 RESPONSE_ORDER = ("fetched_at", "response_id")
 COHORT_FIELDS = ("training_period", "selection_year")
+SKILL_IDS = ("prerequisites.id", "outcomes.id")
 TOPIC_CODES = "topic_with_online_course.discipline_section.work_program.discipline_code"
 
 
@@ -63,8 +67,18 @@ def editor_links(unit_rows: DataFrame) -> DataFrame:
 
 
 def plan_records(landing: Landing, *paths: str) -> DataFrame:
-    """Every record of the plan listing, old ones too, with its id and the named fields."""
-    return records(landing.read(PLAN_PAGES), PLAN_PAGES.only(*paths))
+    """The listing, with each record's id, DELIVERY_ORDER and the named fields."""
+    return records(landing.read(PLAN_PAGES), PLAN_PAGES.only(*paths)).drop("request_key")
+
+
+def with_entries(plans: DataFrame, reduce_entry: Callable[[Column], Column]) -> DataFrame:
+    """Shrink each discipline entry to what a job needs, before the plans are stored or shuffled."""
+    return plans.withColumn(DISCIPLINES, F.transform(DISCIPLINES, reduce_entry))
+
+
+def last_records(listing: DataFrame) -> DataFrame:
+    """The current plans of a listing."""
+    return latest(listing, ["id"], feeds.DELIVERY_ORDER).drop(*feeds.DELIVERY_ORDER)
 
 
 def listed_codes(landing: Landing) -> DataFrame:
@@ -77,17 +91,9 @@ def listed_external_ids(landing: Landing) -> DataFrame:
     return external_ids(plan_records(landing, FIELDS_OF_STUDY))
 
 
-def current_plans(
-    landing: Landing, *paths: str, reduce_entry: Callable[[Column], Column] | None = None
-) -> DataFrame:
-    """Each plan's last record, with its id and the named fields.
-
-    `reduce_entry` shrinks each discipline entry before the records are shuffled.
-    """
-    delivered = plan_records(landing, *paths).drop("request_key")
-    if reduce_entry:
-        delivered = delivered.withColumn(DISCIPLINES, F.transform(DISCIPLINES, reduce_entry))
-    return latest(delivered, ["id"], feeds.DELIVERY_ORDER).drop(*feeds.DELIVERY_ORDER)
+def current_plans(landing: Landing, *paths: str) -> DataFrame:
+    """Each plan's last record, with its id and the named fields."""
+    return last_records(plan_records(landing, *paths))
 
 
 def current_entries(landing: Landing, *names: str) -> DataFrame:
@@ -95,20 +101,22 @@ def current_entries(landing: Landing, *names: str) -> DataFrame:
     return discipline_entries(current_plans(landing, *entry_fields("id", *names)))
 
 
-def current_plan_details(landing: Landing, listed_plans: DataFrame | None = None) -> DataFrame:
-    """The last review state of each listed plan. Pass `listed_plans` if their ids are at hand."""
+def current_plan_details(landing: Landing, listing: DataFrame | None = None) -> DataFrame:
+    """The last review state of each listed plan."""
     details = latest_records(landing.read(feeds.PLAN_RESPONSES), feeds.PLAN_RESPONSES)
-    return found_in(details, plan_records(landing) if listed_plans is None else listed_plans, "id")
+    return found_in(details, plan_records(landing) if listing is None else listing, "id")
 
 
 def current_courses(landing: Landing) -> DataFrame:
     return latest_records(landing.read(feeds.COURSE_PAGES), feeds.COURSE_PAGES)
 
 
-def current_markup(landing: Landing) -> DataFrame:
-    """Each discipline's last markup, among the responses for listed codes."""
-    delivered = records(landing.read(feeds.MARKUP_RESPONSES), feeds.MARKUP_RESPONSES)
-    return latest(found_in(delivered, listed_codes(landing), "request_key"), ["id"], RESPONSE_ORDER)
+def current_markup(landing: Landing, *paths: str, listing: DataFrame | None = None) -> DataFrame:
+    """Each discipline's last markup among those of listed codes: the named fields, or else all."""
+    feed = feeds.MARKUP_RESPONSES.only(*paths) if paths else feeds.MARKUP_RESPONSES
+    codes = listed_codes(landing) if listing is None else entry_codes(listing)
+    requested = found_in(records(landing.read(feed), feed), codes, "request_key")
+    return latest(requested, ["id"], RESPONSE_ORDER)
 
 
 def current_assessments(landing: Landing, *columns: str) -> DataFrame:
@@ -147,13 +155,10 @@ def current_editor_pairs(landing: Landing) -> DataFrame:
 
 
 def current_descriptions(
-    landing: Landing, *names: str, listed: DataFrame | None = None
+    landing: Landing, *names: str, listing: DataFrame | None = None
 ) -> DataFrame:
-    """The id and the named fields of the plan descriptions in the chosen exports.
-
-    Pass the `listed` external ids if they are at hand.
-    """
-    listed = listed_external_ids(landing) if listed is None else listed
+    """The id and the named fields of the plan descriptions in the chosen exports."""
+    listed = listed_external_ids(landing) if listing is None else external_ids(listing)
     schema = narrowed(feeds.PLAN_DESCRIPTION, ["id", *names])
     exports = choose_exports(landing.read(feeds.PLAN_FILES), listed, schema)
     return newest_per_key(export_rows(exports), ["id"], FILE_ORDER)

@@ -37,8 +37,8 @@ def editor_mart(links: DataFrame, editors: DataFrame) -> DataFrame:
     return named.select("wp_id", "editor_id", name.alias("editor_name"))
 
 
-def landed_plan_mart(landing: Landing, listed_plans: DataFrame | None = None) -> DataFrame:
-    return entities.plan_rows(landed.current_plan_details(landing, listed_plans))
+def landed_plan_mart(landing: Landing, listing: DataFrame | None = None) -> DataFrame:
+    return entities.plan_rows(landed.current_plan_details(landing, listing))
 
 
 def landed_discipline_mart(landing: Landing) -> DataFrame:
@@ -51,8 +51,8 @@ def landed_discipline_mart(landing: Landing) -> DataFrame:
     def without_annotation(entry: Column) -> Column:
         return entry.withField("description", F.when(entry["id"].isNull(), entry["description"]))
 
-    fields = landed.entry_fields("id", *entities.ENTRY_FIELDS)
-    plans = landed.current_plans(landing, *fields, reduce_entry=without_annotation)
+    listing = landed.plan_records(landing, *landed.entry_fields("id", *entities.ENTRY_FIELDS))
+    plans = landed.last_records(landed.with_entries(listing, without_annotation))
     variants, unit_rows = materialize_all(
         entities.discipline_variants(landed.discipline_entries(plans)).drop("description"),
         landed.current_unit_rows(landing, "title", "discipline_code"),

@@ -39,14 +39,14 @@ def page_completeness(spark: SparkSession, source: str) -> DataFrame:
     """
     landing, load = Landing(spark, source), ["feed", "load_date", "catalogue"]
     answers = stack(
-        screen(landing.read(feed), feed).select(
+        screen(landing.read(feed), feed.only()).select(
             _name(feed),
             load_date(),
             F.substring_index("request_key", ":", 1).alias("catalogue"),
             "request_key",
             "response_id",
-            F.col("outline.count").alias("announced"),
-            F.array_compact("outline.results.id").alias("ids"),
+            F.col("document.count").alias("announced"),
+            F.array_compact("document.results.id").alias("ids"),
         )
         for feed in PAGED_FEEDS
     )

@@ -16,11 +16,12 @@ from syllabase.sources.responses import records
 def orphan_references(spark: SparkSession, source: str) -> DataFrame:
     """The ids that lead nowhere, by the `link` that they fail."""
     landing = Landing(spark, source)
-    plans, details, owned = materialize_all(
-        landed.current_plans(landing, FIELDS_OF_STUDY, *landed.entry_fields("id")),
+    listing, details, owned = materialize_all(
+        landed.plan_records(landing, FIELDS_OF_STUDY, *landed.entry_fields("id")),
         _ids(records(landing.read(PLAN_RESPONSES), PLAN_RESPONSES.only()), "id"),
         _ids(landed.current_unit_rows(landing, "id"), "wp_id"),
     )
+    plans = materialize(landed.last_records(listing))
     taught = _ids(landed.discipline_entries(plans), "wp_id")
     external = _ids(landed.external_ids(plans), "external_id")
     assessments = landed.current_assessments(landing, "wp_id").where(F.isnotnull("wp_id"))
@@ -30,7 +31,7 @@ def orphan_references(spark: SparkSession, source: str) -> DataFrame:
         "plan_without_detail": missing_from(plans, details, "id"),
         "detail_without_plan": missing_from(details, plans, "id"),
         "external_id_without_description": missing_from(
-            external, landed.current_descriptions(landing), "id"
+            external, landed.current_descriptions(landing, listing=listing), "id"
         ),
         "discipline_without_unit": missing_from(taught, owned, "id"),
         "discipline_without_plan": missing_from(owned, taught, "id"),
@@ -46,13 +47,11 @@ def workload_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     a plan detail are added separately.
     """
     landing, key = Landing(spark, source), "external_id"
-    listed = landed.plan_records(landing, FIELDS_OF_STUDY).select("id", FIELDS_OF_STUDY)
-    listed = materialize(listed.distinct())
-    details = landed.current_plan_details(landing, listed).select(
+    listing = materialize(landed.plan_records(landing, FIELDS_OF_STUDY))
+    details = landed.current_plan_details(landing, listing).select(
         F.col("id").alias("plan_id"), F.col("ap_isu_id").alias(key), "laboriousness"
     )
-    exported = landed.external_ids(listed)
-    files = landed.current_descriptions(landing, "total_intensity", listed=exported).select(
+    files = landed.current_descriptions(landing, "total_intensity", listing=listing).select(
         F.col("id").alias(key),
         as_integer(F.col("total_intensity")).alias("file_credits"),
         F.lit(True).alias("has_file"),

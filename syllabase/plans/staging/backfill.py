@@ -39,6 +39,7 @@ def backfill_late_deliveries(
     """Store the plan details that arrived in time, merge in the late ones, list the corrections."""
     store = Warehouse.at(spark, warehouse)
     delivered = records(Landing(spark, source).read(PLAN_RESPONSES), PLAN_RESPONSES)
-    marked = materialize(mark_late(materialize(delivered.dropDuplicates(["response_id"]))))
+    hashed = delivered.select("*", STG_ANSWERED_PLAN_DETAIL.rules.digest())
+    marked = materialize(mark_late(materialize(hashed.dropDuplicates(["response_id"]))))
     store_versions(store, STG_ANSWERED_PLAN_DETAIL, marked.where("NOT is_late"))
     return repair_plan_details(store, marked.where("is_late"))

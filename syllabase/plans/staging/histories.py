@@ -17,6 +17,7 @@ from syllabase.operators.history import Merged, merge_groups, merge_records
 from syllabase.operators.joins import found_in
 from syllabase.plans import landed
 from syllabase.plans.staging.quarantine import accepted_records
+from syllabase.scratch import materialize
 from syllabase.sources import feeds
 from syllabase.sources.feeds import DISCIPLINES, FIELDS_OF_STUDY
 from syllabase.sources.landing import Landing
@@ -43,24 +44,21 @@ def store_versions(
 
 
 def load_plans(store: Warehouse, pages: DataFrame) -> DataFrame:
-    with accepted_records(store, feeds.PLAN_PAGES, pages) as delivered:
-        return store_versions(store, catalog.STG_WORK_PROGRAMS, delivered)
+    return _load_listing(store, feeds.PLAN_PAGES, catalog.STG_WORK_PROGRAMS, pages)
 
 
 def load_practice(store: Warehouse, pages: DataFrame) -> DataFrame:
-    with accepted_records(store, feeds.PRACTICE_PAGES, pages) as delivered:
-        return store_versions(store, catalog.STG_PRACTICE, delivered)
+    return _load_listing(store, feeds.PRACTICE_PAGES, catalog.STG_PRACTICE, pages)
 
 
 def load_courses(store: Warehouse, pages: DataFrame) -> DataFrame:
-    with accepted_records(store, feeds.COURSE_PAGES, pages) as delivered:
-        return store_versions(store, catalog.STG_ONLINE_COURSES, delivered)
+    return _load_listing(store, feeds.COURSE_PAGES, catalog.STG_ONLINE_COURSES, pages)
 
 
-def load_plan_details(store: Warehouse, responses: DataFrame, listed_plans: DataFrame) -> DataFrame:
-    with accepted_records(store, feeds.PLAN_RESPONSES, responses) as delivered:
-        listed = found_in(delivered, listed_plans, "id")
-        return store_versions(store, catalog.STG_PLAN_DETAIL, listed)
+def load_plan_details(store: Warehouse, responses: DataFrame, listing: DataFrame) -> DataFrame:
+    table = catalog.STG_PLAN_DETAIL
+    with accepted_records(store, feeds.PLAN_RESPONSES, responses, table.rules.digest()) as answers:
+        return store_versions(store, table, materialize(found_in(answers, listing, "id")))
 
 
 def load_unit_lists(store: Warehouse, deliveries: DataFrame) -> DataFrame:
@@ -151,3 +149,10 @@ def stg_unit_disciplines(
     return with_discipline(history.where(F.isnotnull("wp_list")), "id").select(
         "fak_id", "version", "fak_title", "wp_id", "wp_list", "valid_from", "is_current"
     )
+
+
+def _load_listing(
+    store: Warehouse, feed: feeds.ResponseFeed, table: VersionedTable, pages: DataFrame
+) -> DataFrame:
+    with accepted_records(store, feed, pages, table.rules.digest()) as delivered:
+        return store_versions(store, table, delivered)

@@ -5,16 +5,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabase.catalog import quarantine_of
 from syllabase.operators.joins import missing_from
 from syllabase.operators.keyed import stack
+from syllabase.scratch import materialize
 from syllabase.session import meanwhile, side_by_side
 from syllabase.sources.feeds import RESPONSE_FEEDS, ResponseFeed
 from syllabase.sources.landing import Landing
-from syllabase.sources.responses import records, rejected
+from syllabase.sources.responses import records_and_rejects, screen
 from syllabase.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,20 +23,21 @@ log = logging.getLogger(__name__)
 
 def quarantine(store: Warehouse, feed: ResponseFeed, responses: DataFrame) -> DataFrame:
     """Add the bad responses to the feed's quarantine, once each, and hand on the good ones."""
-    table = quarantine_of(feed)
-    bad = rejected(responses, feed).dropDuplicates(["response_id"])
-    added = store.append(table, missing_from(bad, store.read(table), "response_id"))
-    log_reasons(table.name, added)
-    return missing_from(responses, store.read(table), "response_id")
+    _set_aside(store, feed, screen(responses, feed.only()).drop("document"))
+    return missing_from(responses, store.read(quarantine_of(feed)), "response_id")
 
 
 @contextmanager
 def accepted_records(
-    store: Warehouse, feed: ResponseFeed, responses: DataFrame
+    store: Warehouse, feed: ResponseFeed, responses: DataFrame, *derived: Column
 ) -> Iterator[DataFrame]:
-    """Give the `with` block the good responses' records, and quarantine the bad ones meanwhile."""
-    with meanwhile(store.spark, partial(quarantine, store, feed, responses)):
-        yield records(responses, feed)
+    """Give the `with` block the good responses' records, and quarantine the bad ones meanwhile.
+
+    The bodies are read and parsed once. The records come stored, with any `derived` columns.
+    """
+    parsed = materialize(records_and_rejects(responses, feed).select("*", *derived))
+    with meanwhile(store.spark, partial(_set_aside, store, feed, parsed.select("rejected.*"))):
+        yield parsed.where(F.isnotnull("id")).drop("rejected")
 
 
 def log_reasons(table_name: str, skipped: DataFrame) -> None:
@@ -56,3 +58,10 @@ def split_bad_responses(
         store.read(quarantine_of(feed)).select(F.lit(feed.name).alias("feed"), "*").drop("body")
         for feed in RESPONSE_FEEDS
     )
+
+
+def _set_aside(store: Warehouse, feed: ResponseFeed, screened: DataFrame) -> None:
+    table = quarantine_of(feed)
+    bad = screened.where(F.isnotnull("reason")).dropDuplicates(["response_id"])
+    added = store.append(table, missing_from(bad, store.read(table), "response_id"))
+    log_reasons(table.name, added)

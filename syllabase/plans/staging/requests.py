@@ -29,9 +29,9 @@ def request_queues(
     landing = Landing(spark, source)
     fields = [feeds.FIELDS_OF_STUDY, *landed.entry_fields("id", "discipline_code")]
     plans = materialize(landed.plan_records(landing, *fields))
-    entries, listed = landed.discipline_entries(plans), landed.external_ids(plans)
-    cohorts = landed.current_descriptions(landing, *landed.COHORT_FIELDS, listed=listed)
-    active = landed.active_plans(listed, cohorts)
+    entries = landed.discipline_entries(plans)
+    cohorts = landed.current_descriptions(landing, *landed.COHORT_FIELDS, listing=plans)
+    active = landed.active_plans(landed.external_ids(plans), cohorts)
 
     markup = feeds.MARKUP_RESPONSES.only("discipline_code")
     (mark,) = records(landing.read(markup), markup).agg(F.max("discipline_code")).first()

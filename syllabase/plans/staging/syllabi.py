@@ -16,7 +16,12 @@ from syllabase.operators.keyed import latest, least
 from syllabase.plans import landed
 from syllabase.plans.staging.quarantine import accepted_records
 from syllabase.scratch import materialize
-from syllabase.sources.feeds import DISCIPLINE_RESPONSES, TAUGHT_DISCIPLINE, YEAR_RESPONSES
+from syllabase.sources.feeds import (
+    DISCIPLINE_RESPONSES,
+    FIELDS_OF_STUDY,
+    TAUGHT_DISCIPLINE,
+    YEAR_RESPONSES,
+)
 from syllabase.sources.landing import Landing
 from syllabase.sources.responses import records
 from syllabase.sources.warehouse import Warehouse
@@ -43,13 +48,13 @@ def load_teaching(
     return stored()
 
 
-def load_syllabi(store: Warehouse, responses: DataFrame, listed_plans: DataFrame) -> DataFrame:
+def load_syllabi(store: Warehouse, responses: DataFrame, listing: DataFrame) -> DataFrame:
     """Replace the syllabi with the newest load among `responses`; if there is none, keep them."""
     (newest,) = responses.agg(F.max(load_date())).first()
     if newest is None:
         return store.read(STG_DISCIPLINE_DETAIL)
     load = responses.where(load_date() == newest)
-    listed = landed.discipline_entries(listed_plans).select(F.col("wp_id").alias("id"))
+    listed = landed.discipline_entries(listing).select(F.col("wp_id").alias("id"))
     flat = {
         "unit_id": payload.decode(F.col("structural_unit")["id"], payload.BIGINT),
         "section_count": F.array_size("discipline_sections"),
@@ -77,9 +82,9 @@ def stg_disciplines_by_year(
     `last_finished` gives, by years of study, the last intake that has left.
     """
     landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
-    listed = materialize(landed.listed_external_ids(landing).distinct())
-    cohorts = landed.current_descriptions(landing, *landed.COHORT_FIELDS, listed=listed)
-    active = landed.active_plans(listed, cohorts, last_finished)
+    listing = materialize(landed.plan_records(landing, FIELDS_OF_STUDY))
+    cohorts = landed.current_descriptions(landing, *landed.COHORT_FIELDS, listing=listing)
+    active = landed.active_plans(landed.external_ids(listing), cohorts, last_finished)
     stored = load_teaching(store, landing.read(YEAR_RESPONSES, day), active, academic_year)
     return stored.drop("academic_year")
 

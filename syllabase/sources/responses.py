@@ -16,41 +16,44 @@ NOT_FOUND_DETAIL = "Not found."
 
 NO_ANSWER, HTTP_ERROR = TRANSPORT_REASONS = ("no_answer", "http_error")
 
-_PAGE_OUTLINE = object_of(detail=TEXT, count=BIGINT, results=payload.array_of(id=BIGINT))
-_ANSWER_OUTLINE = object_of(detail=TEXT, id=BIGINT)
 _ORIGIN = ("request_key", "fetched_at", "response_id")
 
 
 def screen(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
-    """Add `reason`, which says why a response is unusable and is null for a good one.
-
-    A good response also has an `outline`: a page's `count` and `results.id`, or an answer's `id`.
-    """
-    outline, required = (_PAGE_OUTLINE, "results") if feed.paged else (_ANSWER_OUTLINE, "id")
-    parsed = spread_for_parsing(responses).select("*", payload.parse("body", outline))
+    """Add the `reason` why a response is unusable, or else its decoded `document`."""
+    page = object_of(count=BIGINT, results=T.ArrayType(feed.record))
+    shape, required = (page, "results") if feed.paged else (feed.record, "id")
+    body = T.StructType([*shape, T.StructField("detail", TEXT)])
+    parsed = spread_for_parsing(responses).select("*", payload.parse("body", body))
     good = F.col("status_code").eqNullSafe(HTTP_OK) & F.col("document")[required].isNotNull()
     return parsed.select(
         *responses.columns,
         F.when(~good, _reason()).alias("reason"),
-        F.when(good, F.col("document")).alias("outline"),
+        F.when(good, F.col("document")).alias("document"),
     )
 
 
-def rejected(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
-    """The unusable responses, each with its `reason`."""
-    return screen(responses, feed).where(F.isnotnull("reason")).drop("outline")
-
-
 def records(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
     """The typed records of the good responses, with their `request_key` and DELIVERY_ORDER.
 
     A response that landed twice gives its records twice. Dropping copies here would shuffle every
     body; callers drop them in an aggregation that they need anyway.
     """
-    found = _elements(responses, feed.record, feed.paged)
+    found = _elements(_answered(responses, feed.record, feed.paged), feed.paged)
     return found.select("record.*", *_ORIGIN, "position").where(F.isnotnull("id"))
 
 
+def records_and_rejects(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
+    """In one pass, the rows of `records` and one row per unusable response.
+
+    The latter have no `id`, and hold the whole response with its reason in the struct `rejected`.
+    """
+    rejected = F.when(F.isnotnull("reason"), F.struct(*responses.columns, "reason"))
+    screened = screen(responses, feed).select(*_ORIGIN, "document", rejected.alias("rejected"))
+    found = _elements(screened, feed.paged).select("record.*", *_ORIGIN, "position", "rejected")
+    return found.where(F.isnotnull("id") | F.isnotnull("rejected"))
+
+
 def latest_records(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
     """Each id's last record."""
     return latest(records(responses, feed).drop("request_key"), ["id"], DELIVERY_ORDER)
@@ -58,18 +61,23 @@ def latest_records(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
 
 def undeclared_records(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
     """Like `records`, but each `record` is a map of all its keys, declared or not, to variants."""
-    found = _elements(responses, ANY_OBJECT, feed.paged)
+    found = _elements(_answered(responses, ANY_OBJECT, feed.paged), feed.paged)
     return found.where(payload.decode(F.col("record")["id"], BIGINT).isNotNull())
 
 
-def _elements(responses: DataFrame, record: T.DataType, paged: bool) -> DataFrame:
+def _answered(responses: DataFrame, record: T.DataType, paged: bool) -> DataFrame:
     answered = spread_for_parsing(responses.where(F.col("status_code") == HTTP_OK))
     body = object_of(results=T.ArrayType(record)) if paged else record
-    parsed = answered.select(*_ORIGIN, payload.parse("body", body))
+    return answered.select(*_ORIGIN, payload.parse("body", body))
+
+
+def _elements(parsed: DataFrame, paged: bool) -> DataFrame:
+    """Replace `document` by each `record` in it, or by a null one, with its `position`."""
     if not paged:
         return parsed.withColumnRenamed("document", "record").withColumn("position", F.lit(1))
-    elements = parsed.select(*_ORIGIN, F.posexplode("document.results").alias("at", "record"))
-    return elements.withColumn("position", F.col("at") + 1)
+    each = F.posexplode_outer("document.results").alias("position", "record")
+    elements = parsed.select(*parsed.drop("document").columns, each)
+    return elements.withColumn("position", F.col("position") + 1)
 
 
 def _reason() -> Column:

@@ -37,8 +37,9 @@ MOST_PARTS = 50
 class Table:
     """A stored table's name, columns (as DDL) and unique key. Null keys never conflict.
 
-    With `updated_by`, appended rows hide all earlier rows that have the same value in that column.
-    A load then writes only the keys that it changes instead of the whole table.
+    With `updated_by`, appended rows hide all earlier rows that have the same value in that column;
+    with `updated_from` as well, only those from their least value of that second column on. A load
+    then writes only what it changes instead of the whole table.
     """
 
     name: str
@@ -46,6 +47,7 @@ class Table:
     key: tuple[str, ...] = ()
     partitioned_by: tuple[str, ...] = ()
     updated_by: str | None = None
+    updated_from: str | None = None
 
     @cached_property
     def schema(self) -> T.StructType:
@@ -120,7 +122,7 @@ class Warehouse:
         if len(paths) < 2 or not (key or table.partitioned_by):
             return self._scan(table, paths)
         parts = [self._scan(table, [path]) for path in paths]
-        return overlay(parts, key) if key else stack(parts)
+        return overlay(parts, key, table.updated_from) if key else stack(parts)
 
     def read_built(self, table: Table) -> DataFrame:
         """Like `read`, but a table that no load has touched, or a mistyped folder, is an error."""

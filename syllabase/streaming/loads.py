@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from syllabase import catalog
 from syllabase.operators.joins import found_in
+from syllabase.operators.keyed import latest
 from syllabase.plans.staging import histories
 from syllabase.plans.staging.assessments import load_assessments
-from syllabase.plans.staging.change_log import loggable_entries
+from syllabase.plans.staging.change_log import ENTRY_ORDER, loggable_entries
 from syllabase.scratch import materialize
 from syllabase.sources import feeds
 from syllabase.sources.landing import Landing
@@ -83,7 +84,8 @@ def stream_discipline_changes(
     def fold(batch: DataFrame, _: int) -> None:
         entries = loggable_entries(records(batch, feeds.PLAN_PAGES), "fetched_at")
         dated = entries.withColumn("load_date", F.col("update_ts").cast("date"))
-        histories.store_versions(store, table, dated)
+        closing = latest(dated, ["id", "load_date"], ENTRY_ORDER).select("*", table.rules.digest())
+        histories.store_versions(store, table, materialize(closing))
 
     pages = Landing(spark, source).stream(feeds.PLAN_PAGES, files_per_batch)
     catch_up(store, "discipline_changes", pages, fold)

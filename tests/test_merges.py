@@ -7,6 +7,7 @@ from syllabase.operators import merge
 from syllabase.operators.conformance import Limits, conform, key_profile
 from syllabase.operators.keyed import latest, least
 from syllabase.plans.staging.histories import load_unit_lists, store_versions
+from syllabase.sources.feeds import UNIT_LISTINGS
 from tests.support import at, bag
 
 STORED = [(1, "a", 0), (2, "b", 1), (3, None, 2), (4, "d", 3), (None, "n", 4)]
@@ -68,7 +69,8 @@ def merge_titles(spark, store, deliveries):
     rows = [(key, title, None, at(day), day, 1) for key, day, title in deliveries]
     schema = """id bigint, title string, description string, fetched_at timestamp_ntz,
         response_id bigint, position int"""
-    history = store_versions(store, catalog.STG_PRACTICE, spark.createDataFrame(rows, schema))
+    batch = spark.createDataFrame(rows, schema).select("*", catalog.STG_PRACTICE.rules.digest())
+    history = store_versions(store, catalog.STG_PRACTICE, batch)
     return bag(history, "id", "version", "response_id", "title", "is_current")
 
 
@@ -97,12 +99,26 @@ def test_a_history_does_not_depend_on_the_order_of_arrival(spark, store):
     assert store.read(catalog.STG_PRACTICE.ledger).count() == len(deliveries)
 
 
+def test_a_new_version_rewrites_only_the_one_that_it_expires(spark, store):
+    merge_titles(spark, store, [(1, 1, "A"), (1, 2, "B"), (1, 3, "C"), (2, 1, "A")])
+    assert merge_titles(spark, store, [(1, 4, "D"), (2, 4, "A")]).total() == 5
+    written = spark.read.parquet(f"{store.folder}/stg_practice/000002-added")
+    assert bag(written, "title", "is_current") == bag([("C", "false"), ("D", "true")])
+
+
+def test_a_version_vanishes_when_the_rest_of_its_delivery_makes_it_a_repeat(spark, store):
+    first = [(7, None, "a", at(1)), (7, None, "b", at(1))]
+    second = [(7, None, "a", at(2)), (7, None, "b", at(2))]
+    for rows, versions in [(first + second[:1], {1: False, 2: True}), (second, {1: True})]:
+        history = load_unit_lists(store, spark.createDataFrame(rows, UNIT_LISTINGS.columns))
+        assert dict(history.select("version", "is_current").collect()) == versions
+
+
 def test_a_group_changes_with_its_repeats_but_not_with_its_order(spark, store):
     lists = {1: "ab", 2: "ba", 3: "aab", 4: "abb", 5: [None], 6: "ab"}
-    schema = "fak_id bigint, fak_title string, wp_list string, fetched_at timestamp_ntz"
     for days in ([1, 2, 6], [3, 4, 5]):
         rows = [(7, None, each, at(day)) for day in days for each in lists[day]]
-        history = load_unit_lists(store, spark.createDataFrame(rows, schema))
+        history = load_unit_lists(store, spark.createDataFrame(rows, UNIT_LISTINGS.columns))
     assert bag(history, "version", "valid_from", "wp_list", "is_current") == bag(
         (version, at(day), each, day == 6)
         for version, day in enumerate([1, 3, 4, 5, 6], 1)
