@@ -122,11 +122,11 @@ class Sequences:
         return replace(self, _rows=rows.drop("_key", "_carried"))
 
     def _carried(self, rows: DataFrame, fold: _Fold, values: dict[str, Column]) -> DataFrame:
+        if self._keys:
+            rows = rows.join(F.broadcast(self._cut_keys), "_key", "left_semi")
         order = F.struct(*self._order)
-        summaries = (
-            rows.join(F.broadcast(self._cut_keys), "_key", "left_semi")
-            .groupBy(_RANGE, "_key")
-            .agg(*[fold.of_range(value, order).alias(name) for name, value in values.items()])
+        summaries = rows.groupBy(_RANGE, "_key").agg(
+            *[fold.of_range(value, order).alias(name) for name, value in values.items()]
         )
         window = _before(["_key"], [_RANGE], fold.backwards)
         handed_on = [fold.along(F.col(name)).over(window).alias(name) for name in values]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from syllabase.operators.joins import lookup, pair_up
 from syllabase.scratch import materialize
 
+LARGEST_PAIRED_SET = 100
+
 
 def similar_pairs(rows: DataFrame, key: str, items: str, threshold: Fraction) -> DataFrame:
     """Every pair of rows whose sets have a Jaccard similarity of at least `threshold` (above 0).
@@ -49,19 +51,14 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     counted = lookup(occurrences, occurrences.groupBy("item").count(), "item", "inner")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
     ordered = counted.groupBy("set").agg(rarest_first.alias("items"))
-    placed = ordered.select(
-        "set", F.array_size("items").alias("size"), F.posexplode("items").alias("at", "item")
-    )
-    # `rest` is the most that a set can share with one whose first common item is this one.
-    placed = placed.select("item", "set", "size", (F.col("size") - F.col("at")).alias("rest"))
-    leading = materialize(placed.where(_reaches(F.col("rest"), F.col("size"), threshold)))
+    leading = materialize(_signatures(ordered, threshold))
 
     rest, size = F.col("rest"), F.col("size")
     smaller = leading.where(_reaches(rest, 2 * size - rest, threshold))
     met = pair_up(
-        smaller.toDF("item", "set_a", "size_a", "rest_a"),
-        leading.toDF("item", "set_b", "size_b", "rest_b"),
-        "item",
+        smaller.toDF("signature", "set_a", "size_a", "rest_a"),
+        leading.toDF("signature", "set_b", "size_b", "rest_b"),
+        "signature",
     )
     most = F.least("rest_a", "rest_b")
     in_order = F.expr("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
@@ -69,6 +66,29 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return met.where(in_order & hopeful).select("set_a", "set_b").distinct()
 
 
+def _signatures(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """What a set may have first in common with a similar one, and the most they then share.
+
+    The signature is their first two common items, which few sets have even if each item is
+    popular. It is the first alone where one item could be all that they share, and for large sets,
+    whose pairs would be too many.
+    """
+    size, item = F.col("size"), F.col("item")
+    placed = ordered.select(
+        "*", F.array_size("items").alias("size"), F.posexplode("items").alias("at", "item")
+    )
+    rest, least_partner = size - F.col("at"), F.floor(size * float(threshold))
+    tiny = int(1 / threshold)
+    singles = placed.where((least_partner <= tiny) | (size > LARGEST_PAIRED_SET))
+    pairs = placed.where((size > tiny) & (least_partner <= LARGEST_PAIRED_SET))
+    pairs = pairs.withColumn("earlier", F.explode(F.slice("items", 1, "at")))
+    signatures = singles.select(F.xxhash64(item), "set", size, rest).union(
+        pairs.select(F.xxhash64("earlier", item), "set", size, rest + 1)
+    )
+    named = signatures.toDF("signature", "set", "size", "rest")
+    return named.where(_reaches(F.col("rest"), size, threshold))
+
+
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     for side in ("a", "b"):
         named = sets.select(F.col("set").alias(f"set_{side}"), F.col("items").alias(side))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from syllabase.operators import joins, reach
-from syllabase.operators.similarity import similar_pairs
+from syllabase.operators.similarity import LARGEST_PAIRED_SET, similar_pairs
 from tests.support import bag, executed_plan
 
 
@@ -95,12 +95,14 @@ def test_reach_counts_match_listing_every_pair(spark, busy_links):
     assert bag(result) == bag((*key, count) for key, count in counts.items())
 
 
-@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)], ids=str)
+@pytest.mark.parametrize("threshold", [*map(Fraction, ["4/5", "1/2", "1/3", "1"])], ids=str)
 def test_similar_pairs_match_comparing_every_pair(spark, threshold):
     rng = random.Random(2)
     bases = [{0, 1, *rng.sample(range(2, 40), rng.randrange(14))} for _ in range(25)]
     sets = [rng.choice(bases) ^ set(rng.sample(range(40), rng.randrange(4))) for _ in range(200)]
     sets += [set(), set(), {0}, {0}, {1, 2, 3, 4}, {1, 2, 3, 4, 5}]
+    around = range(LARGEST_PAIRED_SET - 30, LARGEST_PAIRED_SET + 40, 5)
+    sets += [set(range(shift, size + shift)) for size in around for shift in (0, 7, 12)]
     pairs = combinations(enumerate(sets), 2)
     compared = [(i, j, len(a & b), len(a | b)) for (i, a), (j, b) in pairs]
     wanted = [row for row in compared if row[2] and row[2] >= threshold * row[3]]

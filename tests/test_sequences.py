@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from syllabase.operators.quantiles import exact_median
 from syllabase.operators.sequences import SMALL_GROUP_ROWS, Sequences
+from syllabase.scratch import materialize
 from tests.support import bag, executed_plan
 
 SIZES = {"small": 60, "split": 4 * SMALL_GROUP_ROWS}
@@ -23,6 +24,15 @@ def readings(request, configure):
     return rng.sample(list(zip(keys, range(size), values)), size)
 
 
+@pytest.fixture(autouse=True)
+def only_equality_joins(monkeypatch):
+    def checked(rows):
+        assert "NestedLoop" not in executed_plan(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr("syllabase.operators.sequences.materialize", checked)
+
+
 def grouped(readings, by_key):
     groups = {}
     for row in sorted(readings, key=lambda row: row[1]):
