@@ -13,6 +13,7 @@ from syllabase.sources.warehouse import Table
 
 
 def mart(name: str) -> Table:
+    """The mart of that name."""
     for table in MARTS:
         if table.name == name:
             return table
@@ -41,6 +42,7 @@ OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, with an option for each of its parameters in OPTIONS."""
     parser = argparse.ArgumentParser(prog="syllabase", description="Run a warehouse job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
@@ -64,6 +66,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run a job and show the first rows of its result, or write all of them."""
     arguments = vars(build_parser().parse_args(argv))
     job, output = jobs()[arguments.pop("job")], arguments.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -56,6 +56,7 @@ def _versioned_feed(name: str, feed: feeds.ResponseFeed) -> VersionedTable:
 
 
 def quarantine_of(feed: feeds.ResponseFeed) -> Table:
+    """The table of a feed's unusable responses, each with its body and the reason."""
     return Table(f"rejected_{feed.name}", f"{feed.columns}, reason string", ("response_id",))
 
 

@@ -36,10 +36,12 @@ _END = "end of document"
 
 
 def object_of(**members: T.DataType) -> T.StructType:
+    """The schema of a JSON object with these members."""
     return T.StructType([T.StructField(name, kind) for name, kind in members.items()])
 
 
 def array_of(**members: T.DataType) -> T.ArrayType:
+    """The schema of a JSON array of objects with these members."""
     return T.ArrayType(object_of(**members))
 
 

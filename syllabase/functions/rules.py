@@ -66,10 +66,12 @@ def is_active_cohort(last_finished: Mapping[str, str] = LAST_FINISHED_INTAKE) ->
 
 
 def state_name(status: Column) -> Column:
+    """The label of a discipline status. Null and stray codes count as in progress."""
     return _label(status, STATE_NAMES, OTHER_STATE)
 
 
 def level_name(training_period: Column) -> Column:
+    """The degree level for years of study. Null and other periods count as specialist."""
     return _label(training_period, LEVEL_NAMES, OTHER_LEVEL)
 
 

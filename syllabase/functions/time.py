@@ -42,4 +42,5 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def in_days(seconds: Column) -> Column:
+    """Seconds as days with a fraction."""
     return seconds.cast("double") / SECONDS_PER_DAY

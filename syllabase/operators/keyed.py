@@ -24,6 +24,7 @@ def least(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFra
 
 
 def any_null(columns: Iterable[str]) -> Column:
+    """Whether at least one of the columns is null."""
     return reduce(or_, map(F.isnull, columns))
 
 

@@ -74,12 +74,12 @@ def _with_children(modules: DataFrame) -> DataFrame:
 def _summarised(modules: DataFrame) -> DataFrame:
     decoded = modules.withColumn("module", payload.decode(F.col("module"), PLAN_MODULE))
     own = F.col("module.disciplines.credits")
-    credits = F.aggregate(own, F.lit(0).cast("bigint"), lambda total, n: total + F.zeroifnull(n))
+    summed = F.aggregate(own, F.lit(0).cast("bigint"), lambda total, n: total + F.zeroifnull(n))
     return decoded.select(
         *_PLAN,
         "path",
         "children",
         "module.name",
         F.zeroifnull(F.array_size(own)).alias("disciplines"),
-        F.zeroifnull(credits).alias("credits"),
+        F.zeroifnull(summed).alias("credits"),
     )

@@ -129,6 +129,7 @@ Inputs = StoredInputs | LandedInputs
 def open_inputs(
     spark: SparkSession, source: str | None, warehouse: str | None, needs: Needs = Needs()
 ) -> Inputs:
+    """The stored tables if there is a warehouse, else their equals from the landing folder."""
     if warehouse:
         return StoredInputs(Warehouse(spark, warehouse))
     return LandedInputs(Landing(spark, source), needs)

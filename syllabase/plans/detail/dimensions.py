@@ -42,25 +42,30 @@ def unit_titles(unit_rows: DataFrame) -> DataFrame:
 
 
 def load_directions(store: Warehouse, descriptions: DataFrame) -> DataFrame:
+    """Of several rows with one code, the least by numeric id and then by name wins."""
     direction_id = as_integer(F.col("direction_id")).alias("direction_id")
     members = descriptions.select(direction_id, "direction_code", "direction_name")
     return _upsert_members(store, catalog.DDS_DIRECTIONS, members)
 
 
 def load_levels(store: Warehouse, descriptions: DataFrame) -> DataFrame:
+    """A level that stands for several training periods keeps the least, compared as text."""
     name = level_name(F.col("training_period")).alias("level_name")
     return _upsert_members(store, catalog.DDS_LEVELS, descriptions.select("training_period", name))
 
 
 def load_states(store: Warehouse, entries: DataFrame) -> DataFrame:
+    """A label keeps one status code; disciplines with its other codes get no state."""
     return _upsert_members(store, catalog.DDS_STATES, states_of(entries))
 
 
 def load_editors(store: Warehouse, unit_rows: DataFrame) -> DataFrame:
+    """Upsert the editors named in the unit rows, replacing all their fields, nulls too."""
     return upsert_into(store, catalog.DDS_EDITORS, editors_of(unit_rows))
 
 
 def load_units(store: Warehouse, unit_rows: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """A unit takes its least title, and the least numeric faculty id described with that title."""
     by_title = descriptions.groupBy(F.col("faculty_name").alias("unit_title"))
     faculties = by_title.agg(F.min(as_integer(F.col("faculty_id"))).alias("faculty_id"))
     units = lookup(unit_titles(unit_rows), faculties, "unit_title")
@@ -68,6 +73,7 @@ def load_units(store: Warehouse, unit_rows: DataFrame, descriptions: DataFrame)
 
 
 def upsert_into(store: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
+    """Upsert a batch with one row per key into a stored table and return the table."""
     return store.replace(table, upsert(store.read(table), batch, table.key))
 
 

@@ -67,6 +67,7 @@ def counted_markup(markup: DataFrame) -> DataFrame:
 
 
 def load_plans(store: Warehouse, details: DataFrame) -> DataFrame:
+    """Replace the plan rows; `update_ts` is when the plan's current version began."""
     rows = plan_rows(details, "valid_from").withColumnRenamed("valid_from", "update_ts")
     return store.replace(catalog.DDS_PLANS, rows)
 
@@ -85,18 +86,22 @@ def load_disciplines(
 
 
 def load_discipline_editors(store: Warehouse, unit_rows: DataFrame) -> DataFrame:
+    """Replace the bridge with one row per editor of each unit row."""
     return store.replace(catalog.DDS_DISCIPLINE_EDITORS, landed.editor_links(unit_rows))
 
 
 def load_discipline_plans(store: Warehouse, plans: DataFrame) -> DataFrame:
+    """Replace the bridge with the `plan_links` of the current plans."""
     return store.replace(catalog.DDS_DISCIPLINE_PLANS, plan_links(plans))
 
 
 def load_markup(store: Warehouse, markup: DataFrame) -> DataFrame:
+    """Upsert the markup by discipline id; nulls overwrite."""
     return upsert_into(store, catalog.DDS_MARKUP, counted_markup(markup))
 
 
 def load_courses(store: Warehouse, courses: DataFrame) -> DataFrame:
+    """Replace the course links. A topic's code is its first digits: 'x12345678' gives 123456."""
     numbers = F.transform(
         landed.TOPIC_CODES,
         lambda code: F.substring(first_digits(code), 1, COURSE_CODE_DIGITS).cast("int"),

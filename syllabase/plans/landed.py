@@ -108,6 +108,7 @@ def current_plan_details(landing: Landing, listing: DataFrame | None = None) ->
 
 
 def current_courses(landing: Landing) -> DataFrame:
+    """Each online course's last record."""
     return latest_records(landing.read(feeds.COURSE_PAGES), feeds.COURSE_PAGES)
 
 

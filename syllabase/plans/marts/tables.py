@@ -38,6 +38,7 @@ def editor_mart(links: DataFrame, editors: DataFrame) -> DataFrame:
 
 
 def landed_plan_mart(landing: Landing, listing: DataFrame | None = None) -> DataFrame:
+    """The plan mart, from detail rows that are derived rather than stored."""
     return entities.plan_rows(landed.current_plan_details(landing, listing))
 
 
@@ -68,6 +69,7 @@ def landed_discipline_mart(landing: Landing) -> DataFrame:
 
 
 def landed_editor_mart(unit_rows: DataFrame) -> DataFrame:
+    """The editor mart, from the bridge and the dimension that the current unit rows give."""
     return editor_mart(landed.editor_links(unit_rows), dimensions.editors_of(unit_rows))
 
 

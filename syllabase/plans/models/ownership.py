@@ -77,10 +77,11 @@ def suggest_discipline_unit(
     owners = unit_rows.groupBy("wp_id").agg(F.min("fak_id").alias("listed_unit_id"))
     suggestions = materialize(suggest(rules, materialize(titles.join(owners, "wp_id", "left"))))
 
-    right = (F.col("suggested_unit_id").eqNullSafe(F.col("listed_unit_id"))).cast("int")
+    right = F.col("suggested_unit_id").eqNullSafe(F.col("listed_unit_id")).cast("int")
     judged = suggestions.where(F.isnotnull("listed_unit_id"))
     accuracy = judged.agg(F.count("*").alias("judged"), F.avg(right).alias("accuracy"))
-    log.info("unit suggestions: %s", store.replace(UNIT_MODEL_ACCURACY, accuracy).first())
+    report = store.replace(UNIT_MODEL_ACCURACY, accuracy).first()
+    log.info("accuracy on %s disciplines left out of training: %s", *report)
     return suggestions
 
 

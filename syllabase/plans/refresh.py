@@ -32,6 +32,7 @@ from syllabase.scratch import materialize
 from syllabase.session import meanwhile, side_by_side
 from syllabase.sources import feeds
 from syllabase.sources.landing import Landing
+from syllabase.sources.spread import spread_selection
 from syllabase.sources.unit_lists import with_discipline
 from syllabase.sources.warehouse import Table, Warehouse
 
@@ -195,8 +196,9 @@ def _detail_steps(store: Warehouse) -> dict[Table, Callable[[], DataFrame]]:
         return store.read_built(table.history).where("is_current")
 
     plans, details = current(catalog.STG_WORK_PROGRAMS), current(catalog.STG_PLAN_DETAIL)
-    listings = current(catalog.STG_UNIT_DISCIPLINES).select("fak_id", "fak_title", "wp_list")
-    unit_rows = materialize(with_discipline(listings.dropna(subset="wp_list")).drop("wp_list"))
+    listings = current(catalog.STG_UNIT_DISCIPLINES).where(F.isnotnull("wp_list"))
+    listings = spread_selection(listings.select("fak_id", "fak_title", "wp_list"), listings)
+    unit_rows = materialize(with_discipline(listings).drop("wp_list"))
     descriptions = store.read_built(catalog.STG_PLAN_DESCRIPTION)
     entries, log = landed.discipline_entries(plans), store.read_built(catalog.STG_DISCIPLINE_LOG)
     return {

@@ -14,6 +14,7 @@ from syllabase.sources.warehouse import Warehouse
 
 
 def load_assessments(store: Warehouse, delivered: DataFrame) -> DataFrame:
+    """Upsert delivered assessments and return the stored table."""
     return store.upsert_newest(STG_EVALUATION_TOOLS, delivered, ASSESSMENT_ORDER)
 
 

@@ -44,18 +44,22 @@ def store_versions(
 
 
 def load_plans(store: Warehouse, pages: DataFrame) -> DataFrame:
+    """Merge plan pages into their history and return it."""
     return _load_listing(store, feeds.PLAN_PAGES, catalog.STG_WORK_PROGRAMS, pages)
 
 
 def load_practice(store: Warehouse, pages: DataFrame) -> DataFrame:
+    """Merge internship pages into their history and return it."""
     return _load_listing(store, feeds.PRACTICE_PAGES, catalog.STG_PRACTICE, pages)
 
 
 def load_courses(store: Warehouse, pages: DataFrame) -> DataFrame:
+    """Merge online course pages into their history and return it."""
     return _load_listing(store, feeds.COURSE_PAGES, catalog.STG_ONLINE_COURSES, pages)
 
 
 def load_plan_details(store: Warehouse, responses: DataFrame, listing: DataFrame) -> DataFrame:
+    """Merge the answers about plans in the `listing`. A failed call expires nothing."""
     table = catalog.STG_PLAN_DETAIL
     with accepted_records(store, feeds.PLAN_RESPONSES, responses, table.rules.digest()) as answers:
         return store_versions(store, table, materialize(found_in(answers, listing, "id")))
