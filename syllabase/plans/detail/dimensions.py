@@ -102,14 +102,17 @@ def dds_units(spark: SparkSession, source: str, warehouse: str | None = None) ->
     return load_units(store, landed.current_unit_listings(landing), faculties)
 
 
-def dds_editors(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Bring the editors up to date as if the dimension had been upserted after every load.
+def dds_editors(
+    spark: SparkSession, source: str, warehouse: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Bring the editors up to the end of `day`, as if they had been upserted after every load.
 
     An editor ends with the values from the last load after which some current unit row named
     them. One pass finds that: a delivery stays current until its unit's next load, so the later
     it was replaced, the later it last counted.
     """
     rows = Landing(spark, source).read(UNIT_LISTINGS)
+    rows = rows.where(load_date() <= day) if day else rows
     closing = rows.groupBy("fak_id", load_date()).agg(F.max("fetched_at").alias("fetched_at"))
     replaced_on = F.lead("load_date").over(over_calendar("load_date", "fak_id"))
     staleness = F.zeroifnull(F.datediff(F.lit(date.max), replaced_on)).alias("staleness")

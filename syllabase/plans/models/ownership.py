@@ -75,7 +75,9 @@ def suggest_discipline_unit(
     entries = landed.current_entries(landing, "title").where(F.isnotnull("wp_id"))
     titles = entries.groupBy("wp_id").agg(F.min("title").alias("title"))
     owners = unit_rows.groupBy("wp_id").agg(F.min("fak_id").alias("listed_unit_id"))
-    suggestions = materialize(suggest(rules, materialize(titles.join(owners, "wp_id", "left"))))
+    suggestions = suggest(rules, materialize(titles.join(owners, "wp_id", "left")))
+    or_any = F.coalesce("suggested_unit_id", _unit_of_another(unit_rows))
+    suggestions = materialize(suggestions.withColumn("suggested_unit_id", or_any))
 
     right = F.col("suggested_unit_id").eqNullSafe(F.col("listed_unit_id")).cast("int")
     judged = suggestions.where(F.isnotnull("listed_unit_id"))
@@ -85,6 +87,14 @@ def suggest_discipline_unit(
     return suggestions
 
 
+def _unit_of_another(unit_rows: DataFrame) -> Column:
+    """A last resort for so few listed disciplines that they all fall into one fold."""
+    listed = F.struct("wp_id", "fak_id")
+    ends = unit_rows.agg(F.array(F.min(listed), F.max(listed))).scalar()
+    others = [F.when(~ends[n]["wp_id"].eqNullSafe(F.col("wp_id")), ends[n]) for n in (0, 1)]
+    return F.coalesce(*others)["fak_id"]
+
+
 def _fold_of(wp_id: str) -> Column:
     return F.pmod(F.xxhash64(wp_id), F.lit(FOLDS)).cast("int")
 

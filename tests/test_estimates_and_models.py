@@ -14,7 +14,7 @@ from syllabase import catalog, crosscheck
 from syllabase.plans.analysis.log_timeline import approx_changed_disciplines
 from syllabase.plans.analysis.review_times import QUANTILES, approx_status_durations
 from syllabase.plans.models import approval
-from syllabase.plans.models.ownership import suggest, suggest_discipline_unit
+from syllabase.plans.models.ownership import FOLDS, suggest, suggest_discipline_unit
 from syllabase.sources.feeds import DISCIPLINE_LOG
 from syllabase.sources.landing import Landing
 from tests.support import at, bag, land, page, plan, run_sql
@@ -130,9 +130,13 @@ def test_a_discipline_never_informs_its_own_suggestion(spark, store, tmp_path):
     assert suggest(store.read(catalog.UNIT_MODEL), later).first().suggested_unit_id == 2
 
 
-@pytest.mark.parametrize("others", [range(1), range(1, 40)], ids=["alone", "in company"])
-def test_there_is_a_suggestion_whenever_another_discipline_is_listed(spark, tmp_path, others):
-    listings = [(key + 10, "u", f'{{"id": {key}}}', at(1)) for key in {0, *others}]
-    source = land(tmp_path, unit_listings=listings, plan_pages=[page(1, at(1), plan(1, [], [0]))])
-    suggested = suggest_discipline_unit(spark, source).first().suggested_unit_id
-    assert suggested in ({key + 10 for key in others} - {10} or {None})
+@pytest.mark.parametrize(("listed", "suggested"), [(0, None), (1, None), (2, 11)])
+def test_there_is_a_suggestion_whenever_another_discipline_is_listed(
+    spark, tmp_path, listed, suggested
+):
+    one_fold = spark.range(100).where(f"pmod(xxhash64(id), {FOLDS}) = 0")
+    keys = [row.id for row in one_fold.collect()]
+    listings = [(10 + n, "u", f'{{"id": {keys[n]}}}', at(1)) for n in range(listed)]
+    pages = [page(1, at(1), plan(1, disciplines=keys[:1]))]
+    source = land(tmp_path, unit_listings=listings, plan_pages=pages)
+    assert suggest_discipline_unit(spark, source).first().suggested_unit_id == suggested

@@ -107,7 +107,7 @@ def test_one_pass_over_the_editors_equals_an_upsert_after_every_load(spark, roug
     for day in DAYS:
         source = land(tmp_path / "landing", unit_listings=[r for r in rows if r[3].date() == day])
         stored = dimensions.load_editors(store, landed.current_unit_rows(Landing(spark, source)))
-    assert bag(stored) == bag(dimensions.dds_editors(spark, rough))
+        assert bag(stored) == bag(dimensions.dds_editors(spark, rough, day=day))
 
 
 def test_states_keep_their_ids_when_others_come_and_go(spark, store, tmp_path):
