@@ -4,15 +4,21 @@ import atexit
 import tempfile
 import threading
 import uuid
-from functools import partial
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from syllabase.folders import Folder
-from syllabase.session import side_by_side
+from syllabase.session import SQL_DEFAULTS, side_by_side, with_defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_short_lived: ContextVar[list[Folder] | None] = ContextVar("short_lived", default=None)
 _run_folders: dict[str | None, str] = {}
 _run_folders_lock = threading.Lock()
 
@@ -29,6 +35,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     size, so that it broadcasts the rows only if they are below the session's threshold.
     """
     path = new_path(rows.sparkSession, "rows")
+    if (made := _short_lived.get()) is not None:
+        made.append(Folder(rows.sparkSession, path))
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -38,6 +46,34 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return side_by_side(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])
 
 
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the tables that the body of a `with` block materializes when the block ends."""
+    made: list[Folder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def stored_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a step of many stages: its result is materialized, and nothing else of it stays.
+
+    Shuffle files go as soon as the table that they led to is written, and those tables at the end.
+    """
+
+    @wraps(compute)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        caller = copy_context()
+        with short_lived(), with_defaults(rows.sparkSession, SQL_DEFAULTS | _DROP_FINISHED_SHUFFLES):
+            return caller.run(materialize, compute(rows, *arguments, **options))
+
+    return run
+
+
 def _run_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     with _run_folders_lock:

@@ -1,8 +1,9 @@
 """Spark session set-up."""
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -28,6 +29,19 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Lend a session the SQL settings that it lacks for the body of a `with` block."""
+    lent = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in lent:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)
+
+
 def start_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session; master, memory and shuffle width come from spark-submit or `settings`."""
     builder = (
@@ -53,7 +67,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     Every step runs to its end before the first failure is raised.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [_submit(pool, spark, step) for step in steps]
     return [step.result() for step in running]
 
 
@@ -61,6 +75,10 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 def meanwhile(spark: SparkSession, step: Callable[[], object]) -> Iterator[None]:
     """Run a step beside the body of a `with` block, and wait for it at the block's end."""
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(inheritable_thread_target(spark)(step))
+        running = _submit(pool, spark, step)
         yield
     running.result()
+
+
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, step: Callable[[], object]) -> Future:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
