@@ -1,9 +1,12 @@
 """What the corpus operators share: the tables, the idea of a word, and a document's identity."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syllabase.operators.joins import lookup
+from syllabase.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -36,6 +39,20 @@ def window_starts(items: Column, length: int) -> Column:
     return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array())
 
 
+def covered_by_windows(starts: Column, length: int) -> Column:
+    """How many positions the windows of `length` cover that begin at the ascending `starts`."""
+
+    def added(each: Column) -> Column:
+        return F.transform(each, lambda it, at: F.least(it - F.get(each, at - 1), F.lit(length)))
+
+    return F.aggregate(let(starts, added), F.lit(0), lambda total, more: total + more)
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, computing the value once however often it is used."""
+    return F.transform(F.array(value), lambda it: use(it))[0]
+
+
 def is_held_out() -> Column:
     """Whether `doc_id` is in the fifth of all ids whose labels are kept back for evaluation."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
@@ -81,6 +98,16 @@ def without_repeats(packed: DataFrame) -> DataFrame:
     return packed.withColumn("place", place).where("place = 1").drop("place")
 
 
+def sharing(rows: DataFrame, key: str, **summaries: Column) -> DataFrame:
+    """The rows whose `key` another row has too, with aggregates over the key's rows added.
+
+    The rows are read twice, so pass rows that are stored.
+    """
+    named = [column.alias(name) for name, column in summaries.items()]
+    keys = rows.groupBy(key).agg(F.count("*").alias("_rows"), *named)
+    return lookup(rows, materialize(keys.where("_rows > 1").drop("_rows")), key, "inner")
+
+
 def bounded_sample(rows: DataFrame, bound: int) -> DataFrame:
     """At most `bound` rows, chosen evenly and repeatably by a hash of all their columns."""
     draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2.0**53

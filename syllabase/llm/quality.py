@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from syllabase.llm.corpus import WORD, pack, text_of, unpack, words_of
+from syllabase.llm.corpus import WORD, covered_by_windows, let, pack, text_of, unpack, words_of
 from syllabase.operators.joins import lookup
 from syllabase.scratch import materialize, stored_result
 
@@ -175,7 +175,7 @@ def _with_windows(rows: DataFrame) -> DataFrame:
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    """Sorting brings equal windows together; each then adds the words that no earlier one covers."""
+    """The words in windows that occur twice or more; sorting brings equal windows together."""
 
     def repeated(placed: Column) -> Column:
         def has_twin(each: Column, at: Column) -> Column:
@@ -183,15 +183,8 @@ def _words_in_repeats(windows: Column) -> Column:
 
         return F.sort_array(F.filter(placed, has_twin).start)
 
-    def covered(starts: Column) -> Column:
-        added = F.transform(
-            starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))
-        )
-        return F.aggregate(added, F.lit(0), lambda total, words: total + words)
-
     placed = F.transform(windows, lambda each, at: F.struct(each.alias("hash"), at.alias("start")))
-    # Passing a value through a one-element array computes it once, however often it is used.
-    total = F.transform(F.transform(F.array(F.sort_array(placed)), repeated), covered)[0]
+    total = covered_by_windows(let(F.sort_array(placed), repeated), REPEAT_WINDOW)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), total).otherwise(0)
 
 

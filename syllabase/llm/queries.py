@@ -9,10 +9,24 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syllabase.llm import mixing, quality, secret_scan, token_counts
+from syllabase.llm import (
+    decontamination,
+    jaccard,
+    line_dedup,
+    mixing,
+    personal_data,
+    quality,
+    secret_scan,
+    substring_dedup,
+    token_counts,
+    toxicity,
+)
 from syllabase.llm.corpus import is_held_out, read_table
 from syllabase.scratch import materialize
 
+SURROGATE_SECRET_SETTING = "spark.syllabase.surrogates.secret"
+TOXIC_SCORE = 0.5
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 
@@ -32,6 +46,40 @@ def production_mixture(docs: DataFrame) -> DataFrame:
     return mixing.plan_mixture(docs, weights, MIX_BUDGET, MAX_EPOCHS)
 
 
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text with its personal data replaced, and how many mentions of which kinds it had."""
+    secret = spark.conf.get(SURROGATE_SECRET_SETTING, None)
+    docs = personal_data.replace_personal_data(_documents(spark, folder), secret)
+    n_replaced = F.size("replaced").cast("long").alias("n_replaced")
+    return docs.select("doc_id", "text", n_replaced, F.array_join("replaced", ",").alias("kinds"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, learned without the held-out labels."""
+    docs = _documents(spark, folder)
+    model = toxicity.ToxicityModel.train(docs, training_labels(spark, folder))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.size("passages").cast("long").alias("n_passages"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how much of them."""
+    benchmark = read_table(spark, folder, "benchmark")
+    return decontamination.flag_contamination(_documents(spark, folder), benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        F.zeroifnull(F.array_max("leaks.matched_tokens")).cast("long").alias("matched_tokens"),
+        F.array_contains("leaks.reparameterised", True).alias("reparameterised"),
+        F.concat_ws(",", F.col("leaks.item_id").cast("array<string>")).alias("items"),
+    )
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the training mix takes from each document, beside its source's target."""
     plan = production_mixture(_documents(spark, folder, "source"))
@@ -39,6 +87,25 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "repeats")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that each document loses to repeated 35-word windows, and a digest of the rest."""
+    docs = substring_dedup.remove_repeats(_documents(spark, folder), window=35)
+    single_spaced = F.trim(F.regexp_replace("text", r"\s\s+|[\x09-\x0D]", " "))
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
+    return docs.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text without the lines that are within one word edit of an earlier line."""
+    return line_dedup.dedup_lines(_documents(spark, folder), max_edits=1)
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.9 on three-word shingles."""
+    docs = jaccard.similarity_groups(_documents(spark, folder), words=3, percent=90)
+    return docs.select("doc_id", "n_shingles", "component_id")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of the rule matches."""
 
