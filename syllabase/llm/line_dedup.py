@@ -189,7 +189,8 @@ def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
     rows = rows.withColumn("gap_after", whole.bitwiseXOR(before))
     keys = F.array(
         F.when(F.col("is_word"), F.col("gap_after").bitwiseXOR(F.col("left"))),
-        F.when(F.col("has_longer"), F.col("gap_after")),
+        # A single gap between two words can only meet the deletion of a longer line.
+        F.when(F.col("has_longer") | F.lit(max_edits > 1), F.col("gap_after")),
     )
     return rows.select("row", F.explode(keys).alias("key")).where(F.isnotnull("key"))
 
