@@ -1,20 +1,13 @@
 """Iterative graph operators. Every step is written to shared storage, which cuts the lineage."""
 
-from collections import defaultdict, deque
-from collections.abc import Iterator
-from itertools import chain, count
+from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from syllabase.operators.joins import lookup
 from syllabase.operators.keyed import stack
-from syllabase.scratch import materialize
-
-# Levels that are always found by distributed steps, and the most that one task may finish after.
-BROAD_LEVELS = 10
-SMALL_REST_LINKS = 500_000
+from syllabase.scratch import materialize, stored_result
 
 
 def connected_groups(memberships: DataFrame, member: str, link: str, group: str) -> DataFrame:
@@ -36,56 +29,28 @@ def connected_groups(memberships: DataFrame, member: str, link: str, group: str)
     return members.select(member, F.coalesce("low", member).alias(group))
 
 
+@stored_result
 def unlock_levels(nodes: DataFrame, key: str, needs: str, gives: str) -> DataFrame:
     """Level each node whose `needs` can be met from what other nodes give; both are sets.
 
     `level` is 1 without needs, else the least n such that every need is given by some node below
     level n. It is null if there is no such n; `blocked` then counts the needs that stay open.
 
-    Each level takes one distributed step, which reads only the nodes that are still waiting. Long
-    chains would take a step per link, so once the broad first levels are done and the rest has
-    been measured to be small, one task finishes it.
+    Each level takes one step, which reads only the nodes that are still waiting and counts those
+    that it unlocks while it writes them.
     """
     blocked = F.array_size("open").alias("blocked")
     waiting = nodes.select(key, F.col(needs).alias("open"), F.col(gives).alias("gives"))
     levelled = []
     for level in count(1):
-        links = F.sum(F.array_size("open") + F.array_size("gives") + 1)
-        ready, size = waiting.agg(F.count_if(blocked == 0), links).first()
-        if not ready:
+        step = Observation()
+        waiting = materialize(waiting.observe(step, F.count_if(blocked == 0).alias("unlocked")))
+        if not step.get["unlocked"]:
             rest = waiting.select(key, F.lit(None).cast("int").alias("level"), blocked)
-            break
-        if level > BROAD_LEVELS and size <= SMALL_REST_LINKS:
-            rest = _finish_levels(waiting, key, level)
-            break
+            return stack([*levelled, rest])
         unlocked = waiting.where(blocked == 0)
         levelled.append(unlocked.select(key, F.lit(level).alias("level"), blocked))
-        waiting = materialize(_strike_off(waiting.where(blocked > 0), unlocked, key))
-    return stack([*levelled, rest])
-
-
-def _finish_levels(waiting: DataFrame, key: str, first_level: int) -> DataFrame:
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        needs, gives = table["open"].to_pylist(), table["gives"].to_pylist()
-        levels, blocked = [None] * len(table), [len(each) for each in needs]
-        waiting_for = defaultdict(list)
-        for node, each in enumerate(needs):
-            for need in each:
-                waiting_for[need].append(node)
-        queue = deque((node, first_level) for node, each in enumerate(needs) if not each)
-        while queue:
-            node, level = queue.popleft()
-            levels[node] = level
-            for other in chain.from_iterable(waiting_for.pop(given, ()) for given in gives[node]):
-                blocked[other] -= 1
-                if not blocked[other]:
-                    queue.append((other, level + 1))
-        columns = [table[key], pa.array(levels, pa.int32()), pa.array(blocked, pa.int32())]
-        yield from pa.table(columns, names=[key, "level", "blocked"]).to_batches()
-
-    schema = f"{key} {dict(waiting.dtypes)[key]}, level int, blocked int"
-    return waiting.repartition(1).mapInArrow(finish, schema)
+        waiting = _strike_off(waiting.where(blocked > 0), unlocked, key)
 
 
 def _strike_off(waiting: DataFrame, unlocked: DataFrame, key: str) -> DataFrame:

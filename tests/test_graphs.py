@@ -2,7 +2,7 @@ import json
 import random
 
 from syllabase import crosscheck
-from syllabase.operators.graph import BROAD_LEVELS, connected_groups
+from syllabase.operators.graph import connected_groups
 from syllabase.plans.analysis.modules import LEVELS_PER_PASS, plan_module_credits
 from syllabase.plans.analysis.prerequisites import prerequisite_levels
 from tests.support import at, bag, land, page, plan, response, run_sql
@@ -44,12 +44,12 @@ def test_levels_match_repeated_scans(spark, sample, rough, empty):
 
 
 def test_levels_follow_long_chains_shortcuts_and_circles(spark, tmp_path):
-    length = 30 * BROAD_LEVELS
+    length = 70
     ladder = {n: (list(range(max(n - 2, 0), n)), [n]) for n in range(length)}
     others = {
         1000: ([40], [60, 61]),
         1001: ([1002], [1001]),
-        1002: ([1001, 200], [1002]),
+        1002: ([1001, 50], [1002]),
         1003: ([1003, 9999, None], [1003]),
     }
     answers = [
