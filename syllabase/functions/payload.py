@@ -8,6 +8,7 @@ a whole array to one odd element. Going through a variant keeps them at twice th
 document is read with `from_json` first, and again as a variant only if that left any doubt.
 """
 
+import uuid
 from collections.abc import Callable
 from functools import cache, reduce
 from operator import or_
@@ -32,7 +33,11 @@ _STRICT = {
 # What `from_json` makes of an object, array, boolean or non-integer number in a text field.
 _MAYBE_NOT_TEXT = r'\A(?:[\[{]|(?:true|false|-0|"-?Infinity"|-?[0-9]++[.eE][-+eE0-9]+)\z)'
 _INTEGER_BEYOND_64_BITS = r"^DECIMAL\((19|[23][0-9]),0\)$"
-_END = "end of document"
+# Marks the end of a wrapped text. It is drawn anew in each process, so no text can hold it.
+_END = f"end{uuid.uuid4().hex}"
+
+# Spark's JSON parser refuses 1,000 levels of nesting, of which a wrapper takes one.
+MAX_DEPTH = 999
 
 
 def object_of(**members: T.DataType) -> T.StructType:
@@ -68,7 +73,8 @@ def parse(column: str, schema: T.DataType) -> Column:
     every filter and join condition that mentions them.
     """
     attempts = [_parse_as_variant(F.col(column), schema)]
-    if "map<" not in schema.simpleString():
+    described = schema.simpleString()
+    if described.startswith(("struct<", "array<struct<")) and "map<" not in described:
         attempts.insert(0, _parse_directly(F.col(column), schema))
     return F.inline(F.array(F.coalesce(*attempts)))
 
@@ -97,18 +103,35 @@ def json_type(value: Column) -> Column:
     )
 
 
+def is_too_deep(text: Column) -> Column:
+    """Whether the brackets outside a JSON text's strings nest deeper than `MAX_DEPTH`."""
+
+    def step(state: Column, bracket: Column) -> Column:
+        depth = state[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, state[1]))
+
+    unescaped = F.regexp_replace(text, r"\\.", "")
+    brackets = F.split(F.regexp_replace(unescaped, r'"[^"]*+"?|[^"\[\]{}]++', ""), "")
+    return F.aggregate(brackets, F.lit([0, 0]), step)[1] > MAX_DEPTH
+
+
 def _parse_directly(text: Column, schema: T.DataType) -> Column:
     """The outcome for a regular document, or null if it takes a closer look."""
 
     def outcome(read: Column) -> Column:
-        first, second = F.get(read["pair"], 0), F.get(read["pair"], 1)
-        is_whole = read["misfit"].isNull() & (F.array_size(read["pair"]) == 2) & second.isNull()
+        first, second = F.get(read[_END], 0), F.get(read[_END], 1)
+        is_whole = read["misfit"].isNull() & (F.get(second, 0) if is_list else second)[_END]
         is_plain = ~_is_doubtful(first, schema).eqNullSafe(True)
         return F.when(is_whole & is_plain, _outcome(F.lit(True), _typed(first, schema, _from_text)))
 
-    pair = _shape(schema, lambda kind: "string" if kind in (BIGINT, INT) else kind.simpleString())
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
-    return _once(F.from_json(wrapped, f"pair array<{pair}>, misfit string", _STRICT), outcome)
+    is_list = isinstance(schema, T.ArrayType)
+    marked = T.StructType([*(schema.elementType if is_list else schema), T.StructField(_END, BOOLEAN)])
+    item = _shape(marked, lambda kind: "string" if kind in (BIGINT, INT) else kind.simpleString())
+    end = f'{{"{_END}":true}}'
+    if is_list:
+        item, end = f"array<{item}>", f"[{end}]"
+    wrapped = F.concat(F.lit(f'{{"{_END}":['), text, F.lit(f",{end}]}}"))
+    return _once(F.from_json(wrapped, f"{_END} array<{item}>, misfit string", _STRICT), outcome)
 
 
 def _parse_as_variant(text: Column, schema: T.DataType) -> Column:
