@@ -70,7 +70,8 @@ def merge_records(
     versions, new_sightings = _moved_versions(history, ledger, seen, rules)
 
     identity = [rules.key, "digest"]
-    contents = stack([history, batch]).select(*identity, *rules.tracked)
+    contents = stack([_needed(history, seen, versions, identity), batch])
+    contents = contents.select(*identity, *rules.tracked)
     if not history.isEmpty():
         contents = found_in(contents, versions, *identity)
     changed = lookup(versions, contents.dropDuplicates(identity), identity, "inner")
@@ -97,9 +98,11 @@ def merge_groups(
         )
 
     identity = [rules.key, "digest"]
-    sources = least(from_both(history, seen, "digest"), identity, ["_source"])
+    stored = _needed(history, seen, versions, identity)
+    delivered_keys = found_in(stored.select(rules.sighting), seen, rules.key)
+    sources = least(from_both(delivered_keys, seen, "digest"), identity, ["_source"])
     wanted = materialize(lookup(versions, sources, identity, "inner"))
-    rows = from_both(history, batch, *rules.tracked)
+    rows = from_both(stored, batch, *rules.tracked)
     changed = lookup(rows, wanted, [rules.key, "_source"], "inner")
     return Merged(changed.select(history.columns), new_sightings)
 
@@ -110,6 +113,17 @@ def with_intervals(versions: DataFrame, key: str, start: str, end: str) -> DataF
     return ended.withColumn("is_current", F.isnull(end))
 
 
+def _needed(
+    history: DataFrame, seen: DataFrame, versions: DataFrame, identity: list[str]
+) -> DataFrame:
+    """The current rows, or all if a late delivery has moved a version that only expired rows hold."""
+    current = history.where("is_current")
+    if history.isEmpty():
+        return current
+    at_hand = current.select(identity).union(seen.select(identity))
+    return current if missing_from(versions, at_hand, *identity).isEmpty() else history
+
+
 def _moved_versions(
     history: DataFrame, ledger: DataFrame, seen: DataFrame, rules: Versioning
 ) -> tuple[DataFrame, DataFrame]:
@@ -121,7 +135,8 @@ def _moved_versions(
     recent = ledger.where(F.col(time) >= seen.agg(F.min(time)).scalar())
     known = found_in(stack([history.select(rules.sighting), recent]), seen, rules.key)
     versions = materialize(_versions(stack([known, seen]), rules))
-    unstored = missing_from(versions, history, *versions.columns)
+    stored = found_in(history.select(versions.columns), seen, rules.key)
+    unstored = missing_from(versions, stored, *versions.columns)
     firsts = unstored.groupBy(rules.key).agg(F.min("version").alias("_first"))
     moved = lookup(versions, firsts, rules.key, "inner").where("version >= _first").drop("_first")
     return materialize(moved), missing_from(seen.distinct(), recent, *rules.sighting)

@@ -61,10 +61,9 @@ def pair_up(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
     stripes = F.least(F.ceil(F.count("*") / STRIPE_ROWS), F.lit(width))
     across = left.groupBy(*on).agg(stripes.alias("_across"))
     down = right.groupBy(*on).agg(stripes.alias("_down"))
-    grids = across.join(down, list(on)).where(F.col("_across") * F.col("_down") > 1)
+    grids = materialize(across.join(down, list(on)).where(F.col("_across") * F.col("_down") > 1))
     if grids.isEmpty():
         return left.join(right, list(on))
-    grids = materialize(grids)
     tile = [*on, "_across", "_down"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from syllabase.scratch import short_lived
 from syllabase.sources.warehouse import Warehouse
 
 
@@ -12,10 +13,16 @@ def catch_up(
 ) -> None:
     """Hand each new batch and its number to `fold`, resuming where the stream `name` left off.
 
-    After a stop Spark delivers the last batch again, so `fold` must be harmless to repeat.
+    After a stop Spark delivers the last batch again, so `fold` must be harmless to repeat. The
+    intermediate tables of a batch are removed once it is folded in.
     """
+
+    def fold_and_release(batch: DataFrame, number: int) -> None:
+        with short_lived():
+            fold(batch, number)
+
     query = (
-        stream.writeStream.foreachBatch(fold)
+        stream.writeStream.foreachBatch(fold_and_release)
         .outputMode("update")
         .option("checkpointLocation", f"{store.folder}/_streams/{name}")
         .trigger(availableNow=True)

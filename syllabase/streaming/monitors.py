@@ -31,17 +31,31 @@ def stream_approval_board(
 ) -> DataFrame:
     """Keep counts of disciplines by unit and latest status as log entries arrive.
 
-    A discipline counts for every unit that lists it, or under a null unit if none does.
+    A discipline counts for every unit that lists it, or under a null unit if none does. Each start
+    counts the stored states once, under the owners of that time. A batch then moves only its own
+    disciplines from their old cells to their new ones, so a repeated batch moves nothing.
     """
     landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
     owners = materialize(landed.current_owner_pairs(landing)).withColumnRenamed("wp_id", "id")
 
+    def cells(states: DataFrame, sign: int) -> DataFrame:
+        annotated = F.when(F.col("is_annotated"), sign).otherwise(0).alias("annotated")
+        placed = lookup(states, owners, "id")
+        return placed.select("unit_id", "status", F.lit(sign).alias("disciplines"), annotated)
+
+    def publish(*parts: DataFrame) -> None:
+        sums = [F.sum(name).alias(name) for name in ("disciplines", "annotated")]
+        board = stack(parts).groupBy("unit_id", "status").agg(*sums)
+        store.replace(LIVE_APPROVAL_BOARD, board.where("disciplines > 0"))
+
     def fold(batch: DataFrame, _: int) -> None:
-        states = store.upsert_newest(LIVE_DISCIPLINE_STATES, batch, LOG_ORDER)
-        cells = lookup(states, owners, "id").groupBy("unit_id", "status")
-        counts = F.count("*").alias("disciplines"), F.count_if("is_annotated").alias("annotated")
-        store.replace(LIVE_APPROVAL_BOARD, cells.agg(*counts))
+        before = store.read(LIVE_DISCIPLINE_STATES)
+        newer = newer_than_stored(before, batch, ["id"], LOG_ORDER)
+        entered = store.append(LIVE_DISCIPLINE_STATES, newer)
+        left = found_in(before, entered, "id")
+        publish(store.read(LIVE_APPROVAL_BOARD), cells(entered, 1), cells(left, -1))
 
+    publish(cells(store.read(LIVE_DISCIPLINE_STATES), 1))
     entries = landing.stream(DISCIPLINE_LOG, files_per_batch).where(F.isnotnull("id"))
     catch_up(store, "approval_board", entries.withColumn("is_annotated", is_annotated()), fold)
     return store.read(LIVE_APPROVAL_BOARD)
