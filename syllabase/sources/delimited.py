@@ -2,15 +2,19 @@
 
 Files are UTF-8 with a header line and RFC 4180 quoting. Null is an empty field and empty text is
 `""`. Like a stored table, each export is a new numbered folder that supersedes the earlier ones,
-so a tool that is still reading the last one is not disturbed.
+so a tool that is still reading the last one is not disturbed. The file `<table>/CURRENT` always
+holds the name of the newest complete one.
 """
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from syllabase.folders import Folder
 from syllabase.sources.warehouse import FULL, Parts, Table, part_writer
 
+POINTER = "CURRENT"
+
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -25,6 +29,8 @@ def write_export(folder: str, table: Table, rows: DataFrame) -> str:
     """Export a table's rows in place of its earlier export; return the folder with the files."""
     path = Parts(rows.sparkSession, f"{folder}/{table.name}").next_path(FULL)
     part_writer(table.bind(rows)).options(**_DIALECT).csv(path)
+    parent, _, name = path.rpartition("/")
+    Folder(rows.sparkSession, parent).put(POINTER, name)
     return path
 
 
