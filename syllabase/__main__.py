@@ -37,6 +37,9 @@ OPTIONS = {
     "export": {"help": "the folder to export to"},
     "files_per_batch": {"type": int, "help": "the most landed files to fold in at a time"},
     "cut_off": {"type": datetime.fromisoformat, "help": "use only what was known before this"},
+    "replays": {"type": int, "help": "the number of earlier dates to learn from"},
+    "folder": {"help": "the folder of unit lists, as the source sends them"},
+    "changed": {"nargs": "+", "help": "the names of the tables that have changed"},
     "model_folder": {"help": "a new folder to save the model in"},
 }
 

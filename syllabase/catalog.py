@@ -40,6 +40,7 @@ def _versioned(
         Table(
             name,
             _ddl(version),
+            key=() if "group_rows" in revision else (key, "version"),
             partitioned_by=("is_current",),
             updated_by=key,
             updated_from="version",
@@ -60,6 +61,13 @@ def quarantine_of(feed: feeds.ResponseFeed) -> Table:
     return Table(f"rejected_{feed.name}", f"{feed.columns}, reason string", ("response_id",))
 
 
+def held_from(feed: feeds.ResponseFeed) -> Table:
+    """The table of a feed's records that came before their listing, and when each was released."""
+    origin = "request_key string, fetched_at timestamp_ntz, response_id bigint, position int"
+    columns = f"{_ddl(_types(feed.record))}, {origin}, released_on date"
+    return Table(f"held_{feed.name}", columns, ("response_id",), updated_by="response_id")
+
+
 # Staging
 
 STG_WORK_PROGRAMS = _versioned_feed("stg_work_programs", feeds.PLAN_PAGES)
@@ -105,17 +113,21 @@ STG_PLAN_DESCRIPTION = Table(
     "stg_plan_description", f"{_FILE_ORIGIN}, {_ddl(_types(feeds.PLAN_DESCRIPTION))}", ("id",)
 )
 STG_PLAN_BLOCKS = Table(
-    "stg_plan_blocks", f"{STG_PLAN_DESCRIPTION.columns}, disciplines_blocks string, block_count int"
+    "stg_plan_blocks",
+    f"{STG_PLAN_DESCRIPTION.columns}, disciplines_blocks string, block_count int, digest binary",
 )
 REJECTED_PLAN_FILES = Table(
     "rejected_plan_files", "external_id bigint, file_name string, reason string", ("external_id",)
 )
 
+# `answer` names a plan, year and load. An answer without disciplines is one row without `position`.
 STG_DISCIPLINES_BY_YEAR = Table(
     "stg_disciplines_by_year",
     """load_date date, id bigint, position int, ap_isu_id bigint, title string, wp_id bigint,
-    discipline_code string, work_programs string, academic_year string""",
-    ("academic_year", "load_date", "id", "position"),
+    discipline_code string, work_programs string, academic_year string, answer string,
+    fetched_at timestamp_ntz, response_id bigint""",
+    ("answer", "position"),
+    updated_by="answer",
 )
 STG_DISCIPLINE_DETAIL = Table(
     "stg_discipline_detail",
@@ -166,8 +178,13 @@ DDS_EDITORS = Table(
     """id bigint, username string, first_name string, last_name string, email string,
     isu_number string""",
     ("id",),
+    updated_by="id",
+)
+# The newest load of unit rows that the editors reflect.
+DDS_EDITORS_MARK = Table("dds_editors_mark", "load_date date")
+DDS_UNITS = Table(
+    "dds_units", "id bigint, unit_title string, faculty_id bigint", ("id",), updated_by="id"
 )
-DDS_UNITS = Table("dds_units", "id bigint, unit_title string, faculty_id bigint", ("id",))
 DDS_PLANS = Table(
     "dds_plans",
     """app_isu_id bigint, on_check string, laboriousness int, year int, qualification string,
@@ -185,6 +202,7 @@ DDS_MARKUP = Table(
     """id bigint, title string, discipline_code bigint, prerequisites string, outcomes string,
     prerequisites_cnt int, outcomes_cnt int""",
     ("id",),
+    updated_by="id",
 )
 DDS_ONLINE_COURSES = Table(
     "dds_online_courses",
@@ -229,10 +247,21 @@ CDM_DISCIPLINE_EDITORS = Table(
     "wp_id bigint, editor_id bigint, editor_name string",
     ("wp_id", "editor_id"),
 )
-CDM_PLANS_INCREMENTAL = Table("cdm_plans_incremental", f"{CDM_PLANS.columns}, load_date date")
+CDM_PLANS_INCREMENTAL = Table(
+    "cdm_plans_incremental",
+    f"{CDM_PLANS.columns}, load_date date, plan_id bigint, position int",
+    ("load_date", "plan_id", "position"),
+)
 
 MARTS = (CDM_PLANS, CDM_DISCIPLINES, CDM_DISCIPLINE_EDITORS)
 
+# Per load, by how much the number of each mart row has changed.
+CDM_CHANGES = Table(
+    "cdm_changes",
+    f"""load_date date, table_name string, delta bigint, {CDM_PLANS.columns},
+    {CDM_DISCIPLINES.columns}, editor_id bigint, editor_name string""",
+)
+
 # Kept up to date by streams
 
 LIVE_DISCIPLINE_STATES = Table(

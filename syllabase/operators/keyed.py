@@ -33,6 +33,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def net_changes(before: DataFrame, after: DataFrame, times: Column | int = 1) -> DataFrame:
+    """The rows of `after`'s columns whose number differs, with the difference as `delta`.
+
+    Each row of `before` counts `times` times.
+    """
+    gone = before.select(*after.columns, (-F.lit(times)).alias("delta"))
+    signed = gone.union(after.withColumn("delta", F.lit(1)))
+    return signed.groupBy(after.columns).agg(F.sum("delta").alias("delta")).where("delta != 0")
+
+
 def _others(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*[name for name in rows.columns if name not in keys])
 

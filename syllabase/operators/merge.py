@@ -82,10 +82,10 @@ def unseen(rows: DataFrame, others: DataFrame, compared: Sequence[str]) -> DataF
 
 
 def continue_numbering(
-    stored: DataFrame, new_rows: DataFrame, serial: str, order: Sequence[str]
+    stored: DataFrame, new_rows: DataFrame, serial: str, order: Sequence[str], start: int = 1
 ) -> DataFrame:
-    """Add the column `serial`, counting on without gaps from the stored table's greatest."""
-    greatest = stored.agg(F.coalesce(F.max(serial), F.lit(0))).scalar()
+    """Add the column `serial`, counting on without gaps from the stored greatest or `start`."""
+    greatest = stored.agg(F.greatest(F.max(serial), F.lit(start - 1))).scalar()
     numbered = Sequences.of(new_rows, [], order).numbered(serial).rows()
     return numbered.withColumn(serial, F.col(serial) + greatest)
 

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabase import catalog
-from syllabase.operators.joins import lookup
 from syllabase.plans import landed
 from syllabase.plans.detail import dimensions, entities
-from syllabase.plans.marts.tables import landed_editor_mart, landed_plan_mart
-from syllabase.scratch import materialize
+from syllabase.plans.marts.tables import discipline_mart, editor_mart
+from syllabase.scratch import materialize, materialize_all
 from syllabase.session import side_by_side
 from syllabase.sources.feeds import DISCIPLINE_LOG, FIELDS_OF_STUDY
 from syllabase.sources.landing import Landing
@@ -90,7 +89,7 @@ class LandedInputs:
         side_by_side(landing.spark, parse_plans, parse_unit_rows)
 
     def plans(self) -> DataFrame:
-        return landed_plan_mart(self._landing, self._plans)
+        return entities.plan_rows(landed.current_plan_details(self._landing, self._plans))
 
     def plan_links(self) -> DataFrame:
         return entities.plan_links(self._plans)
@@ -99,14 +98,18 @@ class LandedInputs:
         return landed.discipline_entries(self._plans)
 
     def discipline_units(self) -> DataFrame:
-        by_code = self._unit_rows.groupBy("discipline_code").agg(F.min("fak_id").alias("unit_id"))
-        codes = self.entries().select("wp_id", "discipline_code").dropna(subset="wp_id").distinct()
-        by_discipline = lookup(codes, by_code, "discipline_code").groupBy("wp_id")
-        owners = by_discipline.agg(F.min("unit_id").alias("unit_id"))
-        return lookup(owners, dimensions.unit_titles(self._unit_rows), "unit_id")
+        # Titles and states do not decide the owner, so they are neither parsed nor paired.
+        unread = F.lit(None).cast("string")
+        variants, listings = materialize_all(
+            self.entries().select("wp_id", "discipline_code").dropna(subset="wp_id").distinct(),
+            entities.owner_listings(self._unit_rows.withColumn("wp_title", unread)).distinct(),
+        )
+        disciplines = entities.with_owners(variants, listings).withColumn("state_name", unread)
+        mart = discipline_mart(disciplines, dimensions.unit_titles(self._unit_rows))
+        return mart.select("wp_id", "unit_id", "unit_title")
 
     def discipline_editors(self) -> DataFrame:
-        return landed_editor_mart(self._unit_rows)
+        return editor_mart(self.editor_links(), dimensions.editors_of(self._unit_rows))
 
     def editor_links(self) -> DataFrame:
         return landed.editor_links(self._unit_rows)

@@ -1,4 +1,7 @@
-"""The five dimensions. They are upserted, so members that stop arriving stay."""
+"""The five dimensions. They are upserted, so members that stop arriving stay.
+
+Each job reads the landing folder if it is given one, and the stored staging tables otherwise.
+"""
 
 from datetime import date
 
@@ -11,9 +14,10 @@ from syllabase.functions.text import as_integer
 from syllabase.functions.time import load_date
 from syllabase.operators.joins import lookup
 from syllabase.operators.keyed import least
-from syllabase.operators.merge import upsert, upsert_members
+from syllabase.operators.merge import unseen, upsert_members
 from syllabase.operators.sequences import over_calendar
 from syllabase.plans import landed
+from syllabase.plans.detail.staged import Staging, StoredStaging, open_staging
 from syllabase.scratch import materialize
 from syllabase.sources.feeds import EDITOR_FIELDS, UNIT_LISTINGS
 from syllabase.sources.landing import Landing
@@ -41,17 +45,19 @@ def unit_titles(unit_rows: DataFrame) -> DataFrame:
     return by_unit.agg(F.min("fak_title").alias("unit_title"))
 
 
-def load_directions(store: Warehouse, descriptions: DataFrame) -> DataFrame:
+def load_directions(staged: Staging) -> DataFrame:
     """Of several rows with one code, the least by numeric id and then by name wins."""
     direction_id = as_integer(F.col("direction_id")).alias("direction_id")
+    descriptions = staged.descriptions(*DIRECTION_FIELDS)
     members = descriptions.select(direction_id, "direction_code", "direction_name")
-    return _upsert_members(store, catalog.DDS_DIRECTIONS, members)
+    return _upsert_members(staged.store, catalog.DDS_DIRECTIONS, members)
 
 
-def load_levels(store: Warehouse, descriptions: DataFrame) -> DataFrame:
+def load_levels(staged: Staging) -> DataFrame:
     """A level that stands for several training periods keeps the least, compared as text."""
     name = level_name(F.col("training_period")).alias("level_name")
-    return _upsert_members(store, catalog.DDS_LEVELS, descriptions.select("training_period", name))
+    members = staged.descriptions("training_period").select("training_period", name)
+    return _upsert_members(staged.store, catalog.DDS_LEVELS, members)
 
 
 def load_states(store: Warehouse, entries: DataFrame) -> DataFrame:
@@ -59,60 +65,68 @@ def load_states(store: Warehouse, entries: DataFrame) -> DataFrame:
     return _upsert_members(store, catalog.DDS_STATES, states_of(entries))
 
 
-def load_editors(store: Warehouse, unit_rows: DataFrame) -> DataFrame:
-    """Upsert the editors named in the unit rows, replacing all their fields, nulls too."""
-    return upsert_into(store, catalog.DDS_EDITORS, editors_of(unit_rows))
+def load_editors(staged: Staging) -> DataFrame:
+    """Upsert the editors named in the current unit rows, replacing all their fields, nulls too."""
+    _advance_editors_mark(staged.store, staged.unit_loads())
+    return upsert_into(staged.store, catalog.DDS_EDITORS, editors_of(staged.unit_rows("editors")))
 
 
-def load_units(store: Warehouse, unit_rows: DataFrame, descriptions: DataFrame) -> DataFrame:
+def load_units(staged: Staging) -> DataFrame:
     """A unit takes its least title, and the least numeric faculty id described with that title."""
+    descriptions = staged.descriptions("faculty_id", "faculty_name")
     by_title = descriptions.groupBy(F.col("faculty_name").alias("unit_title"))
     faculties = by_title.agg(F.min(as_integer(F.col("faculty_id"))).alias("faculty_id"))
-    units = lookup(unit_titles(unit_rows), faculties, "unit_title")
-    return upsert_into(store, catalog.DDS_UNITS, units.withColumnRenamed("unit_id", "id"))
+    units = lookup(unit_titles(staged.unit_listings()), faculties, "unit_title")
+    return upsert_into(staged.store, catalog.DDS_UNITS, units.withColumnRenamed("unit_id", "id"))
 
 
 def upsert_into(store: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
-    """Upsert a batch with one row per key into a stored table and return the table."""
-    return store.replace(table, upsert(store.read(table), batch, table.key))
+    """Upsert a batch with one row per key, writing only what differs, and return the table."""
+    store.append(table, unseen(table.bind(batch), store.read(table), table.schema.names))
+    return store.read(table)
 
 
-def dds_directions(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def dds_directions(
+    spark: SparkSession, source: str | None, warehouse: str | None = None
+) -> DataFrame:
     """Upsert the fields of study by their code, each under a stable surrogate id."""
-    descriptions = landed.current_descriptions(Landing(spark, source), *DIRECTION_FIELDS)
-    return load_directions(Warehouse.at(spark, warehouse), descriptions)
+    return load_directions(open_staging(spark, source, warehouse))
 
 
-def dds_levels(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def dds_levels(spark: SparkSession, source: str | None, warehouse: str | None = None) -> DataFrame:
     """Upsert the degree levels that the plans' years of study stand for, with stable ids."""
-    descriptions = landed.current_descriptions(Landing(spark, source), "training_period")
-    return load_levels(Warehouse.at(spark, warehouse), descriptions)
+    return load_levels(open_staging(spark, source, warehouse))
 
 
-def dds_states(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def dds_states(spark: SparkSession, source: str | None, warehouse: str | None = None) -> DataFrame:
     """Upsert the discipline statuses of the current plans by their label, with stable ids."""
-    entries = landed.current_entries(Landing(spark, source), "status")
-    return load_states(Warehouse.at(spark, warehouse), entries)
+    staged = open_staging(spark, source, warehouse)
+    plans = staged.plans(*landed.entry_fields("id", "status"))
+    return load_states(staged.store, landed.discipline_entries(plans))
 
 
-def dds_units(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def dds_units(spark: SparkSession, source: str | None, warehouse: str | None = None) -> DataFrame:
     """Upsert the units that list disciplines, finding each one's faculty id by its title."""
-    landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
-    faculties = landed.current_descriptions(landing, "faculty_id", "faculty_name")
-    return load_units(store, landed.current_unit_listings(landing), faculties)
+    return load_units(open_staging(spark, source, warehouse))
 
 
 def dds_editors(
-    spark: SparkSession, source: str, warehouse: str | None = None, day: date | None = None
+    spark: SparkSession, source: str | None, warehouse: str | None = None, day: date | None = None
 ) -> DataFrame:
     """Bring the editors up to the end of `day`, as if they had been upserted after every load.
 
-    An editor ends with the values from the last load after which some current unit row named
-    them. One pass finds that: a delivery stays current until its unit's next load, so the later
-    it was replaced, the later it last counted.
+    They never go back in time: repeating an old day brings them up to the newest load that they
+    have seen. An editor ends with the values from the last load after which some current unit row
+    named them. One pass finds that: a delivery stays current until its unit's next load, so the
+    later it was replaced, the later it last counted.
     """
+    store = Warehouse.at(spark, warehouse)
+    if not source:
+        return load_editors(StoredStaging(store))
     rows = Landing(spark, source).read(UNIT_LISTINGS)
-    rows = rows.where(load_date() <= day) if day else rows
+    loads = rows.select(load_date()).where(F.col("load_date") <= (day or date.max))
+    mark = _advance_editors_mark(store, loads)
+    rows = rows.where(load_date() <= F.lit(mark.first().load_date)) if day else rows
     closing = rows.groupBy("fak_id", load_date()).agg(F.max("fetched_at").alias("fetched_at"))
     replaced_on = F.lead("load_date").over(over_calendar("load_date", "fak_id"))
     staleness = F.zeroifnull(F.datediff(F.lit(date.max), replaced_on)).alias("staleness")
@@ -121,9 +135,13 @@ def dds_editors(
     # Loads repeat most disciplines unchanged, so each distinct text is parsed only once.
     by_text = rows.join(closing, ["fak_id", "fetched_at"]).groupBy("wp_list")
     listed = with_discipline(by_text.agg(F.min("staleness").alias("staleness")), "editors")
-    store = Warehouse.at(spark, warehouse)
     return upsert_into(store, catalog.DDS_EDITORS, editors_of(listed, "staleness"))
 
 
+def _advance_editors_mark(store: Warehouse, loads: DataFrame) -> DataFrame:
+    seen = store.read(catalog.DDS_EDITORS_MARK).union(loads)
+    return store.replace(catalog.DDS_EDITORS_MARK, seen.agg(F.max("load_date").alias("load_date")))
+
+
 def _upsert_members(store: Warehouse, table: Table, members: DataFrame) -> DataFrame:
     return store.replace(table, upsert_members(store.read(table), members, *table.key))

@@ -1,4 +1,7 @@
-"""Plans, disciplines, the bridges between them and their editors, markup and online courses."""
+"""Plans, disciplines, the bridges between them and their editors, markup and online courses.
+
+Each job reads the landing folder if it is given one, and the stored staging tables otherwise.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +13,10 @@ from syllabase.operators.joins import lookup, missing_from, pair_up
 from syllabase.operators.keyed import stack
 from syllabase.plans import landed
 from syllabase.plans.detail.dimensions import load_states, upsert_into
-from syllabase.plans.staging.histories import load_plan_details
-from syllabase.scratch import materialize_all
-from syllabase.sources.feeds import DISCIPLINE_LOG, DISCIPLINES, FIELDS_OF_STUDY, PLAN_RESPONSES
-from syllabase.sources.landing import Landing
-from syllabase.sources.warehouse import Warehouse
+from syllabase.plans.detail.staged import Staging, open_staging
+from syllabase.scratch import materialize
+from syllabase.session import side_by_side
+from syllabase.sources.feeds import DISCIPLINES, FIELDS_OF_STUDY
 
 ENTRY_FIELDS = ("discipline_code", "description", "status")
 
@@ -66,100 +68,101 @@ def counted_markup(markup: DataFrame) -> DataFrame:
     return markup.withColumns({**counts, **{name: as_text(name) for name in lists}})
 
 
-def load_plans(store: Warehouse, details: DataFrame) -> DataFrame:
+def load_plans(staged: Staging) -> DataFrame:
     """Replace the plan rows; `update_ts` is when the plan's current version began."""
-    rows = plan_rows(details, "valid_from").withColumnRenamed("valid_from", "update_ts")
-    return store.replace(catalog.DDS_PLANS, rows)
+    rows = plan_rows(staged.plan_details(), "valid_from")
+    return staged.store.replace(catalog.DDS_PLANS, rows.withColumnRenamed("valid_from", "update_ts"))
 
 
-def load_disciplines(
-    store: Warehouse, entries: DataFrame, unit_rows: DataFrame, log: DataFrame
-) -> DataFrame:
-    """Bring the state dimension up to date, then replace the disciplines that point into it."""
-    variants, listings = materialize_all(discipline_variants(entries), owner_listings(unit_rows))
-    states = load_states(store, variants).toDF("wp_status", "status", "state_name")
-    changed = log.groupBy(F.col("id").alias("wp_id")).agg(F.max("update_ts").alias("update_ts"))
+def load_disciplines(staged: Staging, with_states: bool = True) -> DataFrame:
+    """Replace the disciplines; `with_states`, first update the dimension that they point into."""
+    store, plans = staged.store, staged.plans(*landed.entry_fields("id", *ENTRY_FIELDS))
+
+    def variants_and_states() -> tuple[DataFrame, DataFrame]:
+        variants = materialize(discipline_variants(landed.discipline_entries(plans)))
+        states = load_states(store, variants) if with_states else store.read_built(catalog.DDS_STATES)
+        return variants, states.toDF("wp_status", "status", "state_name")
+
+    def listed_owners() -> DataFrame:
+        return materialize(owner_listings(staged.unit_rows("title", "discipline_code")))
+
+    (variants, states), listings = side_by_side(store.spark, variants_and_states, listed_owners)
+    by_discipline = staged.log().groupBy(F.col("id").alias("wp_id"))
+    changed = by_discipline.agg(F.max("update_ts").alias("update_ts"))
     rows = lookup(lookup(with_owners(variants, listings), states, "status"), changed, "wp_id")
     return store.replace(
         catalog.DDS_DISCIPLINES, rows.withColumnRenamed("description", "wp_description")
     )
 
 
-def load_discipline_editors(store: Warehouse, unit_rows: DataFrame) -> DataFrame:
+def load_discipline_editors(staged: Staging) -> DataFrame:
     """Replace the bridge with one row per editor of each unit row."""
-    return store.replace(catalog.DDS_DISCIPLINE_EDITORS, landed.editor_links(unit_rows))
+    links = landed.editor_links(staged.unit_rows("editors.id"))
+    return staged.store.replace(catalog.DDS_DISCIPLINE_EDITORS, links)
 
 
-def load_discipline_plans(store: Warehouse, plans: DataFrame) -> DataFrame:
+def load_discipline_plans(staged: Staging) -> DataFrame:
     """Replace the bridge with the `plan_links` of the current plans."""
-    return store.replace(catalog.DDS_DISCIPLINE_PLANS, plan_links(plans))
+    plans = staged.plans(FIELDS_OF_STUDY, *landed.entry_fields("id"))
+    return staged.store.replace(catalog.DDS_DISCIPLINE_PLANS, plan_links(plans))
 
 
-def load_markup(store: Warehouse, markup: DataFrame) -> DataFrame:
+def load_markup(staged: Staging) -> DataFrame:
     """Upsert the markup by discipline id; nulls overwrite."""
-    return upsert_into(store, catalog.DDS_MARKUP, counted_markup(markup))
+    return upsert_into(staged.store, catalog.DDS_MARKUP, counted_markup(staged.markup()))
 
 
-def load_courses(store: Warehouse, courses: DataFrame) -> DataFrame:
+def load_courses(staged: Staging) -> DataFrame:
     """Replace the course links. A topic's code is its first digits: 'x12345678' gives 123456."""
     numbers = F.transform(
         landed.TOPIC_CODES,
         lambda code: F.substring(first_digits(code), 1, COURSE_CODE_DIGITS).cast("int"),
     )
-    rows = courses.select(
+    rows = staged.courses().select(
         "id",
         "title",
         F.col("institution.title").alias("institution"),
         F.explode(F.array_distinct(numbers)).alias("discipline_code"),
     )
-    return store.replace(catalog.DDS_ONLINE_COURSES, rows)
+    return staged.store.replace(catalog.DDS_ONLINE_COURSES, rows)
 
 
-def dds_plans(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Stage the plan details and flatten their current versions by field of study."""
-    landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
-    history = load_plan_details(store, landing.read(PLAN_RESPONSES), landed.plan_records(landing))
-    return load_plans(store, history.where("is_current"))
+def dds_plans(spark: SparkSession, source: str | None, warehouse: str | None = None) -> DataFrame:
+    """Flatten the current versions of the plan details by field of study."""
+    return load_plans(open_staging(spark, source, warehouse))
 
 
-def dds_disciplines(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def dds_disciplines(
+    spark: SparkSession, source: str | None, warehouse: str | None = None
+) -> DataFrame:
     """Rebuild the disciplines with their title, owning unit, state and time of last change.
 
     Units are matched by discipline code, so a code that several units list gives several rows.
     """
-    landing = Landing(spark, source)
-    return load_disciplines(
-        Warehouse.at(spark, warehouse),
-        landed.current_entries(landing, *ENTRY_FIELDS),
-        landed.current_unit_rows(landing, "title", "discipline_code"),
-        landing.read(DISCIPLINE_LOG),
-    )
+    return load_disciplines(open_staging(spark, source, warehouse))
 
 
 def dds_discipline_editors(
-    spark: SparkSession, source: str, warehouse: str | None = None
+    spark: SparkSession, source: str | None, warehouse: str | None = None
 ) -> DataFrame:
     """Rebuild the bridge between disciplines and editors, repeats included."""
-    unit_rows = landed.current_unit_rows(Landing(spark, source), "editors.id")
-    return load_discipline_editors(Warehouse.at(spark, warehouse), unit_rows)
+    return load_discipline_editors(open_staging(spark, source, warehouse))
 
 
 def dds_discipline_plans(
-    spark: SparkSession, source: str, warehouse: str | None = None
+    spark: SparkSession, source: str | None, warehouse: str | None = None
 ) -> DataFrame:
     """Rebuild the bridge between disciplines and external plan ids, repeats included."""
-    landing = Landing(spark, source)
-    plans = landed.current_plans(landing, FIELDS_OF_STUDY, *landed.entry_fields("id"))
-    return load_discipline_plans(Warehouse.at(spark, warehouse), plans)
+    return load_discipline_plans(open_staging(spark, source, warehouse))
 
 
-def dds_markup(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def dds_markup(spark: SparkSession, source: str | None, warehouse: str | None = None) -> DataFrame:
     """Upsert each discipline's markup with its numbers of prerequisites and outcomes."""
-    markup = landed.current_markup(Landing(spark, source))
-    return load_markup(Warehouse.at(spark, warehouse), markup)
+    return load_markup(open_staging(spark, source, warehouse))
 
 
-def dds_online_courses(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def dds_online_courses(
+    spark: SparkSession, source: str | None, warehouse: str | None = None
+) -> DataFrame:
     """Rebuild the links from online courses to the numeric codes of the disciplines using them."""
-    courses = landed.current_courses(Landing(spark, source))
-    return load_courses(Warehouse.at(spark, warehouse), courses)
+    return load_courses(open_staging(spark, source, warehouse))

@@ -23,7 +23,6 @@ from syllabase.sources.feeds import DISCIPLINES, FIELDS_OF_STUDY, PLAN_PAGES
 from syllabase.sources.landing import Landing
 from syllabase.sources.plan_files import choose_exports, export_rows
 from syllabase.sources.responses import latest_records, records
-from syllabase.sources.spread import spread_selection
 from syllabase.sources.unit_lists import with_discipline
 
 FILE_ORDER = ("external_id", "position")
@@ -50,15 +49,15 @@ def discipline_entries(plans: DataFrame) -> DataFrame:
     return entries.select("plan_id", "entry.*").withColumnRenamed("id", "wp_id")
 
 
-def entry_codes(plans: DataFrame) -> DataFrame:
+def entry_codes(plans: DataFrame, *kept: str) -> DataFrame:
     """The discipline entries' codes as `request_key`, by which their markup is requested."""
-    return plans.select(F.explode(f"{DISCIPLINES}.discipline_code").alias("request_key"))
+    return plans.select(F.explode(f"{DISCIPLINES}.discipline_code").alias("request_key"), *kept)
 
 
-def external_ids(plans: DataFrame) -> DataFrame:
+def external_ids(plans: DataFrame, *kept: str) -> DataFrame:
     """`plan_id` and `external_id` of each field-of-study entry that has one."""
     each = F.explode(f"{FIELDS_OF_STUDY}.ap_isu_id").alias("external_id")
-    return plans.select(F.col("id").alias("plan_id"), each).dropna()
+    return plans.select(F.col("id").alias("plan_id"), each, *kept).dropna()
 
 
 def editor_links(unit_rows: DataFrame) -> DataFrame:
@@ -82,8 +81,8 @@ def last_records(listing: DataFrame) -> DataFrame:
 
 
 def listed_codes(landing: Landing) -> DataFrame:
-    """The code of every discipline entry that any plan has ever had."""
-    return entry_codes(plan_records(landing, *entry_fields("discipline_code")))
+    """The code of every discipline entry that any plan has ever had, and when it was fetched."""
+    return entry_codes(plan_records(landing, *entry_fields("discipline_code")), "fetched_at")
 
 
 def listed_external_ids(landing: Landing) -> DataFrame:
@@ -140,8 +139,7 @@ def current_unit_listings(landing: Landing) -> DataFrame:
 
 def current_unit_rows(landing: Landing, *paths: str) -> DataFrame:
     """The current listings with their discipline parsed: the named fields, or else all."""
-    listings = spread_selection(current_unit_listings(landing), landing.read(feeds.UNIT_LISTINGS))
-    return with_discipline(listings, *paths).drop("wp_list", "fetched_at")
+    return with_discipline(current_unit_listings(landing), *paths).drop("wp_list", "fetched_at")
 
 
 def current_owner_pairs(landing: Landing) -> DataFrame:
@@ -170,7 +168,8 @@ def active_plans(
 ) -> DataFrame:
     """The `id` of the plans with a `listed` external id whose described cohort still studies."""
     active = cohorts.where(is_active_cohort(last_finished)).select(F.col("id").alias("external_id"))
-    return found_in(listed, active, "external_id").select(F.col("plan_id").alias("id"))
+    plans = found_in(listed, active, "external_id").drop("external_id")
+    return plans.withColumnRenamed("plan_id", "id")
 
 
 def log_entries(landing: Landing, *columns: Column | str) -> DataFrame:

@@ -1,26 +1,39 @@
-"""The three marts: plans, disciplines, and disciplines with their editors."""
+"""The three marts: plans, disciplines, and disciplines with their editors.
+
+A mart is built from stored detail tables alone. A job that is given a landing folder first brings
+those tables up to date from it.
+"""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabase import catalog
 from syllabase.functions.text import full_name
 from syllabase.functions.time import load_date
-from syllabase.operators.joins import lookup, missing_from
-from syllabase.operators.keyed import any_null, latest, least
+from syllabase.operators.conformance import key_profile
+from syllabase.operators.joins import found_in, lookup, missing_from
+from syllabase.operators.keyed import any_null, latest, stack
 from syllabase.operators.merge import one_per_key
 from syllabase.plans import landed
-from syllabase.plans.detail import dimensions, entities
-from syllabase.scratch import materialize, materialize_all
-from syllabase.sources.feeds import PLAN_RESPONSES
+from syllabase.plans.detail import entities
+from syllabase.plans.detail.layer import build_detail
+from syllabase.plans.detail.staged import open_staging
+from syllabase.scratch import materialize
+from syllabase.sources.feeds import FIELDS_OF_STUDY, PLAN_RESPONSES
 from syllabase.sources.landing import Landing
 from syllabase.sources.responses import records
-from syllabase.sources.warehouse import Warehouse
+from syllabase.sources.warehouse import Table, Warehouse
 
 OWNER_ORDER = ("unit_id", "discipline_code", "wp_title")
 
+MART_INPUTS = {
+    catalog.CDM_PLANS: {catalog.DDS_PLANS},
+    catalog.CDM_DISCIPLINES: {catalog.DDS_DISCIPLINES, catalog.DDS_STATES, catalog.DDS_UNITS},
+    catalog.CDM_DISCIPLINE_EDITORS: {catalog.DDS_DISCIPLINE_EDITORS, catalog.DDS_EDITORS},
+}
+
 
 def discipline_mart(disciplines: DataFrame, unit_titles: DataFrame) -> DataFrame:
     """One detail row per discipline, that of its lowest unit, with unit title and status label."""
@@ -37,61 +50,51 @@ def editor_mart(links: DataFrame, editors: DataFrame) -> DataFrame:
     return named.select("wp_id", "editor_id", name.alias("editor_name"))
 
 
-def landed_plan_mart(landing: Landing, listing: DataFrame | None = None) -> DataFrame:
-    """The plan mart, from detail rows that are derived rather than stored."""
-    return entities.plan_rows(landed.current_plan_details(landing, listing))
-
-
-def landed_discipline_mart(landing: Landing) -> DataFrame:
-    """The discipline mart from just those detail rows that can reach it.
-
-    A discipline with an id keeps only its least owner, so its other pairs are never formed.
-    Annotations matter only in that they tell entries without an id apart.
-    """
-
-    def without_annotation(entry: Column) -> Column:
-        return entry.withField("description", F.when(entry["id"].isNull(), entry["description"]))
-
-    listing = landed.plan_records(landing, *landed.entry_fields("id", *entities.ENTRY_FIELDS))
-    plans = landed.last_records(landed.with_entries(listing, without_annotation))
-    variants, unit_rows = materialize_all(
-        entities.discipline_variants(landed.discipline_entries(plans)).drop("description"),
-        landed.current_unit_rows(landing, "title", "discipline_code"),
-    )
-    states = dimensions.states_of(variants).withColumnRenamed("cop_state", "status")
-    listings = entities.owner_listings(unit_rows)
-
-    first_listings = least(listings, ["discipline_code"], OWNER_ORDER)
-    identified = lookup(variants.where(F.isnotnull("wp_id")), first_listings, "discipline_code")
-    anonymous = entities.with_owners(variants.where(F.isnull("wp_id")), listings)
-    disciplines = lookup(identified.unionByName(anonymous), states, "status")
-    return discipline_mart(disciplines, dimensions.unit_titles(unit_rows))
-
-
-def landed_editor_mart(unit_rows: DataFrame) -> DataFrame:
-    """The editor mart, from the bridge and the dimension that the current unit rows give."""
-    return editor_mart(landed.editor_links(unit_rows), dimensions.editors_of(unit_rows))
+def replace_mart(store: Warehouse, mart: Table) -> DataFrame:
+    """Replace a mart from the stored detail layer. One that repeats its key is not published."""
+    read = store.read_built
+    match mart:
+        case catalog.CDM_DISCIPLINES:
+            units = read(catalog.DDS_UNITS).select(F.col("id").alias("unit_id"), "unit_title")
+            rows = discipline_mart(read(catalog.DDS_DISCIPLINES), units)
+        case catalog.CDM_DISCIPLINE_EDITORS:
+            rows = editor_mart(read(catalog.DDS_DISCIPLINE_EDITORS), read(catalog.DDS_EDITORS))
+        case _:
+            rows = read(catalog.DDS_PLANS)
+    if mart.key:
+        rows = materialize(rows)
+        if key_profile(rows, mart.key).first().repeated_keys:
+            raise ValueError(f"{mart.name} would repeat a value of its unique key {mart.key}")
+    return store.replace(mart, rows)
+
+
+def build_mart(
+    mart: Table, spark: SparkSession, source: str | None, warehouse: str | None
+) -> DataFrame:
+    """Replace a mart, after bringing its detail tables up to date if there is a `source`."""
+    staged = open_staging(spark, source, warehouse)
+    if source:
+        build_detail(staged, MART_INPUTS[mart])
+    return replace_mart(staged.store, mart)
 
 
-def cdm_plans(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def cdm_plans(spark: SparkSession, source: str | None, warehouse: str | None = None) -> DataFrame:
     """Replace the plan mart: review state and credits per plan and field of study."""
-    rows = landed_plan_mart(Landing(spark, source))
-    return Warehouse.at(spark, warehouse).replace(catalog.CDM_PLANS, rows)
+    return build_mart(catalog.CDM_PLANS, spark, source, warehouse)
 
 
-def cdm_disciplines(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def cdm_disciplines(
+    spark: SparkSession, source: str | None, warehouse: str | None = None
+) -> DataFrame:
     """Replace the discipline mart: each discipline once, with its unit and status label."""
-    rows = landed_discipline_mart(Landing(spark, source))
-    return Warehouse.at(spark, warehouse).replace(catalog.CDM_DISCIPLINES, rows)
+    return build_mart(catalog.CDM_DISCIPLINES, spark, source, warehouse)
 
 
 def cdm_discipline_editors(
-    spark: SparkSession, source: str, warehouse: str | None = None
+    spark: SparkSession, source: str | None, warehouse: str | None = None
 ) -> DataFrame:
     """Replace the mart of disciplines and their editors' full names."""
-    unit_rows = materialize(landed.current_unit_rows(Landing(spark, source), "editors"))
-    store = Warehouse.at(spark, warehouse)
-    return store.replace(catalog.CDM_DISCIPLINE_EDITORS, landed_editor_mart(unit_rows))
+    return build_mart(catalog.CDM_DISCIPLINE_EDITORS, spark, source, warehouse)
 
 
 def cdm_plans_incremental(
@@ -100,16 +103,18 @@ def cdm_plans_incremental(
     """Fill a plan mart that is never emptied: a plan and year come from the first load with them.
 
     Rows of one load do not block each other. A row without external id or year matches nothing,
-    so every load adds it again, though a repeated load does not.
+    so every load adds it again. A repeated load adds only its late rows: a row is known by its
+    load, its plan and its place among the plan's entries. Stored rows never change.
     """
     store, table = Warehouse.at(spark, warehouse), catalog.CDM_PLANS_INCREMENTAL
     delivered = records(Landing(spark, source).read(PLAN_RESPONSES, day), PLAN_RESPONSES)
     closing = latest(delivered.select("*", load_date()), ["id", "load_date"], landed.RESPONSE_ORDER)
-    offered, stored = materialize(entities.plan_rows(closing, "load_date")), store.read(table)
-
-    key = ["app_isu_id", "year"]
-    first_offers = offered.groupBy(key).agg(F.min("load_date").alias("load_date"))
-    keyed = lookup(offered, missing_from(first_offers, stored, *key), [*key, "load_date"], "inner")
-    keyless = missing_from(offered.where(any_null(key)), stored, "load_date")
-    store.append(table, keyed.unionByName(keyless))
-    return store.read(table)
+    numbered = F.transform(FIELDS_OF_STUDY, lambda entry, at: entry.withField("position", at + 1))
+    closing = closing.withColumns({FIELDS_OF_STUDY: numbered, "plan_id": F.col("id")})
+    offered = materialize(entities.plan_rows(closing, "load_date", "plan_id"))
+
+    key, stored = ["app_isu_id", "year"], store.read(table)
+    first_offers = stack([offered, stored]).groupBy(key).agg(F.min("load_date").alias("load_date"))
+    due = found_in(offered, first_offers, *key, "load_date").union(offered.where(any_null(key)))
+    store.append(table, missing_from(due, stored, *table.key))
+    return store.read(table).drop("plan_id", "position")

@@ -37,9 +37,14 @@ _FEATURES = [
 ]
 
 
-def train(log: DataFrame, cut_off: datetime, horizon: timedelta = HORIZON) -> PipelineModel:
-    """Fit the model on outcomes that were known before `cut_off`."""
-    dates = [cut_off - horizon - REPLAY_STEP * back for back in range(REPLAYS)]
+def train(
+    log: DataFrame, cut_off: datetime, horizon: timedelta = HORIZON, replays: int = REPLAYS
+) -> PipelineModel:
+    """Fit the model on outcomes that were known before `cut_off`.
+
+    The log is replayed at `replays` dates, 30 days apart, which bounds a discipline's examples.
+    """
+    dates = [cut_off - horizon - REPLAY_STEP * back for back in range(replays)]
     examples = _unapproved_at(log, dates, cut_off, horizon)
     cells = examples.groupBy(*_FEATURES, "label").agg(F.count("*").alias("weight"))
     # One blank example of each outcome keeps the fit defined when the log is empty or one-sided.
@@ -59,14 +64,18 @@ def score(model: PipelineModel, log: DataFrame, cut_off: datetime) -> DataFrame:
 
 
 def predict_discipline_approval(
-    spark: SparkSession, source: str, cut_off: datetime = CUT_OFF, model_folder: str | None = None
+    spark: SparkSession,
+    source: str,
+    cut_off: datetime = CUT_OFF,
+    model_folder: str | None = None,
+    replays: int = REPLAYS,
 ) -> DataFrame:
     """Train on the log before `cut_off`, save the model and score the unapproved disciplines.
 
     `model_folder` must not exist yet; `PipelineModel.load` reads it back for `score`.
     """
     log = Landing(spark, source).read(DISCIPLINE_LOG)
-    model = train(log, cut_off)
+    model = train(log, cut_off, replays=replays)
     model.save(model_folder or scratch.new_path(spark, "model"))
     return score(model, log, cut_off)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syllabase import catalog
 from syllabase.functions.payload import narrowed
 from syllabase.functions.text import joined_in_order
 from syllabase.operators.conformance import Limits, conflicting_keys, conform
@@ -28,6 +29,17 @@ EXPORT_LIMITS = Limits(
     {"direction_code": 10, "direction_name": 100, "training_period": 5},
     integers=("direction_id", "faculty_id"),
 )
+# The same widths by stored table.
+STORED_WIDTHS = {
+    catalog.DDS_STATES: {"cop_state": 2, "state_name": 20},
+    catalog.DDS_DIRECTIONS: {"direction_code": 10, "direction_name": 100},
+    catalog.DDS_LEVELS: {"training_period": 5, "level_name": 20},
+    catalog.DDS_EDITORS: EDITOR_LIMITS.widths,
+    catalog.DDS_UNITS: {"unit_title": 100},
+    catalog.DDS_PLANS: PLAN_LIMITS.widths,
+    catalog.DDS_ONLINE_COURSES: COURSE_LIMITS.widths,
+    catalog.CDM_PLANS: {"on_check": 20},
+}
 
 _VIOLATION = ["field", "rule", "value"]
 

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from syllabase import catalog
 from syllabase.catalog import VersionedTable
-from syllabase.operators.conformance import key_profile
-from syllabase.operators.keyed import stack
+from syllabase.operators.conformance import key_profile, too_long
+from syllabase.operators.keyed import net_changes, stack
 from syllabase.operators.sequences import over_calendar
 from syllabase.plans import landed
 from syllabase.plans.dashboard.shares import headline_figures
-from syllabase.plans.detail import dimensions, entities
-from syllabase.plans.marts.tables import discipline_mart, editor_mart
+from syllabase.plans.detail.layer import DETAIL_INPUTS, build_detail
+from syllabase.plans.detail.staged import StoredStaging
+from syllabase.plans.marts.tables import MART_INPUTS, replace_mart
+from syllabase.plans.quality.constraints import STORED_WIDTHS
 from syllabase.plans.staging import (
     assessments,
     change_log,
@@ -28,12 +30,10 @@ from syllabase.plans.staging import (
     plan_exports,
     syllabi,
 )
-from syllabase.scratch import materialize
+from syllabase.scratch import short_lived
 from syllabase.session import meanwhile, side_by_side
 from syllabase.sources import feeds
 from syllabase.sources.landing import Landing
-from syllabase.sources.spread import spread_selection
-from syllabase.sources.unit_lists import with_discipline
 from syllabase.sources.warehouse import Table, Warehouse
 
 # What the marts need besides the plan listing, which every run loads.
@@ -43,36 +43,38 @@ FEEDS_FOR_MARTS = (
     feeds.UNIT_LISTINGS,
     feeds.DISCIPLINE_LOG,
 )
-DETAIL_FOR_MARTS = (
-    catalog.DDS_EDITORS,
-    catalog.DDS_UNITS,
-    catalog.DDS_PLANS,
-    catalog.DDS_DISCIPLINES,
-    catalog.DDS_DISCIPLINE_EDITORS,
-    catalog.DDS_DISCIPLINE_PLANS,
-)
+FEEDS_FOR_DETAIL = (*FEEDS_FOR_MARTS, feeds.MARKUP_RESPONSES, feeds.COURSE_PAGES)
+# The dashboard follows the bridge from the plan mart to the discipline mart.
+DETAIL_FOR_MARTS = {catalog.DDS_DISCIPLINE_PLANS}.union(*MART_INPUTS.values())
+
+# Tables in which a key has several rows by design: the key, and what all its rows must agree on.
+_GROUP_KEYS = {
+    catalog.STG_UNIT_DISCIPLINES.history: (("fak_id", "version"), ("valid_from", "is_current")),
+    catalog.STG_DISCIPLINE_LOG: (("entry_id",), ("id", "update_ts", "response_id")),
+}
 
 
 def run_nightly_load(
     spark: SparkSession, source: str, warehouse: str | None = None, day: date | None = None
 ) -> DataFrame:
-    """Bring every staging, detail and mart table up to date; count its rows and repeated keys.
+    """Bring every staging, detail and mart table up to date; then check each of them.
 
     This is the one job to schedule. The other runs build only a part of the warehouse.
     """
     landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
-    _stage(landing, store, day, feeds.ALL_FEEDS)
-    plans = store.read(catalog.STG_WORK_PROGRAMS.history)
-    listed, files = landed.external_ids(plans), landing.read(feeds.PLAN_FILES)
-    active = landed.active_plans(listed, store.read(catalog.STG_PLAN_DESCRIPTION))
-    side_by_side(
-        spark,
-        lambda: change_log.log_changes(store, plans),
-        lambda: syllabi.load_teaching(store, landing.read(feeds.YEAR_RESPONSES, day), active),
-        lambda: plan_exports.load_blocks(store, files, listed, once_for=str(day or "all")),
-    )
-    refresh_detail(spark, store.folder)
-    refresh_marts(spark, store.folder)
+    with short_lived():
+        stage(landing, store, day, feeds.ALL_FEEDS, plan_exports.load_exports)
+        plans = store.read(catalog.STG_WORK_PROGRAMS.history)
+        listed = landed.external_ids(_as_listing(plans), "fetched_at")
+        active = landed.active_plans(listed, store.read(catalog.STG_PLAN_DESCRIPTION))
+        recent = plans.where(F.col("valid_from") >= F.lit(day).cast("timestamp_ntz")) if day else plans
+        side_by_side(
+            spark,
+            lambda: change_log.log_changes(store, recent),
+            lambda: syllabi.load_teaching(store, landing.read(feeds.YEAR_RESPONSES, day), active),
+        )
+        refresh_detail(spark, store.folder)
+        refresh_marts(spark, store.folder)
     return check_tables(spark, store.folder)
 
 
@@ -87,7 +89,7 @@ def run_staging_load(
         feeds.COURSE_PAGES: catalog.STG_ONLINE_COURSES,
     }
     store = Warehouse.at(spark, warehouse)
-    _stage(Landing(spark, source), store, day, tables.keys())
+    stage(Landing(spark, source), store, day, tables.keys())
     return _load_report(store, tables.values())
 
 
@@ -96,8 +98,7 @@ def run_detail_load(
 ) -> DataFrame:
     """Stage what the detail layer reads, build the layer and count each table's stored rows."""
     store = Warehouse.at(spark, warehouse)
-    needed = (*FEEDS_FOR_MARTS, feeds.MARKUP_RESPONSES, feeds.COURSE_PAGES)
-    _stage(Landing(spark, source), store, day, needed)
+    stage(Landing(spark, source), store, day, FEEDS_FOR_DETAIL)
     return refresh_detail(spark, store.folder)
 
 
@@ -106,8 +107,8 @@ def run_mart_load(
 ) -> DataFrame:
     """Store the staging and detail tables that the marts need, then refresh and count the marts."""
     store = Warehouse.at(spark, warehouse)
-    _stage(Landing(spark, source), store, day, FEEDS_FOR_MARTS)
-    _run_steps(spark, _detail_steps(store), DETAIL_FOR_MARTS)
+    stage(Landing(spark, source), store, day, FEEDS_FOR_MARTS)
+    build_detail(StoredStaging(store), DETAIL_FOR_MARTS)
     return refresh_marts(spark, store.folder)
 
 
@@ -127,7 +128,7 @@ def run_warehouse_refresh(
 def refresh_detail(spark: SparkSession, warehouse: str) -> DataFrame:
     """Build the whole detail layer from the stored staging tables and count its rows."""
     store = Warehouse(spark, warehouse)
-    _run_steps(spark, _detail_steps(store), catalog.DETAIL_TABLES)
+    build_detail(StoredStaging(store), catalog.DETAIL_TABLES)
     row_count = F.count("*").alias("row_count")
     return stack(
         store.read(table).agg(F.lit(table.name).alias("table_name"), row_count)
@@ -138,33 +139,106 @@ def refresh_detail(spark: SparkSession, warehouse: str) -> DataFrame:
 def refresh_marts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Replace the marts from the stored detail layer, check their keys and count their rows."""
     store = Warehouse(spark, warehouse)
-    read = store.read_built
-    units = read(catalog.DDS_UNITS).select(F.col("id").alias("unit_id"), "unit_title")
-    contents = {
-        catalog.CDM_PLANS: read(catalog.DDS_PLANS),
-        catalog.CDM_DISCIPLINES: discipline_mart(read(catalog.DDS_DISCIPLINES), units),
-        catalog.CDM_DISCIPLINE_EDITORS: editor_mart(
-            read(catalog.DDS_DISCIPLINE_EDITORS), read(catalog.DDS_EDITORS)
-        ),
-    }
-    steps = [partial(_replace_mart, store, mart, rows) for mart, rows in contents.items()]
-    return stack(side_by_side(spark, *steps))
+    stored = side_by_side(spark, *[partial(replace_mart, store, mart) for mart in catalog.MARTS])
+    return stack(
+        rows.agg(
+            F.lit(mart.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(rows.columns[0]).alias("distinct_ids"),
+            F.count_if(F.isnull(rows.columns[0])).alias("null_ids"),
+        )
+        for mart, rows in zip(catalog.MARTS, stored)
+    )
+
+
+def refresh_downstream(spark: SparkSession, warehouse: str, changed: Iterable[str]) -> DataFrame:
+    """Rebuild only the detail tables and marts that depend on the `changed` staging tables.
+
+    One row per detail table and mart: whether it was `refreshed`, its rows, and how many of them
+    were added and removed. An updated row counts as both.
+    """
+    store, by_name = Warehouse(spark, warehouse), {t.name: t for t in catalog.STAGING_TABLES}
+    if unknown := (names := set(changed)) - by_name.keys():
+        raise ValueError(f"These are not staging tables: {', '.join(sorted(unknown))}")
+    stale = {by_name[name] for name in names}
+    detail = {table for table, inputs in DETAIL_INPUTS.items() if inputs & stale}
+    marts = {mart for mart, inputs in MART_INPUTS.items() if inputs & detail}
+    before = {table: store.read(table) for table in detail | marts}
+    with short_lived():
+        build_detail(StoredStaging(store), detail)
+        side_by_side(spark, *[partial(replace_mart, store, mart) for mart in marts])
+
+    def report(table: Table) -> DataFrame:
+        now, delta = store.read(table), F.col("delta")
+        rows = now.select(F.lit(0).alias("delta"))
+        if table in before:
+            rows = rows.union(net_changes(before[table], now).select(delta))
+        return rows.agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(table in before).alias("refreshed"),
+            F.count_if(delta == 0).alias("row_count"),
+            F.zeroifnull(F.sum(F.greatest(delta, F.lit(0)))).alias("rows_added"),
+            F.zeroifnull(F.sum(F.greatest(-delta, F.lit(0)))).alias("rows_removed"),
+        )
+
+    return stack(map(report, catalog.DETAIL_TABLES + catalog.MARTS))
+
+
+def mart_change_feed(
+    spark: SparkSession, source: str, warehouse: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Carry each load through to the marts, and keep a feed of the rows that came and went.
+
+    `delta` is the change in how often a row occurs, so its sum up to a date gives that date's mart.
+    It is taken against the feed itself, which makes a stop or a repeated load harmless. Late rows
+    of an old `day` show under the feed's newest date. Without `day`, the loads from that date on
+    are run in turn.
+    """
+    landing, store, table = Landing(spark, source), Warehouse.at(spark, warehouse), catalog.CDM_CHANGES
+    newest = store.read(table).agg(F.max("load_date")).first()[0] or date.min
+    dated = feeds.PLAN_PAGES, feeds.PLAN_RESPONSES, feeds.UNIT_LISTINGS
+    for load in [day] if day else [each for each in landing.loads(*dated) if each >= newest]:
+        with short_lived():
+            run_mart_load(spark, source, store.folder, load)
+        published = store.read(table)
+        changes = stack(
+            net_changes(
+                published.where(F.col("table_name") == mart.name), store.read(mart), F.col("delta")
+            ).withColumn("table_name", F.lit(mart.name))
+            for mart in catalog.MARTS
+        )
+        store.append(table, changes.withColumn("load_date", F.lit(max(load, newest))))
+    return store.read(table)
 
 
 def check_tables(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Per table of the three layers: its stored rows, and how many of its unique keys repeat."""
+    """Per table of the three layers: its rows, its repeated keys and its values that are too long.
+
+    Too long is what a database with the usual column widths would refuse. Nothing is cut.
+    """
     store = Warehouse(spark, warehouse)
-    return stack(
-        key_profile(store.read(table), table.key).select(F.lit(table.name).alias("table_name"), "*")
-        for table in catalog.STAGING_TABLES + catalog.DETAIL_TABLES + catalog.MARTS
-    )
+
+    def profile(table: Table) -> DataFrame:
+        rows, (key, agreed) = store.read(table), _GROUP_KEYS.get(table, (table.key, ()))
+        if table == catalog.STG_DISCIPLINES_BY_YEAR:
+            rows = rows.where(F.isnotnull("position"))
+        found = key_profile(rows, key, agreed, too_long=too_long(STORED_WIDTHS.get(table, {})))
+        return found.select(F.lit(table.name).alias("table_name"), "*")
+
+    return stack(map(profile, catalog.STAGING_TABLES + catalog.DETAIL_TABLES + catalog.MARTS))
 
 
 def _run_steps(spark: SparkSession, steps: Mapping[object, Callable], wanted: Container) -> None:
     side_by_side(spark, *[step for subject, step in steps.items() if subject in wanted])
 
 
-def _stage(landing: Landing, store: Warehouse, day: date | None, wanted: Container) -> None:
+def stage(
+    landing: Landing,
+    store: Warehouse,
+    day: date | None,
+    wanted: Container,
+    load_files: Callable = plan_exports.load_descriptions,
+) -> None:
     """Load the plan listing and the `wanted` feeds. Those that it selects from wait for it."""
 
     def step(feed: feeds.Feed, load: Callable, *listed: DataFrame, day: date | None = day) -> tuple:
@@ -178,58 +252,20 @@ def _stage(landing: Landing, store: Warehouse, day: date | None, wanted: Contain
         step(feeds.DISCIPLINE_LOG, change_log.import_log),
     ]
     with meanwhile(store.spark, partial(_run_steps, store.spark, dict(independent), wanted)):
-        plans = histories.load_plans(store, landing.read(feeds.PLAN_PAGES, day))
+        plans = _as_listing(histories.load_plans(store, landing.read(feeds.PLAN_PAGES, day)))
+        codes = landed.entry_codes(plans, "fetched_at")
         selected = [
             step(feeds.PLAN_RESPONSES, histories.load_plan_details, plans),
-            step(feeds.PLAN_FILES, plan_exports.load_descriptions, landed.external_ids(plans)),
-            step(feeds.MARKUP_RESPONSES, markup.load_markup, landed.entry_codes(plans)),
+            step(feeds.PLAN_FILES, load_files, landed.external_ids(plans)),
+            step(feeds.MARKUP_RESPONSES, markup.load_markup, codes),
             # Repeating an old day must not bring its syllabi back.
             step(feeds.DISCIPLINE_RESPONSES, syllabi.load_syllabi, plans, day=None),
         ]
         _run_steps(store.spark, dict(selected), wanted)
 
 
-def _detail_steps(store: Warehouse) -> dict[Table, Callable[[], DataFrame]]:
-    """The step that builds each detail table. That of the disciplines builds the states first."""
-
-    def current(table: VersionedTable) -> DataFrame:
-        return store.read_built(table.history).where("is_current")
-
-    plans, details = current(catalog.STG_WORK_PROGRAMS), current(catalog.STG_PLAN_DETAIL)
-    listings = current(catalog.STG_UNIT_DISCIPLINES).where(F.isnotnull("wp_list"))
-    listings = spread_selection(listings.select("fak_id", "fak_title", "wp_list"), listings)
-    unit_rows = materialize(with_discipline(listings).drop("wp_list"))
-    descriptions = store.read_built(catalog.STG_PLAN_DESCRIPTION)
-    entries, log = landed.discipline_entries(plans), store.read_built(catalog.STG_DISCIPLINE_LOG)
-    return {
-        catalog.DDS_DIRECTIONS: lambda: dimensions.load_directions(store, descriptions),
-        catalog.DDS_LEVELS: lambda: dimensions.load_levels(store, descriptions),
-        catalog.DDS_EDITORS: lambda: dimensions.load_editors(store, unit_rows),
-        catalog.DDS_UNITS: lambda: dimensions.load_units(store, unit_rows, descriptions),
-        catalog.DDS_PLANS: lambda: entities.load_plans(store, details),
-        catalog.DDS_DISCIPLINES: lambda: entities.load_disciplines(store, entries, unit_rows, log),
-        catalog.DDS_DISCIPLINE_EDITORS: lambda: entities.load_discipline_editors(store, unit_rows),
-        catalog.DDS_DISCIPLINE_PLANS: lambda: entities.load_discipline_plans(store, plans),
-        catalog.DDS_MARKUP: lambda: entities.load_markup(
-            store, store.read_built(catalog.STG_MARKUP)
-        ),
-        catalog.DDS_ONLINE_COURSES: lambda: entities.load_courses(
-            store, current(catalog.STG_ONLINE_COURSES)
-        ),
-    }
-
-
-def _replace_mart(store: Warehouse, mart: Table, rows: DataFrame) -> DataFrame:
-    stored = store.replace(mart, rows)
-    if mart.key and key_profile(stored, mart.key).first().repeated_keys:
-        raise ValueError(f"{mart.name} repeats a value of its unique key {mart.key}")
-    id_column = stored.columns[0]
-    return stored.agg(
-        F.lit(mart.name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        F.count_distinct(id_column).alias("distinct_ids"),
-        F.count_if(F.isnull(id_column)).alias("null_ids"),
-    )
+def _as_listing(plan_history: DataFrame) -> DataFrame:
+    return plan_history.withColumnRenamed("valid_from", "fetched_at")
 
 
 def _load_report(store: Warehouse, tables: Iterable[VersionedTable]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabase.catalog import STG_DISCIPLINE_LOG
-from syllabase.operators.joins import missing_from
+from syllabase.operators.joins import found_in, missing_from
 from syllabase.operators.keyed import latest
 from syllabase.operators.merge import continue_numbering, unseen
 from syllabase.plans.staging.histories import load_plans
@@ -23,6 +23,8 @@ from syllabase.sources.warehouse import Warehouse
 # The log's code and status columns hold this many characters.
 LOGGED_WIDTH = 20
 ENTRY_ORDER = ("update_ts", "response_id", "position", "entry_position")
+# Own entries are numbered from here on, above any number of 18 digits that a landed entry has.
+OWN_ENTRIES_FROM = 10**18
 
 
 def loggable_entries(plans: DataFrame, time: str) -> DataFrame:
@@ -40,20 +42,29 @@ def loggable_entries(plans: DataFrame, time: str) -> DataFrame:
 def import_log(store: Warehouse, landed_log: DataFrame) -> DataFrame:
     """Copy the entries of a landed log that are not stored yet; return the stored log."""
     imported = store.read(STG_DISCIPLINE_LOG).where(F.isnull("response_id"))
-    new = missing_from(landed_log, imported, "entry_id").withColumn("response_id", F.lit(None))
-    store.append(STG_DISCIPLINE_LOG, new)
+    if not imported.isEmpty():
+        # The new entries are picked by their numbers, so that only their texts are read.
+        new = materialize(missing_from(landed_log.select("entry_id"), imported, "entry_id"))
+        (first,) = new.agg(F.min("entry_id")).first()
+        landed_log = found_in(landed_log.where(F.col("entry_id") >= F.lit(first)), new, "entry_id")
+    store.append(STG_DISCIPLINE_LOG, landed_log.withColumn("response_id", F.lit(None)))
     return store.read(STG_DISCIPLINE_LOG)
 
 
-def log_changes(store: Warehouse, plan_history: DataFrame) -> DataFrame:
-    """Append each discipline's newest entry if it differs from its latest log row; return those."""
+def log_changes(store: Warehouse, versions: DataFrame) -> DataFrame:
+    """Append each discipline's newest entry if it differs from its latest log row; return those.
+
+    `versions` are the plan versions from some time on; earlier ones must have been logged before.
+    """
     stored, compared = store.read(STG_DISCIPLINE_LOG), ["id", *LOGGED_FIELDS]
-    newest = latest(loggable_entries(plan_history, "valid_from"), ["id"], ENTRY_ORDER)
-    changed = unseen(newest, latest(stored, ["id"], LOG_ORDER), compared)
+    entries = loggable_entries(versions, "valid_from")
+    logged = latest(found_in(stored, entries, "id"), ["id"], LOG_ORDER)
+    changed = unseen(latest(entries, ["id"], ENTRY_ORDER), logged, compared)
     # An entry that is older than the log's latest row still differs from it after being appended.
-    appended_before = stored.where(F.isnotnull("response_id"))
-    new = materialize(missing_from(changed, appended_before, "id", "response_id"))
-    return store.append(STG_DISCIPLINE_LOG, continue_numbering(stored, new, "entry_id", ["id"]))
+    own = stored.where(F.isnotnull("response_id"))
+    new = materialize(missing_from(changed, own, "id", "response_id"))
+    numbered = continue_numbering(own, new, "entry_id", ["id"], OWN_ENTRIES_FROM)
+    return store.append(STG_DISCIPLINE_LOG, numbered)
 
 
 def stg_discipline_changes(

@@ -14,14 +14,13 @@ from syllabase import catalog
 from syllabase.catalog import VersionedTable
 from syllabase.functions.payload import as_text
 from syllabase.operators.history import Merged, merge_groups, merge_records
-from syllabase.operators.joins import found_in
 from syllabase.plans import landed
+from syllabase.plans.staging.holding import listed_records
 from syllabase.plans.staging.quarantine import accepted_records
-from syllabase.scratch import materialize
 from syllabase.sources import feeds
 from syllabase.sources.feeds import DISCIPLINES, FIELDS_OF_STUDY
 from syllabase.sources.landing import Landing
-from syllabase.sources.unit_lists import with_discipline
+from syllabase.sources.unit_lists import read_deliveries, with_discipline
 from syllabase.sources.warehouse import Warehouse
 
 
@@ -59,10 +58,13 @@ def load_courses(store: Warehouse, pages: DataFrame) -> DataFrame:
 
 
 def load_plan_details(store: Warehouse, responses: DataFrame, listing: DataFrame) -> DataFrame:
-    """Merge the answers about plans in the `listing`. A failed call expires nothing."""
-    table = catalog.STG_PLAN_DETAIL
-    with accepted_records(store, feeds.PLAN_RESPONSES, responses, table.rules.digest()) as answers:
-        return store_versions(store, table, materialize(found_in(answers, listing, "id")))
+    """Merge the answers about plans in the `listing`; others wait. A failed call expires nothing."""
+    table, feed = catalog.STG_PLAN_DETAIL, feeds.PLAN_RESPONSES
+    with (
+        accepted_records(store, feed, responses) as delivered,
+        listed_records(store, feed, delivered, listing, "id", table.rules.digest()) as answers,
+    ):
+        return store_versions(store, table, answers)
 
 
 def load_unit_lists(store: Warehouse, deliveries: DataFrame) -> DataFrame:
@@ -155,6 +157,22 @@ def stg_unit_disciplines(
     )
 
 
+def load_unit_list_files(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
+    """Load the unit lists from the source's own JSON files; list the versions, empty ones too.
+
+    The files go into the same history as `stg_unit_disciplines`. All files of a delivery must be
+    in `folder`. A unit that is delivered with an empty list expires its earlier rows.
+    """
+    history = load_unit_lists(Warehouse.at(spark, warehouse), read_deliveries(spark, folder))
+    versions = with_discipline(history, "editors.id").groupBy(
+        "fak_id", "version", "valid_from", "is_current"
+    )
+    editors = F.zeroifnull(F.sum(F.array_size("editors"))).alias("editor_count")
+    return versions.agg(F.count("wp_list").alias("discipline_count"), editors)
+
+
 def _load_listing(
     store: Warehouse, feed: feeds.ResponseFeed, table: VersionedTable, pages: DataFrame
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from syllabase.functions.time import load_date
 from syllabase.operators.joins import found_in, lookup
 from syllabase.operators.sequences import over_calendar
 from syllabase.plans import landed
+from syllabase.plans.staging.holding import listed_records
 from syllabase.plans.staging.quarantine import accepted_records
 from syllabase.scratch import materialize
 from syllabase.sources.feeds import MARKUP_RESPONSES
@@ -19,9 +20,13 @@ from syllabase.sources.warehouse import Warehouse
 
 
 def load_markup(store: Warehouse, responses: DataFrame, listed_codes: DataFrame) -> DataFrame:
-    """Upsert the markup that was requested for one of `listed_codes` (column `request_key`)."""
-    with accepted_records(store, MARKUP_RESPONSES, responses) as delivered:
-        return _upsert(store, found_in(delivered, listed_codes, "request_key"))
+    """Upsert the markup whose `request_key` is among the `listed_codes`; the rest waits."""
+    feed = MARKUP_RESPONSES
+    with (
+        accepted_records(store, feed, responses) as delivered,
+        listed_records(store, feed, delivered, listed_codes, "request_key") as requested,
+    ):
+        return _upsert(store, requested)
 
 
 def stg_markup(

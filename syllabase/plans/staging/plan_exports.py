@@ -5,39 +5,31 @@ from pyspark.sql import functions as F
 
 from syllabase.catalog import REJECTED_PLAN_FILES, STG_PLAN_BLOCKS, STG_PLAN_DESCRIPTION
 from syllabase.functions.payload import as_text
+from syllabase.operators.joins import missing_from
 from syllabase.operators.keyed import latest, stack
 from syllabase.plans import landed
 from syllabase.plans.staging.quarantine import log_reasons
 from syllabase.scratch import materialize
+from syllabase.session import side_by_side
 from syllabase.sources.feeds import PLAN_DESCRIPTION, PLAN_EXPORT, PLAN_FILES
 from syllabase.sources.landing import Landing
 from syllabase.sources.plan_files import choose_exports, export_rows
 from syllabase.sources.warehouse import Warehouse
 
 
-def load_descriptions(store: Warehouse, files: DataFrame, listed: DataFrame) -> DataFrame:
-    """Upsert the descriptions in the exports of the `listed` external ids.
-
-    Files carry no time, so what is read now replaces what is stored. A description without an id
-    is known by its place in its export, which keeps a repeated run from adding it again.
-    """
-    table = STG_PLAN_DESCRIPTION
-    delivered = _usable_rows(store, choose_exports(files, listed, PLAN_DESCRIPTION))
-    identity = F.struct("id", F.when(F.isnull("id"), F.struct(*landed.FILE_ORDER)))
-    both = stack([store.read(table), delivered.withColumn("is_new", F.lit(True))])
-    order = ["is_new", *landed.FILE_ORDER]
-    return store.replace(table, latest(both.withColumn("identity", identity), ["identity"], order))
+def load_exports(store: Warehouse, files: DataFrame, listed: DataFrame) -> None:
+    """Upsert the descriptions, and append the blocks of the exports whose name or content is new."""
+    rows = _usable_rows(store, choose_exports(files, listed, PLAN_EXPORT))
+    new = missing_from(rows, store.read(STG_PLAN_BLOCKS), "file_name", "digest")
+    side_by_side(
+        store.spark, lambda: _upsert_descriptions(store, rows), lambda: _append_blocks(store, new)
+    )
 
 
-def load_blocks(
-    store: Warehouse, files: DataFrame, listed: DataFrame, once_for: str | None = None
-) -> DataFrame:
-    """Append the exports of the `listed` external ids, with no key check, and return them."""
-    blocks = "disciplines_blocks"
-    rows = _usable_rows(store, choose_exports(files, listed, PLAN_EXPORT)).withColumns(
-        {blocks: as_text(blocks), "block_count": F.array_size(blocks)}
-    )
-    return store.append(STG_PLAN_BLOCKS, rows, once_for)
+def load_descriptions(store: Warehouse, files: DataFrame, listed: DataFrame) -> DataFrame:
+    """Upsert the descriptions in the exports of the `listed` external ids."""
+    exports = choose_exports(files, listed, PLAN_DESCRIPTION)
+    return _upsert_descriptions(store, _usable_rows(store, exports))
 
 
 def stg_plan_description(
@@ -52,8 +44,28 @@ def stg_plan_description(
 def stg_plan_blocks(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Append the listed plans' exports with their discipline blocks; return the appended rows."""
     landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
-    added = load_blocks(store, landing.read(PLAN_FILES), landed.listed_external_ids(landing))
-    return added.drop("external_id")
+    files, listed = landing.read(PLAN_FILES), landed.listed_external_ids(landing)
+    rows = _usable_rows(store, choose_exports(files, listed, PLAN_EXPORT))
+    return _append_blocks(store, rows).drop("external_id", "digest")
+
+
+def _upsert_descriptions(store: Warehouse, delivered: DataFrame) -> DataFrame:
+    """Files carry no time, so what is read now replaces what is stored.
+
+    A description without an id is known by its place in its export, which keeps a repeated run
+    from adding it again.
+    """
+    table = STG_PLAN_DESCRIPTION
+    identity = F.struct("id", F.when(F.isnull("id"), F.struct(*landed.FILE_ORDER)))
+    both = stack([store.read(table), table.bind(delivered).withColumn("is_new", F.lit(True))])
+    order = ["is_new", *landed.FILE_ORDER]
+    return store.replace(table, latest(both.withColumn("identity", identity), ["identity"], order))
+
+
+def _append_blocks(store: Warehouse, delivered: DataFrame) -> DataFrame:
+    blocks = "disciplines_blocks"
+    rows = delivered.withColumns({blocks: as_text(blocks), "block_count": F.array_size(blocks)})
+    return store.append(STG_PLAN_BLOCKS, rows)
 
 
 def _usable_rows(store: Warehouse, exports: DataFrame) -> DataFrame:
@@ -61,4 +73,4 @@ def _usable_rows(store: Warehouse, exports: DataFrame) -> DataFrame:
     exports = materialize(exports)
     unusable = store.replace(REJECTED_PLAN_FILES, exports.where(F.isnotnull("reason")))
     log_reasons(REJECTED_PLAN_FILES.name, unusable)
-    return export_rows(exports)
+    return export_rows(exports, "digest")

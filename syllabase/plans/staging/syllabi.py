@@ -11,9 +11,11 @@ from syllabase.functions import payload
 from syllabase.functions.rules import ACADEMIC_YEAR, LAST_FINISHED_INTAKE
 from syllabase.functions.time import load_date
 from syllabase.operators.history import with_intervals
-from syllabase.operators.joins import found_in, missing_from
+from syllabase.operators.joins import found_in
 from syllabase.operators.keyed import latest, least
+from syllabase.operators.merge import newer_than_stored
 from syllabase.plans import landed
+from syllabase.plans.staging.holding import listed_records
 from syllabase.plans.staging.quarantine import accepted_records
 from syllabase.scratch import materialize
 from syllabase.sources.feeds import (
@@ -33,19 +35,24 @@ def load_teaching(
     active_plans: DataFrame,
     academic_year: str = ACADEMIC_YEAR,
 ) -> DataFrame:
-    """Append each active plan's last answer of each load, unless that load is stored for it."""
+    """Append each active plan's last answer of each load; a later one supersedes a stored one.
 
-    def stored() -> DataFrame:
-        return store.read(STG_DISCIPLINES_BY_YEAR).where(F.col("academic_year") == academic_year)
-
-    key = ["load_date", "id"]
-    with accepted_records(store, YEAR_RESPONSES, responses) as delivered:
+    Answers about other plans wait until those are listed and active.
+    """
+    table, feed = STG_DISCIPLINES_BY_YEAR, YEAR_RESPONSES
+    with accepted_records(store, feed, responses) as delivered:
         of_year = delivered.where(F.col("request_key").endswith(f":{academic_year}"))
-        answers = latest(of_year.select("*", load_date()), key, landed.RESPONSE_ORDER)
-        new = missing_from(found_in(answers, active_plans, "id"), stored(), *key)
-        rows = _taught_disciplines(new).withColumn("academic_year", F.lit(academic_year))
-        store.append(STG_DISCIPLINES_BY_YEAR, rows)
-    return stored()
+        with listed_records(store, feed, of_year, active_plans, "id") as active:
+            year = F.substring_index("request_key", ":", -1).alias("academic_year")
+            answer = F.concat_ws(" ", year, load_date(), "id").alias("answer")
+            answers = active.select("*", load_date(), year, answer)
+            known = store.read(table).where(F.coalesce("position", F.lit(1)) == 1)
+            known = known.select("answer", *landed.RESPONSE_ORDER)
+            newer = newer_than_stored(known, answers, ["answer"], landed.RESPONSE_ORDER)
+            new = found_in(answers, newer, "response_id").dropDuplicates(["answer"])
+            store.append(table, _taught_disciplines(new))
+    taught = store.read(table).where(F.isnotnull("position"))
+    return taught.where(F.col("academic_year") == academic_year)
 
 
 def load_syllabi(store: Warehouse, responses: DataFrame, listing: DataFrame) -> DataFrame:
@@ -84,9 +91,10 @@ def stg_disciplines_by_year(
     landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
     listing = materialize(landed.plan_records(landing, FIELDS_OF_STUDY))
     cohorts = landed.current_descriptions(landing, *landed.COHORT_FIELDS, listing=listing)
-    active = landed.active_plans(landed.external_ids(listing), cohorts, last_finished)
+    listed = landed.external_ids(listing, "fetched_at")
+    active = landed.active_plans(listed, cohorts, last_finished)
     stored = load_teaching(store, landing.read(YEAR_RESPONSES, day), active, academic_year)
-    return stored.drop("academic_year")
+    return stored.drop("academic_year", "answer", *landed.RESPONSE_ORDER)
 
 
 def stg_discipline_detail(
@@ -116,8 +124,9 @@ def scd2_intervals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _taught_disciplines(answers: DataFrame) -> DataFrame:
-    plan = ["load_date", "id", "ap_isu_id", "title"]
-    elements = answers.select(*plan, F.posexplode("work_programs").alias("at", "work_programs"))
+    plan = answers.drop("position", "work_programs").columns
+    each = F.posexplode_outer("work_programs").alias("at", "work_programs")
+    elements = answers.select(*plan, each)
     taught = elements.withColumn("wp", payload.decode(F.col("work_programs"), TAUGHT_DISCIPLINE))
     return taught.select(
         *plan,

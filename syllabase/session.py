@@ -8,12 +8,9 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# JSON compresses tenfold or more, so this much landed Parquet is worth a task of its own.
-PARSING_TASK_BYTES = 64 * 1024
-
 SQL_DEFAULTS = {
-    # The least that a scan task reads.
-    "spark.sql.files.openCostInBytes": str(8 * PARSING_TASK_BYTES),
+    # The least that a scan task reads; JSON compresses tenfold or more.
+    "spark.sql.files.openCostInBytes": str(512 * 1024),
     # A repeated key is legal JSON; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a join's hot key even when the next step could have reused the join's partitioning.

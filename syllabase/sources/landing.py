@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from syllabase.folders import Folder
 from syllabase.functions.time import load_date
+from syllabase.operators.keyed import stack
 from syllabase.session import apply_defaults
 from syllabase.sources.feeds import PLAN_FILES, Feed
 from syllabase.sources.plan_files import read_file_folder
@@ -35,6 +36,11 @@ class Landing:
         rows = self.spark.read.schema(feed.columns).parquet(f"{path}.parquet")
         return rows.where(load_date() == day) if day and "fetched_at" in rows.columns else rows
 
+    def loads(self, *feeds: Feed) -> list[date]:
+        """The dates on which any of these feeds was fetched, in order."""
+        dates = stack(self.read(feed).select(load_date()) for feed in feeds).dropna().distinct()
+        return sorted(row.load_date for row in dates.collect())
+
     def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """A feed's rows as a stream that picks up newly landed files."""
         reader = self.spark.readStream.schema(feed.columns)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from syllabase.functions import payload
-from syllabase.sources.spread import spread_for_parsing
 
 PREFERRED_SUFFIX, FALLBACK_SUFFIX = "_old.json", ".json"
 
@@ -29,7 +28,7 @@ def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
 def parse_exports(files: DataFrame, element: T.StructType) -> DataFrame:
     """Each file's name and its `result` array, which is null if the file is unreadable."""
     body = payload.object_of(result=T.ArrayType(element))
-    parsed = spread_for_parsing(files).select("file_name", payload.parse("body", body))
+    parsed = files.select("file_name", payload.parse("body", body))
     return parsed.select("file_name", "document.result")
 
 
@@ -37,8 +36,9 @@ def choose_exports(files: DataFrame, listed: DataFrame, element: T.StructType) -
     """Pick and parse the export of each distinct `external_id` in `listed`.
 
     The old export is preferred whenever it exists; if it is unreadable, the other file does not
-    stand in. Gives `external_id`, `file_name`, the `result` array and a `reason`, which is
-    'no_file' or 'unreadable' where there is no result. The choice is made on names alone.
+    stand in. The choice is made on names alone, and only chosen files are parsed. Gives
+    `external_id`, `file_name`, the body's `digest`, the `result` array and a `reason`, which is
+    'no_file', 'too_deep' or 'unreadable' where there is no result.
     """
     external_ids = listed.select("external_id").distinct()
     stem = F.col("external_id").cast("string")
@@ -46,15 +46,21 @@ def choose_exports(files: DataFrame, listed: DataFrame, element: T.StructType) -
     chosen = external_ids.join(files.select("file_name"), preferred, "left").withColumn(
         "file_name", F.coalesce("file_name", F.concat(stem, F.lit(FALLBACK_SUFFIX)))
     )
-    parsed = parse_exports(files, element).withColumn("found", F.col("file_name"))
-    reason = F.when(F.isnull("found"), "no_file").when(F.isnull("result"), "unreadable")
-    return chosen.join(parsed, "file_name", "left").select(
-        "external_id", F.col("found").alias("file_name"), "result", reason.alias("reason")
+    bodies = chosen.join(files.withColumn("found", F.col("file_name")), "file_name", "left")
+    parsed = bodies.select("*", payload.parse("body", payload.object_of(result=T.ArrayType(element))))
+    unread = F.when(payload.is_too_deep(F.col("body")), "too_deep").otherwise("unreadable")
+    reason = F.when(F.isnull("found"), "no_file").when(F.isnull("document.result"), unread)
+    return parsed.select(
+        "external_id",
+        F.col("found").alias("file_name"),
+        F.unhex(F.sha2("body", 256)).alias("digest"),
+        "document.result",
+        reason.alias("reason"),
     )
 
 
-def export_rows(exports: DataFrame) -> DataFrame:
+def export_rows(exports: DataFrame, *kept: str) -> DataFrame:
     """One row per element of the exports' `result`, with its `position` there."""
-    origin = exports.drop("result", "reason").columns
+    origin = exports.drop("result", "reason", "digest").columns + list(kept)
     elements = exports.select(*origin, F.posexplode("result").alias("at", "element"))
     return elements.select(*origin, (F.col("at") + 1).alias("position"), "element.*")

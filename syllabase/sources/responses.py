@@ -8,7 +8,6 @@ from syllabase.functions import payload
 from syllabase.functions.payload import ANY_OBJECT, BIGINT, TEXT, object_of
 from syllabase.operators.keyed import latest
 from syllabase.sources.feeds import DELIVERY_ORDER, ResponseFeed
-from syllabase.sources.spread import spread_for_parsing
 
 HTTP_OK = 200
 # What the source answers, with status 200, for a key that it does not know.
@@ -24,7 +23,7 @@ def screen(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
     page = object_of(count=BIGINT, results=T.ArrayType(feed.record))
     shape, required = (page, "results") if feed.paged else (feed.record, "id")
     body = T.StructType([*shape, T.StructField("detail", TEXT)])
-    parsed = spread_for_parsing(responses).select("*", payload.parse("body", body))
+    parsed = responses.select("*", payload.parse("body", body))
     good = F.col("status_code").eqNullSafe(HTTP_OK) & F.col("document")[required].isNotNull()
     return parsed.select(
         *responses.columns,
@@ -66,7 +65,7 @@ def undeclared_records(responses: DataFrame, feed: ResponseFeed) -> DataFrame:
 
 
 def _answered(responses: DataFrame, record: T.DataType, paged: bool) -> DataFrame:
-    answered = spread_for_parsing(responses.where(F.col("status_code") == HTTP_OK))
+    answered = responses.where(F.col("status_code") == HTTP_OK)
     body = object_of(results=T.ArrayType(record)) if paged else record
     return answered.select(*_ORIGIN, payload.parse("body", body))
 

@@ -6,10 +6,13 @@ from pyspark.sql import types as T
 
 from syllabase.functions import payload
 from syllabase.functions.payload import BIGINT, TEXT
+from syllabase.operators.keyed import stack
+from syllabase.scratch import materialize
 from syllabase.session import apply_defaults
 from syllabase.sources.feeds import LISTED_DISCIPLINE
 
 _COLUMN_NAMES = {"id": "wp_id", "title": "wp_title"}
+_UNIT = ("fetched_at", "fak_id", "fak_title")
 
 
 def with_discipline(unit_rows: DataFrame, *paths: str) -> DataFrame:
@@ -27,23 +30,37 @@ def read_unit_lists(spark: SparkSession, folder: str, *paths: str) -> DataFrame:
     Each file holds one top-level JSON array of units and lies in `<folder>/fetched_at=<time>/`.
     A unit may be spread over several files. The columns are those of `with_discipline`.
     """
-    disciplines = T.ArrayType(_decoded_part(paths))
-    unit_list = payload.array_of(fak_id=BIGINT, fak_title=TEXT, work_programs=disciplines)
-    files = apply_defaults(spark).read.text(folder, wholetext=True, recursiveFileLookup=True)
-    # The time is escaped once as a partition value and once more as part of a URI.
-    escaped = F.regexp_extract("_metadata.file_path", "/fetched_at=([^/]+)/", 1)
-    fetched_at = F.url_decode(F.url_decode(escaped)).cast("timestamp_ntz").alias("fetched_at")
-    lists = files.select(fetched_at, payload.parse("value", unit_list))
-    units = lists.select("fetched_at", F.inline("document"))
-    listed = units.select("fetched_at", "fak_id", "fak_title", F.inline("work_programs"))
+    listed = _units(spark, folder, paths).select(*_UNIT, F.inline("work_programs"))
     return listed.withColumnsRenamed(_COLUMN_NAMES)
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The same files as rows of `unit_listings`, each discipline in one fixed spelling.
+
+    A unit that lists nothing under a title, in any of its files, has one row with a null `wp_list`.
+    """
+    listed = _units(spark, folder).select(*_UNIT, F.explode_outer("work_programs").alias("wp_list"))
+    rows = materialize(listed.withColumn("wp_list", payload.as_text("wp_list")))
+    empty = rows.groupBy(*_UNIT).agg(F.count("wp_list").alias("size")).where("size = 0")
+    return stack([rows.where(F.isnotnull("wp_list")), empty.drop("size")]).dropna(subset="fak_id")
+
+
 def list_unit_disciplines(spark: SparkSession, folder: str) -> DataFrame:
     """The disciplines in a folder of unit lists, each with its number of editors."""
     listed = read_unit_lists(spark, folder, "title", "discipline_code", "editors.id")
     return listed.withColumn("editor_count", F.array_size("editors")).drop("editors")
 
 
+def _units(spark: SparkSession, folder: str, paths: tuple[str, ...] = ()) -> DataFrame:
+    disciplines = T.ArrayType(_decoded_part(paths))
+    unit_list = payload.array_of(fak_id=BIGINT, fak_title=TEXT, work_programs=disciplines)
+    files = apply_defaults(spark).read.text(folder, wholetext=True, recursiveFileLookup=True)
+    # The time is escaped once as a partition value and once more as part of a URI.
+    escaped = F.regexp_extract("_metadata.file_path", "/fetched_at=([^/]+)/", 1)
+    fetched_at = F.url_decode(F.url_decode(escaped)).cast("timestamp_ntz").alias("fetched_at")
+    lists = files.select(fetched_at, payload.parse("value", unit_list))
+    return lists.select("fetched_at", F.inline("document"))
+
+
 def _decoded_part(paths: tuple[str, ...]) -> T.StructType:
     return payload.narrowed(LISTED_DISCIPLINE, ["id", *paths]) if paths else LISTED_DISCIPLINE

@@ -6,9 +6,10 @@ import pytest
 
 from syllabase import catalog
 from syllabase.jobs import jobs
-from syllabase.plans import landed, refresh
+from syllabase.plans import refresh
 from syllabase.plans.detail import dimensions
-from syllabase.plans.staging.change_log import stg_discipline_changes
+from syllabase.plans.detail.staged import LandedStaging
+from syllabase.plans.staging.change_log import OWN_ENTRIES_FROM, stg_discipline_changes
 from syllabase.plans.staging.markup import stg_markup_incremental
 from syllabase.plans.staging.syllabi import stg_disciplines_by_year
 from syllabase.sources.landing import Landing
@@ -92,8 +93,6 @@ def test_a_stopped_refresh_is_finished_by_starting_it_again(spark, rough, store,
 def test_repeating_an_old_night_leaves_every_table_as_it_was(spark, rough, store):
     def contents():
         tables = {*catalog.STAGING_TABLES, *catalog.DETAIL_TABLES, *catalog.MARTS}
-        # Each night adds its own copy of the plan exports.
-        tables.remove(catalog.STG_PLAN_BLOCKS)
         return {t.name: bag(store.read(t).selectExpr("to_json(struct(*))")) for t in tables}
 
     refresh.run_nightly_load(spark, rough, store.folder)
@@ -106,7 +105,7 @@ def test_one_pass_over_the_editors_equals_an_upsert_after_every_load(spark, roug
     rows = rough_tables(seed=1)["unit_listings"]
     for day in DAYS:
         source = land(tmp_path / "landing", unit_listings=[r for r in rows if r[3].date() == day])
-        stored = dimensions.load_editors(store, landed.current_unit_rows(Landing(spark, source)))
+        stored = dimensions.load_editors(LandedStaging(store, Landing(spark, source)))
         assert bag(stored) == bag(dimensions.dds_editors(spark, rough, day=day))
 
 
@@ -147,8 +146,9 @@ def test_going_back_to_an_old_title_is_logged_but_a_repeated_run_is_not(spark, s
         source = land(tmp_path / "landing", plan_pages=pages)
         stg_discipline_changes(spark, source, store.folder)
     assert stg_discipline_changes(spark, source, store.folder).isEmpty()
+    own = enumerate([(5, "A"), (6, None), (5, "B"), (5, "A")], OWN_ENTRIES_FROM)
     assert bag(store.read(catalog.STG_DISCIPLINE_LOG), "entry_id", "id", "title") == bag(
-        [(40, 6, "Z"), (41, 5, "A"), (42, 6, None), (43, 5, "B"), (44, 5, "A")]
+        [(40, 6, "Z"), *[(number, *entry) for number, entry in own]]
     )
 
 
