@@ -31,15 +31,21 @@ def spark(tmp_path_factory):
     return session
 
 
+def given_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def sample():
     """A landing folder of realistic size and dirt."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
