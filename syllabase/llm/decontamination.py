@@ -65,15 +65,18 @@ def find_leaks(
     benchmark: DataFrame,
     window: int = 8,
     min_tokens: int = 13,
+    min_share: float = 0.5,
     min_consistency: float = 0.8,
 ) -> DataFrame:
     """One row per document key and `item_id` of `benchmark` whose `text` the document contains.
 
-    Matching windows of `window` tokens must cover `min_tokens` of the item, or all of a shorter one;
-    `matched_tokens` says how many they do. A window counts if it is verbatim, or if the passage
-    that it lies in has a consistency of `min_consistency`: the lesser number of distinct slot
-    values on either side, over the distinct pairs of them. `reparameterised` marks a leak in which
-    values were changed. A window that is mostly slots has no template and must be verbatim.
+    Matching windows of `window` tokens must cover `min_tokens` of the item, or all of a shorter
+    one; `matched_tokens` says how many they do. Unless verbatim windows do that alone, they must
+    also cover `min_share` of the item. `reparameterised` marks a leak with changed values.
+
+    Changed windows count only in a passage with a consistency of `min_consistency`: the lesser
+    number of distinct slot values on either side, over the distinct pairs of them. A window that
+    is mostly slots has no template and must be verbatim.
 
     Null and empty texts, and items shorter than a window, match nothing. Repeated items count
     once, and a null `item_id` is an id like any other.
@@ -113,7 +116,9 @@ def find_leaks(
         covered(F.when(is_consistent, F.col("starts")).otherwise(F.col("verbatim"))).alias("matched"),
         covered(F.col("verbatim")).alias("copied"),
     )
-    leaks = matches.where(F.col("matched") >= F.least("item_tokens", F.lit(min_tokens)))
+    needed = F.least("item_tokens", F.lit(min_tokens))
+    is_variant = F.col("matched") >= F.greatest(needed, min_share * F.col("item_tokens"))
+    leaks = matches.where((F.col("copied") >= needed) | is_variant)
     return leaks.groupBy(*KEY, "item_id").agg(
         F.max("matched").alias("matched_tokens"),
         (F.max("copied") < F.max("matched")).alias("reparameterised"),

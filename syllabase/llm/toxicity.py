@@ -31,6 +31,8 @@ MIN_LOG_ODDS = 2.0
 
 # The prior adds to a word this share of its pooled count, plus one, split as the classes are.
 _PRIOR_SHARE = 0.02
+# The probability that any word enters the lexicon by chance.
+_FALSE_ENTRY_RISK = 0.05
 _MARKS = string.punctuation + "«»“”„‘’…–—¿¡"
 _SKETCH_HASHES, _SKETCH_WORDS = 4, 5
 
@@ -224,13 +226,13 @@ def _learn_lexicon(examples: DataFrame, size: int) -> Lexicon:
     clean, toxic = F.col("clean"), F.col("toxic")
     prior = _PRIOR_SHARE * (clean + toxic) + 1
     log_odds = F.log((toxic / share + prior) / (clean / (1 - share) + prior))
-    # The log-likelihood ratio against equal use; chance exceeds log(tests) about once in all.
+    # The log-likelihood ratio against equal use; chance exceeds x with a probability below exp(-x).
     evidence = sum(
         F.when(seen > 0, seen * F.log(seen / ((clean + toxic) * expected))).otherwise(0)
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
     telling = counts.withColumn("log_odds", log_odds).where(
-        (log_odds >= MIN_LOG_ODDS) & (evidence > float(np.log(tests)))
+        (log_odds >= MIN_LOG_ODDS) & (evidence > float(np.log(tests / _FALSE_ENTRY_RISK)))
     )
     kept = telling.orderBy(evidence.desc(), "feature").limit(size).toArrow()
     # Every word was counted as itself and as its stem, so the sums and totals are both doubled.

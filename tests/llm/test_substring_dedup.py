@@ -1,12 +1,15 @@
 import random
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from syllabase.llm import substring_dedup
+from syllabase import crosscheck
+from syllabase.llm import queries, substring_dedup
 from syllabase.llm.substring_dedup import ReferenceBlock, remove_repeats
 from tests.llm.support import by_id, documents, edited, kept_words, prose, words
+from tests.support import bag
 
 
 def repetitive_texts():
@@ -47,3 +50,10 @@ def test_a_repeat_across_a_factor_boundary_is_found():
     assert block.longest_match(np.array([0, 2])).tolist() == [2, 2]
     starts = [at for _, found, _ in block.long_factors(np.array([0]), 3) for at in found]
     assert starts == [1]
+
+
+def test_the_query_matches_its_sql_on_the_sample(spark, sample):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample}/documents.parquet").create_view("documents")
+        expected = connection.execute(crosscheck.statement("repeated_passages")).fetchall()
+    assert bag(queries.repeated_passages(spark, sample)) == bag(expected)
