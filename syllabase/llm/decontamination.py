@@ -111,9 +111,9 @@ def find_leaks(
         return covered_by_windows(F.sort_array(F.flatten(F.collect_set(starts))), window)
 
     values = F.least(*[F.size(F.array_distinct(f"slots.{side}")) for side in ("item", "doc")])
-    is_consistent = values >= min_consistency * F.size("slots")
+    counted = F.when(values >= min_consistency * F.size("slots"), F.col("starts"))
     matches = passages.groupBy(*KEY, *_ITEM).agg(
-        covered(F.when(is_consistent, F.col("starts")).otherwise(F.col("verbatim"))).alias("matched"),
+        covered(counted.otherwise(F.col("verbatim"))).alias("matched"),
         covered(F.col("verbatim")).alias("copied"),
     )
     needed = F.least("item_tokens", F.lit(min_tokens))

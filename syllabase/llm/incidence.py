@@ -23,7 +23,7 @@ _PANEL = 1024
 
 @dataclass(frozen=True)
 class Incidence:
-    """Sparse rows of zeros and ones: each row's columns in ascending order, one row after another."""
+    """Sparse rows of zeros and ones: each row's columns in ascending order, row after row."""
 
     columns: np.ndarray
     sizes: np.ndarray
@@ -32,7 +32,8 @@ class Incidence:
         """The rows between each two bounds, and the number of the first."""
         entries = bounds_of(self.sizes)
         for start, stop in pairwise(bounds):
-            yield start, Incidence(self.columns[entries[start] : entries[stop]], self.sizes[start:stop])
+            columns = self.columns[entries[start] : entries[stop]]
+            yield start, Incidence(columns, self.sizes[start:stop])
 
     def links(self, left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
         """The pairs of a `left` and another `right` row that are similar enough, and their overlap.

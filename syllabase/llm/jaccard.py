@@ -13,6 +13,7 @@ rows are shuffled, and a group of copies costs in proportion to its size.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from syllabase.llm.corpus import (
     keyed_texts,
     pack,
     sharing,
+    text_of,
     unpack,
     without_repeats,
 )
@@ -60,17 +62,24 @@ def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     return unpack(without_repeats(pack(docs)).join(firsts, list(KEY), "left_semi"))
 
 
+def with_representatives(docs: DataFrame) -> DataFrame:
+    """Add `representative_id`, the smallest id with the same text."""
+    rows = pack(docs).withColumn("digest", F.sha2(text_of("doc.text"), 256))
+    least = rows.groupBy("digest").agg(F.min("doc.doc_id").alias("representative_id"))
+    return unpack(lookup(rows, least, "digest"), "representative_id")
+
+
 @stored_result
 def similar_pairs(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Every link between two different texts: `left_id`, `right_id` and their `similarity`.
 
-    A text goes by the smallest id that has it. Near copies give a number of pairs that is quadratic
-    in their number, so prefer `similarity_groups` where the groups are enough.
+    A text goes by the id that `with_representatives` gives its copies. Near copies have a number
+    of pairs that is quadratic in theirs, so prefer `similarity_groups` where groups are enough.
     """
-    distinct = materialize(docs.groupBy("text").agg(F.min("doc_id").alias("doc_id")))
-    matrix = _Matrix.of(distinct, words, percent)
-    alone = matrix.homes.selectExpr("node", "home AS cluster", "node AS component", "true AS split")
-    pairs = matrix.multiply(matrix.open_tiles(alone.withColumn("home", F.col("cluster"))))
+    by_text = docs.groupBy(text_of().alias("text"))
+    matrix = _Matrix.of(materialize(by_text.agg(F.min("doc_id").alias("doc_id"))), words, percent)
+    apart = ["node", "home", "home AS cluster", "node AS component", "true AS split"]
+    pairs = matrix.multiply(matrix.open_tiles(matrix.homes.selectExpr(apart)))
     for side in ("left", "right"):
         known = F.nullif(F.col("id"), F.lit(NO_ID)).alias(f"{side}_id")
         pairs = lookup(pairs, matrix.rows.select(F.col("node").alias(side), known), side, "inner")
@@ -84,26 +93,32 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     matrix = _Matrix.of(docs, words, percent)
     trees = materialize(matrix.multiply(matrix.diagonal_tiles(), spanning=True))
     groups = materialize(connected_groups(trees, "node", "root", "component"))
-
-    def component(node: str, name: str) -> DataFrame:
-        return groups.select(F.col("node").alias(node), F.col("component").alias(name))
-
-    placed = lookup(lookup(matrix.homes, component("node", "own"), "node"), component("home", "core"), "home")
-    own, core = F.coalesce("own", "node"), F.coalesce("core", "home")
-    # A home's rows that have joined its core act as one cluster, and the strays as another.
-    cluster = 2 * F.col("home") + (own == core).cast("int")
-    clusters = placed.select(
-        "node", "home", cluster.alias("cluster"), own.alias("component"), F.expr("blocks > 1 AS split")
-    )
-    bridges = materialize(matrix.multiply(matrix.open_tiles(clusters), spanning=True))
+    tiles = matrix.open_tiles(_clusters(matrix.homes, groups))
+    bridges = materialize(matrix.multiply(tiles, spanning=True))
     if not bridges.isEmpty():
         groups = materialize(connected_groups(bridges.union(groups), "node", "root", "component"))
 
-    rows = matrix.rows.select("node", *KEY, F.col("size").cast("long").alias("n_shingles"))
-    linked = materialize(rows.select("node", *KEY).join(groups, "node"))
+    linked = materialize(matrix.rows.select("node", *KEY).join(groups, "node"))
     firsts = linked.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first"))
-    rows = rows.join(lookup(linked, firsts, "component").select("node", "first"), "node", "left")
-    return rows.select(*KEY, "n_shingles", F.coalesce("first", F.struct(*KEY)).alias("first")).distinct()
+    firsts = lookup(linked, firsts, "component").select("node", "first")
+    return matrix.rows.join(firsts, "node", "left").select(
+        *KEY, F.col("size").alias("n_shingles"), F.coalesce("first", F.struct(*KEY)).alias("first")
+    )
+
+
+def _clusters(homes: DataFrame, groups: DataFrame) -> DataFrame:
+    """A home's rows that have joined its central row act as one cluster, its strays as another."""
+    rows = homes.join(groups, "node", "left")
+    rows = lookup(rows, groups.toDF("home", "core"), "home")
+    component = F.coalesce("component", "node")
+    has_joined = component == F.coalesce("core", "home")
+    return rows.select(
+        "node",
+        "home",
+        (2 * F.col("home") + has_joined.cast("int")).alias("cluster"),
+        component.alias("component"),
+        (F.col("blocks") > 1).alias("split"),
+    )
 
 
 @dataclass(frozen=True)
@@ -128,17 +143,12 @@ class _Matrix:
             raise ValueError("A shingle needs a word, and percent must be from 1 to 100.")
         texts = keyed_texts(docs)
         shingler = docs.sparkSession.sparkContext.broadcast(Shingler.fit(texts, words))
+        rows = texts.mapInArrow(
+            partial(_leading_columns, shingler=shingler, percent=percent),
+            "id long, variant long, size long, leading array<long>",
+        )
+        rows = materialize(rows.distinct().withColumn("node", F.monotonically_increasing_id()))
 
-        def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches):
-                block = shingler.value.rows(chunk["text"])
-                counts = np.minimum(block.sizes * (100 - percent) // 100 + 1, block.sizes)
-                leading = as_lists(block.columns[ranges(bounds_of(block.sizes)[:-1], counts)], counts)
-                keys = {name: chunk[name] for name in KEY}
-                yield pa.record_batch({**keys, "size": block.sizes, "leading": leading})
-
-        rows = texts.mapInArrow(lead, "id long, variant long, size long, leading array<long>")
-        rows = materialize(rows.withColumn("node", F.monotonically_increasing_id()))
         entries = rows.select("node", "size", F.posexplode("leading").alias("at", "column"))
         # The row with the fewest rarer columns is the most typical of a column's holders.
         entries = sharing(entries, "column", holders=F.count("*"), centre=F.min_by("node", "at"))
@@ -151,9 +161,9 @@ class _Matrix:
         distinct = without_repeats(pack(docs.select("doc_id", "text")))
         homes, texts = materialize_all(
             lookup(homes, homes.groupBy("home").agg(_blocks_for().alias("blocks")), "home"),
-            keys.join(distinct, list(KEY)).select("node", "doc.text"),
+            keys.join(distinct, list(KEY)).select("node", text_of("doc.text").alias("text")),
         )
-        return cls(shingler, percent, rows, entries.select("column", "node", "size", "reach"), homes, texts)
+        return cls(shingler, percent, rows, entries, homes, texts)
 
     def diagonal_tiles(self) -> DataFrame:
         """Each block against itself. The row that a home is named after joins all its blocks."""
@@ -204,35 +214,49 @@ class _Matrix:
         by_block = F.when(block < facing, _LEFT).when(block > facing, _RIGHT).otherwise(_BOTH)
         side = F.when(side == _BOTH, by_block).otherwise(side)
         cell = F.when(side == _RIGHT, F.array(facing, block)).otherwise(F.array(block, facing))
-        return rows.select(F.xxhash64("low", "high", cell).alias("tile"), side.alias("side"), "node")
+        tile = F.xxhash64("low", "high", cell)
+        return rows.select(tile.alias("tile"), side.alias("side"), "node")
 
     def multiply(self, tiles: DataFrame, spanning: bool = False) -> DataFrame:
-        """The tiles' links; if `spanning`, only each linked `node` with a `root` that it reaches."""
-        shingler, percent = self.shingler, self.percent
-
-        def product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in whole_groups(batches, "tile"):
-                matrix = shingler.value.rows(rows["text"])
-                nodes, sides = rows["node"].to_numpy(), rows["side"].to_numpy()
-                found = []
-                for first, tile in matrix.blocks(run_bounds(rows["tile"].to_numpy())):
-                    own = sides[first : first + len(tile.sizes)]
-                    factors = np.flatnonzero(own != _RIGHT), np.flatnonzero(own != _LEFT)
-                    left, right, overlap = tile.links(*factors, percent)
-                    once = (left < right) | (own[left] != _BOTH) | (own[right] != _BOTH)
-                    found.append(np.array([first + left, first + right, overlap])[:, once])
-                left, right, overlap = np.concatenate(found, axis=1)
-                if spanning:
-                    roots = least_connected(len(nodes), left, right)
-                    linked = np.bincount(roots)[roots] > 1
-                    yield pa.record_batch({"node": nodes[linked], "root": nodes[roots[linked]]})
-                else:
-                    share = overlap / (matrix.sizes[left] + matrix.sizes[right] - overlap)
-                    yield pa.record_batch({"left": nodes[left], "right": nodes[right], "similarity": share})
-
+        """The tiles' links; if `spanning`, only each linked `node` and a `root` that it reaches."""
+        product = partial(_product, shingler=self.shingler, percent=self.percent, spanning=spanning)
         schema = "node long, root long" if spanning else "left long, right long, similarity double"
-        filled = lookup(tiles, self.texts, "node", "inner")
-        return filled.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(product, schema)
+        filled = lookup(tiles, self.texts, "node", "inner").repartition("tile")
+        return filled.sortWithinPartitions("tile", "node").mapInArrow(product, schema)
+
+
+def _leading_columns(
+    batches: Iterator[pa.RecordBatch], shingler: Broadcast, percent: int
+) -> Iterator[pa.RecordBatch]:
+    """Each row's size, and one column more than a similar row can lack."""
+    for chunk in chunks(batches):
+        block = shingler.value.rows(chunk["text"])
+        counts = np.minimum(block.sizes * (100 - percent) // 100 + 1, block.sizes)
+        leading = as_lists(block.columns[ranges(bounds_of(block.sizes)[:-1], counts)], counts)
+        keys = {name: chunk[name] for name in KEY}
+        yield pa.record_batch({**keys, "size": block.sizes, "leading": leading})
+
+
+def _product(
+    batches: Iterator[pa.RecordBatch], shingler: Broadcast, percent: int, spanning: bool
+) -> Iterator[pa.RecordBatch]:
+    for rows in whole_groups(batches, "tile"):
+        matrix = shingler.value.rows(rows["text"])
+        nodes, sides, found = rows["node"].to_numpy(), rows["side"].to_numpy(), []
+        for first, tile in matrix.blocks(run_bounds(rows["tile"].to_numpy())):
+            own = sides[first : first + len(tile.sizes)]
+            factors = np.flatnonzero(own != _RIGHT), np.flatnonzero(own != _LEFT)
+            left, right, overlap = tile.links(*factors, percent)
+            once = (left < right) | (own[left] != _BOTH) | (own[right] != _BOTH)
+            found.append(np.array([first + left, first + right, overlap])[:, once])
+        left, right, overlap = np.concatenate(found, axis=1)
+        if spanning:
+            roots = least_connected(len(nodes), left, right)
+            linked = np.bincount(roots)[roots] > 1
+            yield pa.record_batch({"node": nodes[linked], "root": nodes[roots[linked]]})
+        else:
+            share = overlap / (matrix.sizes[left] + matrix.sizes[right] - overlap)
+            yield pa.record_batch({"left": nodes[left], "right": nodes[right], "similarity": share})
 
 
 def _blocks_for(counts: Column | bool = True) -> Column:

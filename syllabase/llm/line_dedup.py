@@ -75,8 +75,9 @@ def _removed_lines(docs: DataFrame, max_edits: int) -> DataFrame:
             _segments(line, F.col("n_words"), max_edits).alias("segments"),
         )
     )
-    repeated = lines.groupBy("high", "low").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    lines = lookup(lines, materialize(repeated.where("n > 1").drop("n")), ["high", "low"])
+    digest = ["high", "low"]
+    repeated = lines.groupBy(digest).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    lines = lookup(lines, materialize(repeated.where("n > 1").drop("n")), digest)
     is_copy = F.coalesce(F.col("place") > F.col("first"), F.lit(False))
     lines = materialize(lines.select("place", "n_words", "segments", is_copy.alias("is_copy")))
     removed = lines.where("is_copy").select("place")
@@ -162,19 +163,19 @@ def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
         return F.concat(F.lit([_SEGMENT]), F.slice(every, 1, start), F.lit([_SEGMENT]), after)
 
     def with_gap(replaced: Column, place: Column) -> Column:
-        after = F.slice(words, place + 2, F.size(words))
-        stops = F.when(replaced == _SEGMENT, F.array(place + 1)).otherwise(F.array(place, place + 1))
-        return F.transform(stops, lambda stop: F.concat(F.slice(words, 1, stop), F.lit([_GAP]), after))
+        rest = F.concat(F.lit([_GAP]), F.slice(words, place + 2, F.size(words)))
+        stops = F.sequence(place + (replaced == _SEGMENT).cast("int"), place + 1)
+        return F.transform(stops, lambda stop: F.concat(F.slice(words, 1, stop), rest))
 
-    rows = suspects.repartition("row").withColumn("words", let(F.split("line", " "), around_segment))
-    rows = rows.withColumn("form", F.lit(0))
+    carried = ["row", "segment", "has_longer", "form"]
+    rows = suspects.repartition("row").withColumns(
+        {"words": let(F.split("line", " "), around_segment), "form": F.lit(0)}
+    )
     for _ in range(max_edits - 1):
         forms = F.posexplode(F.flatten(F.transform(words, with_gap))).alias("at", "words")
-        rows = rows.select("row", "segment", "has_longer", "form", forms)
-        rows = rows.withColumn("form", F.xxhash64("form", "at"))
-    rows = rows.withColumn("size", F.size(words)).select(
-        "row", "segment", "has_longer", "form", "size", F.posexplode_outer(words).alias("at", "word")
-    )
+        rows = rows.select(*carried, forms).withColumn("form", F.xxhash64("form", "at"))
+    rows = rows.withColumn("size", F.size(words))
+    rows = rows.select(*carried, "size", F.posexplode_outer(words).alias("at", "word"))
     rows = rows.withColumns(
         {
             "left": F.xxhash64("segment", word, at),
@@ -183,10 +184,10 @@ def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
         }
     )
     along = Window.partitionBy("row", "form").orderBy("at")
-    before = F.bit_xor(F.col("left").bitwiseXOR(F.col("right")))
-    before = before.over(along.rowsBetween(Window.unboundedPreceding, 0))
-    whole = F.bit_xor("right").over(along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    rows = rows.withColumn("gap_after", whole.bitwiseXOR(before))
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    moved_left = F.bit_xor(F.col("left").bitwiseXOR(F.col("right"))).over(so_far)
+    rows = rows.withColumn("gap_after", F.bit_xor("right").over(whole).bitwiseXOR(moved_left))
     keys = F.array(
         F.when(F.col("is_word"), F.col("gap_after").bitwiseXOR(F.col("left"))),
         # A single gap between two words can only meet the deletion of a longer line.
@@ -202,10 +203,11 @@ def _within_edits(left: Column, right: Column, edits: int) -> Column:
 
     def compare(pair: Column) -> Column:
         a, b = pair[0], pair[1]
+        rest = F.size(a) + F.size(b)
 
         def after_edit(at: Column) -> Column:
             replace, delete, insert = [
-                _within_edits(F.slice(a, at + i, F.size(a)), F.slice(b, at + j, F.size(b)), edits - 1)
+                _within_edits(F.slice(a, at + i, rest), F.slice(b, at + j, rest), edits - 1)
                 for i, j in ((1, 1), (1, 0), (0, 1))
             ]
             return F.when(at == 0, True).otherwise(replace | delete | insert)

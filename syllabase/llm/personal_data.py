@@ -7,7 +7,6 @@ mention. Without the secret it tells nothing else about the original.
 
 import hashlib
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,8 @@ from syllabase.scratch import materialize, stored_result
 # under the ending that an invented name of that gender and script gets.
 GIVEN_NAMES = {
     "ina": """Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Hannah Isabel Jane
-        Jennifer Julia Laura Linda Lucía Maria María Marie Mary Olivia Patricia Sarah Sophie Susan""",
+        Jennifer Julia Laura Linda Lucía Maria María Marie Mary Olivia Patricia Sarah Sophie
+        Susan""",
     "ert": """Andrew Carlos Charles Daniel David Hans James Javier Jean John José Joseph Juan Klaus
         Louis Lukas Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William""",
     "ина": "Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
@@ -60,7 +60,8 @@ _NUMBERS = {
 }
 _STRUCTURED = (
     rf"(?<![\p{{L}}\p{{N}}._%+-]){_EMAIL}"
-    rf"|(?=[\d+(])(?<![\p{{L}}\p{{N}}]|\d\.)(?:{'|'.join(_NUMBERS.values())})(?![\p{{L}}\p{{N}}]|[.-]\d)"
+    rf"|(?=[\d+(])(?<![\p{{L}}\p{{N}}]|\d\.)(?:{'|'.join(_NUMBERS.values())})"
+    r"(?![\p{L}\p{N}]|[.-]\d)"
 )
 _NAME_START = r"(?=\p{Lu})(?<!\p{L})"
 _GIVEN = "(?:" + "|".join(" ".join(GIVEN_NAMES.values()).split()) + r")(?!\p{L})"
@@ -82,8 +83,9 @@ def replace_personal_data(docs: DataFrame, secret: str | None = None) -> DataFra
     phone its country code and an address its top-level domain. All other text stays as it is.
 
     The same `secret` gives an entity the same surrogate in every run, unless the surrogate collides
-    there. Without one, a secret is derived from all entities of the corpus. Documents without a
-    mention are not shuffled.
+    there. Its digest is part of the query plan, so guard event logs as you guard the secret.
+    Without one, a secret is derived from all entities of the corpus. Documents without a mention
+    are not shuffled.
     """
     text = text_of("doc.text")
     has_mention = (text.rlike("[0-9@]") & text.rlike(_STRUCTURED)) | text.rlike(_INTRODUCTION)
@@ -148,10 +150,11 @@ def _replacements(marked: DataFrame, secret: str | None) -> DataFrame:
         secret = str(tuple(entities.agg(*digests).first()))
 
     laid_out = _interleave(F.split(national, r"\d"), F.split(surrogate, ""))
+    feminine = F.regexp_extract(mention, _FEMININE_MARK, 0)
     written = (
         F.when((kind == "email") & (mention == F.upper(mention)), F.upper(surrogate))
         .when(is_digits, F.concat(F.regexp_extract(mention, _COUNTRY_CODE, 0), laid_out))
-        .when(kind == "family_name", F.concat(surrogate, F.regexp_extract(mention, _FEMININE_MARK, 0)))
+        .when(kind == "family_name", F.concat(surrogate, feminine))
         .otherwise(surrogate)
     )
     replaced = lookup(mentions, assign_surrogates(entities, secret), ["kind", "value"], "inner")
@@ -213,8 +216,11 @@ def _luhn_sum(digits: Column) -> Column:
 def _hmac(secret: str, message: Column) -> Column:
     """HMAC-SHA-256 under the secret's digest."""
     key = hashlib.sha256(secret.encode()).digest().ljust(64, b"\0")
-    pads = [F.lit(bytes(byte ^ mask for byte in key)) for mask in (0x36, 0x5C)]
-    return reduce(lambda inner, pad: F.unhex(F.sha2(F.concat(pad, inner), 256)), pads, message.cast("binary"))
+    digest = message.cast("binary")
+    for mask in (0x36, 0x5C):
+        padded_key = F.lit(bytes(byte ^ mask for byte in key))
+        digest = F.unhex(F.sha2(F.concat(padded_key, digest), 256))
+    return digest
 
 
 def _interleave(gaps: Column, fillings: Column) -> Column:

@@ -81,9 +81,9 @@ def calibrate(
     are one trial, and a text that is labelled both ways counts as good. Null labels and ids are
     ignored; a null stratum is one like any other.
 
-    Of a rule's certified cutoffs the one with the fewest errors is taken, in a tie the most lenient.
-    A rule that is not certified, or does more harm than good, has no row. The columns are `stratum`,
-    `rule`, `cutoff`, and the `n_good`, `good_rejected` and `bad_rejected` behind the choice.
+    Of a rule's certified cutoffs the one with the fewest errors is taken, in a tie the highest.
+    A rule that is not certified, or does more harm than good, has no row. The columns are
+    `stratum`, `rule`, `cutoff`, and the `n_good`, `good_rejected` and `bad_rejected` behind it.
     """
     verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id")
     verdicts = verdicts.agg(F.max("quality").alias("good"))
@@ -94,7 +94,8 @@ def calibrate(
     trials = trials.agg(F.max("good").alias("good")).select("stratum", "good", F.inline("signals"))
     histogram = materialize(
         trials.groupBy("stratum", "rule", "signal").agg(
-            F.count_if(F.col("good") == 1).alias("good"), F.count_if(F.col("good") == 0).alias("bad")
+            F.count_if(F.col("good") == 1).alias("good"),
+            F.count_if(F.col("good") == 0).alias("bad"),
         )
     )
     tests = max(histogram.select("stratum", "rule").distinct().count(), 1)
@@ -122,7 +123,7 @@ def calibrate(
 
 
 def tolerated_failures(sizes: DataFrame, rate: float, level: float) -> DataFrame:
-    """For each number of `trials`, the most `failures` k with P(Binomial(trials, rate) <= k) <= level.
+    """For each number n of `trials`, the most `failures` k with P(Bin(n, rate) <= k) <= level.
 
     There is no row if even none would be too likely. The probabilities are built from the ratios
     of neighbouring terms; terms further from the mean than is summed vanish in double precision.
@@ -166,7 +167,7 @@ def _with_windows(rows: DataFrame) -> DataFrame:
 
     def doubled(hashes: Column, width: int) -> Column:
         later = F.slice(hashes, width + 1, F.size(hashes))
-        return F.transform(later, lambda right, at: F.shiftleft(hashes[at], width).bitwiseXOR(right))
+        return F.transform(later, lambda it, at: F.shiftleft(hashes[at], width).bitwiseXOR(it))
 
     rows = rows.withColumn("windows", F.col("hashes"))
     for power in range(REPEAT_WINDOW.bit_length() - 1):

@@ -35,9 +35,9 @@ _SPACED_WORD = re.compile(rb"\s*+\S++\s*+")
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """Cut from `text` every word in a run of `window` words that also starts anywhere else.
 
-    All occurrences go, in the same document too, and repeated rows are repeats of each other. A word
-    goes with the white space after it. Adds `n_words`, `n_removed`, and the disjoint `spans` that
-    were cut, as `start` and exclusive `end` in words from 0. Shorter texts stay as they are.
+    All occurrences go, in the same document too, and repeated rows are repeats of each other. A
+    word goes with the white space after it. Adds `n_words`, `n_removed`, and the disjoint `spans`
+    that were cut, as `start` and exclusive `end` in words from 0. Shorter texts stay as they are.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
@@ -80,7 +80,7 @@ class ReferenceBlock:
         self._places[self._suffixes] = np.arange(len(ranks))
 
     def longest_match(self, at: np.ndarray) -> np.ndarray:
-        """For each position, the most words from there on that also stand elsewhere in the block."""
+        """For each position, the most words from there on that the block has elsewhere too."""
         neighbours = self._suffixes.take(self._places[at] + [[-1], [1]], mode="wrap")
         length = np.zeros_like(neighbours)
         for power, ranks in reversed(list(enumerate(self._ranks))):
@@ -120,21 +120,22 @@ def _duplicate_spans(docs: DataFrame, window: int) -> DataFrame:
     digest = F.unhex(F.md5("text")).alias("digest")
     reference = phrases.groupBy("anchor", "text").count().select("*", digest)
     blocks = materialize(reference).repartition("anchor").sortWithinPartitions("anchor")
-    factors = blocks.mapInArrow(partial(_factor, window=window), "digest binary, start long, end long")
+    factor = partial(_factor, window=window)
+    factors = blocks.mapInArrow(factor, "digest binary, start long, end long")
     found = lookup(phrases.select(*KEY, "first", digest), factors, "digest", "inner")
     span = F.struct(*[(F.col("first") + F.col(name)).alias(name) for name in ("start", "end")])
     found = found.groupBy(*KEY).agg(F.sort_array(F.collect_set(span)).alias("parts"))
 
     # Parts that start later also end later, so overlaps show between neighbours.
-    parts = F.col("parts")
+    parts, final = F.col("parts"), F.size("parts") - 1
     opening = F.filter(parts, lambda it, at: (at == 0) | (F.get(parts, at - 1).end < it.start))
-    closing = F.filter(parts, lambda it, at: F.nvl(F.get(parts, at + 1).start > it.end, F.lit(True)))
+    closing = F.filter(parts, lambda it, at: (at == final) | (F.get(parts, at + 1).start > it.end))
     spans = F.zip_with(opening, closing, lambda first, last: first.withField("end", last.end))
     return found.select(*KEY, spans.alias("spans"))
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Each phrase's first word, size and anchor. The choice of an anchor depends on its window only."""
+    """Each phrase's first word, size and anchor. An anchor depends on its window alone."""
     anchor_words = (window + 2) // 3
     choices = window - anchor_words + 1
     for chunk in chunks(batches):
@@ -186,7 +187,7 @@ def _spread_crowds(phrases: DataFrame, window: int) -> DataFrame:
 
 
 def _factor(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The duplicate span of each phrase that has one. Its windows overlap, so there is no second."""
+    """The duplicate span of each phrase that has one; its windows overlap, so one is all."""
     for rows in whole_groups(batches, "anchor"):
         block = ReferenceBlock(rows["text"])
         # A phrase that occurs twice is stored once, and is a single factor as it stands.

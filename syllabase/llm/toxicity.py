@@ -171,7 +171,7 @@ def _features(vocabulary: pa.Array) -> tuple[pa.Array, pa.Array]:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, bound: int) -> DataFrame:
-    """The sampled texts that come first for each of their min-hashes. `bound` caps the broadcasts."""
+    """The sampled texts that come first for all their min-hashes; `bound` caps the broadcasts."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -212,7 +212,8 @@ def _learn_lexicon(examples: DataFrame, size: int) -> Lexicon:
             clean, toxic = np.bincount(cells, minlength=2 * len(words.vocabulary)).reshape(-1, 2).T
             for features in _features(words.vocabulary):
                 table = pa.table({"feature": features, "clean": clean, "toxic": toxic})
-                sums = table.group_by("feature", False).aggregate([("clean", "sum"), ("toxic", "sum")])
+                by_feature = table.group_by("feature", use_threads=False)
+                sums = by_feature.aggregate([("clean", "sum"), ("toxic", "sum")])
                 yield from sums.rename_columns(table.column_names).to_batches()
 
     counts = examples.mapInArrow(count, "feature string, clean long, toxic long")
@@ -255,13 +256,14 @@ def _scan_examples(examples: DataFrame, lexicon: Lexicon) -> pa.Table:
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method, with a light ridge and one clean, empty text added."""
+    """Logistic regression by Newton's method, with a light ridge and one empty clean text."""
     inputs = np.column_stack([np.ones(len(toxic) + 1), np.append(evidence, 0)])
     outcomes, ridge, curve = np.append(toxic, 0), 0.1, np.zeros(2)
     for _ in range(50):
         fitted = _logistic(inputs @ curve)
         slope = inputs.T @ (fitted - outcomes) + ridge * curve
-        curve -= np.linalg.solve(inputs.T * fitted * (1 - fitted) @ inputs + ridge * np.eye(2), slope)
+        curvature = inputs.T * fitted * (1 - fitted) @ inputs + ridge * np.eye(2)
+        curve -= np.linalg.solve(curvature, slope)
     return curve
 
 

@@ -23,7 +23,7 @@ _SCHEMAS = {
 
 
 def prose(seed, length, syllables=3):
-    """That many invented words. Texts with different seeds have practically no passage in common."""
+    """That many invented words. Texts with different seeds share practically no passage."""
     draw = random.Random(seed)
 
     def word():

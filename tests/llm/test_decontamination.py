@@ -15,7 +15,7 @@ SUM, SHORT = "12 + 35 + 7 + 81 + 4 + 19 + 66 + 2 = 226", "what is the capital"
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, decontamination.BROADCAST_BYTES])
-def test_copies_and_consistent_variants_leak_and_look_alikes_do_not(spark, monkeypatch, broadcast_bytes):
+def test_only_copies_and_consistent_variants_leak(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
     cases = {
         f"{prose(1, 50)} {ORIGINAL}\n{prose(2, 50)}": [(1, 29, False)],

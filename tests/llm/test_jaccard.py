@@ -3,11 +3,20 @@ import random
 import pytest
 
 from syllabase.llm import jaccard, queries
-from tests.llm.support import by_id, components, documents, edited, prose, shingles, similar, texts_in
+from tests.llm.support import (
+    by_id,
+    components,
+    documents,
+    edited,
+    prose,
+    shingles,
+    similar,
+    texts_in,
+)
 
 
 def families():
-    """Groups of near copies on both sides of any threshold, chains, and texts that share a passage."""
+    """Near copies on both sides of any threshold, chains, and texts that share a passage."""
     draw, texts = random.Random(1), []
     for seed in range(12):
         original = prose(seed, draw.randint(20, 200), syllables=1 + seed % 2)
@@ -45,7 +54,10 @@ def test_pairs_are_all_links_between_different_texts(spark, small_blocks):
     texts = families()
     firsts = {text: doc_id for doc_id, text in reversed(texts.items())}
     expected = similar({doc_id: text for text, doc_id in firsts.items()}, 3, 85)
-    found = jaccard.similar_pairs(documents(spark, texts.items()), 3, 85).collect()
+    docs = documents(spark, texts.items())
+    for row in jaccard.with_representatives(docs).where("text != ''").collect():
+        assert row.representative_id == firsts[row.text]
+    found = jaccard.similar_pairs(docs, 3, 85).collect()
     assert sorted(map(tuple, found)) == sorted((*pair, share) for pair, share in expected.items())
 
 

@@ -35,7 +35,8 @@ ROWS = [
     (5, f"{prose(5, 100_000)} {ITEM}", None, "b", 9),
 ]
 # Names that the operators use for their own working columns.
-FOREIGN = "id variant doc words lines place count row key node at first origin pattern stratum".split()
+FOREIGN = "id variant doc words lines place count row key node at first origin pattern".split()
+FOREIGN += ["stratum", "own", "cut", "verdict"]
 # Names of result columns, which a stage must not touch either.
 RESULTS = "score passages n_removed size target repeats".split()
 
@@ -101,7 +102,9 @@ KEPT = {
 def folders(tmp_path_factory):
     labels = [(4, 1, 0), (4, 0, 0), (None, 1, 1), (5, None, None), (1, 1, 0), (77, 0, 1)]
     benchmark = [(1, ITEM), (None, None)]
-    odd = write_tables(tmp_path_factory.mktemp("odd"), documents=ROWS, labels=labels, benchmark=benchmark)
+    odd = write_tables(
+        tmp_path_factory.mktemp("odd"), documents=ROWS, labels=labels, benchmark=benchmark
+    )
     return {"odd": odd, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
 
 

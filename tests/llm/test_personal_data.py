@@ -13,7 +13,8 @@ from tests.llm.support import by_id, documents, frame, texts_in
 
 TEXTS = [
     "mail jo.12@example.org or JO.12@EXAMPLE.ORG, not al.34@example.org.",
-    "+1 (202) 555-0143 | 202.555.0143 | 4111 1111 1111 1111 | 4111111111111111 | 192.0.2.17 | 000-12-3456",
+    "+1 (202) 555-0143 | 202.555.0143 | 4111 1111 1111 1111 | 4111111111111111"
+    " | 192.0.2.17 | 000-12-3456",
     "Dr. Anna Weber met John. Later Weber left, as Anna does.",
     "Ольга Петрова и Иван Петров",
     "Version 2.0 of 2024-03-01 cost 1,200.50, or 1.2.3.4.5 in Weber's Annals.",
@@ -43,7 +44,8 @@ def test_numbers_keep_their_layout_and_validity(replaced):
     assert list(map(shape, [*new[:4], national])) == list(map(shape, [*old[:4], old[5]]))
     assert re.sub(r"\D", "", phone) == "1" + dotted.replace(".", "")
     assert card.replace(" ", "") == plain and plain[0] == "4"
-    assert sum(sum(divmod(int(digit) * (2 - at % 2), 10)) for at, digit in enumerate(plain)) % 10 == 0
+    weighted = [int(digit) * (2 - at % 2) for at, digit in enumerate(plain)]
+    assert sum(sum(divmod(each, 10)) for each in weighted) % 10 == 0
     assert [int(part) < 256 for part in address.split(".")] == [True] * 4
 
 
@@ -74,13 +76,13 @@ def test_surrogates_stay_distinct_and_unreal_when_their_format_is_used_up(spark)
     given = GIVEN_NAMES["ία"].split()
     rows = [("family_name", name) for name in names] + [("given_name", name) for name in given]
     entities = frame(spark, rows, "kind string, value string")
-    found = dict(assign_surrogates(entities, "made-up secret").select("value", "surrogate").collect())
+    found = {row.value: row.surrogate for row in assign_surrogates(entities, "made up").collect()}
     assert len(set(found.values())) == len(rows)
     assert not set(found.values()) & set(names) and all(found[name] != name for name in given)
 
 
 def test_nothing_personal_is_left_in_the_sample(spark, sample):
-    personal = re.compile(r"\d+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b(?:\d{1,3}\.){3}\d{1,3}\b")
+    personal = re.compile(r"\d+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b(?:\d+\.){3}\d+\b")
     found = by_id(queries.surrogate_texts(spark, sample))
     for doc_id, text in texts_in(sample).items():
         assert not any(value in found[doc_id].text for value in personal.findall(text))

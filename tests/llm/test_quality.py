@@ -13,7 +13,8 @@ from tests.support import bag
 def counted(text):
     found = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]
-    symbols, repeats = re.findall("[#*$%&|<>]", text or ""), len(found) - len(*kept_words([text], 8))
+    symbols = re.findall("[#*$%&|<>]", text or "")
+    repeats = len(found) - len(*kept_words([text], 8))
     return len(found), len("".join(found)), len(symbols), len(lines) - len(set(lines)), repeats
 
 

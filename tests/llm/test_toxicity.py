@@ -16,7 +16,8 @@ def best_segments(scores, start, end):
     best = max(spans, key=lambda s: (sum(scores[slice(*s)]), s[0] - s[1]), default=(0, 0))
     if (total := sum(scores[slice(*best)])) <= 0:
         return []
-    return [*best_segments(scores, start, best[0]), (*best, total), *best_segments(scores, best[1], end)]
+    before, after = best_segments(scores, start, best[0]), best_segments(scores, best[1], end)
+    return [*before, (*best, total), *after]
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
