@@ -5,6 +5,8 @@ Each stage takes the session, what the stage before it kept, and the folder with
 Nulls, empty and long texts, ties, repeated rows and empty tables are treated as each operator says.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,10 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of `documents`. Each stage's result is stored before the next reads it."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored_result(lambda rows, stage: stage(spark, rows, sf_dir))(docs, stage)
+        docs = _run_stage(docs, stage, sf_dir)
     return docs
 
 
+@stored_result
+def _run_stage(docs: DataFrame, stage: Callable[..., DataFrame], sf_dir: str) -> DataFrame:
+    return stage(docs.sparkSession, docs, sf_dir)
+
+
 def _shielded(docs: DataFrame, *needed: str) -> DataFrame:
-    """Only what an operator reads, beside the row as `doc`, so that its results replace nothing."""
-    return docs.select("doc_id", "text", *needed, F.struct("*").withField("text", F.lit("")).alias("doc"))
+    """What an operator reads, and the rest of the row as `doc`, where no result can replace it."""
+    row = F.struct("*").withField("text", F.lit(""))
+    return docs.select("doc_id", "text", *needed, row.alias("doc"))
