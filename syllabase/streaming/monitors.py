@@ -13,7 +13,7 @@ from syllabase.functions.rules import is_annotated
 from syllabase.functions.time import HOUR, interval_label
 from syllabase.operators.joins import found_in, lookup, missing_from
 from syllabase.operators.keyed import stack
-from syllabase.operators.merge import upsert
+from syllabase.operators.merge import newer_than_stored, upsert
 from syllabase.plans import landed
 from syllabase.scratch import materialize
 from syllabase.sources.feeds import DISCIPLINE_LOG, KEYED_FEEDS, LOG_ORDER
