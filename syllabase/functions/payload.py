@@ -125,7 +125,8 @@ def _parse_directly(text: Column, schema: T.DataType) -> Column:
         return F.when(is_whole & is_plain, _outcome(F.lit(True), _typed(first, schema, _from_text)))
 
     is_list = isinstance(schema, T.ArrayType)
-    marked = T.StructType([*(schema.elementType if is_list else schema), T.StructField(_END, BOOLEAN)])
+    record = schema.elementType if is_list else schema
+    marked = T.StructType([*record, T.StructField(_END, BOOLEAN)])
     item = _shape(marked, lambda kind: "string" if kind in (BIGINT, INT) else kind.simpleString())
     end = f'{{"{_END}":true}}'
     if is_list:

@@ -116,7 +116,7 @@ def with_intervals(versions: DataFrame, key: str, start: str, end: str) -> DataF
 def _needed(
     history: DataFrame, seen: DataFrame, versions: DataFrame, identity: list[str]
 ) -> DataFrame:
-    """The current rows, or all if a late delivery has moved a version that only expired rows hold."""
+    """The current rows, or all if a late delivery moves content that only expired rows hold."""
     current = history.where("is_current")
     if history.isEmpty():
         return current

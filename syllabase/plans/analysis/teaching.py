@@ -50,9 +50,10 @@ def academic_year_teaching(
 
 
 def _taught(landing: Landing, first_year: int) -> DataFrame:
-    """`academic_year`, plan `id` and `wp_id` for the year that starts in `first_year` and the next."""
+    """`academic_year`, plan `id` and `wp_id` for the two academic years from `first_year` on."""
     listing = materialize(landed.plan_records(landing, FIELDS_OF_STUDY))
-    cohorts = materialize(landed.current_descriptions(landing, *landed.COHORT_FIELDS, listing=listing))
+    cohorts = landed.current_descriptions(landing, *landed.COHORT_FIELDS, listing=listing)
+    cohorts = materialize(cohorts)
 
     def active_in(year: int) -> DataFrame:
         finished = {period: str(year - int(period)) for period in LAST_FINISHED_INTAKE}

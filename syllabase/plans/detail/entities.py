@@ -70,8 +70,8 @@ def counted_markup(markup: DataFrame) -> DataFrame:
 
 def load_plans(staged: Staging) -> DataFrame:
     """Replace the plan rows; `update_ts` is when the plan's current version began."""
-    rows = plan_rows(staged.plan_details(), "valid_from")
-    return staged.store.replace(catalog.DDS_PLANS, rows.withColumnRenamed("valid_from", "update_ts"))
+    details = staged.plan_details().withColumnRenamed("valid_from", "update_ts")
+    return staged.store.replace(catalog.DDS_PLANS, plan_rows(details, "update_ts"))
 
 
 def load_disciplines(staged: Staging, with_states: bool = True) -> DataFrame:
@@ -80,7 +80,9 @@ def load_disciplines(staged: Staging, with_states: bool = True) -> DataFrame:
 
     def variants_and_states() -> tuple[DataFrame, DataFrame]:
         variants = materialize(discipline_variants(landed.discipline_entries(plans)))
-        states = load_states(store, variants) if with_states else store.read_built(catalog.DDS_STATES)
+        if with_states:
+            load_states(store, variants)
+        states = store.read_built(catalog.DDS_STATES)
         return variants, states.toDF("wp_status", "status", "state_name")
 
     def listed_owners() -> DataFrame:

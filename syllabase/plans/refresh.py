@@ -67,7 +67,7 @@ def run_nightly_load(
         plans = store.read(catalog.STG_WORK_PROGRAMS.history)
         listed = landed.external_ids(_as_listing(plans), "fetched_at")
         active = landed.active_plans(listed, store.read(catalog.STG_PLAN_DESCRIPTION))
-        recent = plans.where(F.col("valid_from") >= F.lit(day).cast("timestamp_ntz")) if day else plans
+        recent = plans.where(F.col("valid_from").cast("date") >= day) if day else plans
         side_by_side(
             spark,
             lambda: change_log.log_changes(store, recent),
@@ -194,7 +194,8 @@ def mart_change_feed(
     of an old `day` show under the feed's newest date. Without `day`, the loads from that date on
     are run in turn.
     """
-    landing, store, table = Landing(spark, source), Warehouse.at(spark, warehouse), catalog.CDM_CHANGES
+    landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
+    table = catalog.CDM_CHANGES
     newest = store.read(table).agg(F.max("load_date")).first()[0] or date.min
     dated = feeds.PLAN_PAGES, feeds.PLAN_RESPONSES, feeds.UNIT_LISTINGS
     for load in [day] if day else [each for each in landing.loads(*dated) if each >= newest]:

@@ -58,7 +58,7 @@ def load_courses(store: Warehouse, pages: DataFrame) -> DataFrame:
 
 
 def load_plan_details(store: Warehouse, responses: DataFrame, listing: DataFrame) -> DataFrame:
-    """Merge the answers about plans in the `listing`; others wait. A failed call expires nothing."""
+    """Merge the answers about listed plans and hold the others. A failed call expires nothing."""
     table, feed = catalog.STG_PLAN_DETAIL, feeds.PLAN_RESPONSES
     with (
         accepted_records(store, feed, responses) as delivered,

@@ -18,7 +18,7 @@ from syllabase.sources.warehouse import Warehouse
 
 
 def load_exports(store: Warehouse, files: DataFrame, listed: DataFrame) -> None:
-    """Upsert the descriptions, and append the blocks of the exports whose name or content is new."""
+    """Upsert the descriptions, and append the exports whose name or content is new."""
     rows = _usable_rows(store, choose_exports(files, listed, PLAN_EXPORT))
     new = missing_from(rows, store.read(STG_PLAN_BLOCKS), "file_name", "digest")
     side_by_side(

@@ -2,8 +2,10 @@
 WITH answers AS (
     SELECT feed, response_id, request_key, id, turn, load_date AS held_on,
         CASE feed
-            WHEN 'plan_responses' THEN (SELECT min(p.load_date) FROM delivered_plans p WHERE p.id = a.id)
-            ELSE (SELECT min(e.load_date) FROM listed_entries e WHERE e.discipline_code = a.request_key)
+            WHEN 'plan_responses'
+            THEN (SELECT min(p.load_date) FROM delivered_plans p WHERE p.id = a.id)
+            ELSE (SELECT min(e.load_date) FROM listed_entries e
+                WHERE e.discipline_code = a.request_key)
         END AS released_on
     FROM landed_records a WHERE feed IN ('plan_responses', 'markup_responses')
 ), winners AS (

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial, wraps
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,16 +61,17 @@ def short_lived() -> Iterator[None]:
 
 
 def stored_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Decorate a step of many stages: its result is materialized, and nothing else of it stays.
+    """Decorate a step from a DataFrame to another: its result is stored, and nothing else stays.
 
     Shuffle files go as soon as the table that they led to is written, and those tables at the end.
     """
 
     @wraps(compute)
-    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+    def run(*arguments, **options) -> DataFrame:
+        spark = signature(compute).bind(*arguments, **options).args[0].sparkSession
         caller = copy_context()
-        with short_lived(), with_defaults(rows.sparkSession, SQL_DEFAULTS | _DROP_FINISHED_SHUFFLES):
-            return caller.run(materialize, compute(rows, *arguments, **options))
+        with short_lived(), with_defaults(spark, SQL_DEFAULTS | _DROP_FINISHED_SHUFFLES):
+            return caller.run(materialize, compute(*arguments, **options))
 
     return run
 

@@ -1,6 +1,6 @@
 """Plan exports: one JSON file per external plan id, named `ID_old.json` or `ID.json`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,9 +27,7 @@ def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_exports(files: DataFrame, element: T.StructType) -> DataFrame:
     """Each file's name and its `result` array, which is null if the file is unreadable."""
-    body = payload.object_of(result=T.ArrayType(element))
-    parsed = files.select("file_name", payload.parse("body", body))
-    return parsed.select("file_name", "document.result")
+    return files.select("file_name", _parsed(element)).select("file_name", "document.result")
 
 
 def choose_exports(files: DataFrame, listed: DataFrame, element: T.StructType) -> DataFrame:
@@ -47,7 +45,7 @@ def choose_exports(files: DataFrame, listed: DataFrame, element: T.StructType) -
         "file_name", F.coalesce("file_name", F.concat(stem, F.lit(FALLBACK_SUFFIX)))
     )
     bodies = chosen.join(files.withColumn("found", F.col("file_name")), "file_name", "left")
-    parsed = bodies.select("*", payload.parse("body", payload.object_of(result=T.ArrayType(element))))
+    parsed = bodies.select("*", _parsed(element))
     unread = F.when(payload.is_too_deep(F.col("body")), "too_deep").otherwise("unreadable")
     reason = F.when(F.isnull("found"), "no_file").when(F.isnull("document.result"), unread)
     return parsed.select(
@@ -64,3 +62,7 @@ def export_rows(exports: DataFrame, *kept: str) -> DataFrame:
     origin = exports.drop("result", "reason", "digest").columns + list(kept)
     elements = exports.select(*origin, F.posexplode("result").alias("at", "element"))
     return elements.select(*origin, (F.col("at") + 1).alias("position"), "element.*")
+
+
+def _parsed(element: T.StructType) -> Column:
+    return payload.parse("body", payload.object_of(result=T.ArrayType(element)))

@@ -47,14 +47,14 @@ def nights_end_as_one_run_does(spark, folder, store):
     )
     assert bag(store.read(catalog.STG_MARKUP), "id") == bag([(11,), (31,), (32,)])
     for table in catalog.STAGING_TABLES + catalog.MARTS:
-        nightly, whole = [bag(s.read(table).selectExpr("to_json(struct(*))")) for s in (store, at_once)]
-        assert nightly == whole, table.name
+        nightly, whole = [s.read(table).selectExpr("to_json(struct(*))") for s in (store, at_once)]
+        assert bag(nightly) == bag(whole), table.name
 
 
 def a_run_without_a_day_appends_just_the_new_exports(spark, folder, store):
-    pages = [page(1, at(1), plan(1, [11, 12]))]
-    refresh.run_nightly_load(spark, land(folder, plan_pages=pages, plan_files=[export(11)]), store.folder)
-    refresh.run_nightly_load(spark, land(folder, plan_files=[export(12)]), store.folder)
+    land(folder, plan_pages=[page(1, at(1), plan(1, [11, 12]))])
+    for new in (export(11), export(12)):
+        refresh.run_nightly_load(spark, land(folder, plan_files=[new]), store.folder)
     assert bag(store.read(catalog.STG_PLAN_BLOCKS), "id") == bag([(11,), (12,)])
 
 
@@ -86,7 +86,8 @@ def late_rows_of_a_load_reach_the_growing_mart(spark, folder, store):
 
 
 def editors_never_go_back_in_time(spark, folder, store):
-    names = [listing(day, 7, "Maths", 1, "", "", (1, name, "")) for day, name in [(1, "Old"), (2, "New")]]
+    renamed = [(1, "Old"), (2, "New")]
+    names = [listing(day, 7, "Maths", 1, "", "", (1, name, "")) for day, name in renamed]
     dds_editors(spark, land(folder, unit_listings=names), store.folder, SECOND)
     source = land(folder, unit_listings=[listing(1, 8, "Life", 2, "", "", (2, "Late", ""))])
     editors = dds_editors(spark, source, store.folder, FIRST)
@@ -104,7 +105,8 @@ def own_and_landed_log_entries_never_share_a_number(spark, folder, store):
 def marts_need_only_the_detail_layer(spark, folder, store):
     put(store, catalog.DDS_PLANS, (11, "x" * 21, 240, 2023, "bachelor", at(1)))
     put(store, catalog.DDS_UNITS, (5, "Life", None), (7, "Maths", None))
-    put(store, catalog.DDS_DISCIPLINES, *[(1, "B", "Botany", 1, APPROVED, u, "", None) for u in (7, 5)])
+    owned = [(1, "B", "Botany", 1, APPROVED, unit, "", None) for unit in (7, 5)]
+    put(store, catalog.DDS_DISCIPLINES, *owned)
     put(store, catalog.DDS_EDITORS, (1, None, "Ann", "Lee", None, "1234567"))
     put(store, catalog.DDS_DISCIPLINE_EDITORS, (1, 1), (1, 1), (1, 2))
     plans = tables.cdm_plans(spark, None, store.folder)
@@ -135,7 +137,9 @@ def unit_list_files_reach_the_marts_that_depend_on_them(spark, folder, store):
         (delivery / f"{name}.json").write_text(json.dumps(body))
     for _ in range(2):
         versions = histories.load_unit_list_files(spark, str(folder / "lists"), store.folder)
-    assert bag(versions.where("version > 1")) == bag([(5, 2, at(3), True, 0, 0), (8, 2, at(3), True, 1, 1)])
+    assert bag(versions.where("version > 1")) == bag(
+        [(5, 2, at(3), True, 0, 0), (8, 2, at(3), True, 1, 1)]
+    )
 
     untouched = store.read(catalog.DDS_STATES).inputFiles()
     report = refresh.refresh_downstream(spark, store.folder, ["stg_unit_disciplines"])
@@ -163,7 +167,7 @@ def a_batch_in_order_reads_no_expired_content(spark, folder, store):
     title_on(2, "B")
     table = catalog.STG_PRACTICE
     guarded = store.read(table.history).selectExpr(
-        "* EXCEPT (title)", "if(is_current, title, raise_error('expired content was read')) AS title"
+        "* EXCEPT (title)", "if(is_current, title, raise_error('read though expired')) AS title"
     )
     batch = guarded.where("is_current").selectExpr(
         "id", "valid_from + INTERVAL 1 DAY AS valid_from", "response_id", "position", "description"
