@@ -30,11 +30,11 @@ class Folder:
         """The bytes in all files below the folder."""
         return self._system.getContentSummary(self._handle).getLength()
 
-    def put(self, name: str, text: str) -> None:
-        """Make `text` the content of the small file `name` in the folder."""
+    def put(self, name: str, content: bytes) -> None:
+        """Write the small file `name` in the folder."""
         stream = self._system.create(self._as_path(f"{self.path}/{name}"), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -30,7 +30,7 @@ def write_export(folder: str, table: Table, rows: DataFrame) -> str:
     path = Parts(rows.sparkSession, f"{folder}/{table.name}").next_path(FULL)
     part_writer(table.bind(rows)).options(**_DIALECT).csv(path)
     parent, _, name = path.rpartition("/")
-    Folder(rows.sparkSession, parent).put(POINTER, name)
+    Folder(rows.sparkSession, parent).put(POINTER, name.encode())
     return path
 
 
