@@ -34,6 +34,7 @@ from syllabase.llm.corpus import (
     without_repeats,
 )
 from syllabase.llm.incidence import Shingler, least_connected
+from syllabase.llm.shipping import share
 from syllabase.operators.graph import connected_groups
 from syllabase.operators.joins import lookup
 from syllabase.scratch import materialize, materialize_all, stored_result
@@ -142,7 +143,7 @@ class _Matrix:
         if words < 1 or not 0 < percent <= 100:
             raise ValueError("A shingle needs a word, and percent must be from 1 to 100.")
         texts = keyed_texts(docs)
-        shingler = docs.sparkSession.sparkContext.broadcast(Shingler.fit(texts, words))
+        shingler = share(docs.sparkSession, Shingler.fit(texts, words))
         rows = texts.mapInArrow(
             partial(_leading_columns, shingler=shingler, percent=percent),
             "id long, variant long, size long, leading array<long>",

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from syllabase.llm.batches import Words, chunks, ranges, run_bounds, whole_groups, window_hashes
 from syllabase.llm.corpus import KEY, attach, keyed_texts, pack, sharing, unpack, window_starts
+from syllabase.llm.shipping import ship_library
 from syllabase.operators.joins import lookup
 from syllabase.scratch import materialize, stored_result
 
@@ -41,6 +42,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
+    ship_library(docs.sparkSession)
 
     @F.arrow_udf("text string, n_words long")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

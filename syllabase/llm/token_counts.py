@@ -20,6 +20,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from syllabase.llm.batches import bounds_of, text_chunks
 from syllabase.llm.corpus import text_of
+from syllabase.llm.shipping import share
 
 # A task remembers the counts of this many short pieces of text.
 _REMEMBERED_PIECES = 1 << 19
@@ -53,7 +54,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No begin or end token is added. A special token's string inside a text counts as that one
     token. Nothing is shuffled, and what is broadcast is as large as the tokenizer's file.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("long")
     def n_tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

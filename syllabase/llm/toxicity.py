@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from syllabase.llm.batches import Words, chunks, combine, run_bounds, text_chunks, window_hashes
 from syllabase.llm.corpus import bounded_sample, pack, text_of, unpack
+from syllabase.llm.shipping import share, ship_library
 from syllabase.scratch import materialize, short_lived
 from syllabase.session import shuffle_width
 
@@ -127,6 +128,7 @@ class ToxicityModel:
         Without any, every text gets about the share of toxic labels, and always less than 0.5 if
         none is toxic.
         """
+        ship_library(docs.sparkSession)
         with short_lived():
             examples = _examples(docs, labels, sample_documents)
             lexicon = _learn_lexicon(examples, lexicon_size)
@@ -152,7 +154,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text is looked at. A null or empty one scores as any other without a passage. Nothing
     is shuffled, and the broadcast model is as large as its lexicon.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     @F.arrow_udf(_VERDICT)
     def verdict(texts: pa.Array) -> pa.Array:
