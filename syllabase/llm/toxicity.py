@@ -3,7 +3,7 @@
 Each word scores its log-odds of toxic against clean text, smoothed by a Dirichlet prior (Monroe et
 al., "Fightin' Words", 2008). One linear scan gives all maximal segments (Ruzzo and Tompa, 1999).
 In clean text their scores follow an extreme-value law (Karlin and Altschul, 1990), which tells how
-often a segment as strong would occur by chance. The significant ones make up a document's score.
+often a segment as strong would occur by chance. The unexpected ones make up a document's score.
 """
 
 import string
@@ -25,8 +25,8 @@ from syllabase.session import shuffle_width
 
 # A passage is significant if a clean text of the same length is expected to have fewer as strong.
 MAX_E_VALUE = 0.01
-# A word that is not in the lexicon is looked up by its first letters, which covers inflections.
-STEM_LETTERS = 4
+# A word that the lexicon lacks is looked up by ever shorter beginnings, which covers inflections.
+STEM_LETTERS = (6, 5, 4, 3)
 # Weaker words score as background: they tell a text's topic or language rather than its tone.
 MIN_LOG_ODDS = 2.0
 
@@ -100,9 +100,8 @@ class Chance:
         return cls(count / (words + 1), count / (np.sum(scores - MIN_LOG_ODDS) + 1))
 
     def surprise(self, scores: np.ndarray, words: np.ndarray | int) -> np.ndarray:
-        """The negative logarithm of each score's E-value if it is significant, otherwise 0."""
-        surprise = self.decay * (scores - MIN_LOG_ODDS) - np.log(self.rate * words)
-        return np.where(surprise >= -np.log(MAX_E_VALUE), surprise, 0.0)
+        """The negative logarithm of each score's E-value; 0 if chance would give one as high."""
+        return np.maximum(self.decay * (scores - MIN_LOG_ODDS) - np.log(self.rate * words), 0.0)
 
 
 @dataclass(frozen=True)
@@ -138,20 +137,21 @@ class ToxicityModel:
         scores, owners = segments.flatten().to_numpy(), segments.value_parent_indices().to_numpy()
         chance = Chance.fit(scores[toxic[owners] == 0], words[toxic == 0].sum())
         surprise = np.bincount(owners, chance.surprise(scores, words[owners]), len(toxic))
-        return cls(lexicon, chance, _fit_curve(np.log1p(surprise), toxic))
+        return cls(lexicon, chance, _fit_curve(np.sqrt(surprise), toxic))
 
     def judge(self, words: int, segments: list[Segment]) -> tuple[float, list[tuple]]:
         """A text's score, and its significant segments with their E-values."""
         surprises = self.chance.surprise(np.array([each.score for each in segments]), max(words, 1))
-        passages = [(*segments[at], np.exp(-surprises[at])) for at in np.flatnonzero(surprises)]
-        return _logistic(self.curve @ [1, np.log1p(surprises.sum())]), passages
+        e_values = np.exp(-surprises)
+        passages = [(*segments[at], e_values[at]) for at in np.flatnonzero(e_values <= MAX_E_VALUE)]
+        return _logistic(self.curve @ [1, np.sqrt(surprises.sum())]), passages
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that the text is toxic, and all its significant `passages`.
 
     A passage has its `start` and exclusive `end` in words from 0, its `score` and its `e_value`.
-    Only the text is looked at. A null or empty one scores as any other without a passage. Nothing
+    Only the text is looked at. A null or empty one scores as any without a telling word. Nothing
     is shuffled, and the broadcast model is as large as its lexicon.
     """
     shared = share(docs.sparkSession, model)
@@ -165,11 +165,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return unpack(judged, score=F.col("verdict.score"), passages=F.col("verdict.passages"))
 
 
-def _features(vocabulary: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """Each word in lower case without the marks around it, and its stem, which ends in a hyphen."""
+def _features(vocabulary: pa.Array) -> Iterator[pa.Array]:
+    """Each word in lower case without the marks around it, then its stems, ending in a hyphen."""
     plain = pc.utf8_trim(pc.utf8_lower(vocabulary), _MARKS)
-    stems = pc.utf8_slice_codeunits(plain, 0, STEM_LETTERS)
-    return plain, pc.binary_join_element_wise(stems, "-", "")
+    yield plain
+    for letters in STEM_LETTERS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, letters), "-", "")
+        yield pc.if_else(pc.greater_equal(pc.utf8_length(plain), letters), stems, None)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, bound: int) -> DataFrame:
@@ -214,7 +216,7 @@ def _learn_lexicon(examples: DataFrame, size: int) -> Lexicon:
             clean, toxic = np.bincount(cells, minlength=2 * len(words.vocabulary)).reshape(-1, 2).T
             for features in _features(words.vocabulary):
                 table = pa.table({"feature": features, "clean": clean, "toxic": toxic})
-                by_feature = table.group_by("feature", use_threads=False)
+                by_feature = table.drop_null().group_by("feature", use_threads=False)
                 sums = by_feature.aggregate([("clean", "sum"), ("toxic", "sum")])
                 yield from sums.rename_columns(table.column_names).to_batches()
 
@@ -238,7 +240,7 @@ def _learn_lexicon(examples: DataFrame, size: int) -> Lexicon:
         (log_odds >= MIN_LOG_ODDS) & (evidence > float(np.log(tests / _FALSE_ENTRY_RISK)))
     )
     kept = telling.orderBy(evidence.desc(), "feature").limit(size).toArrow()
-    # Every word was counted as itself and as its stem, so the sums and totals are both doubled.
+    # All other words share the odds of their total, which is smaller in toxic text.
     in_toxic = (kept["toxic"].to_numpy().sum() + 1) / (all_toxic + 2)
     in_clean = kept["clean"].to_numpy().sum() / (all_clean + 2)
     background = np.log((1 - in_toxic) / (1 - in_clean))

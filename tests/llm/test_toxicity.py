@@ -30,8 +30,8 @@ def test_the_same_segment_is_less_surprising_in_a_longer_text():
     draw = np.random.default_rng(1)
     chance = Chance.fit(2 + draw.exponential(0.5, 5000), words=500_000)
     assert np.allclose([chance.rate, chance.decay], [0.01, 2], rtol=0.05)
-    short, long, endless = chance.surprise(np.full(3, 7.0), np.array([10, 1000, 100_000]))
-    assert short > long > endless == 0
+    surprises = Chance(0.01, 2).surprise(np.full(3, 7.0), np.array([100, 10_000, 10**7]))
+    assert np.allclose(surprises, [10, 10 - np.log(100), 0])
 
 
 def test_every_passage_is_found_and_near_copies_teach_nothing(spark):
