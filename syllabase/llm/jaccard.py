@@ -51,14 +51,15 @@ def similarity_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     A document's set is its distinct shingles of `words` words, with A to Z in lower case; a shorter
     text is one shingle. Two documents link if their Jaccard similarity is at least `percent`.
-    A text without words links with nothing. `component_id` is null if no id in the group is known.
+    A null text, or one without words, links with nothing. Repeated rows get the same result, and
+    `component_id` is null if all ids in the group are.
     """
     rows = attach(pack(docs), _components(docs, words, percent))
     return unpack(rows, "n_shingles", component_id=F.nullif(F.col("first.id"), F.lit(NO_ID)))
 
 
 def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The first row of each of the `similarity_groups`, unchanged."""
+    """The first row of each of the `similarity_groups`, unchanged; of repeated rows, one."""
     firsts = _components(docs, words, percent).where(F.col("first") == F.struct(*KEY))
     return unpack(without_repeats(pack(docs)).join(firsts, list(KEY), "left_semi"))
 

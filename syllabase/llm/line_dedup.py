@@ -41,7 +41,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     words between single spaces. Lines of fewer than `4 * (max_edits + 1)` words match only exactly,
     and blank lines always stay. A line of n words has about n ** max_edits variants.
 
-    A text whose lines all go becomes empty. Rows with equal id and text are returned once.
+    A text whose lines all go becomes empty, and a null text stays null. Rows with equal id and
+    text are returned once.
     """
     if max_edits < 0:
         raise ValueError("max_edits cannot be negative.")

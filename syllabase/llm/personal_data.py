@@ -80,7 +80,8 @@ def replace_personal_data(docs: DataFrame, secret: str | None = None) -> DataFra
 
     Found are the `KINDS`. A family name is known by a given name or title before it, and is then
     replaced wherever that document has it. A card keeps its first digit and its Luhn validity, a
-    phone its country code and an address its top-level domain. All other text stays as it is.
+    phone its country code and an address its top-level domain. All other text stays as it is,
+    null and empty texts too. Repeated rows are rewritten alike.
 
     The same `secret` gives an entity the same surrogate in every run, unless the surrogate collides
     there. Its digest is part of the query plan, so guard event logs as you guard the secret.

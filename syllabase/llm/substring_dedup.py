@@ -38,7 +38,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     All occurrences go, in the same document too, and repeated rows are repeats of each other. A
     word goes with the white space after it. Adds `n_words`, `n_removed`, and the disjoint `spans`
-    that were cut, as `start` and exclusive `end` in words from 0. Shorter texts stay as they are.
+    that were cut, as `start` and exclusive `end` in words from 0. Null, empty and other texts
+    shorter than a window stay as they are.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
