@@ -2,7 +2,7 @@
 
 Each stage takes the session, what the stage before it kept, and the folder with the tables
 `documents`, `labels` and `benchmark`. All but the last return the columns that they were given.
-Nulls, empty and long texts, ties, repeated rows and empty tables are treated as each operator says.
+Texts are read whole, other columns pass through whatever their names, and no rows give no rows.
 """
 
 from collections.abc import Callable
@@ -17,7 +17,10 @@ from syllabase.scratch import stored_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the labels takes to be toxic."""
+    """Drop the documents that a model trained on the labels takes to be toxic.
+
+    Null and empty texts stay, repeated rows are judged alike, and without labels nothing goes.
+    """
     model = toxicity.ToxicityModel.train(docs, training_labels(spark, sf_dir))
     scored = toxicity.score_toxicity(_shielded(docs), model)
     return unpack(scored.where(F.col("score") < TOXIC_SCORE), "text")
@@ -26,7 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines within one word edit of an earlier one, and the documents that had no others.
 
-    A text that had no words to begin with stays. `n_chars` follows the new text.
+    A null text, or one that had no words to begin with, stays. Of equal lines that of the smallest
+    id stays, and of repeated rows one. `n_chars` follows the new text.
     """
     text, is_changed = F.col("text"), F.col("n_removed") > 0
     rows = line_dedup.dedup_lines(_shielded(docs)).where(~is_changed | text.rlike(WORD))
@@ -37,17 +41,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by a five-word Jaccard similarity of 0.8."""
+    """Keep the first document of each group linked by a five-word Jaccard similarity of 0.8.
+
+    First is the smallest id, null last. Texts without words all stay; of repeated rows one does.
+    """
     return jaccard.keep_one_per_group(docs, words=5, percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or with other parameters."""
+    """Drop the documents that hold a benchmark item, verbatim or with other parameters.
+
+    Null and empty texts stay, repeated rows are judged alike, and an empty benchmark drops nothing.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to meet the source weights; `epoch` numbers the repeats."""
+    """Repeat or leave out documents to meet the source weights; `epoch` numbers the repeats.
+
+    Texts without words are left out, null is a source of its own, and repeated rows go together.
+    """
     mix = mixing.repeat_documents(production_mixture(_shielded(docs, "source")))
     return unpack(mix, "text", "epoch")
 
