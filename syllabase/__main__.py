@@ -5,6 +5,8 @@ import inspect
 import logging
 from datetime import date, datetime
 from fractions import Fraction
+from types import NoneType
+from typing import get_args
 
 from syllabase.catalog import MARTS
 from syllabase.jobs import jobs
@@ -63,7 +65,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
         default=parameter.default if has_default else None,
-        required=not has_default and not isinstance(None, parameter.annotation),
+        required=not has_default and NoneType not in get_args(parameter.annotation),
         **OPTIONS[parameter.name],
     )
 
