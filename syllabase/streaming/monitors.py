@@ -31,9 +31,9 @@ def stream_approval_board(
 ) -> DataFrame:
     """Keep counts of disciplines by unit and latest status as log entries arrive.
 
-    A discipline counts for every unit that lists it, or under a null unit if none does. Each start
-    counts the stored states once, under the owners of that time. A batch then moves only its own
-    disciplines from their old cells to their new ones, so a repeated batch moves nothing.
+    A discipline counts for every unit that lists it, or under a null unit if none does. The first
+    batch of a start counts all disciplines under the owners of that time, which also makes a replay
+    harmless. Each later one moves only its own disciplines from their old cells to their new ones.
     """
     landing, store = Landing(spark, source), Warehouse.at(spark, warehouse)
     owners = materialize(landed.current_owner_pairs(landing)).withColumnRenamed("wp_id", "id")
@@ -48,14 +48,20 @@ def stream_approval_board(
         board = stack(parts).groupBy("unit_id", "status").agg(*sums)
         store.replace(LIVE_APPROVAL_BOARD, board.where("disciplines > 0"))
 
+    is_counted = False
+
     def fold(batch: DataFrame, _: int) -> None:
+        nonlocal is_counted
         before = store.read(LIVE_DISCIPLINE_STATES)
         newer = newer_than_stored(before, batch, ["id"], LOG_ORDER)
         entered = store.append(LIVE_DISCIPLINE_STATES, newer)
-        left = found_in(before, entered, "id")
-        publish(store.read(LIVE_APPROVAL_BOARD), cells(entered, 1), cells(left, -1))
+        if is_counted:
+            left = found_in(before, entered, "id")
+            publish(store.read(LIVE_APPROVAL_BOARD), cells(entered, 1), cells(left, -1))
+        else:
+            publish(cells(store.read(LIVE_DISCIPLINE_STATES), 1))
+            is_counted = True
 
-    publish(cells(store.read(LIVE_DISCIPLINE_STATES), 1))
     entries = landing.stream(DISCIPLINE_LOG, files_per_batch).where(F.isnotnull("id"))
     catch_up(store, "approval_board", entries.withColumn("is_annotated", is_annotated()), fold)
     return store.read(LIVE_APPROVAL_BOARD)
