@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from syllabase import catalog
+from syllabase import catalog, crosscheck
 from syllabase.plans import refresh
 from syllabase.plans.detail.dimensions import dds_editors, dds_units
 from syllabase.plans.marts import tables
@@ -17,7 +17,9 @@ from syllabase.plans.staging.quarantine import split_bad_responses
 from syllabase.plans.staging.syllabi import stg_disciplines_by_year
 from syllabase.scratch import materialize, short_lived, stored_result
 from syllabase.session import side_by_side
+from syllabase.sources import feeds
 from syllabase.sources.delimited import POINTER, write_export
+from syllabase.sources.landing import Landing
 from syllabase.sources.warehouse import Warehouse
 from tests.small_university import (
     APPROVED,
@@ -30,7 +32,7 @@ from tests.small_university import (
     review,
     teaching,
 )
-from tests.support import at, bag, land, page, plan, response
+from tests.support import at, bag, land, page, plan, response, run_sql
 
 
 def put(store, table, *rows):
@@ -58,6 +60,19 @@ def a_run_without_a_day_appends_just_the_new_exports(spark, folder, store):
     assert bag(store.read(catalog.STG_PLAN_BLOCKS), "id") == bag([(11,), (12,)])
 
 
+def the_change_feed_survives_a_stop_and_a_repeat(spark, folder, store):
+    source = land(folder, **FIRST_LOAD)
+    # The marts are up to date and the feed is not, as after a stop between the two.
+    refresh.run_mart_load(spark, source, store.folder, FIRST)
+    for _ in range(2):
+        feed = refresh.mart_change_feed(spark, source, store.folder, FIRST)
+        assert bag(feed, "table_name", "delta") == {
+            ("cdm_plans", 1): 1,
+            ("cdm_disciplines", 1): 2,
+            ("cdm_discipline_editors", 1): 4,
+        }
+
+
 def a_held_answer_is_released_once(spark, folder, store):
     land(folder, **FIRST_LOAD)
     source = land(folder, **SECOND_LOAD)
@@ -198,6 +213,7 @@ SCENARIOS = [
     nights_end_as_one_run_does,
     a_run_without_a_day_appends_just_the_new_exports,
     unit_list_files_reach_the_marts_that_depend_on_them,
+    the_change_feed_survives_a_stop_and_a_repeat,
     a_held_answer_is_released_once,
     a_late_answer_supersedes_what_its_load_taught,
     late_rows_of_a_load_reach_the_growing_mart,
@@ -217,6 +233,18 @@ def test_scenario(spark, tmp_path_factory, concurrently, scenario):
         scenario(spark, tmp_path_factory.mktemp(scenario.__name__), Warehouse.at(spark, None))
 
 
+def test_the_sample_staged_night_by_night_loses_no_early_answer(spark, sample, store):
+    landing, answers = Landing(spark, sample), (feeds.PLAN_RESPONSES, feeds.MARKUP_RESPONSES)
+    for day in landing.loads(feeds.PLAN_PAGES, *answers):
+        refresh.stage(landing, store, day, answers)
+    for table, time in [
+        (catalog.STG_MARKUP, "fetched_at"),
+        (catalog.STG_PLAN_DETAIL.history, "valid_from"),
+    ]:
+        _, wanted = run_sql(crosscheck.complete(f"SELECT id, {time} FROM {table.name}"), sample)
+        assert bag(store.read(table), "id", time) == bag(wanted)
+
+
 def test_the_current_export_has_a_fixed_address(store, tmp_path):
     for _ in range(2):
         path = write_export(str(tmp_path), catalog.CDM_PLANS, store.read(catalog.CDM_PLANS))
