@@ -4,11 +4,11 @@ With A the document by shingle incidence matrix, A·Aᵀ holds all overlaps. Row
 blocks, and each task multiplies tiles of one block by another, accumulating overlap counts and
 discarding pairs that fall below the bound given by their sizes.
 
-Almost all tiles are skipped. With columns ordered rarest first, two similar rows must meet in a
-leading column, early enough to leave room for the overlap that they need (Bayardo et al., "Scaling
-Up All Pairs Similarity Search", 2007). Rows that share one get the same home, whose blocks lie on
-the diagonal. Other tiles hold only the rows that can meet a row of the other side. No pairs of
-rows are shuffled, and a group of copies costs in proportion to its size.
+Almost all tiles are skipped. With columns ordered rarest first, two similar rows must meet in
+several leading columns, early enough to leave room for the overlap that they need (Bayardo et al.,
+"Scaling Up All Pairs Similarity Search", 2007). A row's busiest leading column is its home, and the
+blocks of a home lie on the diagonal. Other tiles hold only the rows that can meet a row of the
+other side. No pairs of rows are shuffled, and a group of copies costs in proportion to its size.
 """
 
 from collections.abc import Iterator
@@ -40,9 +40,13 @@ from syllabase.operators.joins import lookup
 from syllabase.scratch import materialize, materialize_all, stored_result
 
 # A block holds about this many shingles, with each row counted as `_ROW_WEIGHT` more than it has.
-BLOCK_WEIGHT = 1 << 18
+BLOCK_WEIGHT = 1 << 17
 
 _ROW_WEIGHT = 256
+# Similar rows meet in this many leading columns, which unrelated ones hardly ever do.
+_MEETINGS = 6
+# If more rows hold a home's column, a few random ones join all its blocks and so connect them.
+_FEW_HOLDERS, _PROBES = 32, 7
 _LEFT, _RIGHT, _BOTH = 1, 2, 3
 
 
@@ -109,16 +113,16 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _clusters(homes: DataFrame, groups: DataFrame) -> DataFrame:
-    """A home's rows that have joined its central row act as one cluster, its strays as another."""
+    """Within a home, each large component acts as one cluster, and all other rows as one more."""
     rows = homes.join(groups, "node", "left")
-    rows = lookup(rows, groups.toDF("home", "core"), "home")
-    component = F.coalesce("component", "node")
-    has_joined = component == F.coalesce("core", "home")
-    return rows.select(
+    rows = rows.withColumn("component", F.coalesce("component", "node"))
+    parts = rows.where("blocks > 1").groupBy("home", "component").agg(_blocks_for().alias("fills"))
+    large = F.when(F.col("fills") > 1, F.col("component"))
+    return lookup(rows, parts, ["home", "component"]).select(
         "node",
         "home",
-        (2 * F.col("home") + has_joined.cast("int")).alias("cluster"),
-        component.alias("component"),
+        "component",
+        F.xxhash64("home", large).alias("cluster"),
         (F.col("blocks") > 1).alias("split"),
     )
 
@@ -128,8 +132,8 @@ class _Matrix:
     """What is stored of the incidence matrix. Whole rows are rebuilt from the texts in each tile.
 
     `rows` has each row's `node` number, key and `size`. `entries` has the leading columns that
-    several rows hold; `reach` is the largest size that a partner first met there can have. `homes`
-    and `texts` cover the rows that have such an entry; no other row has a link.
+    several rows hold; `reach` is the largest size of a partner whose first meetings include that
+    one. `homes` and `texts` cover the rows with enough such entries; no other row has a link.
     """
 
     shingler: Broadcast
@@ -152,13 +156,14 @@ class _Matrix:
         rows = materialize(rows.distinct().withColumn("node", F.monotonically_increasing_id()))
 
         entries = rows.select("node", "size", F.posexplode("leading").alias("at", "column"))
-        # The row with the fewest rarer columns is the most typical of a column's holders.
-        entries = sharing(entries, "column", holders=F.count("*"), centre=F.min_by("node", "at"))
-        reach = F.expr(f"(size - at) * {100 + percent} DIV {percent} - size")
+        entries = sharing(entries, "column", holders=F.count("*"))
+        greatest_overlap = f"least(size - at + {_MEETINGS - 1}, size)"
+        reach = F.expr(f"{greatest_overlap} * {100 + percent} DIV {percent} - size")
         entries = materialize(entries.withColumn("reach", reach))
 
-        home = F.max_by("centre", F.struct("holders", "column")).alias("home")
-        homes = materialize(entries.groupBy("node", "size").agg(home))
+        home = F.min_by("column", F.struct(-F.col("holders"), "column")).alias("home")
+        homes = entries.groupBy("node", "size").agg(home, F.count("*").alias("count"))
+        homes = materialize(homes.where(_meets_enough(percent)))
         keys = rows.select("node", *KEY).join(homes, "node", "left_semi")
         distinct = without_repeats(pack(docs.select("doc_id", "text")))
         homes, texts = materialize_all(
@@ -168,12 +173,18 @@ class _Matrix:
         return cls(shingler, percent, rows, entries, homes, texts)
 
     def diagonal_tiles(self) -> DataFrame:
-        """Each block against itself. The row that a home is named after joins all its blocks."""
+        """Each block against itself, with its home's probes."""
         members = self.homes.select("node", "home", _block_of(F.col("blocks")).alias("block"))
-        centres = self.homes.select("home", "blocks").distinct()
-        centres = centres.select("home", "home", F.explode(_all_of(F.col("blocks"))))
+        busy = self.entries.where(F.col("holders") > _FEW_HOLDERS)
+        # The holder with the fewest rarer columns is the most typical, and is a probe as well.
+        drawn = [F.min_by("node", F.xxhash64("node", F.lit(seed))) for seed in range(_PROBES)]
+        nodes = F.array(F.min_by("node", "at"), *drawn).alias("nodes")
+        probes = busy.groupBy(F.col("column").alias("home")).agg(nodes)
+        probes = probes.join(self.homes.select("home", "blocks").dropDuplicates(["home"]), "home")
+        probes = probes.withColumn("block", F.explode(_all_of(F.col("blocks"))))
+        placed = members.union(probes.select(F.explode("nodes"), "home", "block"))
         tile = F.xxhash64("home", "block").alias("tile")
-        return members.union(centres).select(tile, F.lit(_BOTH).alias("side"), "node").distinct()
+        return placed.select(tile, F.lit(_BOTH).alias("side"), "node").distinct()
 
     def open_tiles(self, clusters: DataFrame) -> DataFrame:
         """The tiles that hold every link between rows of different components.
@@ -200,7 +211,7 @@ class _Matrix:
             "own.node",
             "own.size",
         )
-        met = materialize(met.distinct())
+        met = materialize(met.groupBy(met.columns).count().where(_meets_enough(self.percent)))
 
         side, across, down = F.col("side"), F.col("across"), F.col("down")
         grids = met.groupBy("low", "high").agg(
@@ -230,10 +241,10 @@ class _Matrix:
 def _leading_columns(
     batches: Iterator[pa.RecordBatch], shingler: Broadcast, percent: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each row's size, and one column more than a similar row can lack."""
+    """Each row's size, and `_MEETINGS` columns more than a similar row can lack."""
     for chunk in chunks(batches):
         block = shingler.value.rows(chunk["text"])
-        counts = np.minimum(block.sizes * (100 - percent) // 100 + 1, block.sizes)
+        counts = np.minimum(block.sizes * (100 - percent) // 100 + _MEETINGS, block.sizes)
         leading = as_lists(block.columns[ranges(bounds_of(block.sizes)[:-1], counts)], counts)
         keys = {name: chunk[name] for name in KEY}
         yield pa.record_batch({**keys, "size": block.sizes, "leading": leading})
@@ -261,6 +272,11 @@ def _product(
             yield pa.record_batch({"left": nodes[left], "right": nodes[right], "similarity": share})
 
 
+def _meets_enough(percent: int) -> Column:
+    """Whether a `count` of leading columns allows a row of its `size` to have a link."""
+    return (F.col("count") >= _MEETINGS) | (100 * F.col("count") >= percent * F.col("size"))
+
+
 def _blocks_for(counts: Column | bool = True) -> Column:
     """How many blocks a group's rows fill; null if none `counts`."""
     return F.ceil(F.sum(F.when(F.lit(counts), F.col("size") + _ROW_WEIGHT)) / BLOCK_WEIGHT)

@@ -74,3 +74,19 @@ def test_the_query_equals_all_pairs_on_the_sample(spark, sample):
     texts = texts_in(sample)
     found = by_id(queries.jaccard_components(spark, sample), "component_id")
     assert found == components(texts, similar(texts, 3, 90))
+
+
+def test_large_groups_of_copies_cost_in_proportion_to_their_size(spark, monkeypatch):
+    placed, multiply = [], jaccard._Matrix.multiply
+
+    def counting(matrix, tiles, **options):
+        placed.append(tiles.count())
+        return multiply(matrix, tiles, **options)
+
+    monkeypatch.setattr(jaccard._Matrix, "multiply", counting)
+    monkeypatch.setattr(jaccard, "BLOCK_WEIGHT", 30_000)
+    copied, varied = prose(1, 100), prose(2, 200)
+    texts = [copied[:350], *[copied] * 1500, *[edited(varied, 1, seed) for seed in range(1500)]]
+    found = by_id(jaccard.similarity_groups(documents(spark, texts)), "component_id")
+    assert found == dict(enumerate([0, *[1] * 1500, *[1501] * 1500]))
+    assert sum(placed) < 1.3 * len(texts)
