@@ -46,9 +46,18 @@ OPTIONS = {
 }
 
 
+class _Parser(argparse.ArgumentParser):
+    def parse_args(self, args=None, namespace=None) -> argparse.Namespace:
+        """A job that can start from either folder still needs one of them."""
+        given = vars(parsed := super().parse_args(args, namespace))
+        if "source" in given and not (given["source"] or given.get("warehouse")):
+            self.error(f"{parsed.job} needs --source or --warehouse")
+        return parsed
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its parameters in OPTIONS."""
-    parser = argparse.ArgumentParser(prog="syllabase", description="Run a warehouse job.")
+    parser = _Parser(prog="syllabase", description="Run a warehouse job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
         summary = inspect.getdoc(job)
