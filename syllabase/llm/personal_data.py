@@ -31,6 +31,8 @@ GIVEN_NAMES = {
 }
 # Forms of address that come before a family name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+# Small words that may stand between the parts of a name.
+PARTICLES = "von van der den de del la le di da du".split()
 
 # For each class of characters, those that may stand in for it; the first class that fits counts.
 _STAND_INS = {
@@ -66,7 +68,9 @@ _STRUCTURED = (
 _NAME_START = r"(?=\p{Lu})(?<!\p{L})"
 _GIVEN = "(?:" + "|".join(" ".join(GIVEN_NAMES.values()).split()) + r")(?!\p{L})"
 _INTRODUCTION = rf"{_NAME_START}(?:{_GIVEN}|(?:{'|'.join(TITLES)})\.?(?= \p{{Lu}}))"
-_FAMILY = rf"(?:{_INTRODUCTION} ){{1,4}}+(\p{{Lu}}\p{{Ll}}\p{{L}}*+(?:-\p{{Lu}}\p{{L}}++)?)"
+_SURNAME = r"\p{Lu}(?:\p{Ll}|['’]\p{Lu})\p{L}*+(?:-\p{Lu}\p{L}++)?"
+_NAME_PART = rf" (?:\p{{Lu}}\. ?|(?:{'|'.join(PARTICLES)}) ){{0,3}}(?!{_INTRODUCTION}){_SURNAME}"
+_FAMILY = rf"{_INTRODUCTION}((?:{_NAME_PART}){{1,2}})"
 
 KINDS = ("email", *_NUMBERS, "given_name", "family_name")
 
@@ -78,10 +82,11 @@ _MAX_ATTEMPTS = 64
 def replace_personal_data(docs: DataFrame, secret: str | None = None) -> DataFrame:
     """Rewrite `text`, and add `replaced`: the kind of each mention that was found, in their order.
 
-    Found are the `KINDS`. A family name is known by a given name or title before it, and is then
-    replaced wherever that document has it. A card keeps its first digit and its Luhn validity, a
-    phone its country code and an address its top-level domain. All other text stays as it is,
-    null and empty texts too. Repeated rows are rewritten alike.
+    Found are the `KINDS`. Family names are the one or two capitalised words after a given name or
+    title, beyond any initials and `PARTICLES`; they are then replaced wherever that document has
+    them. A card keeps its first digit and its Luhn validity, a phone its country code and an
+    address its top-level domain. All other text stays as it is, null and empty texts too. Repeated
+    rows are rewritten alike.
 
     The same `secret` gives an entity the same surrogate in every run, unless the surrogate collides
     there. Its digest is part of the query plan, so guard event logs as you guard the secret.
@@ -90,7 +95,8 @@ def replace_personal_data(docs: DataFrame, secret: str | None = None) -> DataFra
     """
     text = text_of("doc.text")
     has_mention = (text.rlike("[0-9@]") & text.rlike(_STRUCTURED)) | text.rlike(_INTRODUCTION)
-    families = F.array_distinct(F.regexp_extract_all(text, F.lit(_FAMILY)))
+    introduced = F.concat_ws("", F.regexp_extract_all(text, F.lit(_FAMILY)))
+    families = F.array_distinct(F.regexp_extract_all(introduced, F.lit(_SURNAME), 0))
     names = F.concat_ws("|", F.sort_array(families, asc=False), F.lit(_GIVEN))
     pattern = F.concat(F.lit(f"{_STRUCTURED}|{_NAME_START}(?:"), names, F.lit(r")(?!\p{L})"))
     marked = pack(docs).where(has_mention).withColumn("pattern", pattern)
@@ -182,13 +188,14 @@ def _candidate(attempt: int) -> Column:
     card = F.concat(F.left(value, F.lit(1)), F.substr(scrambled("$"), F.lit(3)))
     check_digit = F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(card, F.lit("0"))), F.lit(10))
     given_names = [given_name(ending, names.split()) for ending, names in GIVEN_NAMES.items()]
-    family_parts = F.transform(F.split(scrambled(_GENDERED_ENDING), "-"), lambda it: F.initcap(it))
+    parts = F.split(scrambled(_GENDERED_ENDING), "(?<=[-'’])")
+    family_name = F.concat_ws("", F.transform(parts, lambda it: F.initcap(it)))
     return (
         F.when(kind == "email", scrambled(r"\.\p{L}+$"))
         .when(kind == "ip_address", F.concat_ws(".", *octets))
         .when(kind == "card", F.concat(card, check_digit))
         .when(kind == "given_name", F.coalesce(*given_names))
-        .when(kind == "family_name", F.array_join(family_parts, "-"))
+        .when(kind == "family_name", family_name)
         .otherwise(scrambled("$"))
     )
 

@@ -59,6 +59,22 @@ def test_names_keep_gender_script_and_coreference(replaced):
     assert couple[2] != "Петров"
 
 
+def test_no_part_of_a_longer_name_is_left(spark):
+    name = "[A-Z][a-z]+"
+    cases = {
+        "John F. Quibble wrote. Quibble left.": rf"{name} F\. ({name}) wrote\. \1 left\.",
+        "Mary O'Quibble's hat": rf"{name} [A-Z]'{name}'s hat",
+        "Dr. Zeldina Quibble came": rf"Dr\. {name} {name} came",
+        "Anna Maria van der Quibble": rf"{name} {name} van der {name}",
+        "Juan Zeldina Quibble-Oz": rf"{name} {name} {name}-{name}",
+        "Anna Zeldina Prof. J.R. Quibble": rf"{name} {name} Prof\. J\.R\. {name}",
+    }
+    found = by_id(replace_personal_data(documents(spark, cases), "made-up secret"), "text")
+    for doc_id, layout in enumerate(cases.values()):
+        assert re.fullmatch(layout, found[doc_id])
+        assert not re.search("Quibble|Zeldina", found[doc_id])
+
+
 def test_other_text_is_left_alone(replaced):
     assert (replaced[4].text, replaced[4].replaced) == (TEXTS[4], [])
 
