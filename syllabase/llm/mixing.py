@@ -4,18 +4,27 @@ Each source is given its weight's share of a word budget. Sources that this woul
 `max_epochs` times are clamped there, and their excess goes to the others by weight, until no
 source is above its cap. A source then gives all its documents once per whole epoch, and a seeded
 sample of them for the remaining fraction.
+
+The sample is the start of a seeded order, so one row per source says where it ends, and each
+document is decided where it is read. The order is cut into lots whose words are summed; only the
+lot in which a sample ends is sorted.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from syllabase.llm.corpus import KEY, key_columns, pack, text_of, unpack, words_of
+from syllabase.llm.corpus import KEY, WORD, key_columns, pack, text_of, unpack, words_of
 from syllabase.operators.joins import lookup
 from syllabase.operators.sequences import Sequences
 from syllabase.scratch import materialize, stored_result
 
+# Each source's documents fall into two to the power of this many lots.
+LOT_BITS = 10
+
+_DRAWN_ORDER = ("draw", *KEY)
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A `weight` for each `source`: the values of `cycle` in turn, by code point with null last."""
@@ -41,9 +50,13 @@ def plan_mixture(
     """
     if budget < 0 or max_epochs <= 0:
         raise ValueError("The budget cannot be negative and max_epochs must be positive.")
-    rows = pack(docs).withColumn("origin", _origin("doc.source"))
-    planned = lookup(rows, _draw(docs, weights, budget, max_epochs, seed), ["origin", *KEY])
-    return unpack(planned, "size", "source_size", "target", "repeats")
+    rows = _drawn(pack(docs), seed).withColumn("origin", _origin("doc.source"))
+    rows = lookup(rows, _quotas(docs, weights, budget, max_epochs, seed), "origin")
+    text = text_of("doc.text")
+    is_sampled = (F.col("lot") < F.col("last_lot")) | (F.struct(*_DRAWN_ORDER) <= F.col("last"))
+    repeats = F.when(text.rlike(WORD), F.col("epochs") + F.when(is_sampled, 1).otherwise(0))
+    rows = rows.withColumns({"size": _size(text), "repeats": repeats.otherwise(0)})
+    return unpack(rows, "size", "source_size", "target", "repeats")
 
 
 def repeat_documents(plan: DataFrame) -> DataFrame:
@@ -71,29 +84,49 @@ def water_fill(sources: DataFrame, words: float, max_epochs: float) -> DataFrame
 
 
 @stored_result
-def _draw(
+def _quotas(
     docs: DataFrame, weights: DataFrame, budget: float, max_epochs: float, seed: int
 ) -> DataFrame:
-    size = F.size(words_of(text_of())).cast("long")
-    sized = docs.select(_origin("source").alias("origin"), *key_columns(), size.alias("size"))
-    units = sized.groupBy(sized.columns).agg((F.count("*") * F.col("size")).alias("words"))
-    units = materialize(units.withColumn("draw", F.xxhash64(F.lit(seed), *KEY)))
+    """One row per source: its size, `target`, whole `epochs`, and where its sample ends."""
+    origin, words = _origin("source").alias("origin"), F.sum("words")
+    sized = _drawn(materialize(docs.select(origin, *key_columns(), _size(text_of()))), seed)
+    lots = materialize(sized.groupBy("origin", "lot").agg(words.alias("words")))
 
-    given = weights.where(F.col("weight") > 0).groupBy(_origin("source").alias("origin"))
+    given = weights.where(F.col("weight") > 0).groupBy(origin)
     given = given.agg(F.sum("weight").cast("double").alias("weight"))
-    sources = units.groupBy("origin").agg(F.sum("words").alias("source_size"))
+    sources = lots.groupBy("origin").agg(words.alias("source_size"))
     sources = materialize(sources.join(given, "origin", "left").fillna(0.0, ["weight"]))
     corpus_size = sources.agg(F.sum("source_size")).first()[0] or 0
     targets = water_fill(sources, budget * corpus_size, max_epochs)
 
-    shuffled = Sequences.of(units, ["origin"], ["draw", *KEY]).running_total(drawn=F.col("words"))
-    epochs = F.floor(F.col("target") / F.col("source_size"))
-    fraction = F.col("target") - epochs * F.col("source_size")
-    once_more = F.col("drawn") - F.col("words") / 2 < fraction
-    repeats = F.when(F.col("size") > 0, epochs + once_more.cast("int")).otherwise(0).cast("int")
-    return lookup(shuffled.rows(), targets, "origin").select(
-        "origin", *KEY, "size", "source_size", "target", repeats.alias("repeats")
-    )
+    sample = F.try_mod("target", "source_size")
+    epochs = F.round(F.try_divide(F.col("target") - sample, "source_size")).cast("int")
+    quotas = targets.withColumns({"sample": sample, "epochs": epochs})
+    return quotas.join(_sample_ends(sized, lookup(lots, quotas, "origin")), "origin", "left")
+
+
+def _sample_ends(sized: DataFrame, lots: DataFrame) -> DataFrame:
+    """The `last_lot` that each source's `sample` of words reaches, and the `last` taken from it."""
+    words = F.col("words")
+    earlier = F.sum(words).over(Window.partitionBy("origin").orderBy("lot")) - words
+    lots = lots.withColumn("lacking", F.col("sample") - earlier)
+    last_lots = lots.where("lacking >= 0 AND lacking < words").select("origin", "lot", "lacking")
+    rows = lookup(sized, materialize(last_lots), ["origin", "lot"], "inner")
+    units = rows.groupBy(*last_lots.columns, *_DRAWN_ORDER).agg(F.sum(words).alias("words"))
+    totals = Sequences.of(materialize(units), ["origin"], _DRAWN_ORDER).running_total(drawn=words)
+    taken = F.when(F.col("drawn") - words / 2 < F.col("lacking"), F.struct(*_DRAWN_ORDER))
+    by_source = totals.rows().groupBy("origin", F.col("lot").alias("last_lot"))
+    return by_source.agg(F.max(taken).alias("last"))
+
+
+def _drawn(rows: DataFrame, seed: int) -> DataFrame:
+    """Add each document's `draw`, and its `lot`: the leading bits of the draw."""
+    draw = F.xxhash64(F.lit(seed), *KEY)
+    return rows.withColumns({"draw": draw, "lot": F.shiftright(draw, 64 - LOT_BITS)})
+
+
+def _size(text: Column) -> Column:
+    return F.size(words_of(text)).cast("long").alias("words")
 
 
 def _origin(source: str) -> Column:

@@ -2,10 +2,10 @@ from collections import defaultdict
 
 import pytest
 
-from syllabase.llm import queries
+from syllabase.llm import mixing, queries
 from syllabase.llm.mixing import cyclic_weights, plan_mixture, repeat_documents, water_fill
 from tests.llm.support import by_id, frame, texts_in, words
-from tests.support import bag
+from tests.support import bag, executed_plan
 
 COLUMNS = "doc_id long, text string, source string"
 
@@ -44,6 +44,15 @@ def test_the_fraction_of_an_epoch_is_drawn_by_the_seed_alone(spark):
     assert bag(planned(docs.repartition(5), 1)) == bag(plan) != bag(planned(docs, 2))
 
 
+def test_the_number_of_lots_does_not_change_the_mix_and_no_text_is_shuffled(spark, monkeypatch):
+    rows = [(n % 2900, "word " * (n % 29), "ab"[n % 10 == 0]) for n in range(3000)]
+    docs = frame(spark, [*rows, (0, " ", "wordless")], COLUMNS)
+    plan = queries.production_mixture(docs)
+    monkeypatch.setattr(mixing, "LOT_BITS", 1)
+    assert bag(queries.production_mixture(docs)) == bag(plan)
+    assert "hashpartitioning" not in executed_plan(plan)
+
+
 def test_every_source_of_the_sample_comes_within_half_a_document_of_its_target(spark, sample):
     rows, sources = by_id(queries.source_mixture(spark, sample)), defaultdict(list)
     for doc_id, text in texts_in(sample).items():
