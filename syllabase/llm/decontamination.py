@@ -4,6 +4,9 @@ Texts become templates: numbers, names and units give way to typed placeholders,
 punctuation are dropped. Documents and benchmark items are joined on hashed template windows. Where
 windows line up, the values in their slots must correspond one to one, as they do when a question
 is asked again with new parameters. Only built-in expressions are used.
+
+The corpus is not shuffled. A benchmark that is too large to broadcast sends a Bloom filter of its
+windows instead, which stops nearly all other windows where they are read.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +35,9 @@ UNITS = """
 
 # The benchmark's windows are sent to every task up to this size, and shuffled beyond it.
 BROADCAST_BYTES = 32 << 20
+# The Bloom filter has at most this many rows of 64 bits, a power of two. With five million
+# benchmark windows it lets about 1% of the other windows through to the exact join.
+FILTER_CELLS = 1 << 20
 
 # A name is up to three capitalised words; a word that merely opens a sentence passes for one.
 _CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
@@ -89,10 +95,12 @@ def find_leaks(
             {"start": "item_start", "values": "item_values", "n_tokens": "item_tokens"}
         )
     )
+    windows = _windows(keyed_texts(docs), window).drop("template", "n_tokens")
     row_bytes = F.octet_length(F.concat_ws("", "item_values")) + 24 * window + 128
     if (index.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
-        index = F.broadcast(index)
-    hits = _windows(keyed_texts(docs), window).drop("template", "n_tokens").join(index, "hash")
+        hits = windows.join(F.broadcast(index), "hash")
+    else:
+        hits = _possibly_in(windows, index).join(index, "hash")
 
     def folded_pair(in_item: Column, in_doc: Column) -> Column:
         return F.struct(F.upper(in_item).alias("item"), F.upper(in_doc).alias("doc"))
@@ -145,6 +153,15 @@ def _windows(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _possibly_in(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """All windows whose `hash` is in the index, and few others. A hash sets four bits of a cell."""
+    cell = F.col("hash").bitwiseAND(FILTER_CELLS - 1)
+    mask = F.expr(" | ".join(f"(1L << int((hash >> {at}) & 63))" for at in (40, 46, 52, 58)))
+    cells = index.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
+    passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(mask) == mask)
+    return windows.join(F.broadcast(cells), passes).select(windows.columns)
+
+
 def _canonical(token: Column) -> Column:
     units = [f"{unit}{plural}".upper() for unit in UNITS for plural in ("", "s")]
     word = F.when(F.upper(token).isin(units), _UNIT).otherwise(F.xxhash64(F.upper(token)))

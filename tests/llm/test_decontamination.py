@@ -14,9 +14,13 @@ ORIGINAL = question("Tom", "Eve", 3, 5, "miles", "Tom", "Eve", 5)
 SUM, SHORT = "12 + 35 + 7 + 81 + 4 + 19 + 66 + 2 = 226", "what is the capital"
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, decontamination.BROADCAST_BYTES])
-def test_only_copies_and_consistent_variants_leak(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize(
+    "limits", [{}, {"BROADCAST_BYTES": 0}, {"BROADCAST_BYTES": 0, "FILTER_CELLS": 1}]
+)
+def test_only_copies_and_consistent_variants_leak(spark, monkeypatch, configure, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(decontamination, name, value)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     cases = {
         f"{prose(1, 50)} {ORIGINAL}\n{prose(2, 50)}": [(1, 29, False)],
         ORIGINAL.upper(): [(1, 29, False)],
@@ -37,6 +41,16 @@ def test_only_copies_and_consistent_variants_leak(spark, monkeypatch, broadcast_
     assert all(row.contaminated == bool(row.leaks) for row in found)
 
 
+def test_the_filter_of_a_large_benchmark_keeps_all_its_windows_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "FILTER_CELLS", 1 << 12)
+    own, others = (
+        spark.range(start, start + 20_000).selectExpr("xxhash64(id) AS hash")
+        for start in (0, 20_000)
+    )
+    assert decontamination._possibly_in(own, own).count() == 20_000
+    assert decontamination._possibly_in(others, own).count() < 300
+
+
 def test_the_query_flags_just_the_documents_of_the_sample_that_hold_an_item(spark, sample):
     items = [row.text.upper() for row in read_table(spark, sample, "benchmark").collect()]
     texts = {doc_id: text.upper() for doc_id, text in texts_in(sample).items()}
