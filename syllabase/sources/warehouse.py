@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from syllabase import scratch
@@ -55,7 +54,17 @@ class Table:
 
     def bind(self, rows: DataFrame) -> DataFrame:
         """Pick the table's columns from `rows` by name, in the declared order and types."""
-        return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        return rows.selectExpr(*[_typed(f"`{field.name}`", field) for field in self.schema])
+
+    def no_rows(self, spark: SparkSession) -> DataFrame:
+        """The table without rows, in a form that lets the optimizer drop all work on it."""
+        nulls = ", ".join(_typed("NULL", field) for field in self.schema)
+        return spark.sql(f"SELECT {nulls} WHERE false")
+
+
+def _typed(value: str, field: T.StructField) -> str:
+    # As SQL text a column takes one call to the JVM instead of some twenty.
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
 
 class Parts:
@@ -178,6 +187,6 @@ class Warehouse:
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-            return self.spark.range(1).select(nulls).where(F.lit(False))
-        return self.spark.read.schema(table.schema).parquet(*paths).select(table.schema.names)
+            return table.no_rows(self.spark)
+        rows = self.spark.read.schema(table.columns).parquet(*paths)
+        return rows.select(table.schema.names) if table.partitioned_by else rows
