@@ -32,6 +32,12 @@ UNITS = """
     minute hour day week month year mph kph dollar euro cent yen rupee ruble percent degree
     % $ € £ ¥ ₹ ₽
 """.split()
+# Numbers that questions spell out. "One" is left out because it is mostly a pronoun.
+NUMBER_WORDS = """
+    zero two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
+    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million
+""".split()
 
 # The benchmark's windows are sent to every task up to this size, and shuffled beyond it.
 BROADCAST_BYTES = 32 << 20
@@ -164,7 +170,9 @@ def _possibly_in(windows: DataFrame, index: DataFrame) -> DataFrame:
 
 def _canonical(token: Column) -> Column:
     units = [f"{unit}{plural}".upper() for unit in UNITS for plural in ("", "s")]
-    word = F.when(F.upper(token).isin(units), _UNIT).otherwise(F.xxhash64(F.upper(token)))
+    upper, numbers = F.upper(token), [number.upper() for number in NUMBER_WORDS]
+    slot = F.when(upper.isin(units), _UNIT).otherwise(_NUMBER)
+    word = F.when(upper.isin(units + numbers), slot).otherwise(F.xxhash64(upper))
     # Most tokens start with a small Latin letter, which a comparison tells faster than a pattern.
     return (
         F.when(token.between("a", "{") | token.between("ß", "ÿ"), word)

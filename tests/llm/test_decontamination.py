@@ -26,6 +26,7 @@ def test_only_copies_and_consistent_variants_leak(spark, monkeypatch, configure,
         ORIGINAL.upper(): [(1, 29, False)],
         ORIGINAL.lower().replace(" ", " | "): [(1, 29, False)],
         question("Mary Ann", "Олег", "1,200", 7.5, "km", "Mary Ann", "Олег", 7.5): [(1, 29, True)],
+        question("Ann", "Bob", "two", "forty", "km", "Ann", "Bob", "forty"): [(1, 29, True)],
         question("Ann", "Bob", 1, 2, "feet", "Cid", "Dan", 9): [],
         " ".join(ORIGINAL.split()[:13]): [(1, 13, False)],
         " ".join(ORIGINAL.split()[:12]): [],
