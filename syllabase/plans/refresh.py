@@ -4,7 +4,7 @@ Every table is replaced or extended in one write, and every step can be repeated
 stopped is finished by starting it again. Steps that do not depend on each other run together.
 """
 
-from collections.abc import Callable, Container, Iterable, Mapping
+from collections.abc import Callable, Collection, Container, Iterable, Mapping
 from datetime import date
 from functools import partial
 
@@ -68,13 +68,10 @@ def run_nightly_load(
         listed = landed.external_ids(_as_listing(plans), "fetched_at")
         active = landed.active_plans(listed, store.read(catalog.STG_PLAN_DESCRIPTION))
         recent = plans.where(F.col("valid_from").cast("date") >= day) if day else plans
-        side_by_side(
-            spark,
-            lambda: change_log.log_changes(store, recent),
-            lambda: syllabi.load_teaching(store, landing.read(feeds.YEAR_RESPONSES, day), active),
-        )
-        refresh_detail(spark, store.folder)
-        refresh_marts(spark, store.folder)
+        taught = landing.read(feeds.YEAR_RESPONSES, day)
+        with meanwhile(spark, partial(syllabi.load_teaching, store, taught, active)):
+            change_log.log_changes(store, recent)
+            _rebuild(store, catalog.DETAIL_TABLES, catalog.MARTS)
     return check_tables(spark, store.folder)
 
 
@@ -117,7 +114,8 @@ def run_warehouse_refresh(
 ) -> DataFrame:
     """Carry the landed input through all three layers; return the headline figures per intake."""
     store = Warehouse.at(spark, warehouse)
-    run_mart_load(spark, source, store.folder, day)
+    stage(Landing(spark, source), store, day, FEEDS_FOR_MARTS)
+    _rebuild(store, DETAIL_FOR_MARTS, catalog.MARTS)
     return headline_figures(
         store.read(catalog.CDM_PLANS),
         store.read(catalog.DDS_DISCIPLINE_PLANS),
@@ -165,8 +163,7 @@ def refresh_downstream(spark: SparkSession, warehouse: str, changed: Iterable[st
     marts = {mart for mart, inputs in MART_INPUTS.items() if inputs & detail}
     before = {table: store.read(table) for table in detail | marts}
     with short_lived():
-        build_detail(StoredStaging(store), detail)
-        side_by_side(spark, *[partial(replace_mart, store, mart) for mart in marts])
+        _rebuild(store, detail, marts)
 
     def report(table: Table) -> DataFrame:
         now, delta = store.read(table), F.col("delta")
@@ -198,9 +195,14 @@ def mart_change_feed(
     table = catalog.CDM_CHANGES
     newest = store.read(table).agg(F.max("load_date")).first()[0] or date.min
     dated = feeds.PLAN_PAGES, feeds.PLAN_RESPONSES, feeds.UNIT_LISTINGS
-    for load in [day] if day else [each for each in landing.loads(*dated) if each >= newest]:
+    loads = [day] if day else [each for each in landing.loads(*dated) if each >= newest]
+    for load in loads:
+        # Exports and the log change no mart row: the first load needs their tables to exist, and
+        # the last brings them up to date.
+        wanted = FEEDS_FOR_MARTS if load in (loads[0], loads[-1]) else dated
         with short_lived():
-            run_mart_load(spark, source, store.folder, load)
+            stage(landing, store, load, wanted)
+            _rebuild(store, DETAIL_FOR_MARTS, catalog.MARTS)
         published = store.read(table)
         changes = stack(
             net_changes(
@@ -229,6 +231,11 @@ def check_tables(spark: SparkSession, warehouse: str) -> DataFrame:
     return stack(map(profile, catalog.STAGING_TABLES + catalog.DETAIL_TABLES + catalog.MARTS))
 
 
+def _rebuild(store: Warehouse, detail: Collection[Table], marts: Iterable[Table]) -> None:
+    build_detail(StoredStaging(store), detail)
+    side_by_side(store.spark, *[partial(replace_mart, store, mart) for mart in marts])
+
+
 def _run_steps(spark: SparkSession, steps: Mapping[object, Callable], wanted: Container) -> None:
     side_by_side(spark, *[step for subject, step in steps.items() if subject in wanted])
 
