@@ -6,7 +6,8 @@ longer line would have had a word deleted. Two lines are within the edit bound j
 variant, so every line is compared with the earliest holder of its variants, never with all of them.
 
 Lines that close share one of a few long segments. Variants are therefore emitted only around the
-segments that another line has too, which loses no pair. Only built-in expressions are used.
+segments that another line has too, which loses no pair. Lines too short to be cut into segments,
+and those within reach of them, emit all their variants. Only built-in expressions are used.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,7 @@ from syllabase.operators.joins import lookup
 from syllabase.scratch import materialize, stored_result
 
 # Segments are a multiple of this many words long; a line needs one more segment than edits.
+# This sets only the cost of the search, never its result.
 SEGMENT_WORDS = 4
 
 _BLANKS = " \t\v\f\r"
@@ -33,20 +35,23 @@ _BLANKS = " \t\v\f\r"
 _GAP, _SEGMENT = "\n", "\n\n"
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 5) -> DataFrame:
     """Remove from `text` each line that has an earlier one within `max_edits`; add `n_removed`.
 
     Lines are ordered by document, then by position, and the earlier line need not stay itself. They
     are compared without the blanks at their ends. An edit inserts, deletes or replaces one of the
-    words between single spaces. Lines of fewer than `4 * (max_edits + 1)` words match only exactly,
-    and blank lines always stay. A line of n words has about n ** max_edits variants.
+    words between single spaces. Blank lines always stay. A line of n words has about
+    n ** max_edits variants.
+
+    Lines of fewer than `min_words` words match only exactly, because they are mostly close by
+    chance: any two lines of one word are one edit apart. With 1, all lines are compared.
 
     A text whose lines all go becomes empty, and a null text stays null. Rows with equal id and
     text are returned once.
     """
     if max_edits < 0:
         raise ValueError("max_edits cannot be negative.")
-    rows = attach(without_repeats(pack(docs)), _removed_lines(docs, max_edits))
+    rows = attach(without_repeats(pack(docs)), _removed_lines(docs, max_edits, min_words))
     text, removed = F.col("doc.text").cast("string"), F.col("removed")
 
     def kept(lines: Column) -> Column:
@@ -61,7 +66,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 
 
 @stored_result
-def _removed_lines(docs: DataFrame, max_edits: int) -> DataFrame:
+def _removed_lines(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     line = F.col("line")
     texts = keyed_texts(docs)
     lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
@@ -83,7 +88,8 @@ def _removed_lines(docs: DataFrame, max_edits: int) -> DataFrame:
     lines = materialize(lines.select("place", "n_words", "segments", is_copy.alias("is_copy")))
     removed = lines.where("is_copy").select("place")
     if max_edits:
-        suspects = _suspects(lines.where("NOT is_copy"), docs)
+        compared = lines.where(~F.col("is_copy") & (F.col("n_words") >= min_words))
+        suspects = _suspects(compared, docs, max_edits)
         removed = removed.union(_near_copies(suspects, max_edits))
     return removed.select("place.*").groupBy(*KEY).agg(F.collect_set("number").alias("removed"))
 
@@ -111,16 +117,27 @@ def _segments(line: Column, n_words: Column, max_edits: int) -> Column:
                 found.append(segment(index, start, length, words))
         return F.array(found)
 
-    unit = SEGMENT_WORDS * (max_edits + 1)
+    unit = _least_segmented(max_edits)
     lengths = [(n / unit).cast("int") * SEGMENT_WORDS for n in (n_words, n_words - max_edits)]
     usable = F.filter(F.array_distinct(F.array(lengths)), lambda n: (n > 0) & F.lit(max_edits > 0))
     return F.flatten(F.transform(usable, of_length))
 
 
-def _suspects(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """A numbered `row`, with the line's text, for each segment that a line shares with another."""
+def _least_segmented(max_edits: int) -> int:
+    """The number of words in the shortest line that has segments."""
+    return SEGMENT_WORDS * (max_edits + 1)
+
+
+def _suspects(lines: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame:
+    """A numbered `row`, with the line's text, for each segment that a line shares with another.
+
+    Lines without segments, and all that are at most `max_edits` words longer, share an empty one.
+    """
     segments = lines.select("place.*", "n_words", F.inline("segments"))
-    shared = sharing(segments, "segment", longest=F.max("n_words"))
+    reach, zero = F.lit(_least_segmented(max_edits) - 1 + max_edits), F.lit(0)
+    short = lines.where(F.col("n_words") <= reach).select("place.*", "n_words")
+    short = short.withColumns({"segment": zero, "start": zero, "length": zero, "longest": reach})
+    shared = sharing(segments, "segment", longest=F.max("n_words")).unionByName(short)
     has_longer = (F.col("longest") > F.col("n_words")).alias("has_longer")
     wanted = F.collect_set(F.struct("number", "segment", "start", "length", has_longer))
     texts = without_repeats(pack(docs.select("doc_id", "text")))

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from syllabase.llm import line_dedup
 from syllabase.llm.line_dedup import dedup_lines
 from tests.llm.support import by_id, documents, edited, prose
 
@@ -15,9 +16,9 @@ def distance(left, right):
     return row[-1]
 
 
-def by_comparing_all_lines(texts, edits):
+def by_comparing_all_lines(texts, edits, min_words=5):
     def is_close(left, right):
-        may_differ = min(len(left), len(right)) >= 4 * (edits + 1)
+        may_differ = min(len(left), len(right)) >= min_words
         comparable = may_differ and abs(len(left) - len(right)) <= edits
         return left == right or (comparable and distance(left, right) <= edits)
 
@@ -47,6 +48,26 @@ def test_a_line_goes_just_if_an_earlier_one_is_close(spark, concurrently, edits)
         assert found == dict(enumerate(by_comparing_all_lines(texts, edits)))
 
 
+def test_short_lines_go_after_any_kind_of_edit(spark):
+    texts = []
+    for length in (5, 6, 7):
+        replaced, inserted, deleted = (prose(f"{kind}{length}", length) for kind in "rid")
+        texts.append(f"{replaced}\nnew {replaced.partition(' ')[2]}")
+        texts.append(f"{inserted}\n{inserted.replace(' ', ' new ', 1)}")
+        texts.append(f"{deleted} old\n{deleted}")
+    unrelated = "Home\nContact\nand then it rained\nand then it stopped"
+    found = by_id(dedup_lines(documents(spark, [*texts, unrelated])), "text")
+    assert found == dict(enumerate([*[text.partition("\n")[0] for text in texts], unrelated]))
+
+
+@pytest.mark.parametrize("segment_words", [1, 6])
+def test_all_lengths_are_compared_whatever_the_segment_size(spark, monkeypatch, segment_words):
+    monkeypatch.setattr(line_dedup, "SEGMENT_WORDS", segment_words)
+    texts = [edited(prose(n % 14, 1 + n % 14), n % 3, n) for n in range(200)]
+    found = by_id(dedup_lines(documents(spark, texts), min_words=1), "text")
+    assert found == dict(enumerate(by_comparing_all_lines(texts, 1, min_words=1)))
+
+
 def test_the_least_id_keeps_a_line_and_a_repeated_row_is_returned_once(spark):
     posted = "this comment was posted on a Monday by {}".format
     rows = [(None, posted("c")), (9, f"{posted('b')}\nown"), (4, posted("a")), (4, posted("a"))]
