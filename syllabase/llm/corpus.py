@@ -33,7 +33,7 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def window_starts(items: Column, length: int) -> Column:
+def window_starts(items: Column, length: int | Column) -> Column:
     """The positions, from 1, at which `length` consecutive elements of an array start."""
     last = F.size(items) - length + 1
     return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array())

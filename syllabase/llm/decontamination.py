@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units give way to typed placeholders, and case and
 punctuation are dropped. Documents and benchmark items are joined on hashed template windows. Where
 windows line up, the values in their slots must correspond one to one, as they do when a question
-is asked again with new parameters. Only built-in expressions are used.
+is asked again with new parameters. An item too short for a window is looked for word for word.
+Only built-in expressions are used.
 
 The corpus is not shuffled. A benchmark that is too large to broadcast sends a Bloom filter of its
 windows instead, which stops nearly all other windows where they are read.
@@ -47,11 +48,16 @@ FILTER_CELLS = 1 << 20
 
 # A name is up to three capitalised words; a word that merely opens a sentence passes for one.
 _CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
+_FIGURE = r"\p{Nd}++(?:[.,]\p{Nd}++){0,8}|[%\p{Sc}]"
 _TOKEN = (
     r"\p{Ll}[\p{L}\p{M}]*+"
     rf"|{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}"
-    r"|[\p{L}\p{M}]++|\p{Nd}++(?:[.,]\p{Nd}++){0,8}|[%\p{Sc}]"
+    rf"|[\p{{L}}\p{{M}}]++|{_FIGURE}"
 )
+# Single words, and single letters of scripts without spaces. Unlike names and runs of such letters,
+# they do not merge with the text around a copy. A to Z come first to spare the lookup of a script.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_PLAIN_TOKEN = rf"(?:[A-Z]++|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]])++|[\p{{L}}\p{{M}}]|{_FIGURE}"
 # A template is an array of word hashes and these placeholders.
 _NUMBER, _NAME, _UNIT = 1, 2, 3
 
@@ -90,8 +96,11 @@ def find_leaks(
     number of distinct slot values on either side, over the distinct pairs of them. A window that
     is mostly slots has no template and must be verbatim.
 
-    Null and empty texts, and items shorter than a window, match nothing. Repeated items count
-    once, and a null `item_id` is an id like any other.
+    An item shorter than a window, even of one word, leaks wherever it stands whole and verbatim,
+    case and punctuation aside. Each of its words, or letters in unspaced scripts, is then a token.
+
+    Null texts and those without tokens match nothing. Repeated items count once, and a null
+    `item_id` is an id like any other.
     """
     # An item is also read in capitals, where nothing is a name, to match copies in a single case.
     readings = F.explode(F.array(text_of(), F.upper(text_of()))).alias("text")
@@ -102,11 +111,7 @@ def find_leaks(
         )
     )
     windows = _windows(keyed_texts(docs), window).drop("template", "n_tokens")
-    row_bytes = F.octet_length(F.concat_ws("", "item_values")) + 24 * window + 128
-    if (index.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
-        hits = windows.join(F.broadcast(index), "hash")
-    else:
-        hits = _possibly_in(windows, index).join(index, "hash")
+    hits = _hits(windows, index, window)
 
     def folded_pair(in_item: Column, in_doc: Column) -> Column:
         return F.struct(F.upper(in_item).alias("item"), F.upper(in_doc).alias("doc"))
@@ -130,6 +135,9 @@ def find_leaks(
         covered(counted.otherwise(F.col("verbatim"))).alias("matched"),
         covered(F.col("verbatim")).alias("copied"),
     )
+    short = items.where(F.regexp_count("text", F.lit(_TOKEN)).between(1, window - 1))
+    if not short.isEmpty():
+        matches = matches.unionByName(_whole_copies(keyed_texts(docs), short, window))
     needed = F.least("item_tokens", F.lit(min_tokens))
     is_variant = F.col("matched") >= F.greatest(needed, min_share * F.col("item_tokens"))
     leaks = matches.where((F.col("copied") >= needed) | is_variant)
@@ -159,6 +167,43 @@ def _windows(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _whole_copies(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The items that each text holds word for word, with all their tokens `matched` and `copied`.
+
+    An item is one window of its own length or, with more than `window` plain tokens, several that
+    must all line up. So the texts are probed at no more than `window` lengths.
+    """
+    tokens, length, item_tokens = F.col("tokens"), F.col("length"), F.col("item_tokens")
+    plain = F.regexp_extract_all(F.upper("text"), F.lit(_PLAIN_TOKEN), 0).alias("tokens")
+
+    def plain_windows(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("start", F.explode(window_starts(tokens, length)))
+        rows = rows.withColumn("values", F.slice(tokens, F.col("start"), length))
+        return rows.withColumn("hash", F.xxhash64("values")).drop("tokens")
+
+    items = items.select("item_id", plain).distinct()
+    items = items.withColumns({"reading": F.xxhash64(tokens), "item_tokens": F.size(tokens)})
+    index = plain_windows(items.withColumn("length", F.least(item_tokens, F.lit(window))))
+    index = materialize(index.withColumnsRenamed({"start": "item_start", "values": "item_values"}))
+    lengths = index.agg(F.collect_set(length)).first()[0]
+    texts = texts.select(*KEY, plain).withColumn("length", F.explode(F.lit(lengths)))
+    hits = _hits(plain_windows(texts).drop("length"), index, window)
+    verbatim = F.when(F.col("values") == F.col("item_values"), F.col("item_start"))
+    passages = hits.groupBy(*KEY, *_ITEM, length, F.col("start") - F.col("item_start")).agg(
+        F.size(F.collect_set(verbatim)).alias("n_windows")
+    )
+    copies = passages.where(F.col("n_windows") == item_tokens - length + 1)
+    return copies.select(*KEY, *_ITEM, item_tokens.alias("matched"), item_tokens.alias("copied"))
+
+
+def _hits(windows: DataFrame, index: DataFrame, window: int) -> DataFrame:
+    """The windows joined with the rows of the index that have their `hash`."""
+    row_bytes = F.octet_length(F.concat_ws("", "item_values")) + 24 * window + 128
+    if (index.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+        return windows.join(F.broadcast(index), "hash")
+    return _possibly_in(windows, index).join(index, "hash")
+
+
 def _possibly_in(windows: DataFrame, index: DataFrame) -> DataFrame:
     """All windows whose `hash` is in the index, and few others. A hash sets four bits of a cell."""
     cell = F.col("hash").bitwiseAND(FILTER_CELLS - 1)

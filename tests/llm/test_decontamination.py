@@ -32,7 +32,7 @@ def test_only_copies_and_consistent_variants_leak(spark, monkeypatch, configure,
         " ".join(ORIGINAL.split()[:12]): [],
         f"so {SUM}": [(None, 9, False)],
         "1 2 3 4 5 6 7 8 9 10 11 12 13 14": [],
-        SHORT: [],
+        SHORT: [(3, 4, False)],
         None: [],
     }
     items = [(1, ORIGINAL), (1, ORIGINAL), (None, SUM), (3, SHORT), (4, None), (5, "")]
@@ -42,6 +42,34 @@ def test_only_copies_and_consistent_variants_leak(spark, monkeypatch, configure,
     assert all(row.contaminated == bool(row.leaks) for row in found)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, 0])
+def test_an_item_shorter_than_a_window_leaks_when_copied_whole(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
+    born, unspaced = "In which year was Martin Luther King Junior born?", "世界上最高的山是哪一座"
+    cases = {
+        born: [(1, 9, False)],
+        born.lower(): [(1, 9, False)],
+        f"{prose(1, 50_000)} Pub Quiz {born} {born}": [(1, 9, False)],
+        born.replace("born", "shot"): [],
+        born.replace("Martin", "Mary"): [],
+        f"{born.replace('born', 'shot')} {born.replace('In', 'By')}": [],
+        f"请问{unspaced}呢": [(2, 11, False)],
+        unspaced[:-1]: [],
+        "Who painted Guernica Pablo Picasso, and 7 * 8 = 56": [(3, 3, False), (4, 2, False)],
+        "17 * 8": [],
+        "on photosynthesis.": [(None, 1, False)],
+        "nonphotosynthesis": [],
+        None: [],
+    }
+    items = [(1, born), (1, born), (2, unspaced), (3, "Who painted Guernica"), (4, "7 * 8 = ?")]
+    items += [(None, "Photosynthesis"), (5, "?")]
+    benchmark = frame(spark, items, "item_id long, text string")
+    docs = documents(spark, [*cases, (0, born)])
+    found = decontamination.flag_contamination(docs, benchmark).collect()
+    assert len(found) == len(cases) + 1
+    assert {row.text: row.leaks for row in found} == cases
+
+
 def test_the_filter_of_a_large_benchmark_keeps_all_its_windows_and_few_others(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "FILTER_CELLS", 1 << 12)
     own, others = (
