@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from syllabase.operators.joins import lookup, pair_up
 from syllabase.scratch import materialize_all
@@ -53,7 +54,10 @@ def _counts_around_hubs(
     left: DataFrame, right: DataFrame, link: str, kinds: list[str], hubs: list
 ) -> DataFrame:
     bits = F.lit([1 << index for index in range(len(hubs))]).cast("array<bigint>")
-    bit = F.coalesce(F.map_from_arrays(F.lit(hubs), bits)[F.col(link)], F.lit(0))
+    # A lookup casts the link to the type of the map's keys, so that type must hold every link.
+    link_type = left.select(link).union(right.select(link)).schema[0].dataType
+    hub_bits = F.map_from_arrays(F.lit(hubs).cast(T.ArrayType(link_type)), bits)
+    bit = F.coalesce(hub_bits[F.col(link)], F.lit(0))
     source_hubs, target_hubs = materialize_all(
         left.groupBy("_source").agg(F.bit_or(bit).alias("_source_hubs")),
         right.groupBy("_target", *kinds).agg(F.bit_or(bit).alias("_target_hubs")),

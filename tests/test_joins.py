@@ -95,6 +95,21 @@ def test_reach_counts_match_listing_every_pair(spark, busy_links):
     assert bag(result) == bag((*key, count) for key, count in counts.items())
 
 
+@pytest.mark.parametrize("source_type", ["int", "bigint"])
+def test_reach_counts_allow_links_beyond_32_bits_beside_small_hubs(spark, source_type):
+    crowd = range(reach.HUB_ROWS + 1)
+    busy = [(7, end) for end in crowd]
+    sources = busy + [(2**40 if source_type == "bigint" else 8, 0)]
+    result = reach.count_reached(
+        spark.createDataFrame(sources, f"link {source_type}, source int"),
+        spark.createDataFrame(busy + [(8, 100), (2**40, 101)], "link bigint, target int"),
+        "link",
+        "target",
+        "reached",
+    )
+    assert bag(result) == bag((source, len(crowd) + (source == 0)) for source in crowd)
+
+
 @pytest.mark.parametrize("threshold", [*map(Fraction, ["4/5", "1/2", "1/3", "1"])], ids=str)
 def test_similar_pairs_match_comparing_every_pair(spark, threshold):
     rng = random.Random(2)
