@@ -38,9 +38,13 @@ _FEATURES = [
 
 
 def train(
-    log: DataFrame, cut_off: datetime, horizon: timedelta = HORIZON, replays: int = REPLAYS
+    log: DataFrame,
+    cut_off: datetime,
+    horizon: timedelta = HORIZON,
+    replays: int = REPLAYS,
+    model_folder: str | None = None,
 ) -> PipelineModel:
-    """Fit the model on outcomes that were known before `cut_off`.
+    """Fit the model on outcomes that were known before `cut_off`, and save it in a new folder.
 
     The log is replayed at `replays` dates, 30 days apart, which bounds a discipline's examples.
     """
@@ -53,7 +57,11 @@ def train(
     cells = stack([cells, prior]).fillna(0).repartition(1).sortWithinPartitions(cells.columns)
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
     stages = [VectorAssembler(inputCols=_FEATURES, outputCol="features"), regression]
-    return Pipeline(stages=stages).fit(scratch.materialize(cells))
+    model_folder = model_folder or scratch.new_path(log.sparkSession, "model")
+    Pipeline(stages=stages).fit(scratch.materialize(cells)).save(model_folder)
+    # A freshly fitted model holds the session in its training summary, and a session that has
+    # observed any metric cannot be sent to tasks. The saved model has no summary.
+    return PipelineModel.load(model_folder)
 
 
 def score(model: PipelineModel, log: DataFrame, cut_off: datetime) -> DataFrame:
@@ -75,8 +83,7 @@ def predict_discipline_approval(
     `model_folder` must not exist yet; `PipelineModel.load` reads it back for `score`.
     """
     log = Landing(spark, source).read(DISCIPLINE_LOG)
-    model = train(log, cut_off, replays=replays)
-    model.save(model_folder or scratch.new_path(spark, "model"))
+    model = train(log, cut_off, replays=replays, model_folder=model_folder)
     return score(model, log, cut_off)
 
 

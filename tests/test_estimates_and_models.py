@@ -9,6 +9,8 @@ from statistics import mean
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from syllabase import catalog, crosscheck
 from syllabase.plans.analysis.log_timeline import approx_changed_disciplines
@@ -140,3 +142,9 @@ def test_there_is_a_suggestion_whenever_another_discipline_is_listed(
     pages = [page(1, at(1), plan(1, disciplines=keys[:1]))]
     source = land(tmp_path, unit_listings=listings, plan_pages=pages)
     assert suggest_discipline_unit(spark, source).first().suggested_unit_id == suggested
+
+
+def test_approval_scores_exist_in_a_session_that_has_observed_a_metric(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    source = land(tmp_path, discipline_log=[(1, 5, None, None, None, "EX", datetime(2023, 10, 30))])
+    assert bag(approval.predict_discipline_approval(spark, source)) == bag([(5, "EX", 0.5)])
