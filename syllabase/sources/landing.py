@@ -34,7 +34,11 @@ class Landing:
         if feed == PLAN_FILES and Folder(self.spark, path).exists():
             return read_file_folder(self.spark, path)
         rows = self.spark.read.schema(feed.columns).parquet(f"{path}.parquet")
-        return rows.where(load_date() == day) if day and "fetched_at" in rows.columns else rows
+        if not day or "fetched_at" not in rows.columns:
+            return rows
+        # Rows land in order of time, so a load lies in few of the table's splits. Without a
+        # shuffle, those few tasks would parse and digest all of it while the other cores wait.
+        return rows.where(load_date() == day).hint("rebalance")
 
     def loads(self, *feeds: Feed) -> list[date]:
         """The dates on which any of these feeds was fetched, in order."""

@@ -1,4 +1,5 @@
 import json
+import random
 from contextlib import nullcontext
 from datetime import date
 from pathlib import Path
@@ -27,6 +28,17 @@ def notes(spark, *rows):
     return spark.createDataFrame(list(rows), NOTES.columns)
 
 
+def test_a_load_that_lies_in_one_file_is_shared_among_tasks(spark, tmp_path):
+    # The bodies are noise, made up for the test so that they do not compress.
+    rng = random.Random(1)
+    rows = [response(n, rng.randbytes(10_000).hex(), at(1 + n // 300)) for n in range(330)]
+    landing = Landing(spark, land(tmp_path, plan_pages=rows + rows[:1]))
+    load = landing.read(feeds.PLAN_PAGES, at(1).date())
+    found = load.select("*", F.spark_partition_id().alias("task")).collect()
+    assert bag(row[:-1] for row in found) == bag(rows[:300] + rows[:1])
+    assert len({row.task for row in found}) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_bad_responses_are_quarantined_once_and_good_ones_handed_on(spark, store):
     # The broken bodies are made up for this test.
     cases = [
